@@ -25,4 +25,5 @@ BANDS = (
 COMPONENTS = (FIXED, *BANDS)
 
 COMPONENT_NAMES = tuple(component.name for component in COMPONENTS)
+QUANTITY_COLUMNS = tuple(component.usage_column for component in COMPONENTS)
 BAND_COLUMNS = tuple(band.usage_column for band in BANDS)

@@ -1,4 +1,7 @@
-"""Charges of a bill that carries its quantities and a map of rates, and the arithmetic of billed lines."""
+"""Charges of a bill that carries its quantities and rates, and the arithmetic of billed lines.
+
+A bill's rates are an array in the order of ``COMPONENTS``, so a component's rate is found by position.
+"""
 
 from decimal import Decimal
 
@@ -7,22 +10,33 @@ from pyspark.sql import functions as F
 
 from gridtally.components import COMPONENT_NAMES, COMPONENTS, FIXED, Component
 from gridtally.functions.logic import is_true
-from gridtally.functions.money import QUANTITY, add_present, beyond, money
+from gridtally.functions.money import MONEY, QUANTITY, beyond, money
+
+_QUANTITIES = tuple(f"CAST({component.usage_column} AS {QUANTITY})" for component in COMPONENTS)
 
 
-def quantity_of(component: Component) -> Column:
-    """The bill's days or kWh for a component."""
-    return F.col(component.usage_column).cast(QUANTITY)
+def quantities() -> Column:
+    """The bill's days and kWh as an array in the order of the components."""
+    return F.expr(f"array({', '.join(_QUANTITIES)})")
 
 
 def rate_of(component: Component, rates: str = "rates") -> Column:
-    """A component's billing rate in the map column ``rates``."""
-    return F.col(rates)[component.name]["delivery_price"]
+    """A component's billing rate in the array column ``rates``."""
+    return F.col(rates)[COMPONENTS.index(component)]
 
 
 def bill_charge(rates: str = "rates") -> Column:
     """The exact sum of quantity times rate over the components that have both; null if none has."""
-    return money(add_present([quantity_of(part) * rate_of(part, rates) for part in COMPONENTS]))
+    factors = [(quantity, f"{rates}[{position}]") for position, quantity in enumerate(_QUANTITIES)]
+    any_charged = " OR ".join(f"({quantity} IS NOT NULL AND {rate} IS NOT NULL)" for quantity, rate in factors)
+    charges = " + ".join(f"coalesce({quantity} * {rate}, 0)" for quantity, rate in factors)
+    return F.expr(f"CASE WHEN {any_charged} THEN CAST({charges} AS {MONEY}) END")
+
+
+def component_position() -> Column:
+    """Where the line's component stands among the six, counted from 0; null for any other name."""
+    branches = " ".join(f"WHEN '{name}' THEN {position}" for position, name in enumerate(COMPONENT_NAMES))
+    return F.expr(f"CASE component_name {branches} END")
 
 
 def is_known_component() -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.components import BANDS, FIXED
-from gridtally.functions.charges import arithmetic_difference, is_fixed_charge, is_known_component, rate_of
+from gridtally.functions.charges import arithmetic_difference, component_position, is_fixed_charge, is_known_component, rate_of
 from gridtally.functions.money import add_all, or_zero, total
 from gridtally.functions.months import inclusive_days
 from gridtally.operators.rating import attach_rates, enrich_usage
@@ -89,7 +89,7 @@ def _priced_lines(lines: DataFrame, connections: DataFrame, prices: DataFrame) -
 
 def _component_signals(priced: DataFrame) -> DataFrame:
     quantity, charge = F.col("system_quantity"), F.col("system_charge_unrounded")
-    due_rate = F.try_element_at("rates", "component_name").delivery_price
+    due_rate = F.get("rates", component_position())
     rate_gap = quantity * (F.col("system_delivery_price") - due_rate)
     day_gap = F.when(is_fixed_charge(), (quantity - F.col("active_days")) * due_rate)
     same_category = F.col("applied_price_category_code").eqNullSafe(F.col("price_category_code"))

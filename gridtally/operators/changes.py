@@ -3,17 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.components import BAND_COLUMNS
 from gridtally.functions.logic import any_of, differs
 from gridtally.functions.money import money
 from gridtally.operators.joins import lookup
-from gridtally.operators.rating import CONNECTION_ATTRIBUTES, EXPECTED_BILL_COLUMNS, attach_rates, bill_totals
+from gridtally.operators.rating import CONNECTION_ATTRIBUTES, STORED_BILL_COLUMNS, attach_rates, bill_totals
 from gridtally.operators.records import latest
 from gridtally.sources import schemas
 
-# Stored bills keep their quantities, so that they can be rated again without going back to the usage.
-STORED_BILL_COLUMNS = (*EXPECTED_BILL_COLUMNS, *BAND_COLUMNS)
-
 _TRACKED = {
     "retailer": "retailer_id",
     "category": "price_category_code",
@@ -62,7 +58,7 @@ def rerate_bills(stored_bills: DataFrame, corrections: DataFrame, prices: DataFr
         .withColumn("before", F.struct(*_TRACKED.values()))
         .withColumns({column: F.col(f"corrected.{column}") for column in CONNECTION_ATTRIBUTES})
     )
-    return bill_totals(attach_rates(changed.drop("price_year"), prices)).select(*STORED_BILL_COLUMNS, "before")
+    return bill_totals(attach_rates(changed, prices)).select(*STORED_BILL_COLUMNS, "before")
 
 
 def adjustments(rerated: DataFrame) -> DataFrame:

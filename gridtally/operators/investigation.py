@@ -44,11 +44,12 @@ def investigation_priorities(reconciled: DataFrame, retailers: DataFrame) -> Dat
         .join(retailers.select("retailer_id", "retailer_name"), "retailer_id", "left")
     )
     ranking = Window.orderBy(F.desc("exposure"), *map(F.asc_nulls_last, ("retailer_id", "detected_issue_type")))
+    every_rank = ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     ranked = groups.withColumns(
         {
             "priority_rank": F.row_number().over(ranking).cast("long"),
             "_so_far": F.sum("exposure").over(ranking),
-            "_overall": F.sum("exposure").over(ranking.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
+            "_overall": F.sum("exposure").over(every_rank),
         }
     )
     return ranked.select(

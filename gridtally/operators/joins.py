@@ -7,69 +7,79 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.logic import first_label
-
-BROADCAST_LIMIT_BYTES = 10 * 1024 * 1024
+from gridtally.session import broadcast_limit, shuffle_partitions, source_bytes
 
 BOTH, LEFT_ONLY, RIGHT_ONLY = "both", "left_only", "right_only"
 
+_SMALL_SOURCE_BYTES = 10 * 1024 * 1024
+
 _PROBE_FRACTION = 0.01
-_FEWEST_HOT_ROWS = 2_000
+_FEWEST_PROBED_HOT_ROWS = 20
 _MOST_HOT_KEYS = 1_000
+_SLICES_PER_PARTITION = 8
 _SALT = "_salt"
 
 
-def source_bytes(rows: DataFrame) -> int:
-    """The size of everything that ``rows`` is read from; huge if unknown. No job is run."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
-
-
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Broadcast a filter or summary of small sources, such as a price schedule; else let the join shuffle."""
-    return F.broadcast(rows) if source_bytes(rows) <= BROADCAST_LIMIT_BYTES else rows
+    return F.broadcast(rows) if source_bytes(rows) <= _SMALL_SOURCE_BYTES else rows
 
 
-def lookup(
-    facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left", probe: DataFrame | None = None
-) -> DataFrame:
-    """Join facts to a dimension that grows with them (``left``, ``inner``, ``left_semi`` or ``left_anti``).
+def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join facts to a dimension that has one row per key and grows with them.
 
-    A dimension within the session's broadcast limit is left to Spark. Beyond it, the heaviest keys are found
-    on a sample of ``probe``, by default the facts. Their facts are salted over many tasks and only their
-    dimension rows are repeated. The sample decides where rows go, never which rows match.
+    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A dimension whose sources are within the
+    session's broadcast limit is broadcast. Beyond it both sides are shuffled, and the facts of the heaviest keys
+    are salted over many tasks. A sample finds those keys; it decides where rows go, never which rows match.
     """
-    keys = list(keys)
-    limit = facts.sparkSession._jconf.autoBroadcastJoinThreshold()
-    probed = facts if probe is None else probe
-    salts = {} if source_bytes(dimension) <= limit else salts_for_hot_keys(probed, keys)
-    if not salts:
-        return facts.join(dimension, keys, how)
-
-    entries = ", ".join(f"{key_hash}L, {count}" for key_hash, count in salts.items())
-    salt_count = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*keys)), F.lit(1))
-    # The first column spreads different rows, and the partition spreads exact copies. Both are the same
-    # when a lost task is run again.
-    salt = F.pmod(F.hash(facts.columns[0], F.spark_partition_id()), salt_count)
-    repeated = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    return facts.withColumn(_SALT, salt).join(repeated, [*keys, _SALT], how).drop(_SALT)
+    keys, spark = list(keys), facts.sparkSession
+    size, limit = source_bytes(dimension), broadcast_limit(spark)
+    if size <= limit:
+        return facts.join(F.broadcast(dimension), keys, how)
+
+    # If one partition's share of the dimension is within the limit, it is hashed and the facts need no sort.
+    strategy = "shuffle_hash" if size <= limit * shuffle_partitions(spark) else None
+    if salts := salts_for_hot_keys(facts, keys):
+        entries = ", ".join(f"{key_hash}L, {count}" for key_hash, count in salts.items())
+        salt_count = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*keys)), F.lit(1))
+        # The first column spreads different rows, and the partition spreads exact copies. Both are the same
+        # when a lost task is run again.
+        facts = facts.withColumn(_SALT, F.pmod(F.hash(facts.columns[0], F.spark_partition_id()), salt_count))
+        dimension = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salt_count - 1)))
+        keys.append(_SALT)
+    return facts.join(dimension.hint(strategy) if strategy else dimension, keys, how).drop(_SALT)
 
 
 def salts_for_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Over how many tasks to spread each of the heaviest keys, by the key's 64-bit hash.
+    """Into how many slices to cut each key that would fill half a shuffle partition, by the key's 64-bit hash.
 
-    A key that is left out has under a thousandth of the rows, or only a few thousand, and joins unsalted.
+    Should there be more than a thousand such keys, the rest have under a thousandth of the rows each, and join
+    unsalted.
     """
-    heaviest = (
-        rows.select(*keys)
+    counts = (
+        rows.select(F.xxhash64(*keys).alias("key_hash"))
         .sample(_PROBE_FRACTION, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("key_hash"))
-        .agg((F.count("*") / _PROBE_FRACTION).alias("estimated_rows"))
-        .where(F.col("estimated_rows") > _FEWEST_HOT_ROWS)
-        .orderBy(F.desc("estimated_rows"))
-        .take(_MOST_HOT_KEYS)
+        .rollup("key_hash")
+        .agg(F.count("*").alias("rows"))
+        .where(F.col("rows") >= _FEWEST_PROBED_HOT_ROWS)
     )
-    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return {key.key_hash: min(most_salts, math.ceil(key.estimated_rows / _FEWEST_HOT_ROWS)) for key in heaviest}
+    heaviest = dict(counts.orderBy(F.desc("rows")).take(_MOST_HOT_KEYS + 1))
+    partition_rows = heaviest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    return {
+        key_hash: math.ceil(_SLICES_PER_PARTITION * count / partition_rows)
+        for key_hash, count in heaviest.items()
+        if count > partition_rows / 2
+    }
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop at the scan the rows that a later join with ``wanted`` would drop, if its keys can be broadcast.
+
+    Otherwise all rows go on, because filtering them would cost the very shuffle that it is meant to save.
+    """
+    if source_bytes(wanted) > broadcast_limit(rows.sparkSession):
+        return rows
+    return rows.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
 
 
 def match_sides(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,22 +1,22 @@
 """Rating: what each bill should have been.
 
-A bill stays one row throughout. It gains its connection's attributes and then a map of the six rates in force,
-so its total is a plain expression. Charge lines are generated only for callers that want lines, and are never
-shuffled.
+A bill stays one row throughout. It gains its connection's attributes and then an array of the six rates in
+force, so its total is a plain expression. Charge lines are generated only for callers that want lines, and are
+never shuffled.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.components import COMPONENTS
-from gridtally.functions.charges import bill_charge, is_known_component, quantity_of
-from gridtally.functions.logic import is_true
-from gridtally.functions.money import cents, five_places, money
+from gridtally.components import BAND_COLUMNS, COMPONENT_NAMES, COMPONENTS
+from gridtally.functions.charges import bill_charge, is_known_component, quantities
+from gridtally.functions.logic import is_true, text_array
+from gridtally.functions.money import cents, five_places, money, or_zero
 from gridtally.functions.months import in_force
 from gridtally.operators.joins import broadcast_if_small, lookup
-from gridtally.operators.records import current_usage, once
+from gridtally.operators.records import current_usage, once, still_current
 
 CONNECTION_ATTRIBUTES = ("retailer_id", "price_category_code", "region")
 
@@ -36,6 +36,8 @@ EXPECTED_BILL_COLUMNS = (
     "component_count",
     "expected_delivery_charge",
 )
+# Stored bills keep their quantities, so that they can be priced again without going back to the usage.
+STORED_BILL_COLUMNS = (*EXPECTED_BILL_COLUMNS, *BAND_COLUMNS)
 EXPECTED_LINE_COLUMNS = (
     *BILL_DESCRIPTION,
     "component_name",
@@ -49,76 +51,73 @@ EXPECTED_LINE_COLUMNS = (
     "expected_charge_display",
 )
 
+# The arrays of a rate card, and the column of the schedule that each holds.
+_CARD_ARRAYS = {"component_codes": "component_code", "rates": "delivery_price", "price_units": "unit"}
+
 
 def enrich_usage(
-    usage: DataFrame,
-    connections: DataFrame,
-    attributes: Sequence[str] = CONNECTION_ATTRIBUTES,
-    probe: DataFrame | None = None,
+    usage: DataFrame, connections: DataFrame, attributes: Sequence[str] = CONNECTION_ATTRIBUTES
 ) -> DataFrame:
     """Add the connection's ``attributes`` and ``known_connection`` to every usage row, matched or not.
 
-    A bulk-supply connection can hold a large share of all usage; see :func:`lookup` for ``probe``.
+    A bulk-supply connection can hold a large share of all usage, which :func:`lookup` spreads over many tasks.
     """
     register = once(connections, "icp_id", *attributes).withColumn("known_connection", F.lit(True))
-    enriched = lookup(usage, register, ["icp_id"], probe=probe)
-    return enriched.withColumn("known_connection", F.isnotnull("known_connection"))
+    return lookup(usage, register, ["icp_id"]).withColumn("known_connection", F.isnotnull("known_connection"))
 
 
-def billable_usage(usage: DataFrame, connections: DataFrame, scope: Column | None = None) -> DataFrame:
-    """Each bill's current usage with its connection's attributes, optionally only where ``scope`` holds.
+def billable_usage(usage: DataFrame, connections: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Each bill's current usage with its connection's attributes, if it is ``among`` some chosen usage rows.
 
-    Without a scope the connection is joined first, which leaves the rows partitioned by bill for later joins.
-    With one, the rows are thinned out first. The scope cannot reach the scan: a revision may move a bill.
+    The connection is joined first, which leaves the rows partitioned by bill for later joins.
     """
-    if scope is None:
+    if among is None:
         return current_usage(enrich_usage(usage, connections))
-    return enrich_usage(current_usage(usage).where(scope), connections, probe=usage)
+    return still_current(enrich_usage(among, connections), usage)
 
 
 def rate_cards(prices: DataFrame, *extra_keys: str) -> DataFrame:
-    """One row per category and price year, with its dates and ``rates``: component name to code, rate, unit."""
-    entry = F.struct("component_name", F.struct("component_code", "delivery_price", "unit"))
+    """One row per category and price year, with its dates and its ``component_count``.
+
+    ``rates``, ``component_codes`` and ``price_units`` are arrays in the order of the components.
+    """
+    by_name = F.map_from_entries(F.collect_set(F.struct("component_name", F.struct(*_CARD_ARRAYS.values()))))
     return (
         prices.where(is_known_component())
         .groupBy(*extra_keys, "price_category_code", "price_year", "effective_from", "effective_to")
-        .agg(F.map_from_entries(F.collect_set(entry)).alias("rates"))
+        .agg(by_name.alias("_by_name"), F.size(by_name).cast("long").alias("component_count"))
+        .withColumn("_rows", F.transform(text_array(COMPONENT_NAMES), lambda name: F.try_element_at("_by_name", name)))
+        .withColumns({array: F.col(f"_rows.{column}") for array, column in _CARD_ARRAYS.items()})
+        .drop("_by_name", "_rows")
     )
 
 
 def attach_rates(bills: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add the rate card of the bill's category that is in force when its period starts; nulls without one."""
+    """Give bills the rate card of their category that is in force when the period starts; nulls without one."""
     cards = rate_cards(prices).withColumnRenamed("price_category_code", "_category")
     applies = (F.col("price_category_code") == F.col("_category")) & in_force(F.col("billing_period_start"))
-    return bills.join(broadcast_if_small(cards), applies, "left").drop("_category")
+    return bills.drop(*cards.columns).join(broadcast_if_small(cards), applies, "left").drop("_category")
 
 
 def bill_totals(priced: DataFrame) -> DataFrame:
     """Add the bill's exact charge, that charge rounded once to cents, and the number of components priced."""
-    exact = {
-        "expected_delivery_charge_unrounded": bill_charge(),
-        "component_count": F.greatest(F.size("rates"), F.lit(0)).cast("long"),
-    }
+    exact = {"expected_delivery_charge_unrounded": bill_charge(), "component_count": or_zero("component_count")}
     rounded = cents("expected_delivery_charge_unrounded")
     return priced.withColumns(exact).withColumn("expected_delivery_charge", rounded)
 
 
-def rate_usage(usage: DataFrame, connections: DataFrame, prices: DataFrame, scope: Column | None = None) -> DataFrame:
+def rate_usage(
+    usage: DataFrame, connections: DataFrame, prices: DataFrame, among: DataFrame | None = None
+) -> DataFrame:
     """Raw usage to rated bills: one row per bill with its usage, connection, rates and expected charge."""
-    return bill_totals(attach_rates(billable_usage(usage, connections, scope), prices))
+    return bill_totals(attach_rates(billable_usage(usage, connections, among), prices))
 
 
 def charge_quantities(bills: DataFrame) -> DataFrame:
-    """Six rows per bill, one per component, with its quantity and unit. Zero and null quantities stay."""
-    lines = [
-        F.struct(
-            F.lit(component.name).alias("component_name"),
-            quantity_of(component).alias("quantity"),
-            F.lit(component.quantity_unit).alias("quantity_unit"),
-        )
-        for component in COMPONENTS
-    ]
-    return bills.select("*", F.inline(F.array(*lines)))
+    """Six rows per bill, with a component's position, name, quantity and unit. Zero and null quantities stay."""
+    labels = {"component_name": COMPONENT_NAMES, "quantity_unit": [part.quantity_unit for part in COMPONENTS]}
+    lines = bills.select("*", F.posexplode(quantities()).alias("component_position", "quantity"))
+    return lines.withColumns({name: F.get(text_array(texts), "component_position") for name, texts in labels.items()})
 
 
 def rate_lines(priced: DataFrame) -> DataFrame:
@@ -126,8 +125,8 @@ def rate_lines(priced: DataFrame) -> DataFrame:
 
     A period that outlasts its price year is not prorated; ``price_effective_for_period`` is false for it.
     """
-    rate = F.try_element_at("rates", "component_name")
-    lines = charge_quantities(priced).withColumn("_rate", rate).select("*", "_rate.*").drop("_rate")
+    own_rate = {column: F.get(array, "component_position") for array, column in _CARD_ARRAYS.items()}
+    lines = charge_quantities(priced).withColumns(own_rate)
     covers_end = F.isnull("effective_to") | (F.col("effective_to") >= F.col("billing_period_end"))
     has_rate = F.isnotnull("delivery_price")
     return lines.withColumns(

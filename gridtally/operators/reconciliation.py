@@ -33,15 +33,23 @@ RECONCILIATION_COLUMNS = (
 
 
 def reconcile_bills(expected: DataFrame, statements: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Every bill of either side with its variance, direction and status. It keeps all expected columns.
+    """Every bill of either side with its ``match_status`` and :func:`with_variance`. It keeps all expected columns."""
+    return with_variance(match_sides(expected, stated_amounts(statements), ["consumption_id"]), rules)
+
+
+def stated_amounts(statements: DataFrame) -> DataFrame:
+    """What the billing system claims for each bill, with copies counted once."""
+    return statements.select("consumption_id", *STATEMENT_AMOUNTS).dropDuplicates(["consumption_id"])
+
+
+def with_variance(bills: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Add the variance, its direction and the status to bills that carry an expected and a billed amount.
 
     The variance is billed minus expected, taken before either is rounded. Without one, a bill needs review.
     """
-    stated = statements.select("consumption_id", *STATEMENT_AMOUNTS).dropDuplicates(["consumption_id"])
-    matched = match_sides(expected, stated, ["consumption_id"])
     variance, limit = F.col("billing_variance_unrounded"), F.lit(rules.materiality)
     directions = {"Overbilled": variance > limit, "Underbilled": variance < -limit}
-    return matched.withColumn("billing_variance_unrounded", billed_minus_expected()).withColumns(
+    return bills.withColumn("billing_variance_unrounded", billed_minus_expected()).withColumns(
         {
             "billing_variance": cents(variance),
             "absolute_variance": F.abs(cents(variance)),
@@ -60,15 +68,16 @@ def attach_usage_total(bills: DataFrame, usage: DataFrame) -> DataFrame:
 
 def billed_totals(lines: DataFrame) -> DataFrame:
     """Each bill's line count, exact sum and sum in cents. Copies count once; double charges all count."""
+    return line_totals(_distinct_charges(lines))
+
+
+def line_totals(distinct_lines: DataFrame) -> DataFrame:
+    """:func:`billed_totals` of lines that are already free of copies."""
     amount = money(F.sum("system_charge_unrounded"))
-    return (
-        _distinct_charges(lines)
-        .groupBy("consumption_id")
-        .agg(
-            F.count("*").alias("system_line_count"),
-            amount.alias("system_billed_amount_unrounded"),
-            cents(amount).alias("system_billed_amount"),
-        )
+    return distinct_lines.groupBy("consumption_id").agg(
+        F.count("*").alias("system_line_count"),
+        amount.alias("system_billed_amount_unrounded"),
+        cents(amount).alias("system_billed_amount"),
     )
 
 

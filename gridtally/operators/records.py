@@ -5,14 +5,17 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 
 def once(rows: DataFrame, *columns: str) -> DataFrame:
-    """The given columns, which include the record's id, with redelivered copies counted once.
+    """The given columns, by default all, with redelivered copies counted once. They must include the record's id.
 
-    Naming the columns keeps the rest out of the scan and the shuffle.
+    Naming the columns keeps the rest out of the scan and the shuffle. Copies are equal in everything, so their
+    decimals, which are slow to hash, are carried along rather than compared.
     """
-    return rows.select(*columns).distinct()
+    chosen = rows.select(*columns) if columns else rows
+    return chosen.dropDuplicates([field.name for field in chosen.schema if not isinstance(field.dataType, DecimalType)])
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -30,6 +33,18 @@ def current_usage(usage: DataFrame) -> DataFrame:
     return latest(usage, ["consumption_id"], ["received_at"])
 
 
+def still_current(candidates: DataFrame, usage: DataFrame) -> DataFrame:
+    """Those of some usage rows that nothing in ``usage`` supersedes, each once.
+
+    A revision can move a bill to another month, so filtering before :func:`current_usage` would be wrong. This
+    lets the filter reach the scan all the same: of the other rows, only the id and time of receipt are read.
+    """
+    receipts = usage.groupBy("consumption_id").agg(F.max("received_at").alias("_last_receipt"))
+    dated = current_usage(candidates).join(receipts, "consumption_id")
+    # An equality would become a second join key, and both sides would be shuffled again.
+    return dated.where("received_at >= _last_receipt").drop("_last_receipt")
+
+
 def stack(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, matched by column name; a column that a table lacks is null there."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), tables)

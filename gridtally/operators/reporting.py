@@ -25,12 +25,27 @@ BREAKDOWN_DIMENSIONS = ("retailer_id", "billing_month", "price_category_code", "
 
 def performance(reconciled: DataFrame, keys: Sequence[str] = (), rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The twelve revenue and accuracy measures by ``keys``; without keys, one headline row."""
-    return _measures(_exact_sums(reconciled, keys, rules), keys)
+    return _measures(revenue_cells(reconciled, keys, rules), keys)
 
 
-def performance_by_level(reconciled: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """:func:`performance` at each ``level`` of ``LEVELS`` and as ``total``, from one pass over the bills."""
-    cells = _exact_sums(reconciled, LEVEL_COLUMNS, rules)
+def revenue_cells(
+    reconciled: DataFrame, keys: Sequence[str] = LEVEL_COLUMNS, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The unrounded, additive figures behind the measures. A variance that is not material counts as none."""
+    variance, limit = F.col("billing_variance_unrounded"), F.lit(rules.materiality)
+    return reconciled.groupBy(*keys).agg(
+        F.count("*").alias("bills"),
+        F.count_if(needs_review()).alias("exceptions"),
+        F.sum("total_kwh").alias("kwh"),
+        F.sum("expected_delivery_charge_unrounded").alias("expected"),
+        F.sum("system_billed_amount_unrounded").alias("billed"),
+        F.sum(F.when(variance > limit, variance)).alias("over"),
+        F.sum(F.when(variance < -limit, -variance)).alias("under"),
+    )
+
+
+def performance_by_level(cells: DataFrame) -> DataFrame:
+    """:func:`performance` at each ``level`` of ``LEVELS`` and as ``total``, from :func:`revenue_cells`."""
     sums = _sums_of(cells, LEVEL_COLUMNS)
     level = first_label({name: F.grouping(keys[0]) == 0 for name, keys in LEVELS.items()})
     levels = cells.groupingSets(list(LEVELS.values()), *LEVEL_COLUMNS).agg(level.alias("level"), *sums)
@@ -138,20 +153,6 @@ def _sums_of(groups: DataFrame, keys: Sequence[str]) -> list[Column]:
     return [F.sum(column).alias(column) for column in groups.columns if column not in keys]
 
 
-def _exact_sums(reconciled: DataFrame, keys: Sequence[str], rules: Rules) -> DataFrame:
-    """The additive figures behind the measures. A variance that is not material counts as none."""
-    variance, limit = F.col("billing_variance_unrounded"), F.lit(rules.materiality)
-    return reconciled.groupBy(*keys).agg(
-        F.count("*").alias("bills"),
-        F.count_if(needs_review()).alias("exceptions"),
-        F.sum("total_kwh").alias("kwh"),
-        F.sum("expected_delivery_charge_unrounded").alias("expected"),
-        F.sum("system_billed_amount_unrounded").alias("billed"),
-        F.sum(F.when(variance > limit, variance)).alias("over"),
-        F.sum(F.when(variance < -limit, -variance)).alias("under"),
-    )
-
-
 def _measures(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
     bills, exceptions = or_zero("bills"), or_zero("exceptions")
     over, under = money(or_zero("over")), money(or_zero("under"))

@@ -3,17 +3,17 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.components import COMPONENTS
+from gridtally.components import COMPONENTS, QUANTITY_COLUMNS
 from gridtally.functions.charges import (
     arithmetic_difference,
+    component_position,
     has_calculation_error,
     is_fixed_charge,
-    is_known_component,
-    quantity_of,
+    quantities,
     recalculated_charge,
 )
 from gridtally.functions.logic import differs, first_label, is_true
-from gridtally.functions.money import money
+from gridtally.functions.money import QUANTITY, money
 from gridtally.operators.joins import RIGHT_ONLY, lookup
 from gridtally.rules import DEFAULT_RULES, Rules
 
@@ -37,20 +37,20 @@ def align_billed_lines(lines: DataFrame, rated: DataFrame) -> DataFrame:
     Lines join their bill, not six expected lines, and pick their own component from it. ``matched`` is false,
     and the expected columns are null, for a line without usage or with an unknown component.
     """
-    columns = ["price_category_code", "price_year", "rates", *[part.usage_column for part in COMPONENTS]]
+    columns = ["price_category_code", "price_year", "rates", "component_codes", *QUANTITY_COLUMNS]
     bills = rated.select("consumption_id", *columns, F.lit(True).alias("_has_usage"))
-    rate = F.try_element_at("rates", "component_name")
-    quantity = F.coalesce(*[F.when(F.col("component_name") == c.name, quantity_of(c)) for c in COMPONENTS])
-    matched = is_true(F.col("_has_usage") & is_known_component())
-    return lookup(lines, bills, ["consumption_id"]).select(
+    joined = lookup(lines.withColumn("_position", component_position()), bills, ["consumption_id"])
+    quantity, rate = F.get(quantities(), "_position"), F.get("rates", "_position")
+    matched = F.isnotnull("_has_usage") & F.isnotnull("_position")
+    return joined.select(
         *lines.columns,
         matched.alias("matched"),
         F.when(matched, F.col("price_category_code")).alias("expected_price_category_code"),
         F.when(matched, F.col("price_year")).alias("expected_price_year"),
-        rate.component_code.alias("expected_component_code"),
+        F.get("component_codes", "_position").alias("expected_component_code"),
         quantity.alias("expected_quantity"),
-        rate.delivery_price.alias("expected_delivery_price"),
-        money(quantity * rate.delivery_price).alias("expected_charge_unrounded"),
+        rate.alias("expected_delivery_price"),
+        money(quantity * rate).alias("expected_charge_unrounded"),
         F.when(matched, F.col("icp_days")).alias("icp_days"),
     )
 
@@ -88,20 +88,61 @@ def detect_calculation_error(lines: DataFrame, rules: Rules = DEFAULT_RULES) ->
     )
 
 
+def line_evidence(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row per billed bill, whose struct ``evidence`` holds all that the root causes need from its lines.
+
+    The rules only ask whether values differ, and values differ when the lowest and the highest of their 64-bit
+    hashes do. Those ignore copies and are of fixed size, so the largest table shrinks to about a row per bill
+    before its first shuffle, unsorted. A hash is compared only within its own bill.
+    """
+    is_known = F.isnotnull("position")
+    applied = {
+        "year": F.when(is_known, F.xxhash64(F.col("applied_price_year").cast("int"))),
+        "category": F.when(is_known, F.xxhash64("applied_price_category_code")),
+        "days": F.when(is_fixed_charge(), F.xxhash64(F.col("system_quantity").cast(QUANTITY))),
+    }
+    hashed = lines.withColumn("position", component_position()).select(
+        "consumption_id",
+        # The six components have a slot each in one group. Any other name gets a group to itself.
+        F.when(~is_known, F.col("component_name")).alias("other_name"),
+        F.coalesce("position", F.lit(0)).alias("slot"),
+        F.xxhash64("system_line_id").alias("line"),
+        has_calculation_error(rules.calculation_tolerance).alias("miscalculated"),
+        *[value.alias(f"{end}_{name}") for name, value in applied.items() for end in ("min", "max")],
+    )
+    extremes = {"miscalculated": "max"} | {f"{end}_{name}": end for name in applied for end in ("min", "max")}
+    folded = [F.expr(f"{end}({column}) AS {column}") for column, end in extremes.items()]
+    repeated = " OR ".join(
+        f"NOT min(line) FILTER (WHERE slot = {slot}) <=> max(line) FILTER (WHERE slot = {slot})"
+        for slot in range(len(COMPONENTS))
+    )
+    return (
+        hashed.groupBy("consumption_id", "other_name")
+        .agg(F.expr(repeated).alias("repeated"), *folded)
+        .groupBy("consumption_id")
+        .agg(F.struct(F.max("repeated").alias("repeated"), *folded).alias("evidence"))
+    )
+
+
 def classify_root_cause(lines: DataFrame, expected: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Per billed bill, a flag for each cause and the ``detected_issue_type`` that takes precedence."""
-    bills = expected.select("consumption_id", "price_category_code", "price_year", "icp_days", F.lit(True).alias("_has_usage"))
-    joined = _line_evidence(lines, rules).join(bills, "consumption_id", "left")
-    flagged = joined.withColumns(_cause_flags(F.col("_has_usage")))
-    return flagged.select("consumption_id", *reversed(CAUSE_FLAGS.values()), _first_cause().alias("detected_issue_type"))
+    bills = expected.withColumn("_has_usage", F.lit(True))
+    flagged = line_evidence(lines, rules).join(bills, "consumption_id", "left").withColumns(_flags(F.col("_has_usage")))
+    return flagged.select("consumption_id", *reversed(CAUSE_FLAGS.values()), _cause().alias("detected_issue_type"))
 
 
 def with_root_cause(reconciled: DataFrame, lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Add ``detected_issue_type`` to reconciled bills; it is null for a bill without billed lines."""
-    joined = reconciled.join(_line_evidence(lines, rules), "consumption_id", "left")
-    flagged = joined.withColumns(_cause_flags(F.col("match_status") != RIGHT_ONLY))
-    cause = F.when(F.isnotnull("has_duplicate"), _first_cause())
-    return flagged.select(*reconciled.columns, cause.alias("detected_issue_type"))
+    return diagnose(reconciled.join(line_evidence(lines, rules), "consumption_id", "left"))
+
+
+def diagnose(reconciled: DataFrame) -> DataFrame:
+    """Replace the :func:`line_evidence` that reconciled bills carry by their ``detected_issue_type``."""
+    return (
+        reconciled.withColumns(_flags(F.col("match_status") != RIGHT_ONLY))
+        .withColumn("detected_issue_type", F.when(F.isnotnull("evidence"), _cause()))
+        .drop("evidence", *CAUSE_FLAGS.values())
+    )
 
 
 def has_detected_cause() -> Column:
@@ -109,37 +150,19 @@ def has_detected_cause() -> Column:
     return is_true(F.col("detected_issue_type") != NO_ISSUE)
 
 
-def _line_evidence(lines: DataFrame, rules: Rules) -> DataFrame:
-    applied = {
-        "year": F.when(is_known_component(), F.struct(F.col("applied_price_year").alias("value"))),
-        "category": F.when(is_known_component(), F.struct(F.col("applied_price_category_code").alias("value"))),
-        "days": F.when(is_fixed_charge(), F.struct(F.col("system_quantity").alias("value"))),
-    }
-    components = lines.groupBy(*COMPONENT_KEY).agg(
-        (F.min("system_line_id") != F.max("system_line_id")).alias("has_duplicate"),
-        F.bool_or(has_calculation_error(rules.calculation_tolerance)).alias("has_calculation_error"),
-        *[F.min(value).alias(f"_lowest_{name}") for name, value in applied.items()],
-        *[F.max(value).alias(f"_highest_{name}") for name, value in applied.items()],
-    )
-    return components.groupBy("consumption_id").agg(
-        F.bool_or("has_duplicate").alias("has_duplicate"),
-        F.bool_or("has_calculation_error").alias("has_calculation_error"),
-        *[F.min(f"_lowest_{name}").alias(f"_lowest_{name}") for name in applied],
-        *[F.max(f"_highest_{name}").alias(f"_highest_{name}") for name in applied],
-    )
-
-
-def _cause_flags(has_usage: Column) -> dict[str, Column]:
+def _flags(has_usage: Column) -> dict[str, Column]:
     def strays(name: str, expected: str) -> Column:
-        ends_differ = differs(f"_lowest_{name}.value", expected) | differs(f"_highest_{name}.value", expected)
-        return is_true(has_usage & F.isnotnull(f"_lowest_{name}") & ends_differ)
+        ends_differ = " OR ".join(f"evidence.{end}_{name} != xxhash64({expected})" for end in ("min", "max"))
+        return is_true(has_usage & F.expr(ends_differ))
 
     return {
-        "has_wrong_version": strays("year", "price_year"),
+        "has_duplicate": F.col("evidence.repeated"),
+        "has_wrong_version": strays("year", "CAST(price_year AS int)"),
         "has_wrong_category": strays("category", "price_category_code"),
-        "has_wrong_days": strays("days", "icp_days"),
+        "has_wrong_days": strays("days", f"CAST(icp_days AS {QUANTITY})"),
+        "has_calculation_error": F.col("evidence.miscalculated"),
     }
 
 
-def _first_cause() -> Column:
+def _cause() -> Column:
     return first_label({cause: F.col(flag) for cause, flag in CAUSE_FLAGS.items()}, NO_ISSUE)

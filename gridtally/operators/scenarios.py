@@ -6,18 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.components import COMPONENTS
-from gridtally.functions.charges import bill_charge, quantity_of, rate_of
+from gridtally.functions.charges import bill_charge, rate_of
 from gridtally.functions.logic import is_true, mapped
-from gridtally.functions.money import (
-    FIVE_PLACES,
-    add_present,
-    cents,
-    divide,
-    five_places,
-    money,
-    percent,
-    total,
-)
+from gridtally.functions.money import FIVE_PLACES, cents, divide, five_places, money, percent, total
 from gridtally.functions.months import inclusive_days, shift_month
 from gridtally.operators.joins import broadcast_if_small
 from gridtally.operators.ordering import running_totals
@@ -73,15 +64,13 @@ def price_impact(bills: DataFrame, prices: DataFrame, rules: Rules = DEFAULT_RUL
 
     A total is null unless all six rates exist, so that a missing rate never looks like a saving.
     """
-    in_scope = bills.where(is_after_change(rules))
-    priced = _with_rates_of(in_scope, prices, rules.old_price_year, "old_rates")
-    priced = _with_rates_of(priced, prices, rules.new_price_year, "new_rates")
-    totals = {
-        f"_{age}": F.when(F.size(f"{age}_rates") == len(COMPONENTS), bill_charge(f"{age}_rates"))
-        for age in ("old", "new")
-    }
+    years = {"old_rates": rules.old_price_year, "new_rates": rules.new_price_year}
+    rates = [F.max(F.when(F.col("price_year") == year, F.col("rates"))).alias(name) for name, year in years.items()]
+    complete = rate_cards(prices).where(F.col("component_count") == len(COMPONENTS))
     return (
-        priced.withColumns(totals)
+        bills.where(is_after_change(rules))
+        .join(broadcast_if_small(complete.groupBy("price_category_code").agg(*rates)), "price_category_code", "left")
+        .withColumns({"_old": bill_charge("old_rates"), "_new": bill_charge("new_rates")})
         .withColumn("_impact", money(F.col("_new") - F.col("_old")))
         .select(
             "consumption_id",
@@ -107,11 +96,8 @@ def price_impact_summary(impact: DataFrame) -> DataFrame:
     return summary.withColumn("total_impact", cents("total_impact"))
 
 
-def prorate_boundary_periods(bills: DataFrame, prices: DataFrame) -> DataFrame:
-    """Split each period that touches several price years, and charge each part at its own year's rates.
-
-    Quantities are spread evenly over the period's days. Days outside every price year are not charged.
-    """
+def boundary_periods(usage: DataFrame, prices: DataFrame) -> DataFrame:
+    """The usage rows whose period shares days with several price years, with those days as ``segments``."""
     start, end = F.col("billing_period_start"), F.col("billing_period_end")
     years = prices.agg(F.collect_set(F.struct("price_year", "effective_from", "effective_to"))).scalar()
 
@@ -122,17 +108,21 @@ def prorate_boundary_periods(bills: DataFrame, prices: DataFrame) -> DataFrame:
             F.least(end, year.effective_to).alias("segment_end"),
         )
 
-    parts = F.filter(F.transform("_years", shared_days), lambda part: part.segment_start <= part.segment_end)
-    segments = (
-        bills.where(start <= end)
-        .withColumn("_years", years)
-        .withColumn("_parts", parts)
-        .where(F.size("_parts") > 1)
-        .drop("price_year", "rates")
-        .select("*", F.inline("_parts"))
-        .withColumn("segment_days", inclusive_days("segment_start", "segment_end"))
-        .withColumn("period_days", inclusive_days(start, end))
-    )
+    segments = F.filter(F.transform("_years", shared_days), lambda part: part.segment_start <= part.segment_end)
+    split = usage.where(start <= end).withColumn("_years", years).withColumn("segments", segments)
+    return split.where(F.size("segments") > 1).drop("_years")
+
+
+def prorate_boundary_periods(bills: DataFrame, prices: DataFrame) -> DataFrame:
+    """Charge each segment of the :func:`boundary_periods` at its own year's rates for the bill's category.
+
+    Quantities are spread evenly over the period's days. Days outside every price year are not charged.
+    """
+    lengths = {
+        "segment_days": inclusive_days("segment_start", "segment_end"),
+        "period_days": inclusive_days("billing_period_start", "billing_period_end"),
+    }
+    segments = bills.select("*", F.inline("segments")).withColumns(lengths)
     keys = ["price_category_code", "price_year"]
     priced = segments.join(broadcast_if_small(rate_cards(prices).select(*keys, "rates")), keys, "left")
     return priced.withColumn("_charge_days", bill_charge() * F.col("segment_days")).select(
@@ -179,14 +169,16 @@ def revenue_bridge(rated: DataFrame, prices: DataFrame, rules: Rules = DEFAULT_R
     """
     charge, is_later = F.col("expected_delivery_charge_unrounded"), is_after_change(rules)
     bills = rated.where(is_in_bridge(rules) & charge.isNotNull())
-    rate_rise = add_present([quantity_of(c) * (rate_of(c) - rate_of(c, "old_rates")) for c in COMPONENTS])
+    old_cards = rate_cards(prices.where(F.col("price_year") == rules.old_price_year))
+    old_rates = old_cards.select("price_category_code", F.col("rates").alias("old_rates"))
     connections = (
-        _with_rates_of(bills, prices, rules.old_price_year, "old_rates")
+        bills.join(broadcast_if_small(old_rates), "price_category_code", "left")
+        .withColumn("rises", F.array(*[rate_of(part) - rate_of(part, "old_rates") for part in COMPONENTS]))
         .groupBy("icp_id", "retailer_id")
         .agg(
             money(F.sum(F.when(~is_later, charge))).alias("base"),
             money(F.sum(F.when(is_later, charge))).alias("later"),
-            money(F.sum(F.when(is_later, money(rate_rise)))).alias("rate_rise"),
+            money(F.sum(F.when(is_later, bill_charge("rises")))).alias("rate_rise"),
         )
     )
     continuing = F.isnotnull("base") & F.isnotnull("later")
@@ -238,12 +230,6 @@ def is_in_bridge(rules: Rules) -> Column:
     return F.col("billing_month").isin(later + [shift_month(month, -12) for month in later])
 
 
-def _with_rates_of(bills: DataFrame, prices: DataFrame, year: int, name: str) -> DataFrame:
-    cards = rate_cards(prices.where(F.col("price_year") == year))
-    named = cards.select("price_category_code", F.col("rates").alias(name))
-    return bills.join(broadcast_if_small(named), "price_category_code", "left")
-
-
 def _with_scenario_charge(lines: DataFrame) -> DataFrame:
     charge = money(F.col("quantity") * F.col("scenario_price"))
     return lines.withColumns({"scenario_charge": charge, "rate_missing": F.isnull("scenario_price")})

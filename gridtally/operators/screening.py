@@ -7,8 +7,9 @@ from gridtally.functions.logic import all_labels, any_of, is_true, unless_false
 from gridtally.functions.months import in_force
 from gridtally.functions.readings import reading_faults
 from gridtally.operators.joins import LEFT_ONLY, RIGHT_ONLY, broadcast_if_small, match_sides
-from gridtally.operators.reconciliation import statement_rollup
+from gridtally.operators.reconciliation import STATEMENT_AMOUNTS, stated_amounts, statement_rollup
 from gridtally.operators.records import once
+from gridtally.operators.root_causes import line_evidence
 from gridtally.rules import DEFAULT_RULES, Rules
 
 BATCH_KEY = ("retailer_id", "billing_month")
@@ -29,20 +30,27 @@ def screen_usage(priced: DataFrame, retailers: DataFrame, rules: Rules = DEFAULT
     return joined.select(*priced.columns, all_labels(faults).alias("reasons"))
 
 
-def screen_bills(screened_usage: DataFrame, lines: DataFrame, statements: DataFrame) -> DataFrame:
+def screen_bills(
+    screened_usage: DataFrame, lines: DataFrame, statements: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """One row for every bill that any input mentions; ``reasons`` says why it cannot be published, if so.
 
-    To the faults of its usage come a missing side and a statement that disagrees with its own lines.
+    To the faults of its usage come a missing side and a statement that disagrees with its own lines. The row
+    also holds the stated amounts and the evidence of the lines, so reconciling it needs no further shuffle.
     """
-    rollup = statement_rollup(lines, statements, only_breaks=False)
+    billed = (
+        statement_rollup(lines, statements, only_breaks=False)
+        .join(stated_amounts(statements), "consumption_id", "left")
+        .join(line_evidence(lines, rules), "consumption_id", "left")
+    )
     faults = {
         "NO_USAGE": F.col("match_status") == RIGHT_ONLY,
         "NO_BILLED_AMOUNT": F.isnull("stated_amount"),
         "ROLLUP_MISMATCH": (F.col("match_status") != LEFT_ONLY) & unless_false(F.col("difference") != 0),
     }
     reasons = F.btrim(F.concat_ws(",", "reasons", all_labels(faults)), F.lit(","))
-    bills = match_sides(screened_usage, rollup, ["consumption_id"])
-    return bills.withColumn("reasons", reasons).select(*screened_usage.columns)
+    bills = match_sides(screened_usage, billed, ["consumption_id"]).withColumn("reasons", reasons)
+    return bills.select(*screened_usage.columns, *STATEMENT_AMOUNTS, "match_status", "evidence")
 
 
 def is_fit() -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridtally.components import BANDS, COMPONENT_NAMES, FIXED
 from gridtally.functions.charges import is_fixed_charge, is_known_component
 from gridtally.functions.logic import any_of, first_label, is_true, mapped, pass_or_fail, unless_false
-from gridtally.functions.money import FIVE_PLACES, RATE, TWO_PLACES, add_all, beyond, or_zero, percent
+from gridtally.functions.money import FIVE_PLACES, RATE, TWO_PLACES, add_all, beyond, percent
 from gridtally.functions.months import in_force
 from gridtally.operators.joins import BOTH, LEFT_ONLY, RIGHT_ONLY, match_sides
 from gridtally.operators.records import stack

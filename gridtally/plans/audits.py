@@ -28,10 +28,13 @@ def export_audit_evidence(spark: SparkSession, data_dir: str, out_dir: str | Non
 def labelled_impact(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Work out the financial impact of each bill that auditors found faulty."""
     tables = Tables(spark, data_dir)
-    return audits.labelled_impact(stages.reconciled_bills(tables, rules), tables.audits)
+    faulty = tables.audits.where(audits.is_labelled())
+    extract = stages.focused_on(tables, faulty, "monthly_consumption", "system_billing")
+    return audits.labelled_impact(stages.reconciled_bills(extract, rules), faulty)
 
 
 def score_detection(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Score the rule-based root causes and variances against the auditors' verdicts."""
     tables = Tables(spark, data_dir)
-    return audits.score_detection(stages.diagnosed_bills(tables, rules), tables.audits)
+    extract = stages.focused_on(tables, tables.audits, "monthly_consumption", "system_billing", "system_billing_detail")
+    return audits.score_detection(stages.diagnosed_bills(extract, rules), tables.audits)

@@ -1,14 +1,17 @@
 """The independent SQL calculation, view by view, and its comparison with the main one."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.operators import reconciliation
 from gridtally.plans import stages
 from gridtally.rules import DEFAULT_RULES, Rules
+from gridtally.session import concurrently, materialize
 from gridtally.sources.outputs import OutputFolder
 from gridtally.sources.tables import Tables
 from gridtally.suites import outputs
-from gridtally.views import register_views
+from gridtally.views import register_views, view
 
 
 def validate_sql_workflow(
@@ -16,8 +19,12 @@ def validate_sql_workflow(
 ) -> DataFrame:
     """Recompute the billing in SQL, and keep a report of eight checks of it against the main calculation."""
     tables = Tables(spark, data_dir)
-    views = register_views(tables, rules, stored=["sql_expected_bills"])
-    report = outputs.validate_sql_parity(views, stages.reconciled_bills(tables, rules), rules)
+    views, reconciled = concurrently(
+        spark,
+        partial(register_views, tables, rules, stored=["sql_expected_bills"]),
+        partial(materialize, stages.reconciled_bills(tables, rules).select(*outputs.PARITY_COLUMNS)),
+    )
+    report = outputs.validate_sql_parity(views, reconciled, rules)
     return OutputFolder.of(spark, out_dir, "validate_sql_workflow").publish_if_valid(report)
 
 
@@ -25,7 +32,7 @@ def compare_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each bill's expected charge from SQL (left) beside that from the main calculation (right)."""
     tables = Tables(spark, data_dir)
     return reconciliation.compare_results(
-        register_views(tables)["sql_expected_bills"],
+        view(tables, "sql_expected_bills"),
         stages.rated_bills(tables),
         ["consumption_id"],
         "expected_delivery_charge_unrounded",
@@ -35,29 +42,29 @@ def compare_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sql_expected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate in SQL the usage whose whole period lies in one price year, line by line."""
-    return register_views(Tables(spark, data_dir))["sql_expected_lines"]
+    return view(Tables(spark, data_dir), "sql_expected_lines")
 
 
 def sql_expected_bills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total in SQL what each bill should have been."""
-    return register_views(Tables(spark, data_dir))["sql_expected_bills"]
+    return view(Tables(spark, data_dir), "sql_expected_bills")
 
 
 def sql_data_quality(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Count in SQL the violations of seven data rules, as a second opinion on the inputs."""
-    return register_views(Tables(spark, data_dir), rules)["sql_data_quality"]
+    return view(Tables(spark, data_dir), "sql_data_quality", rules)
 
 
 def sql_reconciliation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Compare in SQL the expected and the stated total of the bills that have both."""
-    return register_views(Tables(spark, data_dir), rules)["sql_reconciliation"]
+    return view(Tables(spark, data_dir), "sql_reconciliation", rules)
 
 
 def sql_monthly_performance(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Report in SQL the revenue, variance and billing accuracy of each month."""
-    return register_views(Tables(spark, data_dir), rules)["sql_monthly_performance"]
+    return view(Tables(spark, data_dir), "sql_monthly_performance", rules)
 
 
 def sql_retailer_performance(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Report in SQL the revenue, exceptions and exposure of each retailer."""
-    return register_views(Tables(spark, data_dir), rules)["sql_retailer_performance"]
+    return view(Tables(spark, data_dir), "sql_retailer_performance", rules)

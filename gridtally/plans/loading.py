@@ -89,7 +89,6 @@ def upsert_consumption(spark: SparkSession, data_dir: str, out_dir: str | None =
     # The last batch is offered twice, as a retry would offer it. The table takes it once.
     for name, batch in batches + batches[-1:]:
         table.upsert(changes.usage_receipts(batch), name)
-    table.compact()
     return table.read()
 
 
@@ -104,7 +103,6 @@ def merge_icp_corrections(spark: SparkSession, data_dir: str, out_dir: str | Non
     register.upsert(tables.connections.distinct().withColumns(undated | {"is_delete": F.lit(False)}), "register")
     for name, batch in arrival_batches(tables.corrections, "month", register.applied_batches()).items():
         register.upsert(changes.winning_corrections(batch), name)
-    register.compact()
     remaining = register.read().where(~F.col("is_delete"))
     return remaining.select(*schemas.CONNECTIONS.names, F.col("correction_id").alias("last_correction_id"))
 

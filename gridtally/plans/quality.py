@@ -13,10 +13,10 @@ from gridtally.functions.readings import PERIOD_COLUMNS
 from gridtally.operators import coverage, quality
 from gridtally.operators.reconciliation import statement_rollup
 from gridtally.operators.records import once, stack
+from gridtally.plans import stages
 from gridtally.rules import DEFAULT_RULES, Rules
 from gridtally.sources.outputs import OutputFolder
 from gridtally.sources.tables import Tables
-from gridtally.suites import inputs
 
 _USAGE_VERSION = ("consumption_id", "received_at")
 
@@ -39,8 +39,7 @@ def validate_inputs(
 
     The folder's status names any failed checks, so that later stages can refuse to start.
     """
-    tables = Tables(spark, data_dir)
-    report = inputs.validate_inputs(tables.retailers, tables.connections, tables.usage, tables.prices, rules)
+    report = stages.input_checks(Tables(spark, data_dir), rules)
     return OutputFolder.of(spark, out_dir, "validate_inputs").publish_if_valid(report)
 
 

@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridtally.components import QUANTITY_COLUMNS
+from gridtally.functions.readings import PERIOD_COLUMNS
 from gridtally.operators import rating
 from gridtally.plans import stages
 from gridtally.rules import DEFAULT_RULES, Rules
+from gridtally.session import materialize
 from gridtally.sources.outputs import OutputFolder
 from gridtally.sources.tables import Tables
 from gridtally.suites import billing
@@ -32,13 +35,16 @@ def calculate_expected_billing(
     """
     tables, folder = Tables(spark, data_dir), OutputFolder.of(spark, out_dir, "calculate_expected_billing")
     folder.begin()
-    lines, bills = folder.write_all(*stages.rating_outputs(stages.rated_bills(tables)))
+    bills = folder.write(stages.bill_output(stages.rated_bills(tables)))
+    lines = folder.write(stages.line_output(rating.attach_rates(bills, tables.prices)))
     folder.publish_if_valid(billing.validate_billing(lines, bills, tables.usage, rules))
-    return bills
+    return bills.select(*rating.EXPECTED_BILL_COLUMNS)
 
 
 def validate_billing(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Run the ten rating checks on completeness, prices, units and arithmetic, without storing anything."""
+    """Run the ten rating checks on completeness, prices, units and arithmetic, without publishing bills."""
     tables = Tables(spark, data_dir)
-    bills = stages.rated_bills(tables)
+    needed = ("consumption_id", "price_category_code", *PERIOD_COLUMNS, *QUANTITY_COLUMNS)
+    usage = materialize(rating.billable_usage(tables.usage, tables.connections).select(*needed))
+    bills = rating.bill_totals(rating.attach_rates(usage, tables.prices))
     return billing.validate_billing(rating.rate_lines(bills), bills, tables.usage, rules)

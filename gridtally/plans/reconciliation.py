@@ -1,13 +1,12 @@
 """Reconciliation: taking in the billing system's extract, comparing it bill by bill, and working off exceptions."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.operators import reconciliation, work_queue
+from gridtally.operators.records import once
 from gridtally.plans import stages
 from gridtally.rules import DEFAULT_RULES, Rules
-from gridtally.session import checkpoint, concurrently
+from gridtally.session import checkpoint
 from gridtally.sources.outputs import Output, OutputFolder
 from gridtally.sources.tables import Tables
 from gridtally.sources.upserts import UpsertTable, last_write_wins
@@ -28,8 +27,9 @@ def accept_billed_feed(
     """
     tables, folder = Tables(spark, data_dir), OutputFolder.of(spark, out_dir, "accept_billed_feed")
     folder.begin()
-    lines, _ = folder.write_all(*stages.feed_outputs(tables.billed_lines))
-    report = billing.validate_billed_feed(tables.billed_lines, lines, tables.statements, tables.audits, rules)
+    lines = folder.write(Output("billed_lines", once(tables.billed_lines)))
+    totals = folder.write(Output("billed_totals", reconciliation.line_totals(lines)))
+    report = billing.validate_billed_feed(tables.billed_lines, totals, tables.statements, tables.audits, rules)
     return folder.publish_if_valid(report)
 
 
@@ -46,12 +46,8 @@ def reconcile_billing(
         Output("reconciliation", stages.diagnosed_bills(tables, rules).select(*reconciliation.RECONCILIATION_COLUMNS)),
         Output("rollup_breaks", reconciliation.statement_rollup(tables.billed_lines, tables.statements)),
     )
-    report, _ = concurrently(
-        spark,
-        partial(checkpoint, billing.validate_reconciliation(bills, tables.usage, rollup_breaks, tables.audits)),
-        lambda: folder.write(Output("exception_log", work_queue.exception_log(bills, rules), "csv")),
-    )
-    folder.publish_if_valid(report)
+    report = billing.validate_reconciliation(bills, tables.usage, rollup_breaks, tables.audits)
+    folder.publish_if_valid(report, always=[stages.exception_output(bills, rules)])
     return bills
 
 
@@ -67,7 +63,8 @@ def exception_log(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Turn the bills that need review into a numbered work queue, written as CSV in issue order."""
-    log = work_queue.exception_log(stages.diagnosed_exceptions(Tables(spark, data_dir), rules), rules)
+    exceptions = stages.diagnosed_exceptions(Tables(spark, data_dir), rules)
+    log = work_queue.exception_log(checkpoint(exceptions.select(*reconciliation.RECONCILIATION_COLUMNS)), rules)
     OutputFolder.of(spark, out_dir, "exception_log").write(Output("exception_log", log, "csv"))
     return log
 

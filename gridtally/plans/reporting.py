@@ -22,24 +22,24 @@ def prepare_reporting_outputs(
     Writes the three summaries and the price impact. The folder is released only if the ten checks pass.
     """
     tables, folder = Tables(spark, data_dir), OutputFolder.of(spark, out_dir, "prepare_reporting_outputs")
-    bills = stages.reconciled_bills(tables, rules)
     folder.begin()
-    summary, impact = concurrently(
+    cells, impact = concurrently(
         spark,
-        partial(checkpoint, reporting.performance_by_level(bills, rules)),
+        partial(checkpoint, reporting.revenue_cells(stages.reconciled_bills(tables, rules), rules=rules)),
         partial(folder.write, Output("price_impact", stages.bill_price_impacts(tables, rules))),
     )
-    folder.write_all(*stages.summary_outputs(summary))
-    folder.publish_if_valid(outputs.validate_reports(impact, summary, bills, rules))
+    summary = checkpoint(reporting.performance_by_level(cells))
+    report = outputs.validate_reports(impact, summary, cells, rules)
+    folder.publish_if_valid(report, always=stages.summary_outputs(summary))
     return summary
 
 
 def validate_reports(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Run the ten checks that tie the summaries and the price impact back to the bills, without storing them."""
     tables = Tables(spark, data_dir)
-    bills = stages.reconciled_bills(tables, rules)
-    summary = reporting.performance_by_level(bills, rules)
-    return outputs.validate_reports(stages.bill_price_impacts(tables, rules), summary, bills, rules)
+    cells = checkpoint(reporting.revenue_cells(stages.reconciled_bills(tables, rules), rules=rules))
+    summary = reporting.performance_by_level(cells)
+    return outputs.validate_reports(stages.bill_price_impacts(tables, rules), summary, cells, rules)
 
 
 def monthly_performance(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

@@ -18,7 +18,7 @@ _LINE = ("system_line_id", "consumption_id", "component_name")
 
 def align_billed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put the expected category, price year, quantity, rate and charge beside every billed line."""
-    return _aligned(Tables(spark, data_dir)).distinct()
+    return once(_aligned(Tables(spark, data_dir)))
 
 
 def detect_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from gridtally.operators import rating, reconciliation, reporting, root_causes, scenarios, screening, work_queue
+from gridtally.operators import rating, reconciliation, reporting, root_causes, scenarios, screening
 from gridtally.operators.reconciliation import RECONCILIATION_COLUMNS
+from gridtally.operators.records import once
 from gridtally.plans import stages
 from gridtally.rules import DEFAULT_RULES, Rules
 from gridtally.session import checkpoint, materialize
@@ -15,7 +17,7 @@ from gridtally.sources import schemas
 from gridtally.sources.outputs import Output, OutputFolder
 from gridtally.sources.tables import Tables
 from gridtally.suites import billing, inputs, outputs, published
-from gridtally.views import register_views
+from gridtally.views import register_views, view
 
 _BILLABLE_COLUMNS = (*schemas.USAGE.names, *rating.CONNECTION_ATTRIBUTES)
 
@@ -92,6 +94,8 @@ class StagedRun(ABC):
 class ControlRun(StagedRun):
     """The month-end run: bills that cannot be trusted are held back, and the rest is published.
 
+    The inputs stage brings each bill's usage, statement and lines together in one stored row. Rating,
+    reconciliation and reporting then work on those rows without joining large tables again.
     ``stop_after_output`` stops it as soon as the dataset of that name is written, with its stage unfinished.
     """
 
@@ -114,54 +118,55 @@ class ControlRun(StagedRun):
 
     def _analyse_schedule(self, folder: OutputFolder) -> None:
         prices = self.tables.prices
-        self._write(folder, *stages.schedule_outputs(stages.price_changes(prices, self.rules), prices, self.rules))
-        folder.publish_if_valid(inputs.validate_prices(prices, self.rules))
+        analysis = stages.schedule_outputs(stages.price_changes(prices, self.rules), prices, self.rules)
+        folder.publish_if_valid(inputs.validate_prices(prices, self.rules), always=analysis)
 
     def _hold_back(self, folder: OutputFolder) -> None:
         """The input checks are kept as findings: their faults cost bills here, not the run."""
         tables = self.tables
         usage = screening.screen_usage(stages.rated_bills(tables), tables.retailers, self.rules)
         usage = usage.select(*_BILLABLE_COLUMNS, "reasons")
-        bills = screening.screen_bills(usage, tables.billed_lines, tables.statements)
-        findings = inputs.validate_inputs(tables.retailers, tables.connections, tables.usage, tables.prices, self.rules)
-        screened, _ = self._write(folder, Output("screened_bills", bills), Output("input_findings", findings, "csv"))
-        self._write(folder, Output("held_bills", screened.where(~screening.is_fit())))
-        folder.publish_if_valid(published.validate_screening(screened))
+        screened, _ = self._write(
+            folder,
+            Output("screened_bills", screening.screen_bills(usage, tables.billed_lines, tables.statements, self.rules)),
+            Output("input_findings", partial(stages.input_checks, tables, self.rules), "csv"),
+        )
+        held = Output("held_bills", screened.where(~screening.is_fit()).drop("evidence"))
+        folder.publish_if_valid(published.validate_screening(screened), always=[held])
 
     def _rate(self, folder: OutputFolder) -> None:
-        usage = self._accepted_usage()
-        rated = rating.bill_totals(rating.attach_rates(usage, self.tables.prices))
-        lines, bills = self._write(folder, *stages.rating_outputs(rated))
-        folder.publish_if_valid(published.validate_rollup(lines, bills, usage))
+        lines, bills = self._write(folder, stages.line_output(self._rated), stages.bill_output(self._rated))
+        folder.publish_if_valid(published.validate_rollup(lines, bills, self._accepted))
 
     def _reconcile(self, folder: OutputFolder) -> None:
-        expected = reconciliation.attach_usage_total(self._stored("rating", "expected_bills"), self._accepted_usage())
-        compared = reconciliation.reconcile_bills(expected, self.tables.statements, self.rules)
-        diagnosed = root_causes.with_root_cause(self._not_held(compared), self.tables.billed_lines, self.rules)
+        diagnosed = root_causes.diagnose(reconciliation.with_variance(self._rated, self.rules))
         (bills,) = self._write(folder, Output("reconciliation", diagnosed.select(*RECONCILIATION_COLUMNS)))
-        self._write(folder, Output("exception_log", work_queue.exception_log(bills, self.rules), "csv"))
-        folder.publish_if_valid(published.validate_variances(bills, self._accepted_usage()))
+        report = published.validate_variances(bills, self._stored("rating", "expected_bills"))
+        folder.publish_if_valid(report, always=[stages.exception_output(bills, self.rules)])
 
     def _report(self, folder: OutputFolder) -> None:
         bills = self._stored("reconciliation", "reconciliation")
         summary, _ = self._write(
             folder,
-            Output("summary", reporting.performance_by_level(bills, self.rules)),
-            Output("price_impact", scenarios.price_impact(self._accepted_usage(), self.tables.prices, self.rules)),
+            Output("summary", reporting.performance_by_level(reporting.revenue_cells(bills, rules=self.rules))),
+            Output("price_impact", scenarios.price_impact(self._accepted, self.tables.prices, self.rules)),
         )
-        self._write(folder, *stages.summary_outputs(summary))
-        folder.publish_if_valid(published.validate_summary(summary, bills, self.rules))
+        report = published.validate_summary(summary, bills, self.rules)
+        folder.publish_if_valid(report, always=stages.summary_outputs(summary))
 
     def _cross_check(self, folder: OutputFolder) -> None:
-        sql_bills = self._not_held(register_views(self.tables, self.rules)["sql_expected_bills"])
+        held = self._stored("inputs", "held_bills")
+        sql_bills = view(self.tables, "sql_expected_bills", self.rules).join(held, "consumption_id", "left_anti")
         main_bills = self._stored("rating", "expected_bills")
         folder.publish_if_valid(published.validate_parity(sql_bills, main_bills, self.rules))
 
-    def _accepted_usage(self) -> DataFrame:
+    @cached_property
+    def _accepted(self) -> DataFrame:
         return self._stored("inputs", "screened_bills").where(screening.is_fit())
 
-    def _not_held(self, bills: DataFrame) -> DataFrame:
-        return bills.join(self._stored("inputs", "held_bills"), "consumption_id", "left_anti")
+    @cached_property
+    def _rated(self) -> DataFrame:
+        return rating.bill_totals(rating.attach_rates(self._accepted, self.tables.prices))
 
     def _write(self, folder: OutputFolder, *datasets: Output) -> list[DataFrame]:
         stored = folder.write_all(*datasets)
@@ -192,21 +197,20 @@ class StrictRun(StagedRun):
 
     def _validate_inputs(self, folder: OutputFolder) -> None:
         tables = self.tables
-        report = inputs.validate_inputs(tables.retailers, tables.connections, tables.usage, tables.prices, self.rules)
         usage = rating.billable_usage(tables.usage, tables.connections).select(*_BILLABLE_COLUMNS)
-        folder.publish_if_valid(report, Output("usage", usage))
+        folder.publish_if_valid(stages.input_checks(tables, self.rules), Output("usage", usage))
 
     def _rate(self, folder: OutputFolder) -> None:
         rated = rating.bill_totals(rating.attach_rates(self._stored("inputs", "usage"), self.tables.prices))
-        lines, bills = stages.rating_outputs(rated)
+        lines, bills = stages.line_output(rated), stages.bill_output(rated)
         report = billing.validate_billing(lines.rows, bills.rows, self.tables.usage, self.rules)
         folder.publish_if_valid(report, lines, bills)
 
     def _accept_feed(self, folder: OutputFolder) -> None:
-        tables, delivered = self.tables, self.tables.billed_lines
-        lines, totals = stages.feed_outputs(delivered)
-        report = billing.validate_billed_feed(delivered, lines.rows, tables.statements, tables.audits, self.rules)
-        folder.publish_if_valid(report, lines, totals)
+        tables, lines = self.tables, materialize(once(self.tables.billed_lines))
+        totals = materialize(reconciliation.line_totals(lines))
+        report = billing.validate_billed_feed(tables.billed_lines, totals, tables.statements, tables.audits, self.rules)
+        folder.publish_if_valid(report, Output("billed_lines", lines), Output("billed_totals", totals))
 
     def _reconcile(self, folder: OutputFolder) -> None:
         tables, lines, usage = self.tables, self._stored("billed_feed", "billed_lines"), self._stored("inputs", "usage")
@@ -217,14 +221,14 @@ class StrictRun(StagedRun):
         folder.publish_if_valid(
             billing.validate_reconciliation(bills, tables.usage, rollup_breaks, tables.audits),
             Output("reconciliation", bills),
-            Output("exception_log", work_queue.exception_log(bills, self.rules), "csv"),
+            stages.exception_output(bills, self.rules),
         )
 
     def _report(self, folder: OutputFolder) -> None:
-        bills = self._stored("reconciliation", "reconciliation")
-        summary = checkpoint(reporting.performance_by_level(bills, self.rules))
+        cells = checkpoint(reporting.revenue_cells(self._stored("reconciliation", "reconciliation"), rules=self.rules))
+        summary = reporting.performance_by_level(cells)
         impact = scenarios.price_impact(self._stored("inputs", "usage"), self.tables.prices, self.rules)
-        report = outputs.validate_reports(impact, summary, bills, self.rules)
+        report = outputs.validate_reports(impact, summary, cells, self.rules)
         folder.publish_if_valid(report, Output("price_impact", impact), *stages.summary_outputs(summary))
 
     def _cross_check(self, folder: OutputFolder) -> None:

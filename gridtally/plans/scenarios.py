@@ -1,6 +1,7 @@
 """Pricing analysis: the effect of the price change, and what other prices or plans would have earned."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridtally.operators import profiles, rating, scenarios, tariffs
 from gridtally.plans import stages
@@ -53,18 +54,21 @@ def calibrate_capped_uplift(spark: SparkSession, data_dir: str, rules: Rules = D
 def prorate_boundary_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the billing periods that cross a price change, and charge each part at its own year's rates."""
     tables = Tables(spark, data_dir)
-    return scenarios.prorate_boundary_periods(rating.billable_usage(tables.usage, tables.connections), tables.prices)
+    crossing = scenarios.boundary_periods(tables.usage, tables.prices)
+    bills = rating.billable_usage(tables.usage, tables.connections, crossing)
+    return scenarios.prorate_boundary_periods(bills, tables.prices)
 
 
 def draft_revenue_impact(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Price actual usage under every valid draft, and show what each would mean for each retailer."""
     tables = Tables(spark, data_dir)
     drafts = tariffs.accepted_schedules(tables.drafts, rules, ["draft_id"])
-    return scenarios.draft_revenue_impact(stages.rated_bills(tables), drafts, rules)
+    new_year = tables.prices.where(F.col("price_year") == rules.new_price_year)
+    recent = F.col("billing_period_start") >= new_year.agg(F.min("effective_from")).scalar()
+    return scenarios.draft_revenue_impact(stages.rated_bills(tables, recent), drafts, rules)
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Explain each retailer's change in expected revenue on the year by price, volume, gains and losses."""
     tables = Tables(spark, data_dir)
-    rated = rating.rate_usage(tables.usage, tables.connections, tables.prices, scenarios.is_in_bridge(rules))
-    return scenarios.revenue_bridge(rated, tables.prices, rules)
+    return scenarios.revenue_bridge(stages.rated_bills(tables, scenarios.is_in_bridge(rules)), tables.prices, rules)

@@ -1,17 +1,32 @@
 """The steps from input tables to reconciled bills, and each stage's outputs, as shared by several jobs."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.operators import rating, reconciliation, reporting, root_causes, scenarios, tariffs
+from gridtally.operators import rating, reconciliation, reporting, root_causes, scenarios, tariffs, work_queue
+from gridtally.operators.joins import prefilter
 from gridtally.rules import Rules
 from gridtally.sources.outputs import Output
 from gridtally.sources.tables import Tables
+from gridtally.suites import inputs
+
+
+def input_checks(tables: Tables, rules: Rules) -> DataFrame:
+    """The report on retailers, connections and usage as they were delivered."""
+    return inputs.validate_inputs(tables.retailers, tables.connections, tables.usage, tables.prices, rules)
 
 
-def rated_bills(tables: Tables) -> DataFrame:
-    """Every bill's current usage with its connection, rates and expected charge."""
-    return rating.rate_usage(tables.usage, tables.connections, tables.prices)
+def focused_on(tables: Tables, bills: DataFrame, *names: str) -> Tables:
+    """The extract for a job that ends up with ``bills`` only, with other bills dropped from the named tables early."""
+    return tables.replacing(**{name: prefilter(tables.read(name), bills, ["consumption_id"]) for name in names})
+
+
+def rated_bills(tables: Tables, scope: Column | None = None) -> DataFrame:
+    """Every bill's current usage, or only that in ``scope``, with its connection, rates and expected charge."""
+    among = None if scope is None else tables.usage.where(scope)
+    return rating.rate_usage(tables.usage, tables.connections, tables.prices, among)
 
 
 def reconciled_bills(tables: Tables, rules: Rules) -> DataFrame:
@@ -31,7 +46,8 @@ def diagnosed_exceptions(tables: Tables, rules: Rules) -> DataFrame:
 
 def bill_price_impacts(tables: Tables, rules: Rules) -> DataFrame:
     """Each bill after the price change at the old and the new rates."""
-    bills = rating.billable_usage(tables.usage, tables.connections, scenarios.is_after_change(rules))
+    after_change = tables.usage.where(scenarios.is_after_change(rules))
+    bills = rating.billable_usage(tables.usage, tables.connections, after_change)
     return scenarios.price_impact(bills, tables.prices, rules)
 
 
@@ -51,20 +67,19 @@ def schedule_outputs(changes: DataFrame, prices: DataFrame, rules: Rules) -> lis
     ]
 
 
-def rating_outputs(rated: DataFrame) -> list[Output]:
-    """The expected charge lines and the expected bills."""
-    return [
-        Output("expected_lines", rating.rate_lines(rated).select(*rating.EXPECTED_LINE_COLUMNS)),
-        Output("expected_bills", rated.select(*rating.EXPECTED_BILL_COLUMNS)),
-    ]
+def bill_output(rated: DataFrame) -> Output:
+    """The expected bills."""
+    return Output("expected_bills", rated.select(*rating.STORED_BILL_COLUMNS))
 
 
-def feed_outputs(delivered: DataFrame) -> list[Output]:
-    """The billed lines without redelivered copies, and their totals per bill."""
-    return [
-        Output("billed_lines", delivered.distinct()),
-        Output("billed_totals", reconciliation.billed_totals(delivered)),
-    ]
+def line_output(rated: DataFrame) -> Output:
+    """The expected charge lines."""
+    return Output("expected_lines", rating.rate_lines(rated).select(*rating.EXPECTED_LINE_COLUMNS))
+
+
+def exception_output(reconciled: DataFrame, rules: Rules) -> Output:
+    """The exception log, in issue order."""
+    return Output("exception_log", partial(work_queue.exception_log, reconciled, rules), "csv")
 
 
 def summary_outputs(summary: DataFrame) -> list[Output]:

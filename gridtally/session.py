@@ -1,5 +1,6 @@
-"""What jobs need from the Spark session: a shared folder, durable intermediate results, parallel actions."""
+"""What jobs need from the Spark session: its limits, a shared folder, durable interim results, parallel actions."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -19,10 +20,31 @@ def build_session(app_name: str = "gridtally", settings: dict[str, str] | None =
         "spark.sql.session.timeZone": "UTC",
         # Recording the Python call site of every column costs several JVM calls per expression.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # A control run generates more classes than the default cache holds, and isolated sessions share none.
+        "spark.sql.codegen.cache.maxEntries": "1000",
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions into which the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if nothing may be broadcast."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** " kmgtp".index(unit or " ")
+
+
+def source_bytes(rows: DataFrame) -> int:
+    """The size of all files that ``rows`` is read from; huge if unknown. No job is run."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

@@ -1,7 +1,7 @@
 """A job's output folder: its datasets, its check report and the status that says whether to trust them."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,10 +23,10 @@ class NotReleased(Exception):
 
 @dataclass(frozen=True)
 class Output:
-    """A dataset to be written."""
+    """A dataset to be written. Rows that take Spark jobs even to define are given as a function."""
 
     name: str
-    rows: DataFrame
+    rows: DataFrame | Callable[[], DataFrame]
     file_format: str = "parquet"
     order_by: Sequence[Column | str] = ()
     partition_by: Sequence[str] = ()
@@ -55,9 +55,10 @@ class OutputFolder:
 
     def write(self, output: Output) -> DataFrame:
         """Write a dataset and return its rows as stored."""
+        rows = output.rows if isinstance(output.rows, DataFrame) else output.rows()
         dataset = (self.location / output.name).path
-        version = write_table(output.rows, dataset, output.file_format, output.order_by, output.partition_by)
-        return read_table(self.spark, version, output.rows.schema, output.file_format)
+        version = write_table(rows, dataset, output.file_format, output.order_by, output.partition_by)
+        return read_table(self.spark, version, rows.schema, output.file_format)
 
     def write_all(self, *outputs: Output) -> list[DataFrame]:
         """Write independent datasets side by side and return their rows as stored."""
@@ -77,12 +78,12 @@ class OutputFolder:
             log.warning("%s is not released; failed: %s", self.location.path, ", ".join(failed_checks))
         self._set_status(FAILED if failed_checks else RELEASED, *failed_checks)
 
-    def publish_if_valid(self, report: DataFrame, *outputs: Output) -> DataFrame:
-        """Keep the check report, whatever it says. Only if no check failed, write ``outputs`` and release.
+    def publish_if_valid(self, report: DataFrame, *outputs: Output, always: Sequence[Output] = ()) -> DataFrame:
+        """Write the check report and the outputs due ``always``. If no check failed, write ``outputs`` and release.
 
         The report has one row per check, with ``test_id`` and ``test_status``. It is returned as stored.
         """
-        stored = self.write(Output("checks", report, "csv"))
+        stored, *_ = self.write_all(Output("checks", report, "csv"), *always)
         failed = sorted(check.test_id for check in stored.where("test_status != 'PASS'").collect())
         if not failed:
             self.write_all(*outputs)

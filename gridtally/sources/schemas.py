@@ -147,3 +147,18 @@ AUDITS = StructType(
         audited_at=_TIME,
     )
 )
+
+# Every input table by the name of its file or folder.
+TABLES = {
+    "price_schedule": PRICE_SCHEDULE,
+    "price_drafts": PRICE_DRAFTS,
+    "retailer_master": RETAILERS,
+    "icp_master": CONNECTIONS,
+    "icp_corrections": CORRECTIONS,
+    "monthly_consumption": USAGE,
+    "consumption_csv_lines": USAGE_FILE_LINES,
+    "system_billing_detail": BILLED_LINES,
+    "system_billing": STATEMENTS,
+    "rebill_detail": REBILL_LINES,
+    "audited_bills": AUDITS,
+}

@@ -1,83 +1,97 @@
 """The input tables of a billing extract, found by name in one folder."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from gridtally.sources import schemas
 from gridtally.sources.datasets import read_table
 from gridtally.sources.locations import Location
 
+FILE_FORMATS = ("parquet", "csv")
+
 
 class Tables:
     """Lazy scans of ``<folder>/<table>.parquet``, or of ``<table>.csv`` where there is no Parquet.
 
-    Rows are as delivered: exact copies and superseded versions are still there.
+    Each may be a file or a folder of files. Rows are as delivered: copies and superseded versions are still there.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = Location(spark, folder)
+        self._scans: dict[str, DataFrame] = {}
+
+    def locate(self, table: str) -> tuple[Location, str]:
+        """Where a table is, and its file format."""
+        for file_format in FILE_FORMATS:
+            files = self.folder / f"{table}.{file_format}"
+            if files.exists():
+                return files, file_format
+        raise FileNotFoundError(f"{self.folder.path} has neither {table}.parquet nor {table}.csv")
 
-    @cached_property
+    def read(self, table: str) -> DataFrame:
+        """A table under its declared schema. Its files are listed once, so every use sees the same rows."""
+        if table not in self._scans:
+            files, file_format = self.locate(table)
+            self._scans[table] = read_table(self.spark, files.path, schemas.TABLES[table], file_format)
+        return self._scans[table]
+
+    def replacing(self, **tables: DataFrame) -> "Tables":
+        """The same extract with some tables, by their file names, taken from elsewhere."""
+        other = Tables(self.spark, self.folder.path)
+        other._scans = self._scans | tables
+        return other
+
+    @property
     def prices(self) -> DataFrame:
         """Approved rates, one row per price year, category and component."""
-        return self._read("price_schedule", schemas.PRICE_SCHEDULE)
+        return self.read("price_schedule")
 
-    @cached_property
+    @property
     def drafts(self) -> DataFrame:
         """Hand-keyed schedules that await validation."""
-        return self._read("price_drafts", schemas.PRICE_DRAFTS)
+        return self.read("price_drafts")
 
-    @cached_property
+    @property
     def retailers(self) -> DataFrame:
         """The retailers that are charged for delivery."""
-        return self._read("retailer_master", schemas.RETAILERS)
+        return self.read("retailer_master")
 
-    @cached_property
+    @property
     def connections(self) -> DataFrame:
         """The register of metered connections (ICPs), with each one's retailer and price category."""
-        return self._read("icp_master", schemas.CONNECTIONS)
+        return self.read("icp_master")
 
-    @cached_property
+    @property
     def corrections(self) -> DataFrame:
         """Inserts, updates and deletes that the register does not have yet."""
-        return self._read("icp_corrections", schemas.CORRECTIONS)
+        return self.read("icp_corrections")
 
-    @cached_property
+    @property
     def usage(self) -> DataFrame:
         """Usage per bill, in every version received."""
-        return self._read("monthly_consumption", schemas.USAGE)
+        return self.read("monthly_consumption")
 
-    @cached_property
+    @property
     def usage_file_lines(self) -> DataFrame:
         """The unparsed lines of retailers' CSV usage files."""
-        return self._read("consumption_csv_lines", schemas.USAGE_FILE_LINES)
+        return self.read("consumption_csv_lines")
 
-    @cached_property
+    @property
     def billed_lines(self) -> DataFrame:
         """The charge lines that the billing system posted."""
-        return self._read("system_billing_detail", schemas.BILLED_LINES)
+        return self.read("system_billing_detail")
 
-    @cached_property
+    @property
     def statements(self) -> DataFrame:
         """The total that the billing system stated for each bill."""
-        return self._read("system_billing", schemas.STATEMENTS)
+        return self.read("system_billing")
 
-    @cached_property
+    @property
     def rebill_lines(self) -> DataFrame:
         """The charge lines of reissued bills."""
-        return self._read("rebill_detail", schemas.REBILL_LINES)
+        return self.read("rebill_detail")
 
-    @cached_property
+    @property
     def audits(self) -> DataFrame:
         """Auditors' verdicts on a sample of bills."""
-        return self._read("audited_bills", schemas.AUDITS)
-
-    def _read(self, table: str, schema: StructType) -> DataFrame:
-        for file_format in ("parquet", "csv"):
-            files = self.folder / f"{table}.{file_format}"
-            if files.exists():
-                return read_table(self.spark, files.path, schema, file_format)
-        raise FileNotFoundError(f"{self.folder.path} has neither {table}.parquet nor {table}.csv")
+        return self.read("audited_bills")

@@ -72,11 +72,11 @@ def validate_billing(lines: DataFrame, bills: DataFrame, usage: DataFrame, rules
 
 
 def validate_billed_feed(
-    delivered: DataFrame, lines: DataFrame, statements: DataFrame, audits: DataFrame, rules: Rules = DEFAULT_RULES
+    delivered: DataFrame, totals: DataFrame, statements: DataFrame, audits: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """S01 to S07: a billing extract agrees with its own statements, and its audit labels are usable.
 
-    ``delivered`` are the billed lines as they came, and ``lines`` the same without redelivered copies.
+    ``delivered`` are the billed lines as they came, and ``totals`` count each bill's lines without copies.
     """
     stated = statements.select("consumption_id", "system_line_count", F.lit(True).alias("is_stated"))
     labels = audits.where(audit.is_labelled())
@@ -85,12 +85,8 @@ def validate_billed_feed(
     cause_counts = [F.count_if(F.col("audited_exception_type") == cause) for cause in CAUSE_FLAGS]
     measurements = [
         row_count(delivered, "delivered_rows"),
-        measure(
-            lines,
-            lines=F.count("*"),
-            billed_ids=F.count_distinct("consumption_id"),
-            uncharged=F.count_if(F.isnull("system_charge_unrounded")),
-        ),
+        measure(delivered.where(F.isnull("system_charge_unrounded")), uncharged=F.count_distinct("system_line_id")),
+        measure(totals, lines=F.sum("system_line_count"), billed_ids=F.count("*")),
         measure(
             bills,
             statements=F.count("is_stated"),
@@ -121,13 +117,10 @@ def validate_reconciliation(
         measure(usage, usage_ids=F.count_distinct("consumption_id")),
         row_count(rollup_breaks, "rollup_breaks"),
         measure(
-            reconciled,
-            bills=F.count("*"),
+            reconciled.join(audits, "consumption_id", "full"),
+            bills=F.count_if(is_reconciled),
             one_sided=F.count_if(F.col("match_status") != BOTH),
-            unmetered=F.count_if(F.isnull("total_kwh")),
-        ),
-        measure(
-            audits.join(reconciled, "consumption_id", "left"),
+            unmetered=F.count_if(is_reconciled & F.isnull("total_kwh")),
             labelled_passes=F.count_if(is_labelled & ~needs_review()),
             cleared_reviews=F.count_if((F.col("audited_exception_type") == NO_ISSUE) & needs_review()),
             absent_labels=F.count_if(is_labelled & ~is_reconciled),

@@ -34,7 +34,7 @@ def validate_inputs(
     mislabelled = F.count_if(~F.col("data_origin").eqNullSafe(rules.data_origin))
     measurements = [
         measure(retailers, retailer_master=F.count("*"), mislabelled=mislabelled),
-        measure(connections, icp_master=F.count("*"), icp_ids=F.count_distinct("icp_id"), mislabelled=mislabelled),
+        measure(connections, icp_master=F.count("*"), mislabelled=mislabelled),
         measure(
             usage,
             monthly_consumption=F.count("*"),
@@ -77,17 +77,18 @@ def _usage_by_connection(usage: DataFrame, connections: DataFrame, rules: Rules)
     rows = stack(once(usage, "icp_id", "billing_month"), connections.select("icp_id", F.lit(True).alias("known")))
     per_connection = rows.groupBy("icp_id").agg(F.count("billing_month").alias("months"), F.max("known").alias("known"))
     return measure(
-        per_connection.where("months > 0"),
+        per_connection,
+        icp_ids=F.count("known"),
         unknown_connections=F.count_if(F.isnull("known")),
-        incomplete_connections=F.count_if(F.col("months") != len(rules.months)),
+        incomplete_connections=F.count_if(~F.col("months").isin(0, len(rules.months))),
     )
 
 
 def _register_figures(connections: DataFrame, retailers: DataFrame, prices: DataFrame) -> list[DataFrame]:
-    category = "price_category_code"
+    category, plan = "price_category_code", ["connection_group", "control_type"]
     orphans = quality.check_references(once(connections, "retailer_id"), retailers, ["retailer_id"])
     unpriced = quality.check_common_domain(once(connections, category), category, prices, "price_year")
-    variants = quality.check_functional_dependency(connections, category, ["connection_group", "control_type"], "icp_id")
+    variants = quality.check_functional_dependency(connections, category, plan, "icp_id")
     return [
         row_count(orphans, "unknown_retailers"),
         row_count(unpriced, "unpriced_categories"),

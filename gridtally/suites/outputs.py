@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.components import COMPONENTS
@@ -10,28 +10,36 @@ from gridtally.functions.logic import is_true, unless_false
 from gridtally.functions.money import beyond
 from gridtally.operators.joins import BOTH, LEFT_ONLY, RIGHT_ONLY
 from gridtally.operators.reconciliation import compare_results, needs_review
-from gridtally.operators.reporting import LEVEL_COLUMNS, LEVELS
+from gridtally.operators.reporting import LEVELS
 from gridtally.operators.scenarios import is_after_change
 from gridtally.rules import DEFAULT_RULES, Rules
-from gridtally.suites.report import Check, distance, measure, report, row_count
+from gridtally.suites.report import Check, distance, measure, report
+
+# What the comparison with SQL reads of the reconciled bills.
+PARITY_COLUMNS = (
+    "consumption_id",
+    *LEVELS["month"],
+    "expected_delivery_charge_unrounded",
+    "match_status",
+    "validation_status",
+)
 
 
 def validate_reports(
-    impact: DataFrame, summary: DataFrame, reconciled: DataFrame, rules: Rules = DEFAULT_RULES
+    impact: DataFrame, summary: DataFrame, cells: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """P01 to P10: the price impact and the summary by level cover the reconciled bills, and add up."""
+    """P01 to P10: the price impact and the summary by level add up, and cover the bills that ``cells`` count."""
     old, new = F.col("charge_at_old_rates"), F.col("charge_at_new_rates")
     impact_residue = new - old - F.col("price_change_impact")
     revenue_residue = F.col("system_billed_revenue") - F.col("expected_revenue") - F.col("net_billing_variance")
     is_unbalanced_month = (F.col("level") == "month") & unless_false(beyond(revenue_residue, rules.revenue_tolerance))
     measurements = [
-        population_figures(reconciled, rules),
-        summary_figures(summary),
-        measure(summary, unbalanced_months=F.count_if(is_unbalanced_month)),
+        population_figures(cells, rules),
+        summary_figures(summary, unbalanced_months=F.count_if(is_unbalanced_month)),
         measure(
             impact,
             impact_rows=F.count("*"),
-            impact_months=F.count_distinct(F.when(is_after_change(rules), F.col("billing_month"))),
+            impact_months=F.size(F.collect_set(F.when(is_after_change(rules), F.col("billing_month")))),
             unpriced=F.count_if(old.isNull() | new.isNull()),
             unbalanced_impacts=F.count_if(unless_false(beyond(impact_residue, rules.impact_tolerance))),
         ),
@@ -54,10 +62,19 @@ def validate_sql_parity(
     sql_bills = views["sql_expected_bills"]
     measurements = [
         parity_figures(sql_bills, reconciled.where(F.col("match_status") != RIGHT_ONLY), rules),
-        population_figures(reconciled, rules),
+        measure(
+            reconciled,
+            bills=F.count("*"),
+            exceptions=F.count_if(needs_review()),
+            month_groups=F.count_distinct(F.struct(*LEVELS["month"])),
+        ),
         measure(sql_bills, incomplete=F.count_if(F.col("component_count") != len(COMPONENTS))),
-        measure(views["sql_reconciliation"], sql_reconciled=F.count("*"), sql_exceptions=F.count_if(needs_review())),
-        row_count(views["sql_monthly_performance"], "sql_months"),
+        measure(
+            views["sql_monthly_performance"],
+            sql_reconciled=F.sum("bill_count"),
+            sql_exceptions=F.sum("exception_count"),
+            sql_months=F.count("*"),
+        ),
         measure(views["sql_data_quality"], quality_failures=F.sum("failure_count")),
     ]
     checks = [
@@ -71,11 +88,8 @@ def validate_sql_parity(
     return report(measurements, checks)
 
 
-def population_figures(reconciled: DataFrame, rules: Rules) -> DataFrame:
-    """The reconciliation's own numbers of bills, exceptions and groups, which reports must reproduce."""
-    cells = reconciled.groupBy(*LEVEL_COLUMNS).agg(
-        F.count("*").alias("bills"), F.count_if(needs_review()).alias("exceptions")
-    )
+def population_figures(cells: DataFrame, rules: Rules) -> DataFrame:
+    """The numbers of bills, exceptions and groups in the revenue cells, which reports must reproduce."""
     return measure(
         cells,
         bills=F.sum("bills"),
@@ -85,7 +99,7 @@ def population_figures(reconciled: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
-def summary_figures(summary: DataFrame) -> DataFrame:
+def summary_figures(summary: DataFrame, **further: Column) -> DataFrame:
     """The rows of each level of a summary, and the bills and exceptions that its months account for."""
     is_month = F.col("level") == "month"
     return measure(
@@ -93,6 +107,7 @@ def summary_figures(summary: DataFrame) -> DataFrame:
         summarised_bills=F.sum(F.when(is_month, F.col("bill_count"))),
         summarised_exceptions=F.sum(F.when(is_month, F.col("exception_count"))),
         **{f"{level}_rows": F.count_if(F.col("level") == level) for level in LEVELS},
+        **further,
     )
 
 

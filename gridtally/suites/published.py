@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.components import COMPONENTS
-from gridtally.functions.logic import unless_false
+from gridtally.functions.logic import differs, unless_false
 from gridtally.operators.quality import compare_rollup
+from gridtally.operators.reporting import revenue_cells
 from gridtally.rules import Rules
 from gridtally.suites import outputs
 from gridtally.suites.report import Check, distance, measure, report, row_count
@@ -33,20 +34,25 @@ def validate_rollup(lines: DataFrame, bills: DataFrame, usage: DataFrame) -> Dat
     return report([rollup, row_count(bills, "bills"), row_count(usage, "accepted")], checks)
 
 
-def validate_variances(reconciled: DataFrame, usage: DataFrame) -> DataFrame:
-    """Every accepted usage row has been reconciled, with a variance."""
-    figures = measure(reconciled, bills=F.count("*"), variances=F.count("billing_variance_unrounded"))
+def validate_variances(reconciled: DataFrame, expected: DataFrame) -> DataFrame:
+    """The reconciliation has the bills and the total that rating stored, and a variance for each bill."""
+    amount = F.sum("expected_delivery_charge_unrounded")
+    figures = [
+        measure(reconciled, bills=F.count("*"), variances=F.count("billing_variance_unrounded"), amount=amount),
+        measure(expected, rated_bills=F.count("*"), rated_amount=amount),
+    ]
     checks = [
-        Check("bill_count", "Bills more or fewer than accepted usage", distance("bills", "accepted")),
+        Check("bill_count", "Bills more or fewer than were rated", distance("bills", "rated_bills")),
+        Check("control_total", "Totals that differ from the rated one", differs("amount", "rated_amount")),
         Check("variances", "Bills without a variance", distance("bills", "variances")),
     ]
-    return report([figures, row_count(usage, "accepted")], checks)
+    return report(figures, checks)
 
 
 def validate_summary(summary: DataFrame, reconciled: DataFrame, rules: Rules) -> DataFrame:
     """The summaries have the reconciliation's groups, bills and exceptions."""
-    figures = [outputs.summary_figures(summary), outputs.population_figures(reconciled, rules)]
-    return report(figures, outputs.summary_checks())
+    population = outputs.population_figures(revenue_cells(reconciled, rules=rules), rules)
+    return report([outputs.summary_figures(summary), population], outputs.summary_checks())
 
 
 def validate_parity(sql_bills: DataFrame, main_bills: DataFrame, rules: Rules) -> DataFrame:

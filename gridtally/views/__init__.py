@@ -4,7 +4,7 @@ The views share no logic with the operators. They price charge lines one by one,
 left out unless one price year covers its whole period, and is reconciled only if both sides have it.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterable
 from importlib import resources
 
 from pyspark.sql import DataFrame
@@ -13,38 +13,41 @@ from gridtally.rules import DEFAULT_RULES, Rules
 from gridtally.session import materialize
 from gridtally.sources.tables import Tables
 
-# The input tables under their SQL names, with the attribute of `Tables` that reads each.
-INPUT_VIEWS = {
-    "price_schedule": "prices",
-    "retailer_master": "retailers",
-    "icp_master": "connections",
-    "monthly_consumption": "usage",
-    "system_billing": "statements",
+# Each view is defined by the file of its name, over these input tables and other views.
+VIEWS = {
+    "sql_expected_lines": ("monthly_consumption", "icp_master", "price_schedule"),
+    "sql_expected_bills": ("sql_expected_lines",),
+    "sql_reconciliation": ("sql_expected_bills", "system_billing"),
+    "sql_monthly_performance": ("sql_reconciliation",),
+    "sql_retailer_performance": ("sql_reconciliation",),
+    "sql_data_quality": ("sql_expected_bills", "retailer_master"),
 }
 
-# Each view is defined by the file of its name, and reads only the inputs and the views before it.
-VIEWS = (
-    "sql_expected_lines",
-    "sql_expected_bills",
-    "sql_reconciliation",
-    "sql_monthly_performance",
-    "sql_retailer_performance",
-    "sql_data_quality",
-)
 
-
-def register_views(tables: Tables, rules: Rules = DEFAULT_RULES, stored: Collection[str] = ()) -> dict[str, DataFrame]:
-    """Expose the five inputs to SQL, define or replace the six views, and return the views by name.
+def register_views(
+    tables: Tables, rules: Rules = DEFAULT_RULES, names: Iterable[str] = VIEWS, stored: Collection[str] = ()
+) -> dict[str, DataFrame]:
+    """Define or replace the named views, by default all six, and whatever they read. Returns them all by name.
 
     Views named in ``stored`` are computed now, once, for callers that will read them several times.
     """
-    for name, attribute in INPUT_VIEWS.items():
-        getattr(tables, attribute).createOrReplaceTempView(name)
-
     parameters = {"materiality": rules.materiality, "band_tolerance": rules.band_tolerance}
-    views = {}
-    for name in VIEWS:
-        view = tables.spark.sql(resources.files(__name__).joinpath(f"{name}.sql").read_text(), args=parameters)
-        views[name] = materialize(view) if name in stored else view
-        views[name].createOrReplaceTempView(name)
-    return views
+    defined: dict[str, DataFrame] = {}
+    for name in _with_sources(names):
+        if name in VIEWS:
+            text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+            rows = tables.spark.sql(text, args=parameters)
+        else:
+            rows = tables.read(name)
+        defined[name] = materialize(rows) if name in stored else rows
+        defined[name].createOrReplaceTempView(name)
+    return defined
+
+
+def view(tables: Tables, name: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Define or replace one view and whatever it reads, and return its rows."""
+    return register_views(tables, rules, [name])[name]
+
+
+def _with_sources(names: Iterable[str]) -> list[str]:
+    return list(dict.fromkeys(step for name in names for step in (*_with_sources(VIEWS.get(name, ())), name)))

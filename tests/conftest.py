@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from gridtally.session import build_session
+from tests.extracts import spotless
+from tests.messy import messy
 
 
 @pytest.fixture(scope="session")
@@ -40,3 +42,15 @@ def medium_extract():
 def large_extract():
     """A sample extract of about 60,000 bills, with enough audits to learn from."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
+@pytest.fixture(scope="session")
+def messy_extract(tmp_path_factory):
+    """Every kind of fault, with nulls and copies throughout."""
+    return messy().write(tmp_path_factory.mktemp("messy"))
+
+
+@pytest.fixture(scope="session")
+def spotless_extract(tmp_path_factory):
+    """Inputs that pass every check."""
+    return spotless().write(tmp_path_factory.mktemp("spotless"))
