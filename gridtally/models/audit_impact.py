@@ -4,19 +4,17 @@ Each signal is an amount of money that looks wrong for one reason. Past audits t
 a second line for a component nearly always is, while a short month is usually an honest part period.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.components import BANDS, FIXED
-from gridtally.functions.charges import arithmetic_difference, component_position, is_fixed_charge, is_known_component, rate_of
-from gridtally.functions.money import add_all, or_zero, total
+from gridtally.components import BANDS, COMPONENTS, FIXED, Component
+from gridtally.functions.logic import is_true
+from gridtally.functions.money import add_all, or_zero
 from gridtally.functions.months import inclusive_days
+from gridtally.models.features import billed_components, has_other_category, over_components
 from gridtally.operators.rating import attach_rates, enrich_usage
-from gridtally.operators.records import once
 
 SIGNALS = (
     "arithmetic",
@@ -32,30 +30,47 @@ SIGNALS = (
 )
 
 _REGISTER_COLUMNS = ("price_category_code", "connection_start_date", "connection_end_date")
+_SMALLEST_SIGNAL = 0.005
 
 
 def bill_signals(lines: DataFrame, connections: DataFrame, prices: DataFrame) -> DataFrame:
-    """One row of ``SIGNALS`` per billed bill, taking its billing month for its period."""
-    components = _component_signals(_priced_lines(lines, connections, prices))
-    is_band = is_known_component() & ~is_fixed_charge()
-    unbilled_band_rates = F.max("band_rates") - total("due_rate", is_band)
-    bill_level = {
-        "missing_fixed": F.when(~F.bool_or(is_fixed_charge()), -F.max("due_fixed_charge")),
-        "missing_bands": -unbilled_band_rates * F.avg(F.when(is_band, F.col("quantity"))),
-    }
-    signals = {name: bill_level.get(name, F.sum(name)) for name in SIGNALS}
-    return components.groupBy("consumption_id").agg(*[or_zero(value).alias(name) for name, value in signals.items()])
+    """One row of ``SIGNALS`` per billed bill, taking its billing month for its period.
+
+    Where a bill's lines disagree on its connection or month, the side with most components speaks for it.
+    """
+    start = F.col("billing_period_start")
+    active_days = inclusive_days(
+        F.greatest(start, "connection_start_date"), F.least(F.last_day(start), "connection_end_date")
+    )
+    billed = billed_components(lines, ["consumption_id", "icp_id", "billing_month"])
+    dated = (
+        enrich_usage(billed, connections, _REGISTER_COLUMNS)
+        .withColumn("billing_period_start", F.col("billing_month").try_cast("date"))
+        .withColumn("active_days", F.when(active_days > 0, active_days))
+    )
+    return (
+        attach_rates(dated, prices)
+        .withColumns({name: or_zero(signal) for name, signal in _signals().items()})
+        .groupBy("consumption_id")
+        .agg(*[F.max_by(name, "components_billed").alias(name) for name in SIGNALS])
+    )
 
 
 def fit_weights(examples: DataFrame) -> dict[str, float]:
-    """Each signal's weight, from bills with ``SIGNALS`` and an ``audited_financial_impact``."""
-    if examples.isEmpty():
-        return dict.fromkeys(SIGNALS, 0.0)
-    vectors = examples.select(
-        array_to_vector(F.array(*SIGNALS)).alias("features"), F.col("audited_financial_impact").alias("label")
+    """Each signal's weight, from bills with ``SIGNALS`` and an ``audited_financial_impact``; 0 without examples.
+
+    A weight is the median of impact over signal among the bills in which that signal is the largest. Wrong
+    verdicts and rough estimates do not move a median, and all medians come from one pass.
+    """
+    sizes = [F.struct(F.abs(name).alias("size"), F.lit(name), F.col(name).alias("amount")) for name in SIGNALS]
+    largest = examples.select("audited_financial_impact", F.inline(F.array(F.greatest(*sizes))))
+    medians = (
+        largest.toDF("impact", "size", "signal", "amount")
+        .where(F.col("size") > _SMALLEST_SIGNAL)
+        .groupBy("signal")
+        .agg(F.percentile_approx(F.col("impact") / F.col("amount"), 0.5))
     )
-    model = LinearRegression(loss="huber", epsilon=1.1, fitIntercept=False, maxIter=40).fit(vectors)
-    return dict(zip(SIGNALS, map(float, model.coefficients)))
+    return dict.fromkeys(SIGNALS, 0.0) | dict(medians.collect())
 
 
 def predicted_impact(weights: Mapping[str, float]) -> Column:
@@ -73,44 +88,23 @@ def error_report(tested: DataFrame) -> DataFrame:
     )
 
 
-def _priced_lines(lines: DataFrame, connections: DataFrame, prices: DataFrame) -> DataFrame:
-    start = F.col("billing_period_start")
-    active_days = inclusive_days(
-        F.greatest(start, "connection_start_date"), F.least(F.last_day(start), "connection_end_date")
-    )
-    dated = (
-        enrich_usage(lines, connections, _REGISTER_COLUMNS)
-        .withColumn("component_name", F.initcap(F.trim("component_name")))
-        .withColumn("billing_period_start", F.col("billing_month").try_cast("date"))
-        .withColumn("active_days", F.when(active_days > 0, active_days))
-    )
-    return attach_rates(dated, prices)
-
-
-def _component_signals(priced: DataFrame) -> DataFrame:
-    quantity, charge = F.col("system_quantity"), F.col("system_charge_unrounded")
-    due_rate = F.get("rates", component_position())
-    rate_gap = quantity * (F.col("system_delivery_price") - due_rate)
-    day_gap = F.when(is_fixed_charge(), (quantity - F.col("active_days")) * due_rate)
-    same_category = F.col("applied_price_category_code").eqNullSafe(F.col("price_category_code"))
-    same_year = F.col("applied_price_year").eqNullSafe(F.col("price_year"))
-    values = {
-        "arithmetic": arithmetic_difference(),
-        "other_category": F.when(~same_category, rate_gap),
-        "other_year": F.when(same_category & ~same_year, rate_gap),
-        "other_rate": F.when(same_category & same_year, rate_gap),
+def _signals() -> dict[str, Column]:
+    def summed(term: str, components: Sequence[Component] = COMPONENTS) -> Column:
+        return F.expr(" + ".join(over_components(f"coalesce({term}, 0)", components)))
+
+    rate_gap = summed("billed_quantities[{i}] * (billed_rates[{i}] - rates[{i}])")
+    day_gap = summed("(billed_quantities[{i}] - active_days) * rates[{i}]", [FIXED])
+    unbilled_rate = "if(is_billed[{i}], 0, double(rates[{i}]))"
+    mean_band = F.try_divide(summed("billed_quantities[{i}]", BANDS), summed("int(is_billed[{i}])", BANDS))
+    other_category = is_true(has_other_category())
+    other_year = is_true(F.col("applied_price_year") != F.col("price_year"))
+    return {
+        "other_category": F.when(other_category, rate_gap),
+        "other_year": F.when(~other_category & other_year, rate_gap),
+        "other_rate": F.when(~other_category & ~other_year, rate_gap),
         "extra_days": F.when(day_gap > 0, day_gap),
         "fewer_days": F.when(day_gap < 0, day_gap),
-        "foreign_charge": F.when(~is_known_component(), charge),
-        "charge": charge,
-        "quantity": quantity,
-        "due_rate": due_rate,
-        "due_fixed_charge": F.col("active_days") * rate_of(FIXED),
-        "band_rates": add_all(rate_of(band) for band in BANDS),
+        "double_charge": summed("if(is_repeated[{i}], billed_quantities[{i}] * billed_rates[{i}], 0)"),
+        "missing_fixed": -summed(unbilled_rate, [FIXED]) * F.col("active_days"),
+        "missing_bands": -summed(unbilled_rate, BANDS) * mean_band,
     }
-    measured = priced.withColumns({name: value.cast("double") for name, value in values.items()})
-    return (
-        once(measured, "system_line_id", "consumption_id", "component_name", *values)
-        .groupBy("consumption_id", "component_name")
-        .agg(*[F.avg(name).alias(name) for name in values], (F.sum("charge") - F.avg("charge")).alias("double_charge"))
-    )

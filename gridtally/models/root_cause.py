@@ -11,11 +11,11 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.components import COMPONENT_NAMES
-from gridtally.functions.charges import arithmetic_difference, is_fixed_charge
+from gridtally.components import BANDS, COMPONENTS, FIXED
+from gridtally.functions.charges import quantities
 from gridtally.functions.logic import is_true
 from gridtally.functions.money import or_zero
-from gridtally.operators.root_causes import align_billed_lines
+from gridtally.models.features import billed_components, has_other_category, over_components
 
 FEATURES = (
     "arithmetic_gap",
@@ -33,44 +33,24 @@ FEATURES = (
 
 
 def bill_features(lines: DataFrame, rated: DataFrame) -> DataFrame:
-    """One row of ``FEATURES`` per billed bill. Missing evidence counts as no difference.
-
-    Unlike the rules, the features see through differences of case and spacing, as an auditor would.
-    """
-    quantity_gap = F.abs(F.col("system_quantity") - F.col("expected_quantity"))
-    master_category = F.upper(F.trim("expected_price_category_code"))
-    signals = {
-        "arithmetic_gap": F.abs(arithmetic_difference()),
-        "day_gap": F.when(is_fixed_charge(), quantity_gap),
-        "quantity_gap": F.when(~is_fixed_charge(), quantity_gap),
-        "rate_gap": F.abs(F.col("system_delivery_price") - F.col("expected_delivery_price")),
-        "wrong_year": F.col("applied_price_year") != F.col("expected_price_year"),
-        "wrong_category": F.col("applied_price_category_code") != master_category,
-        "has_usage": F.col("matched"),
-        "has_rate": F.isnotnull("expected_delivery_price"),
-    }
-    known_names = F.lit([name.lower() for name in COMPONENT_NAMES])
-    position = F.array_position(known_names, F.lower(F.trim("component_name")))
-    per_line = align_billed_lines(lines, rated).select(
-        "consumption_id",
-        "system_line_id",
-        F.when(position > 0, F.pow(2, position).cast("int")).alias("component_bit"),
-        *[or_zero(signal.cast("double")).alias(name) for name, signal in signals.items()],
-    )
-    components = or_zero(F.bit_count(F.bit_or("component_bit")))
-    counts = {
-        "repeated_lines": F.count("component_bit") - components,
-        "missing_components": len(COMPONENT_NAMES) - components,
-        "foreign_lines": F.count_if(F.isnull("component_bit")),
+    """One row of ``FEATURES`` per billed bill. Missing evidence counts as no difference."""
+    expected = rated.select("consumption_id", "price_category_code", "price_year", "rates", quantities().alias("usage"))
+    day_gap, *band_gaps = map(F.expr, over_components("abs(billed_quantities[{i}] - usage[{i}])", [FIXED, *BANDS]))
+    features = {
+        "arithmetic_gap": F.abs("arithmetic"),
+        "day_gap": day_gap,
+        "quantity_gap": F.greatest(*band_gaps),
+        "rate_gap": F.greatest(*map(F.expr, over_components("abs(billed_rates[{i}] - rates[{i}])"))),
+        "wrong_year": F.col("applied_price_year") != F.col("price_year"),
+        "wrong_category": has_other_category(),
+        "has_usage": F.isnotnull("usage"),
+        "has_rate": F.isnotnull("rates"),
+        "repeated_lines": F.array_max("is_repeated"),
+        "missing_components": len(COMPONENTS) - F.col("components_billed"),
+        "foreign_lines": F.col("has_foreign_line"),
     }
-    return (
-        per_line.distinct()
-        .groupBy("consumption_id")
-        .agg(
-            *[F.max(name).alias(name) for name in signals],
-            *[count.cast("double").alias(name) for name, count in counts.items()],
-        )
-    )
+    bills = billed_components(lines, ["consumption_id"]).join(expected, "consumption_id", "left")
+    return bills.select("consumption_id", *[or_zero(features[name].cast("double")).alias(name) for name in FEATURES])
 
 
 def train(examples: DataFrame) -> PipelineModel:

@@ -5,15 +5,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.components import QUANTITY_COLUMNS
 from gridtally.functions.money import TWO_PLACES, money, or_zero, percent, total
 from gridtally.functions.months import month_position
-from gridtally.operators.joins import lookup
-from gridtally.operators.rating import rate_lines
+from gridtally.operators.joins import lookup, measured
+from gridtally.operators.rating import charge_quantities
 from gridtally.operators.reconciliation import needs_review
 from gridtally.operators.records import once, stack
 from gridtally.operators.root_causes import COMPONENT_KEY, has_detected_cause, with_root_cause
 from gridtally.rules import DEFAULT_RULES, Rules
 
+# What a reconciled bill must keep to be examined component by component.
+CASE_COLUMNS = (
+    "consumption_id",
+    *QUANTITY_COLUMNS,
+    "rates",
+    "system_billed_amount_unrounded",
+    "billing_variance_unrounded",
+)
+
 _BILLED_VALUES = ("system_quantity", "system_delivery_price", "system_charge_unrounded")
 
 
@@ -105,7 +115,8 @@ def component_evidence(rated: DataFrame, lines: DataFrame, bill_columns: Sequenc
     charge of the line with the lowest id.
     """
     expected_values = ("quantity", "delivery_price", *bill_columns)
-    expected = rate_lines(rated).select(*COMPONENT_KEY, *expected_values, "expected_charge_unrounded")
+    priced = charge_quantities(rated).withColumn("delivery_price", F.get("rates", "component_position"))
+    expected = priced.select(*COMPONENT_KEY, *expected_values)
     billed = once(lines, "system_line_id", *COMPONENT_KEY, *_BILLED_VALUES)
     return (
         stack(expected, billed)
@@ -113,7 +124,7 @@ def component_evidence(rated: DataFrame, lines: DataFrame, bill_columns: Sequenc
         .agg(
             F.bool_or(F.isnull("system_line_id")).alias("is_expected"),
             *[F.max(column).alias(column) for column in expected_values],
-            F.max("expected_charge_unrounded").alias("expected_charge"),
+            money(F.max("quantity") * F.max("delivery_price")).alias("expected_charge"),
             F.count("system_line_id").alias("billed_lines"),
             money(F.sum("system_charge_unrounded")).alias("billed_charge"),
             *[F.min_by(column, "system_line_id").alias(column) for column in _BILLED_VALUES],
@@ -126,7 +137,8 @@ def exception_drilldown(largest: DataFrame, lines: DataFrame, rules: Rules = DEF
 
     Only the lines of these few bills are classified and totalled. ``largest`` is read several times.
     """
-    own_lines = lines_of(lines, largest)
+    applied = ("applied_price_category_code", "applied_price_year")
+    own_lines = measured(lines_of(lines.select("system_line_id", *COMPONENT_KEY, *applied, *_BILLED_VALUES), largest))
     heading = ("retailer_id", "billing_month", "bill_rank", "consumption_id", "billing_variance", "detected_issue_type")
     bills = with_root_cause(largest, own_lines, rules).select(*heading)
     difference = money(or_zero("billed_charge") - or_zero("expected_charge"))
@@ -161,7 +173,7 @@ def variance_decomposition(exceptions: DataFrame, lines: DataFrame) -> DataFrame
     """Split each exception's variance into six effects that add up to it exactly.
 
     Five are those of :func:`component_effects`; the sixth is what the statement adds to its own lines.
-    ``exceptions`` are reconciled bills that still carry their quantities and rates, and are read twice.
+    ``exceptions`` have the ``CASE_COLUMNS``, and are read twice.
     """
     variance, stated = "billing_variance_unrounded", "system_billed_amount_unrounded"
     return (

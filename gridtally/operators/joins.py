@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.logic import first_label
-from gridtally.session import broadcast_limit, shuffle_partitions, source_bytes
+from gridtally.session import broadcast_limit, materialize, shuffle_partitions, source_bytes
 
 BOTH, LEFT_ONLY, RIGHT_ONLY = "both", "left_only", "right_only"
 
@@ -50,6 +50,11 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     return facts.join(dimension.hint(strategy) if strategy else dimension, keys, how).drop(_SALT)
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """A few rows picked from large sources, stored so that :func:`lookup` can go by their own size."""
+    return rows if source_bytes(rows) <= broadcast_limit(rows.sparkSession) else materialize(rows)
+
+
 def salts_for_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Into how many slices to cut each key that would fill half a shuffle partition, by the key's 64-bit hash.
 

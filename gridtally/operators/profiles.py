@@ -18,9 +18,8 @@ def quantiles(rows: DataFrame, keys: Sequence[str], column: str, percentiles: Se
     fractions = [percentile / 100 for percentile in percentiles]
     values = F.percentile_approx(column, fractions, _QUANTILE_ACCURACY)
     return (
-        rows.where(F.isnotnull(column))
-        .groupBy(*keys)
-        .agg(F.count("*").alias("row_count"), F.map_from_arrays(F.lit(list(percentiles)), values).alias("_values"))
+        rows.groupBy(*keys)
+        .agg(F.count(column).alias("row_count"), F.map_from_arrays(F.lit(list(percentiles)), values).alias("_values"))
         .select(*keys, "row_count", F.explode("_values").alias("percentile", "value"))
         .select(*keys, "percentile", "row_count", "value")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.components import COMPONENTS, QUANTITY_COLUMNS
+from gridtally.components import QUANTITY_COLUMNS
 from gridtally.functions.charges import (
     arithmetic_difference,
     component_position,
@@ -14,7 +14,9 @@ from gridtally.functions.charges import (
 )
 from gridtally.functions.logic import differs, first_label, is_true
 from gridtally.functions.money import QUANTITY, money
-from gridtally.operators.joins import RIGHT_ONLY, lookup
+from gridtally.functions.slots import SLOT_GROUP, repeats_a_slot, with_slots
+from gridtally.operators.joins import RIGHT_ONLY, lookup, measured
+from gridtally.operators.records import once
 from gridtally.rules import DEFAULT_RULES, Rules
 
 NO_ISSUE = "NO_ISSUE"
@@ -56,9 +58,15 @@ def align_billed_lines(lines: DataFrame, rated: DataFrame) -> DataFrame:
 
 
 def detect_duplicate_lines(lines: DataFrame) -> DataFrame:
-    """Every line of a bill's component that was charged under several line ids, with their ``line_count``."""
-    repeated = lines.groupBy(*COMPONENT_KEY).agg(F.count_distinct("system_line_id").alias("line_count"))
-    return lookup(lines, repeated.where("line_count > 1"), COMPONENT_KEY, "inner")
+    """Every line, once, of a bill's component that was charged under several ids, with their ``line_count``.
+
+    A first pass finds the few bills concerned, and only their lines are counted.
+    """
+    suspects = with_slots(lines).groupBy(*SLOT_GROUP).agg(repeats_a_slot().alias("repeated")).where("repeated")
+    own = lookup(lines, measured(once(suspects, "consumption_id")), ["consumption_id"], "left_semi")
+    distinct = measured(once(own))
+    counts = distinct.groupBy(*COMPONENT_KEY).agg(F.count("*").alias("line_count"))
+    return lookup(distinct, counts.where("line_count > 1"), COMPONENT_KEY, "inner").select(*lines.columns, "line_count")
 
 
 def detect_wrong_version(aligned: DataFrame) -> DataFrame:
@@ -95,30 +103,22 @@ def line_evidence(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     hashes do. Those ignore copies and are of fixed size, so the largest table shrinks to about a row per bill
     before its first shuffle, unsorted. A hash is compared only within its own bill.
     """
-    is_known = F.isnotnull("position")
+    is_known = F.isnull("other_name")
     applied = {
         "year": F.when(is_known, F.xxhash64(F.col("applied_price_year").cast("int"))),
         "category": F.when(is_known, F.xxhash64("applied_price_category_code")),
         "days": F.when(is_fixed_charge(), F.xxhash64(F.col("system_quantity").cast(QUANTITY))),
     }
-    hashed = lines.withColumn("position", component_position()).select(
-        "consumption_id",
-        # The six components have a slot each in one group. Any other name gets a group to itself.
-        F.when(~is_known, F.col("component_name")).alias("other_name"),
-        F.coalesce("position", F.lit(0)).alias("slot"),
-        F.xxhash64("system_line_id").alias("line"),
+    hashed = with_slots(lines).select(
+        "*",
         has_calculation_error(rules.calculation_tolerance).alias("miscalculated"),
         *[value.alias(f"{end}_{name}") for name, value in applied.items() for end in ("min", "max")],
     )
     extremes = {"miscalculated": "max"} | {f"{end}_{name}": end for name in applied for end in ("min", "max")}
     folded = [F.expr(f"{end}({column}) AS {column}") for column, end in extremes.items()]
-    repeated = " OR ".join(
-        f"NOT min(line) FILTER (WHERE slot = {slot}) <=> max(line) FILTER (WHERE slot = {slot})"
-        for slot in range(len(COMPONENTS))
-    )
     return (
-        hashed.groupBy("consumption_id", "other_name")
-        .agg(F.expr(repeated).alias("repeated"), *folded)
+        hashed.groupBy(*SLOT_GROUP)
+        .agg(repeats_a_slot().alias("repeated"), *folded)
         .groupBy("consumption_id")
         .agg(F.struct(F.max("repeated").alias("repeated"), *folded).alias("evidence"))
     )

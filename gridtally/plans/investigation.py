@@ -36,19 +36,28 @@ def repeat_exception_runs(spark: SparkSession, data_dir: str, rules: Rules = DEF
 def exception_drilldown(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Show expected against billed charges, by component, for each retailer's largest exceptions of each month."""
     tables = Tables(spark, data_dir)
-    largest = materialize(investigation.largest_exceptions(stages.reconciled_bills(tables, rules), rules))
-    return investigation.exception_drilldown(largest, tables.billed_lines, rules)
+    largest = investigation.largest_exceptions(stages.reconciled_bills(tables, rules), rules)
+    heading = ("retailer_id", "billing_month", "bill_rank", "billing_variance")
+    cases = _cases(largest, *heading, "match_status", "price_category_code", "price_year")
+    return investigation.exception_drilldown(cases, tables.billed_lines, rules)
 
 
 def variance_decomposition(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Split each exception's variance into quantity, rate, arithmetic, extra, missing and statement amounts."""
     tables = Tables(spark, data_dir)
-    exceptions = materialize(investigation.measurable_exceptions(stages.reconciled_bills(tables, rules)))
-    return investigation.variance_decomposition(exceptions, tables.billed_lines)
+    cases = _cases(investigation.measurable_exceptions(stages.reconciled_bills(tables, rules)))
+    return investigation.variance_decomposition(cases, tables.billed_lines)
 
 
 def discover_fault_patterns(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Group the exceptions that no rule explains into patterns, as candidates for new rules."""
     tables = Tables(spark, data_dir)
-    unexplained = materialize(fault_patterns.unexplained_exceptions(stages.diagnosed_exceptions(tables, rules)))
-    return fault_patterns.fault_patterns(fault_patterns.fault_signatures(unexplained, tables.billed_lines, rules))
+    unexplained = fault_patterns.unexplained_exceptions(stages.diagnosed_exceptions(tables, rules))
+    amounts = ("expected_delivery_charge_unrounded", "billing_variance", "absolute_variance", "variance_direction")
+    cases = _cases(unexplained, "icp_id", "billing_month", "match_status", "validation_status", *amounts)
+    return fault_patterns.fault_patterns(fault_patterns.fault_signatures(cases, tables.billed_lines, rules))
+
+
+def _cases(bills: DataFrame, *further_columns: str) -> DataFrame:
+    """The bills to examine, stored once, so that a small set can pick its lines without shuffling all lines."""
+    return materialize(bills.select(*investigation.CASE_COLUMNS, *further_columns))

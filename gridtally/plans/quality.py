@@ -1,6 +1,7 @@
 """Data quality: the input check suite, and the rows behind each kind of fault."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +12,21 @@ from gridtally.functions.logic import unless_false
 from gridtally.functions.money import QUANTITY_TOTAL, beyond
 from gridtally.functions.readings import PERIOD_COLUMNS
 from gridtally.operators import coverage, quality
-from gridtally.operators.reconciliation import statement_rollup
+from gridtally.operators.reconciliation import STATEMENT_AMOUNTS, statement_rollup
 from gridtally.operators.records import once, stack
 from gridtally.plans import stages
 from gridtally.rules import DEFAULT_RULES, Rules
+from gridtally.session import concurrently
 from gridtally.sources.outputs import OutputFolder
 from gridtally.sources.tables import Tables
 
 _USAGE_VERSION = ("consumption_id", "received_at")
+_UNIQUE_KEYS = {
+    "icp_master": "icp_id",
+    "monthly_consumption": "consumption_id",
+    "system_billing": "consumption_id",
+    "system_billing_detail": "system_line_id",
+}
 
 # What a billed line must state before it can be audited.
 _AUDITABLE_COLUMNS = (
@@ -45,20 +53,20 @@ def validate_inputs(
 
 def check_control_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prove each month's billed lines complete against the bills, lines and amount that statements claim."""
-    tables, bill = Tables(spark, data_dir), ("billing_month", "consumption_id")
+    tables = Tables(spark, data_dir)
     lines = tables.billed_lines.withColumn("is_fixed", is_fixed_charge())
-    observed = (
-        once(lines, *bill, "system_line_id", "is_fixed", "system_charge_unrounded")
+    bills = lines.groupBy("billing_month").agg(F.count_distinct("consumption_id").alias("bills"))
+    charges = (
+        once(lines, "system_line_id", "billing_month", "is_fixed", "system_charge_unrounded")
         .groupBy("billing_month")
         .agg(
-            F.count_distinct("consumption_id").alias("bills"),
             F.count("*").alias("lines"),
             F.count_if("is_fixed").alias("fixed_lines"),
             F.sum("system_charge_unrounded").alias("amount"),
         )
     )
     control = (
-        once(tables.statements, *bill, "system_line_count", "system_billed_amount_unrounded")
+        once(tables.statements, "consumption_id", "billing_month", *STATEMENT_AMOUNTS)
         .groupBy("billing_month")
         .agg(
             F.count("*").alias("bills"),
@@ -67,23 +75,18 @@ def check_control_total(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("system_billed_amount_unrounded").alias("amount"),
         )
     )
-    return quality.check_control_total(observed, control, ["billing_month"])
+    return quality.check_control_total(stack(bills, charges), control, ["billing_month"])
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys that repeat in the register, the usage, the statements and the billed lines."""
     tables = Tables(spark, data_dir)
 
-    def repeats(rows: DataFrame, key: str) -> DataFrame:
-        return quality.check_unique(rows, [key]).withColumnRenamed(key, "key_value")
+    def repeats(table: str, key: str) -> DataFrame:
+        return quality.check_unique(tables.read(table), [key]).withColumnRenamed(key, "key_value")
 
-    findings = {
-        "icp_master": repeats(tables.connections, "icp_id"),
-        "monthly_consumption": repeats(tables.usage, "consumption_id"),
-        "system_billing": repeats(tables.statements, "consumption_id"),
-        "system_billing_detail": repeats(tables.billed_lines, "system_line_id"),
-    }
-    return _labelled("table_name", findings)
+    findings = concurrently(spark, *[partial(repeats, table, key) for table, key in _UNIQUE_KEYS.items()])
+    return _labelled("table_name", dict(zip(_UNIQUE_KEYS, findings)))
 
 
 def check_references(spark: SparkSession, data_dir: str) -> DataFrame:

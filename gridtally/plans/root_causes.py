@@ -23,8 +23,8 @@ def align_billed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every billed line of a component that was charged more than once on a bill."""
-    lines = root_causes.detect_duplicate_lines(Tables(spark, data_dir).billed_lines)
-    return once(lines, *_LINE, "system_charge_unrounded", "line_count")
+    lines = Tables(spark, data_dir).billed_lines.select(*_LINE, "system_charge_unrounded")
+    return root_causes.detect_duplicate_lines(lines)
 
 
 def detect_wrong_version(spark: SparkSession, data_dir: str) -> DataFrame:

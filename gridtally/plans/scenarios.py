@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gridtally.operators import profiles, rating, scenarios, tariffs
 from gridtally.plans import stages
 from gridtally.rules import DEFAULT_RULES, Rules
+from gridtally.session import materialize
 from gridtally.sources.tables import Tables
 
 _SCENARIO_OUTCOME = ("scenario_component_code", "scenario_price", "scenario_charge", "rate_missing")
@@ -48,7 +49,8 @@ def approx_price_impact_quantiles(spark: SparkSession, data_dir: str, rules: Rul
 
 def calibrate_capped_uplift(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Find each category's uniform price rise that earns as much as the new rates, with every bill's rise capped."""
-    return scenarios.calibrate_capped_uplift(price_impact(spark, data_dir, rules), rules)
+    columns = ("price_category_code", "charge_at_old_rates", "price_change_impact")
+    return scenarios.calibrate_capped_uplift(materialize(price_impact(spark, data_dir, rules).select(*columns)), rules)
 
 
 def prorate_boundary_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,31 +1,27 @@
-"""Backfills of the streaming jobs.
+"""The streaming jobs, run until they have caught up.
 
-Each lands the stored history in the job's feed folder in several deliveries, and lets the stream catch up from
-its checkpoint after each one. It returns the table that the stream keeps. Files that land in the feed afterwards
-are taken up by the next run in the same folder.
+Each takes up whatever its feeds hold that its checkpoint has not seen, stops, and returns the table that it
+keeps. Run again in the same folder, it carries on from there.
 """
 
-from collections.abc import Iterator
+from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.rules import DEFAULT_RULES, Rules
-from gridtally.sources import schemas
 from gridtally.sources.outputs import OutputFolder
 from gridtally.sources.tables import Tables
-from gridtally.streaming import bills, monitors
+from gridtally.streaming import alerts, bills, monitors
 from gridtally.streaming.feeds import Feed
 from gridtally.streaming.sink import StreamingUpsert
 
-_DELIVERIES = 3
-
 
 def stream_expected_billing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rate usage as it arrives, and keep each bill's expected charge current through revisions."""
     tables, home = Tables(spark, data_dir), OutputFolder.of(spark, out_dir, "stream_expected_billing").location
-    usage = Feed(home / "usage_feed", schemas.USAGE)
+    usage = Feed(tables, "monthly_consumption", home)
     job = bills.expected_charges(usage.stream(), tables.connections, tables.prices, home / "expected_charges")
-    return _backfill(job, usage.backfill(tables.usage, _DELIVERIES))
+    return _caught_up(job, usage)
 
 
 def stream_reconciliation(
@@ -33,11 +29,11 @@ def stream_reconciliation(
 ) -> DataFrame:
     """Match usage and statements as both arrive, so that wrong or missing bills show before month end."""
     tables, home = Tables(spark, data_dir), OutputFolder.of(spark, out_dir, "stream_reconciliation").location
-    usage, stated = Feed(home / "usage_feed", schemas.USAGE), Feed(home / "statement_feed", schemas.STATEMENTS)
+    usage, stated = Feed(tables, "monthly_consumption", home), Feed(tables, "system_billing", home)
     job = bills.bill_statuses(
         usage.stream(), stated.stream(), tables.connections, tables.prices, home / "bill_statuses", rules
     )
-    return _backfill(job, usage.backfill(tables.usage, _DELIVERIES), stated.backfill(tables.statements, _DELIVERIES))
+    return _caught_up(job, usage, stated)
 
 
 def stream_billed_revenue(
@@ -45,17 +41,15 @@ def stream_billed_revenue(
 ) -> DataFrame:
     """Keep daily billed revenue and arithmetic errors per retailer current from the feed of billed lines."""
     tables, home = Tables(spark, data_dir), OutputFolder.of(spark, out_dir, "stream_billed_revenue").location
-    lines = Feed(home / "line_feed", schemas.BILLED_LINES)
-    job = monitors.billed_revenue(lines.stream(), home / "daily_revenue", rules)
-    return _backfill(job, lines.backfill(tables.billed_lines, _DELIVERIES))
+    lines = Feed(tables, "system_billing_detail", home, monitors.REVENUE_INPUTS)
+    return _caught_up(monitors.billed_revenue(lines.stream(), home / "daily_revenue", rules), lines)
 
 
 def stream_duplicate_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Raise an alert as soon as a bill's component is charged a second time."""
     tables, home = Tables(spark, data_dir), OutputFolder.of(spark, out_dir, "stream_duplicate_alerts").location
-    lines = Feed(home / "line_feed", schemas.BILLED_LINES)
-    job = monitors.duplicate_alerts(lines.stream(), home / "alerts")
-    return _backfill(job, lines.backfill(tables.billed_lines, _DELIVERIES))
+    lines = Feed(tables, "system_billing_detail", home, alerts.POSTING)
+    return _caught_up(alerts.duplicate_alerts(lines.stream(), home / "alerts"), lines)
 
 
 def stream_quality_monitor(
@@ -63,12 +57,16 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Watch the quality and lateness of incoming usage by day and retailer."""
     tables, home = Tables(spark, data_dir), OutputFolder.of(spark, out_dir, "stream_quality_monitor").location
-    usage = Feed(home / "usage_feed", schemas.USAGE)
-    job = monitors.usage_quality(usage.stream(), tables.connections, home / "daily_quality", rules)
-    return _backfill(job, usage.backfill(tables.usage, _DELIVERIES))
+    usage = Feed(tables, "monthly_consumption", home)
+    return _caught_up(monitors.usage_quality(usage.stream(), tables.connections, home / "daily_quality", rules), usage)
 
 
-def _backfill(job: StreamingUpsert, *deliveries: Iterator[None]) -> DataFrame:
-    for _ in zip(*deliveries):
+def _caught_up(job: StreamingUpsert, *feeds: Feed) -> DataFrame:
+    """The query stops after each delivery and restarts from its checkpoint; without deliveries it runs once."""
+    has_run = False
+    for _ in zip_longest(*[feed.deliveries() for feed in feeds]):
+        job.catch_up()
+        has_run = True
+    if not has_run:
         job.catch_up()
     return job.table.read()

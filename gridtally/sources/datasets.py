@@ -89,3 +89,9 @@ def read_table(
     In CSV an empty field is null, and a wrong header or a value that does not fit its type fails the read.
     """
     return spark.read.load(paths, format=file_format, schema=schema, **_READ_OPTIONS.get(file_format, {}))
+
+
+def read_stream(spark: SparkSession, path: str, schema: StructType, file_format: str, **options: object) -> DataFrame:
+    """:func:`read_table` as a stream of the files that land in a folder, however old their timestamps are."""
+    settings = _READ_OPTIONS.get(file_format, {}) | {"maxFileAge": "36500d"} | options
+    return spark.readStream.load(path, format=file_format, schema=schema, **settings)

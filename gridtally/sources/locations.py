@@ -20,11 +20,16 @@ class Location:
         """Whether there is a file or folder here."""
         return self._file_system.exists(self._hadoop_path)
 
+    def is_folder(self) -> bool:
+        """Whether there is a folder here."""
+        return self._file_system.isDirectory(self._hadoop_path)
+
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match a pattern, relative to it and sorted."""
         depth = pattern.count("/") + 1
         matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        paths = [matches[index].getPath().toString() for index in range(len(matches))]
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
     def size(self) -> int:
         """The bytes stored here, subfolders included."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridtally.components import COMPONENTS
+from gridtally.components import QUANTITY_COLUMNS
 from gridtally.functions.logic import first_label
 from gridtally.operators.rating import attach_rates, bill_totals, enrich_usage, rate_usage
 from gridtally.operators.reconciliation import PASS, REVIEW, billed_minus_expected, passes
@@ -24,7 +24,7 @@ BILL_STATUSES = """
     bill_status string, days_to_bill int
 """
 
-_RATING_INPUTS = ("icp_id", "billing_period_start", *[component.usage_column for component in COMPONENTS])
+_RATING_INPUTS = ("icp_id", "billing_period_start", *QUANTITY_COLUMNS)
 
 
 def expected_charges(usage: DataFrame, connections: DataFrame, prices: DataFrame, target: Location) -> StreamingUpsert:
@@ -75,4 +75,4 @@ def bill_statuses(
         return bill_totals(attach_rates(bills, prices)).withColumns(outcome)
 
     table = UpsertTable(target, StructType.fromDDL(BILL_STATUSES), last_write_wins("consumption_id"))
-    return StreamingUpsert(sides, table, reconcile)
+    return StreamingUpsert(sides, table, reconcile, cache_batches=True)

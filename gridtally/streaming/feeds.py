@@ -1,42 +1,69 @@
-"""Feeds: folders in which deliveries of Parquet files land, read as streams."""
+"""Input tables as streams."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gridtally.session import new_folder
+from gridtally.sources import schemas
+from gridtally.sources.datasets import read_stream
 from gridtally.sources.locations import Location
+from gridtally.sources.tables import Tables
 
+# The tables that can be streamed, with the column that says when a row arrived.
+ARRIVAL_COLUMNS = {
+    "monthly_consumption": "received_at",
+    "system_billing": "issued_at",
+    "system_billing_detail": "posted_at",
+}
+
+_FEWEST_BATCHES = 3
 _MOST_BYTES_PER_BATCH = 64 * 1024**3
 
 
 class Feed:
-    """A landing folder and the declared schema of what lands in it."""
-
-    def __init__(self, location: Location, schema: StructType) -> None:
-        self.location = location
-        self.schema = schema
-        location.make_folder()
-
-    def stream(self, max_bytes_per_batch: int = _MOST_BYTES_PER_BATCH) -> DataFrame:
-        """Every file that has landed or will land, in micro-batches of a bounded size."""
-        options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_bytes_per_batch}
-        return self.location.spark.readStream.schema(self.schema).options(**options).parquet(self.location.path)
-
-    def backfill(self, history: DataFrame, deliveries: int) -> Iterator[None]:
-        """Land a stored table in several deliveries of like size, pausing after each.
-
-        The table is read once. Each delivery appears whole, by a rename, and those that an interrupted
-        backfill of the same table has already landed are not landed again.
-        """
-        staging = Location(self.location.spark, new_folder(self.location.spark, "backfill"))
-        rows = history.select(*self.schema.names)
-        split = rows.withColumn("delivery", F.pmod(F.hash(*rows.columns), F.lit(deliveries)))
-        split.write.partitionBy("delivery").parquet(staging.path)
-        for number in range(deliveries):
-            staged, landed = staging / f"delivery={number}", self.location / f"backfill-{number + 1}-of-{deliveries}"
-            if staged.exists() and not landed.exists():
-                staged.move_to(landed)
+    """A table read as a stream under its declared schema, in micro-batches of a bounded size.
+
+    A table that is a folder is read where it lies, and files that land there later are taken up. A single file
+    would be one micro-batch however large it is, so it is cut into deliveries that land under ``home`` in turn.
+    """
+
+    def __init__(self, tables: Tables, table: str, home: Location, columns: Sequence[str] = ()) -> None:
+        self.tables = tables
+        self.table = table
+        self.columns = list(columns or schemas.TABLES[table].names)
+        self.files, self.file_format = tables.locate(table)
+        self.landing = None if self.files.is_folder() else home / f"{table}_feed"
+
+    def stream(self) -> DataFrame:
+        """The chosen columns of every row that has landed or will land."""
+        spark, schema = self.tables.spark, schemas.TABLES[self.table]
+        if self.landing:
+            self.landing.make_folder()
+            options = {"recursiveFileLookup": True, "maxBytesPerTrigger": _MOST_BYTES_PER_BATCH}
+            return read_stream(spark, self.landing.path, schema, "parquet", **options).select(self.columns)
+        limit = min(_MOST_BYTES_PER_BATCH, self.files.size() // _FEWEST_BATCHES or _MOST_BYTES_PER_BATCH)
+        rows = read_stream(spark, self.files.path, schema, self.file_format, maxBytesPerTrigger=limit)
+        return rows.select(self.columns)
+
+    def deliveries(self) -> Iterator[None]:
+        """Land what has not landed yet, pausing after each delivery. Each appears whole, by a rename."""
+        if not self.landing:
+            return
+        targets = {number: self.landing / f"delivery-{number}" for number in range(_FEWEST_BATCHES)}
+        pending = {number: target for number, target in targets.items() if not target.exists()}
+        staging = self._cut() if pending else None
+        for number, target in pending.items():
+            staged = staging / f"delivery={number}"
+            staged.make_folder()
+            staged.move_to(target)
             yield
+
+    def _cut(self) -> Location:
+        """Rows that arrived together stay together, and a second cut of the same file gives the same pieces."""
+        staging = Location(self.tables.spark, new_folder(self.tables.spark, "deliveries"))
+        delivery = F.pmod(F.hash(ARRIVAL_COLUMNS[self.table]), F.lit(_FEWEST_BATCHES))
+        rows = self.tables.read(self.table).select(*self.columns, delivery.alias("delivery"))
+        rows.write.partitionBy("delivery").parquet(staging.path)
+        return staging

@@ -1,22 +1,22 @@
-"""Streams that watch the feeds: daily billed revenue, daily usage quality, and double charges."""
+"""Streams that watch the feeds: daily billed revenue and daily usage quality.
+
+A record counts in the micro-batch that first brings it. There is no watermark, as a copy may come at any time.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gridtally.functions import readings
 from gridtally.functions.charges import has_calculation_error
 from gridtally.functions.logic import unless_false
-from gridtally.functions.money import money, or_zero, total
-from gridtally.operators.joins import lookup
+from gridtally.functions.money import money
 from gridtally.operators.rating import enrich_usage
-from gridtally.operators.records import once, stack
-from gridtally.operators.root_causes import COMPONENT_KEY
 from gridtally.rules import DEFAULT_RULES, Rules
 from gridtally.sources.locations import Location
-from gridtally.sources.upserts import UpsertTable, last_write_wins
+from gridtally.sources.upserts import UpsertTable
 from gridtally.streaming.sink import StreamingUpsert
 
 DAILY_REVENUE = """
@@ -27,12 +27,16 @@ DAILY_QUALITY = """
     received_date date, retailer_id string, row_count bigint, unknown_icp_rows bigint, bad_day_rows bigint,
     negative_rows bigint, bad_total_rows bigint, late_rows bigint
 """
-ALERTS = """
-    consumption_id string, component_name string, first_line_id string, duplicated_at timestamp_ntz,
-    line_count bigint, surplus_charge decimal(23,8)
-"""
 
-_POSTING = ("posted_at", "system_line_id", "system_charge_unrounded")
+# What the daily revenue needs of a billed line.
+REVENUE_INPUTS = (
+    "system_line_id",
+    "posted_at",
+    "retailer_id",
+    "system_quantity",
+    "system_delivery_price",
+    "system_charge_unrounded",
+)
 
 
 def billed_revenue(lines: DataFrame, target: Location, rules: Rules = DEFAULT_RULES) -> StreamingUpsert:
@@ -53,7 +57,7 @@ def billed_revenue(lines: DataFrame, target: Location, rules: Rules = DEFAULT_RU
             F.count_if("miscalculated").alias("calculation_error_lines"),
         )
 
-    new_lines = first_arrivals(postings, ["system_line_id"])
+    new_lines = postings.dropDuplicates(["system_line_id"])
     return StreamingUpsert(new_lines, _running_figures(target, DAILY_REVENUE, day), figures)
 
 
@@ -83,45 +87,8 @@ def usage_quality(
             )
         )
 
-    return StreamingUpsert(first_arrivals(judged, version), _running_figures(target, DAILY_QUALITY, day), figures)
-
-
-def duplicate_alerts(lines: DataFrame, target: Location) -> StreamingUpsert:
-    """Keep one alert for every component that a bill is charged more than once, however far apart.
-
-    Lines are remembered in a table beside the alerts, and a batch revisits only the components that it touches.
-    """
-    postings = lines.select(*_POSTING, *COMPONENT_KEY)
-    seen = UpsertTable(target / "lines_seen", postings.schema, merge=lambda rows: rows)
-
-    def alerts(batch: DataFrame) -> DataFrame:
-        earlier = lookup(seen.read(), once(batch, *COMPONENT_KEY), COMPONENT_KEY, "left_semi")
-        seen.upsert(batch)
-        return double_charges(stack(earlier, batch))
-
-    table = UpsertTable(target, StructType.fromDDL(ALERTS), last_write_wins(*COMPONENT_KEY))
-    return StreamingUpsert(postings, table, alerts)
-
-
-def double_charges(lines: DataFrame) -> DataFrame:
-    """Per component with several lines: the first, when the second was posted, and what all but the first cost."""
-    postings = once(lines, *COMPONENT_KEY, *_POSTING)
-    first = F.min(F.struct(*_POSTING))
-    repeated = postings.groupBy(*COMPONENT_KEY).agg(
-        first.system_line_id.alias("first_line_id"),
-        F.count("*").alias("line_count"),
-        money(total("system_charge_unrounded") - or_zero(first.system_charge_unrounded)).alias("surplus_charge"),
-    )
-    place = F.row_number().over(Window.partitionBy(*COMPONENT_KEY).orderBy("posted_at"))
-    seconds = postings.withColumn("_place", place).where("_place = 2")
-    return repeated.where("line_count > 1").join(
-        seconds.select(*COMPONENT_KEY, F.col("posted_at").alias("duplicated_at")), list(COMPONENT_KEY)
-    )
-
-
-def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each record of a stream once, in the micro-batch that first brings it."""
-    return stream.dropDuplicates(list(keys))
+    table = _running_figures(target, DAILY_QUALITY, day)
+    return StreamingUpsert(judged.dropDuplicates(version), table, figures, cache_batches=True)
 
 
 def _running_figures(target: Location, columns: str, keys: Sequence[str]) -> UpsertTable:

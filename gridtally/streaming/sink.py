@@ -14,6 +14,7 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -23,11 +24,14 @@ class StreamingUpsert:
 
     The checkpoint lies in the table's folder, so the two cannot part. After a crash Spark repeats the last
     micro-batch under the same number, and the table takes each number once.
+
+    ``cache_batches`` is for a stateful stream whose ``to_rows`` may read a batch more than once.
     """
 
     stream: DataFrame
     table: UpsertTable
     to_rows: Callable[[DataFrame], DataFrame]
+    cache_batches: bool = False
 
     def start(self, **trigger: object) -> StreamingQuery:
         """Start or restart the query with the arguments of ``DataStreamWriter.trigger``."""
@@ -58,7 +62,8 @@ class StreamingUpsert:
             # The rows are stored already, but Spark commits the query's state only if they are consumed.
             batch.write.format("noop").mode("append").save()
             return
-        batch.persist()
+        if self.cache_batches:
+            batch.persist()
         try:
             self.table.upsert(self.to_rows(batch), name)
         finally:
