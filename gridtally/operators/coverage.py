@@ -1,4 +1,4 @@
-"""Billing against the calendar: days charged while a connection was closed, and days never charged."""
+"""Billing against the calendar: days charged while a connection was closed, never charged, or charged twice."""
 
 from datetime import timedelta
 
@@ -46,21 +46,15 @@ def billing_period_gaps(usage: DataFrame, connections: DataFrame, rules: Rules =
     """
     first, last = rules.span
     before, after = first - timedelta(days=1), last + timedelta(days=1)
-
-    def clipped(rows: DataFrame, start: str, end: str) -> DataFrame:
-        bounds = F.greatest(start, F.lit(first)).alias("since"), F.least(end, F.lit(last)).alias("through")
-        return rows.select("icp_id", *bounds).where("since <= through")
-
-    billed = clipped(current_usage(usage).dropna(subset=PERIOD_COLUMNS), *PERIOD_COLUMNS)
     closed_periods = F.array(
         F.struct(F.lit(before).alias("since"), F.date_sub("since", 1).alias("through")),
         F.struct(F.date_add("through", 1).alias("since"), F.lit(after).alias("through")),
     )
-    closed = clipped(connections, *_CONNECTION_DATES).select("icp_id", F.inline(closed_periods))
+    closed = _under_control(connections, *_CONNECTION_DATES, rules).select("icp_id", F.inline(closed_periods))
 
     earlier = Window.partitionBy("icp_id").orderBy("since").rowsBetween(Window.unboundedPreceding, -1)
     return (
-        stack(billed, closed)
+        stack(_usage_periods(usage, rules), closed)
         .groupBy("icp_id", "since")
         .agg(F.max("through").alias("through"))
         .withColumns(
@@ -73,3 +67,37 @@ def billing_period_gaps(usage: DataFrame, connections: DataFrame, rules: Rules =
         .where("is_registered AND gap_start <= gap_end")
         .select("icp_id", "gap_start", "gap_end", inclusive_days("gap_start", "gap_end").alias("gap_days"))
     )
+
+
+def billing_period_overlaps(usage: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The runs of days under control that the same ``period_count``, two or more, of a connection's periods cover.
+
+    Periods are never paired. Each adds one on its first day and takes one away after its last, and those steps
+    are summed per day before the window. A bulk supply shows its number of sub-meters.
+    """
+    steps = F.stack(F.lit(2), "since", F.lit(1), F.date_add("through", 1), F.lit(-1)).alias("overlap_start", "step")
+    by_day = Window.partitionBy("icp_id").orderBy("overlap_start")
+    last_day = F.date_sub(F.lead("overlap_start").over(by_day), 1)
+    return (
+        _usage_periods(usage, rules)
+        .select("icp_id", steps)
+        .groupBy("icp_id", "overlap_start")
+        .agg(F.sum("step").alias("step"))
+        .where("step != 0")
+        .withColumn("overlap_end", last_day)
+        .withColumn("overlap_days", inclusive_days("overlap_start", "overlap_end"))
+        .withColumn("period_count", F.sum("step").over(by_day))
+        .where("period_count > 1")
+        .drop("step")
+    )
+
+
+def _usage_periods(usage: DataFrame, rules: Rules) -> DataFrame:
+    return _under_control(current_usage(usage).dropna(subset=PERIOD_COLUMNS), *PERIOD_COLUMNS, rules)
+
+
+def _under_control(rows: DataFrame, start: str, end: str, rules: Rules) -> DataFrame:
+    """The part of each row's date range that is under control, as ``since`` and ``through``; null sets no limit."""
+    first, last = rules.span
+    bounds = F.greatest(start, F.lit(first)).alias("since"), F.least(end, F.lit(last)).alias("through")
+    return rows.select("icp_id", *bounds).where("since <= through")

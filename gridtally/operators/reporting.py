@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.components import COMPONENT_NAMES, COMPONENTS
 from gridtally.functions.logic import all_labels, first_label
-from gridtally.functions.money import QUANTITY_TOTAL, TWO_PLACES, cents, money, or_zero, percent, total
+from gridtally.functions.money import QUANTITY_TOTAL, TWO_PLACES, add_all, cents, money, or_zero, percent, total
 from gridtally.functions.months import price_year_of
+from gridtally.operators.joins import broadcast_if_small
 from gridtally.operators.reconciliation import needs_review
 from gridtally.operators.records import stack
 from gridtally.rules import DEFAULT_RULES, Rules
@@ -22,6 +24,12 @@ LEVEL_COLUMNS = tuple(column for keys in LEVELS.values() for column in keys)
 
 BREAKDOWN_DIMENSIONS = ("retailer_id", "billing_month", "price_category_code", "detected_issue_type", "priority")
 
+_RATE_PART_REVENUES = {
+    "distribution_price": "distribution_revenue",
+    "pass_through_recoverable_price": "pass_through_revenue",
+    "transmission_price": "transmission_revenue",
+}
+
 
 def performance(reconciled: DataFrame, keys: Sequence[str] = (), rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The twelve revenue and accuracy measures by ``keys``; without keys, one headline row."""
@@ -143,6 +151,31 @@ def revenue_trend(rated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return months.withColumns({name: move.cast(TWO_PLACES) for name, move in moves.items()})
 
 
+def revenue_by_rate_part(rated: DataFrame, prices: DataFrame) -> DataFrame:
+    """Each month's and component's expected revenue, split by the three parts of the rate.
+
+    ``unallocated`` is what rounding, in the schedule and here, leaves over. Quantities are summed before they
+    meet the rates, so no charge line is ever made.
+    """
+    card = ("price_category_code", "price_year")
+    sums = [F.sum(part.usage_column).cast(QUANTITY_TOTAL).alias(part.name) for part in COMPONENTS]
+    revenues = _RATE_PART_REVENUES | {"delivery_price": "expected_revenue"}
+    allocated = add_all(map(F.col, _RATE_PART_REVENUES.values()))
+    return (
+        rated.groupBy("billing_month", *card)
+        .agg(*sums)
+        .unpivot(["billing_month", *card], list(COMPONENT_NAMES), "component_name", "quantity")
+        .where(F.isnotnull("quantity"))
+        .join(broadcast_if_small(prices), [*card, "component_name"])
+        .groupBy("billing_month", "component_name")
+        .agg(
+            F.sum("quantity").cast(QUANTITY_TOTAL).alias("total_quantity"),
+            *[cents(F.sum(F.col("quantity") * F.col(rate))).alias(name) for rate, name in revenues.items()],
+        )
+        .withColumn("unallocated", (F.col("expected_revenue") - allocated).cast(TWO_PLACES))
+    )
+
+
 def with_total_row(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Additive figures by ``keys``, and their sums in a row marked ``is_total``, even if there are no groups."""
     overall = groups.agg(F.lit(True).alias("is_total"), *_sums_of(groups, keys))

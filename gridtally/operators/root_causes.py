@@ -15,7 +15,7 @@ from gridtally.functions.charges import (
 from gridtally.functions.logic import differs, first_label, is_true
 from gridtally.functions.money import QUANTITY, money
 from gridtally.functions.slots import SLOT_GROUP, repeats_a_slot, with_slots
-from gridtally.operators.joins import RIGHT_ONLY, lookup, measured
+from gridtally.operators.joins import RIGHT_ONLY, broadcast_if_small, lookup, measured
 from gridtally.operators.records import once
 from gridtally.rules import DEFAULT_RULES, Rules
 
@@ -96,6 +96,22 @@ def detect_calculation_error(lines: DataFrame, rules: Rules = DEFAULT_RULES) ->
     )
 
 
+def detect_wrong_rate(lines: DataFrame, prices: DataFrame) -> DataFrame:
+    """Lines whose rate is not the ``scheduled_price`` of the year and category that they themselves name.
+
+    ``rate_effect`` is what the difference adds to the charge. Lines that name no scheduled rate are not judged.
+    """
+    applied = {"price_year": "applied_price_year", "price_category_code": "applied_price_category_code"}
+    keys = [*applied.values(), "component_name"]
+    scheduled = prices.withColumnsRenamed(applied).select(*keys, F.col("delivery_price").alias("scheduled_price"))
+    surcharge = F.col("system_delivery_price") - F.col("scheduled_price")
+    return (
+        lines.join(broadcast_if_small(scheduled), keys)
+        .where(differs("system_delivery_price", "scheduled_price"))
+        .withColumn("rate_effect", money(F.col("system_quantity") * surcharge))
+    )
+
+
 def line_evidence(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per billed bill, whose struct ``evidence`` holds all that the root causes need from its lines.
 

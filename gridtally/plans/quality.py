@@ -223,5 +223,10 @@ def billing_period_gaps(spark: SparkSession, data_dir: str, rules: Rules = DEFAU
     return coverage.billing_period_gaps(tables.usage, tables.connections, rules)
 
 
+def billing_period_overlaps(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """List the stretches that several usage periods of one connection cover, and that may be charged twice."""
+    return coverage.billing_period_overlaps(Tables(spark, data_dir).usage, rules)
+
+
 def _labelled(column: str, findings: Mapping[str, DataFrame]) -> DataFrame:
     return stack(*[rows.select(F.lit(label).alias(column), "*") for label, rows in findings.items()])

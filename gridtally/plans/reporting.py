@@ -70,6 +70,12 @@ def revenue_trend(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RUL
     return reporting.revenue_trend(stages.rated_bills(Tables(spark, data_dir)), rules)
 
 
+def revenue_by_rate_part(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split expected revenue into what the network keeps and what it collects for transmission and other costs."""
+    tables = Tables(spark, data_dir)
+    return reporting.revenue_by_rate_part(stages.rated_bills(tables), tables.prices)
+
+
 def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the size of billed charges by month and component, to spot shifts in a billing run."""
     keys, charge = ("billing_month", "component_name"), "system_charge_unrounded"

@@ -14,6 +14,7 @@ from gridtally.rules import DEFAULT_RULES, Rules
 from gridtally.sources.tables import Tables
 
 _LINE = ("system_line_id", "consumption_id", "component_name")
+_APPLIED = ("applied_price_category_code", "applied_price_year")
 
 
 def align_billed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +55,13 @@ def detect_calculation_error(spark: SparkSession, data_dir: str, rules: Rules =
     return once(lines, *_LINE, "system_charge_unrounded", "recalculated_charge", "difference")
 
 
+def detect_wrong_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the billed lines whose rate is not the approved one, which exposes a miskeyed rate table."""
+    tables = Tables(spark, data_dir)
+    lines = root_causes.detect_wrong_rate(tables.billed_lines, tables.prices)
+    return once(lines, *_LINE, *_APPLIED, "system_delivery_price", "scheduled_price", "rate_effect")
+
+
 def classify_root_cause(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give every billed bill one root cause from its lines, by a fixed precedence and without any audit label."""
     tables = Tables(spark, data_dir)
@@ -61,7 +69,6 @@ def classify_root_cause(spark: SparkSession, data_dir: str, rules: Rules = DEFAU
 
 
 def _aligned(tables: Tables) -> DataFrame:
-    applied = ("applied_price_category_code", "applied_price_year")
     charged = ("system_quantity", "system_delivery_price", "system_charge_unrounded")
-    lines = tables.billed_lines.select(*_LINE, *applied, *charged)
+    lines = tables.billed_lines.select(*_LINE, *_APPLIED, *charged)
     return root_causes.align_billed_lines(lines, stages.rated_bills(tables))

@@ -35,6 +35,7 @@ class Rules:
     data_origin: str = "Simulated"
     control_row_counts: Mapping[str, int] = field(default_factory=dict)
     late_after_days: int = 10
+    plausible_usage_factor: int = 5
 
     # Tolerances. A difference equal to its tolerance passes.
     materiality: Decimal = Decimal("0.01")
