@@ -42,7 +42,9 @@ def segment_load_profiles(usage: DataFrame, segments: int = 4) -> DataFrame:
         return shares.withColumn("segment", F.lit(0))
 
     points = shares.withColumn("features", array_to_vector(F.array(*SHARE_COLUMNS)))
-    fits = [partial(KMeans(k=segments, seed=seed, maxIter=100, tol=1e-5).fit, points) for seed in range(_STARTS)]
+    # The default solver fails when there are fewer distinct profiles than segments.
+    starts = [KMeans(k=segments, seed=seed, maxIter=100, tol=1e-5, solver="row") for seed in range(_STARTS)]
+    fits = [partial(start.fit, points) for start in starts]
     model = min(concurrently(usage.sparkSession, *fits), key=lambda fitted: fitted.summary.trainingCost)
 
     peak_shares = [centre[SHARE_COLUMNS.index("peak_share")] for centre in model.clusterCenters()]

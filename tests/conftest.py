@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from gridtally.session import build_session
-from tests.extracts import spotless
+from gridtally.sources.locations import Location
+from gridtally.sources.outputs import OutputFolder
+from tests.extracts import Extract, spotless
 from tests.messy import messy
 
 
@@ -54,3 +56,35 @@ def messy_extract(tmp_path_factory):
 def spotless_extract(tmp_path_factory):
     """Inputs that pass every check."""
     return spotless().write(tmp_path_factory.mktemp("spotless"))
+
+
+@pytest.fixture
+def extract():
+    """An extract with prices and retailers only, for a test to fill."""
+    return Extract()
+
+
+@pytest.fixture
+def run(spark, extract, tmp_path):
+    """Runs a job on the ``extract`` as it is at that moment."""
+    return lambda job, **options: job(spark, extract.write(tmp_path / "extract"), **options)
+
+
+@pytest.fixture
+def out(spark, tmp_path):
+    """An output folder that does not exist yet."""
+    return OutputFolder(Location(spark, str(tmp_path / "out")))
+
+
+@pytest.fixture
+def settings(spark):
+    """Changes settings of the session until the test ends."""
+    originals = {}
+
+    def change(values):
+        for key, value in values.items():
+            originals.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    change(originals)

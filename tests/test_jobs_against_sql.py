@@ -12,3 +12,10 @@ STATED_JOBS = sorted(catalog.jobs().keys() & sql.names())
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_matches_its_sql_on_the_sample_extract(spark, small_extract, name):
     assert_same_rows(catalog.jobs()[name](spark, small_extract), stated(name, small_extract))
+
+
+@pytest.mark.parametrize("name", STATED_JOBS)
+def test_job_matches_its_sql_on_messy_inputs(spark, messy_extract, name):
+    expected = stated(name, messy_extract)
+    assert expected.num_rows, "the messy extract must give every job something to find"
+    assert_same_rows(catalog.jobs()[name](spark, messy_extract), expected)
