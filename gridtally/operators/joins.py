@@ -1,7 +1,7 @@
 """Joins that hold up when one key has a large share of the rows, and broadcast only after a size check."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ _FEWEST_PROBED_HOT_ROWS = 20
 _MOST_HOT_KEYS = 1_000
 _SLICES_PER_PARTITION = 8
 _SALT = "_salt"
+_RECORD_IDS = ("system_line_id", "consumption_id", "received_at")
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -25,6 +26,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if source_bytes(rows) <= _SMALL_SOURCE_BYTES else rows
 
 
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether rows that filter or summarise growing tables are, for now, within the session's broadcast limit."""
+    return source_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
 def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join facts to a dimension that has one row per key and grows with them.
 
@@ -33,26 +39,26 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     are salted over many tasks. A sample finds those keys; it decides where rows go, never which rows match.
     """
     keys, spark = list(keys), facts.sparkSession
-    size, limit = source_bytes(dimension), broadcast_limit(spark)
-    if size <= limit:
+    if can_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
 
-    # If one partition's share of the dimension is within the limit, it is hashed and the facts need no sort.
-    strategy = "shuffle_hash" if size <= limit * shuffle_partitions(spark) else None
-    if salts := salts_for_hot_keys(facts, keys):
-        entries = ", ".join(f"{key_hash}L, {count}" for key_hash, count in salts.items())
-        salt_count = F.coalesce(F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*keys)), F.lit(1))
-        # The first column spreads different rows, and the partition spreads exact copies. Both are the same
-        # when a lost task is run again.
-        facts = facts.withColumn(_SALT, F.pmod(F.hash(facts.columns[0], F.spark_partition_id()), salt_count))
+    if hot_keys := salts_for_hot_keys(facts, keys):
+        salt_count = F.coalesce(F.try_element_at(salt_map(hot_keys), F.xxhash64(*keys)), F.lit(1))
+        # Ids spread different records, and the partition spreads exact copies. Unlike a random number, both
+        # are the same when a lost task is run again.
+        ids = [column for column in _RECORD_IDS if column in facts.columns] or facts.columns[:1]
+        facts = facts.withColumn(_SALT, F.pmod(F.hash(*ids, F.spark_partition_id()), salt_count))
         dimension = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salt_count - 1)))
         keys.append(_SALT)
-    return facts.join(dimension.hint(strategy) if strategy else dimension, keys, how).drop(_SALT)
+    # If one partition's share of the dimension is within the limit, it is hashed and the facts need no sort.
+    if source_bytes(dimension) <= broadcast_limit(spark) * shuffle_partitions(spark):
+        dimension = dimension.hint("shuffle_hash")
+    return facts.join(dimension, keys, how).drop(_SALT)
 
 
 def measured(rows: DataFrame) -> DataFrame:
     """A few rows picked from large sources, stored so that :func:`lookup` can go by their own size."""
-    return rows if source_bytes(rows) <= broadcast_limit(rows.sparkSession) else materialize(rows)
+    return rows if can_broadcast(rows) else materialize(rows)
 
 
 def salts_for_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -77,12 +83,18 @@ def salts_for_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     }
 
 
+def salt_map(hot_keys: Mapping[int, int]) -> Column:
+    """:func:`salts_for_hot_keys` as a map literal."""
+    entries = ", ".join(f"{key_hash}L, {count}" for key_hash, count in (hot_keys or {0: 1}).items())
+    return F.expr(f"map({entries})")
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop at the scan the rows that a later join with ``wanted`` would drop, if its keys can be broadcast.
 
     Otherwise all rows go on, because filtering them would cost the very shuffle that it is meant to save.
     """
-    if source_bytes(wanted) > broadcast_limit(rows.sparkSession):
+    if not can_broadcast(wanted):
         return rows
     return rows.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.logic import all_labels, any_of, pass_or_fail, text_array, unless_false
 from gridtally.functions.money import add_all, beyond, money, total
 from gridtally.functions.months import inclusive_days
-from gridtally.operators.joins import LEFT_ONLY, RIGHT_ONLY, lookup, measured
+from gridtally.operators.joins import LEFT_ONLY, RIGHT_ONLY, lookup, measured, prefilter
 from gridtally.operators.records import stack
 
 
@@ -34,12 +34,12 @@ def check_control_total(observed: DataFrame, control: DataFrame, keys: Sequence[
 def check_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys that occur more than once, with their ``row_count`` and how many ``distinct_rows`` those are.
 
-    The keys' hashes are counted first, so that whole rows are compared only where a key may repeat.
+    The keys' hashes are counted first. If few repeat, only their rows are shuffled whole to be compared.
     """
     hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
     suspects = hashed.groupBy("_key_hash").count().where("count > 1").select("_key_hash")
     return (
-        lookup(hashed, measured(suspects), ["_key_hash"], "left_semi")
+        prefilter(hashed, measured(suspects), ["_key_hash"])
         .groupBy(*rows.columns)
         .agg(F.count("*").alias("_copies"))
         .groupBy(*keys)

@@ -57,7 +57,7 @@ def billed_revenue(lines: DataFrame, target: Location, rules: Rules = DEFAULT_RU
             F.count_if("miscalculated").alias("calculation_error_lines"),
         )
 
-    new_lines = postings.dropDuplicates(["system_line_id"])
+    new_lines = first_arrivals(postings, ["system_line_id", "retailer_id"])
     return StreamingUpsert(new_lines, _running_figures(target, DAILY_REVENUE, day), figures)
 
 
@@ -72,8 +72,8 @@ def usage_quality(
         "bad_total_rows": unless_false(readings.has_wrong_band_total()),
         "late_rows": F.datediff("received_at", "billing_period_end") > rules.late_after_days,
     }
-    version = ["consumption_id", "received_at"]
-    judged = usage.withColumns(faults).select(*version, "icp_id", *faults)
+    version = ["consumption_id", "received_at", "icp_id"]
+    judged = usage.withColumns(faults).select(*version, *faults)
 
     def figures(new_versions: DataFrame) -> DataFrame:
         return (
@@ -88,7 +88,19 @@ def usage_quality(
         )
 
     table = _running_figures(target, DAILY_QUALITY, day)
-    return StreamingUpsert(judged.dropDuplicates(version), table, figures, cache_batches=True)
+    return StreamingUpsert(first_arrivals(judged, version), table, figures, cache_batches=True)
+
+
+def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each record of a stream once, in the micro-batch that first brings it. All text columns should be ``keys``.
+
+    ``dropDuplicates`` would send every copy of a record to one task. An aggregate merges copies before the
+    shuffle, and a record is new as long as all its copies bear the same batch's timestamp.
+    """
+    values = [F.first(column).alias(column) for column in stream.columns if column not in keys]
+    is_new = F.min("_batch_time") == F.max("_batch_time")
+    records = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*keys)
+    return records.agg(*values, is_new.alias("_is_new")).where("_is_new").select(*stream.columns)
 
 
 def _running_figures(target: Location, columns: str, keys: Sequence[str]) -> UpsertTable:

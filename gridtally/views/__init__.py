@@ -1,6 +1,6 @@
 """The billing calculation a second time, as Spark SQL views: an independent control of the DataFrame one.
 
-The views share no logic with the operators. They price charge lines one by one, and are stricter: a bill is
+The views share no billing logic with the operators. They price charge lines one by one, and are stricter: a bill is
 left out unless one price year covers its whole period, and is reconciled only if both sides have it.
 """
 
@@ -9,6 +9,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
+from gridtally.operators.joins import broadcast_if_small, can_broadcast, salt_map, salts_for_hot_keys
 from gridtally.rules import DEFAULT_RULES, Rules
 from gridtally.session import materialize
 from gridtally.sources.tables import Tables
@@ -31,14 +32,20 @@ def register_views(
 
     Views named in ``stored`` are computed now, once, for callers that will read them several times.
     """
-    parameters = {"materiality": rules.materiality, "band_tolerance": rules.band_tolerance}
+    hot_keys = {} if can_broadcast(tables.connections) else salts_for_hot_keys(tables.usage, ["icp_id"])
+    parameters = {
+        "materiality": rules.materiality,
+        "band_tolerance": rules.band_tolerance,
+        "slices": salt_map(hot_keys),
+    }
+    inputs = tables.replacing(price_schedule=broadcast_if_small(tables.prices))
     defined: dict[str, DataFrame] = {}
     for name in _with_sources(names):
         if name in VIEWS:
             text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
             rows = tables.spark.sql(text, args=parameters)
         else:
-            rows = tables.read(name)
+            rows = inputs.read(name)
         defined[name] = materialize(rows) if name in stored else rows
         defined[name].createOrReplaceTempView(name)
     return defined

@@ -30,8 +30,9 @@ findings (test_id, test_name, failure_count) AS (
     SELECT 'Q02', 'Repeated consumption ids', count_if(versions > 1)
     FROM (SELECT count(*) AS versions FROM monthly_consumption GROUP BY consumption_id)
     UNION ALL
-    SELECT 'Q04', 'Connections of unknown retailers', count(*)
-    FROM icp_master ANTI JOIN retailer_master USING (retailer_id)
+    SELECT 'Q04', 'Connections of unknown retailers', zeroifnull(sum(connections))
+    FROM (SELECT retailer_id, count(*) AS connections FROM icp_master GROUP BY retailer_id)
+    ANTI JOIN retailer_master USING (retailer_id)
     UNION ALL
     SELECT stack(2, 'Q05', 'Usage with a negative band', negative, 'Q06', 'Bands that miss their total', unbalanced)
     FROM row_rules

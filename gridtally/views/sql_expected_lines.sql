@@ -1,12 +1,23 @@
 -- Six priced lines for each bill whose whole period lies in one price year of its connection's category.
 -- The register is joined before the latest version is picked, so the lines stay partitioned by bill.
+-- The map :slices says, by the hash of a bulk supply's id, over how many tasks to spread its usage in that join.
 WITH register AS (
-    SELECT DISTINCT icp_id, retailer_id, price_category_code, region FROM icp_master
+    SELECT *, explode(sequence(0, coalesce(try_element_at(:slices, xxhash64(icp_id)), 1) - 1)) AS slice
+    FROM (SELECT DISTINCT icp_id, retailer_id, price_category_code, region FROM icp_master)
+),
+sliced AS (
+    SELECT
+        *,
+        pmod(
+            hash(consumption_id, received_at, spark_partition_id()),
+            coalesce(try_element_at(:slices, xxhash64(icp_id)), 1)
+        ) AS slice
+    FROM monthly_consumption
 ),
 versions AS (
     SELECT *, row_number() OVER (PARTITION BY consumption_id ORDER BY received_at DESC) AS age
-    FROM monthly_consumption
-    LEFT JOIN register USING (icp_id)
+    FROM sliced
+    LEFT JOIN register USING (icp_id, slice)
 ),
 measured AS (
     SELECT *

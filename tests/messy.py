@@ -33,7 +33,7 @@ def messy(seed: int = 0) -> Extract:
     for number in range(40):
         icp_id = chance.choice(["C", "c", "É", "C "]) + str(number)
         category = chance.choice([*CATEGORY_YEARS, *DEFAULT_RULES.categories])
-        _register(extract, chance, icp_id, category)
+        _register(extract, chance, icp_id, category, number)
         for month in DEFAULT_RULES.months:
             for meter in range(12 if number == 0 else chance.random() < 0.85):
                 _bill(extract, chance, icp_id, category, month, meter)
@@ -51,7 +51,7 @@ def messy(seed: int = 0) -> Extract:
     return extract
 
 
-def _register(extract: Extract, chance: random.Random, icp_id: str, category: str) -> None:
+def _register(extract: Extract, chance: random.Random, icp_id: str, category: str, number: int) -> None:
     def some_day() -> date:
         return date(2025, 1, 1) + timedelta(days=chance.randrange(560))
 
@@ -66,8 +66,9 @@ def _register(extract: Extract, chance: random.Random, icp_id: str, category: st
         {"connection_start_date": None, "connection_end_date": some_day()},
         {"connection_start_date": some_day(), "connection_end_date": some_day()},
     ]
-    if chance.random() < 0.95:
-        extract.connect(icp_id, category, chance.choice(["R1", "R1", "R2"])).update(chance.choice(oddities + [{}] * 9))
+    if number % 19 != 18:
+        oddity = oddities[number // 2 % len(oddities)] if number % 2 else {}
+        extract.connect(icp_id, category, chance.choice(["R1", "R1", "R2"])).update(oddity)
     for _ in range(chance.choice([0, 0, 1, 4])):
         changed = datetime(2026, chance.randint(1, 3), 1)
         received = changed + timedelta(days=chance.randrange(70), microseconds=chance.randrange(2))

@@ -87,15 +87,15 @@ def test_the_capped_uplift_is_that_of_a_bisection(spark, any_extract, cap):
 
 
 def test_the_capped_uplift_at_its_extremes(spark):
-    impacts = {"nothing": (1, -1), "a cut": (0, -1), "one capped": (2, 12), "all capped": (12, 12), "too much": (12, 13)}
-    rows = [(name, Decimal(size), Decimal(impact)) for name in impacts for size, impact in zip((10, 100), impacts[name])]
+    rises = {"nothing": (1, -1), "a cut": (0, -1), "one capped": (2, 12), "all capped": (12, 12), "too much": (12, 13)}
+    rows = [(name, Decimal(size), Decimal(rise)) for name in rises for size, rise in zip((10, 100), rises[name])]
     schema = "price_category_code string, charge_at_old_rates decimal(20,5), price_change_impact decimal(20,5)"
     uplifts = by_key(calibrate_capped_uplift(spark.createDataFrame(rows, schema)), "price_category_code", "uplift")
     assert uplifts == {"nothing": 0, "a cut": None, "one capped": 0.2, "all capped": 1.2, "too much": None}
 
 
 def test_missing_usage_is_that_of_alternating_scaling(spark, any_extract):
-    usage = stated("current_usage", any_extract).select(["icp_id", "billing_month", "total_kwh"]).drop_null().to_pandas()
+    usage = stated("current_usage", any_extract).to_pandas().dropna(subset="total_kwh")
     usage = usage[(usage.total_kwh > 0) & usage.billing_month.isin(DEFAULT_RULES.months)].astype({"total_kwh": float})
     cells = usage.pivot_table("total_kwh", "icp_id", "billing_month", "sum", fill_value=0)
     kwh = cells.to_numpy()

@@ -1,5 +1,7 @@
 """Every job whose result SQL can state returns exactly that result."""
 
+import re
+
 import pytest
 
 from gridtally import catalog
@@ -10,8 +12,11 @@ STATED_JOBS = sorted(catalog.jobs().keys() & sql.names())
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_sql_on_the_sample_extract(spark, small_extract, name):
-    assert_same_rows(catalog.jobs()[name](spark, small_extract), stated(name, small_extract))
+def test_job_matches_its_sql_on_the_sample_extract(spark, small_extract, capsys, name):
+    result = catalog.jobs()[name](spark, small_extract)
+    assert_same_rows(result, stated(name, small_extract))
+    result.explain()
+    assert not re.search("Cartesian|NestedLoop|EvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("name", STATED_JOBS)

@@ -66,7 +66,8 @@ def test_the_forecast_beats_repeating_the_last_month(spark, medium_extract):
     actual = usage.filter("billing_month = '2026-05'").aggregate("icp_id, sum(total_kwh) AS kwh").df().dropna()
     both = learning.forecast_consumption(spark, medium_extract).toPandas().merge(actual, on="icp_id")
     assert len(both) >= 300
-    assert (both.forecast_kwh - both.kwh).abs().median() <= 0.9 * (both.last_kwh.astype(float) - both.kwh).abs().median()
+    error_of_repeating = (both.last_kwh.astype(float) - both.kwh).abs().median()
+    assert (both.forecast_kwh - both.kwh).abs().median() <= 0.9 * error_of_repeating
 
 
 def test_the_forecast_follows_the_season_and_ignores_outliers_and_its_own_month(extract, run):

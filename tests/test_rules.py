@@ -28,7 +28,8 @@ def test_another_price_year_moves_windows_and_boundary_cases():
 
 def test_toml_overrides_defaults_with_exact_fractions():
     rules = Rules.from_toml("materiality = 0.1\nholdout_from = 2026-01-01\n[control_row_counts]\nicp_master = 5\n")
-    assert rules == Rules(materiality=Decimal("0.1"), holdout_from=date(2026, 1, 1), control_row_counts={"icp_master": 5})
+    counts = {"icp_master": 5}
+    assert rules == Rules(materiality=Decimal("0.1"), holdout_from=date(2026, 1, 1), control_row_counts=counts)
 
 
 def test_misspelt_setting_is_refused():

@@ -88,10 +88,11 @@ def test_the_sql_cross_check_stops_a_run_whose_rating_is_broken(extract, run, ou
 
 
 def test_the_strict_run_passes_all_seven_stages_on_good_inputs(spark, spotless_extract, out):
-    statuses = by_key(control.strict_control_run(spark, spotless_extract, out.location.path), "stage_no", "stage_status")
-    assert statuses == dict.fromkeys(range(1, 8), "PASSED")
+    outcome = control.strict_control_run(spark, spotless_extract, out.location.path)
+    assert by_key(outcome, "stage_no", "stage_status") == dict.fromkeys(range(1, 8), "PASSED")
     assert out.is_released
-    assert len({row["detected_issue_type"] for row in csv_records(out.subfolder("reconciliation"), "exception_log")}) == 5
+    log = csv_records(out.subfolder("reconciliation"), "exception_log")
+    assert len({issue["detected_issue_type"] for issue in log}) == 5
 
 
 def test_the_strict_run_writes_only_the_report_of_a_failed_stage(spark, tmp_path, out):

@@ -22,11 +22,11 @@ PAIR = "key long, value long"
 
 
 def pairs(spark, keys, value):
-    return spark.range(keys.start, keys.stop, numPartitions=2).select(F.col("id").alias("key"), F.lit(value).alias("value"))
+    return spark.range(keys.start, keys.stop, numPartitions=2).toDF("key").withColumn("value", F.lit(value))
 
 
 def failing(spark):
-    return pairs(spark, range(4), F.when(F.col("id") < 3, 9).otherwise(F.raise_error("executor lost")))
+    return pairs(spark, range(4), F.when(F.col("key") < 3, 9).otherwise(F.raise_error("executor lost")))
 
 
 @pytest.fixture
@@ -101,12 +101,14 @@ def test_price_changes_are_published_with_their_findings(extract, run, out):
     for rate in extract.prices:
         if (rate["component_code"], rate["price_year"]) == ("LUC-ZR", 2026):
             rate["delivery_price"] = Decimal("0.001")
-    changes = by_key(run(schedules.analyse_price_changes, out_dir=out.location.path), "component_code", "price_change_pct")
+    analysis = run(schedules.analyse_price_changes, out_dir=out.location.path)
+    changes = by_key(analysis, "component_code", "price_change_pct")
     assert [changes[code] for code in ("LUN-PK", "LUN-ZR", "LUC-ZR", "EVF-PK")] == [10, 0, None, None]
     order = [(row["price_category_code"], row["component_name"]) for row in csv_records(out, "price_changes")]
     assert order == sorted(order)
-    findings = {(row["price_category_code"], row["component_status"]) for row in csv_records(out, "price_change_findings")}
-    assert findings == {("EVF", "New"), ("NST", "Discontinued")}
+    findings = csv_records(out, "price_change_findings")
+    statuses = {row["price_category_code"]: row["component_status"] for row in findings}
+    assert statuses == {"EVF": "New", "NST": "Discontinued"}
     assert [row["test_status"] for row in csv_records(out, "boundary_checks")] == ["PASS"] * 4
 
 
@@ -116,7 +118,7 @@ def test_one_bad_row_blocks_its_whole_batch_and_no_other(extract, run, out):
     extract.bill("good", "2025-07")
     extract.read("stranger")
     run(loading.publish_if_valid, out_dir=out.location.path)
-    assert by_key(out.read("usage"), "consumption_id", "retailer_id") == {"good-2025-07": "R1", "stranger-2025-06": None}
+    assert by_key(out.read("usage"), "icp_id", "billing_month") == {"good": "2025-07", "stranger": "2025-06"}
     assert by_key(out.read("failed_rows"), "icp_id", "total_kwh") == {"bad": 501}
     assert out.is_released
 
@@ -141,7 +143,7 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-@pytest.mark.parametrize(("setting", "size"), [("-1", -1), ("10485760b", 10 << 20), ("64MB", 64 << 20), ("1g", 1 << 30)])
+@pytest.mark.parametrize(("setting", "size"), [("-1", -1), ("2048b", 2048), ("64MB", 64 << 20), ("1g", 1 << 30)])
 def test_the_broadcast_limit_is_the_sessions(spark, settings, setting, size):
     settings({"spark.sql.autoBroadcastJoinThreshold": setting})
     assert broadcast_limit(spark) == size

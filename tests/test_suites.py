@@ -148,4 +148,5 @@ def test_a_single_schedule_is_checked_without_a_draft_id(tables):
     assert set(by_key(tariffs.validate_schedule(two_years), "check_name", "accepted").values()) == {True}
     assert tariffs.validate_schedule_diff(two_years, tables.prices).where("failure_count > 0").isEmpty()
     findings = tariffs.schedule_completeness(schedule.where("price_year < 2026")).groupBy("price_year", "finding")
-    assert by_key(findings.count(), "price_year", "finding", "count") == {2024: ("unexpected", 24), 2026: ("missing", 24)}
+    counts = by_key(findings.count(), "price_year", "finding", "count")
+    assert counts == {2024: ("unexpected", 24), 2026: ("missing", 24)}

@@ -14,11 +14,11 @@ from gridtally.sources.schemas import USAGE_RECORD
 from tests.results import by_key
 
 GOOD = "A-1,A,2026-06,2026-06-01,2026-06-30,30,1.5,-2,0.125,,999999999.999,7,Simulated"
-ODD_FIELDS = (
-    *('""', '"a,b"', '"a""b"', '""""', 'a"b', '"a"b', '"open', ' "a"', " ", "\\", "a\nb", "電", "x" * 20_000),
-    *('"' + 'y""' * 7_000 + '"', "2026-02-29", "2024-02-29", "2026-6-01", "0000-01-01", "2026-06-01T00", '"2026-06-01"'),
-    *("+1", "1.", ".5", "1.2345", "1e3", " 1", "1\n", "-0", "007", "1234567890", "١٢", "NaN", '"12"', "--1", ""),
-)
+ODD_QUOTES = ('""', '"a,b"', '"a""b"', '""""', 'a"b', '"a"b', '"open', ' "a"', '"' + 'y""' * 7_000 + '"')
+ODD_TEXTS = ("", " ", "\\", "a\nb", "電", "x" * 20_000)
+ODD_DATES = ("2026-02-29", "2024-02-29", "2026-6-01", "0000-01-01", "2026-06-01T00", '"2026-06-01"')
+ODD_NUMBERS = ("+1", "1.", ".5", "1.2345", "1e3", " 1", "1\n", "-0", "007", "1234567890", "١٢", "NaN", '"12"', "--1")
+ODD_FIELDS = ODD_QUOTES + ODD_TEXTS + ODD_DATES + ODD_NUMBERS
 
 
 def split_fields(line):
