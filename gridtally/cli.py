@@ -7,7 +7,7 @@ from pathlib import Path
 
 from gridtally import catalog
 from gridtally.rules import DEFAULT_RULES, Rules
-from gridtally.session import build_session
+from gridtally.session import build_session, single_machine
 from gridtally.sources.outputs import Output, OutputFolder
 
 CHECKS_FAILED = 1
@@ -30,7 +30,7 @@ def _list_jobs(_: argparse.Namespace) -> int:
 def _run_job(options: argparse.Namespace) -> int:
     job = catalog.jobs()[options.job]
     rules = Rules.from_toml(options.rules.read_text(encoding="utf-8")) if options.rules else DEFAULT_RULES
-    spark = build_session(f"gridtally {options.job}")
+    spark = build_session(f"gridtally {options.job}", single_machine(options.cores) if options.cores else None)
     folder = OutputFolder.of(spark, options.out, options.job)
     offered = {"out_dir": folder.location.path, "rules": rules}
     result = job(spark, options.data, **{name: offered[name] for name in catalog.parameters(job) if name in offered})
@@ -49,6 +49,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="the folder of input tables")
     run.add_argument("--out", help="the output folder (default: a new one under spark.checkpoint.dir)")
     run.add_argument("--rules", type=Path, help="a TOML file with business settings")
+    run.add_argument("--cores", type=int, help="run on this machine with so many cores, rather than on a cluster")
     run.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="the format of the result")
     run.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many rows of the result to print")
     run.set_defaults(command=_run_job)

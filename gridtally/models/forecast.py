@@ -1,7 +1,7 @@
 """Forecasting each connection's usage in the last month under control from the months before it.
 
-Usage is a connection's level times a seasonal index that all connections share. Medians estimate both, so that
-zero and tenfold readings do not move them, and a bulk supply counts as one connection like any other.
+Usage is a connection's level times the seasonal index of its region, since colder regions peak harder. Medians
+estimate both, so that zero and tenfold readings do not move them, and a bulk supply counts as one connection.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.money import QUANTITY_TOTAL
 from gridtally.functions.months import first_day, inclusive_days, shift_month
+from gridtally.operators.joins import broadcast_if_small
 from gridtally.operators.records import current_usage, once
 from gridtally.rules import DEFAULT_RULES, Rules
-from gridtally.session import checkpoint
+from gridtally.session import checkpoint, materialize
+
+# In a region's index, the index of all connections weighs as much as this many of the region's own.
+_PRIOR_CONNECTIONS = 10
 
 
 def forecast_consumption(usage: DataFrame, connections: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -20,24 +24,19 @@ def forecast_consumption(usage: DataFrame, connections: DataFrame, rules: Rules
     The forecast month takes the seasonal index of a year earlier, or failing that of the month before. A
     connection that closes within it is forecast for its remaining days only.
     """
-    target = rules.last_month
-    previous = shift_month(target, -1)
-    histories = checkpoint(_histories(usage, rules.months[:-1]))
-    index = _seasonal_index(histories)
-    target_index = index.get(shift_month(target, -12), index.get(previous, 1.0))
-
-    indices = F.map_from_arrays(F.lit(rules.months), F.lit([index.get(month, 1.0) for month in rules.months]))
-    level = _median(F.map_values(F.transform_values("history", lambda month, kwh: kwh / indices[month])))
-    month_start, month_end = first_day(target), rules.span[1]
-    closing = once(connections, "icp_id", "connection_end_date").where(
-        F.col("connection_end_date").between(month_start, month_end)
-    )
-    open_share = F.coalesce(inclusive_days(F.lit(month_start), "connection_end_date") / month_end.day, F.lit(1.0))
+    previous, year_earlier = shift_month(rules.last_month, -1), shift_month(rules.last_month, -12)
+    register = once(connections, "icp_id", "region", "connection_end_date")
+    histories = checkpoint(_histories(usage, rules.months[:-1]).join(register, "icp_id", "left"))
+    regional = materialize(_seasons(histories, "region"))
+    seasonal = histories.join(broadcast_if_small(regional), "region", "left")
+
+    level = _median(F.map_values(F.transform_values("history", lambda month, kwh: kwh / _index(month))))
+    model_month = F.when(F.map_contains_key("overall", year_earlier), year_earlier).otherwise(previous)
+    forecast = F.greatest(level * _index(model_month) * _open_share(rules), F.lit(0.0))
     return (
-        histories.withColumn("last_kwh", F.col("history")[previous])
+        seasonal.withColumns({"overall": _seasons(histories).scalar(), "last_kwh": F.col("history")[previous]})
         .where(F.isnotnull("last_kwh"))
-        .join(closing, "icp_id", "left")
-        .select("icp_id", "last_kwh", F.greatest(level * target_index * open_share, F.lit(0.0)).alias("forecast_kwh"))
+        .select("icp_id", "last_kwh", forecast.alias("forecast_kwh"))
     )
 
 
@@ -53,16 +52,32 @@ def _histories(usage: DataFrame, months: list[str]) -> DataFrame:
     )
 
 
-def _seasonal_index(histories: DataFrame) -> dict[str, float]:
-    """Per month, the median over connections of that month's usage relative to their own median month."""
-    medians = (
+def _seasons(histories: DataFrame, *by: str) -> DataFrame:
+    """A map from month to the median of connections' usage relative to their own median month, and their number."""
+    season = F.struct(F.percentile_approx(F.col("kwh") / F.col("typical"), 0.5).alias("index"), F.count("*").alias("n"))
+    return (
         histories.withColumn("typical", _median(F.map_values("history")))
-        .select("typical", F.explode("history").alias("month", "kwh"))
+        .select(*by, "typical", F.explode("history").alias("month", "kwh"))
         .where("typical > 0 AND kwh > 0")
-        .groupBy("month")
-        .agg(F.percentile_approx(F.col("kwh") / F.col("typical"), 0.5))
+        .groupBy(*by, "month")
+        .agg(season.alias("season"))
+        .groupBy(*by)
+        .agg(F.map_from_entries(F.collect_list(F.struct("month", "season"))).alias("seasons"))
     )
-    return dict(medians.collect())
+
+
+def _index(month: Column) -> Column:
+    """The region's index for a month, drawn towards the overall one when it rests on few connections."""
+    own, overall = F.col("seasons")[month], F.coalesce(F.col("overall")[month]["index"], F.lit(1.0))
+    blended = (own["index"] * own["n"] + overall * _PRIOR_CONNECTIONS) / (own["n"] + _PRIOR_CONNECTIONS)
+    return F.coalesce(blended, overall)
+
+
+def _open_share(rules: Rules) -> Column:
+    """The part of the forecast month that precedes a closure within it; 1 without one."""
+    start, end = first_day(rules.last_month), rules.span[1]
+    days_open = inclusive_days(F.lit(start), "connection_end_date")
+    return F.when(days_open.between(1, end.day), days_open / end.day).otherwise(1.0)
 
 
 def _median(values: Column) -> Column:

@@ -15,7 +15,9 @@ from gridtally.components import BANDS, COMPONENTS, FIXED
 from gridtally.functions.charges import quantities
 from gridtally.functions.logic import is_true
 from gridtally.functions.money import or_zero
+from gridtally.functions.months import price_year_of
 from gridtally.models.features import billed_components, has_other_category, over_components
+from gridtally.rules import DEFAULT_RULES, Rules
 
 FEATURES = (
     "arithmetic_gap",
@@ -32,16 +34,23 @@ FEATURES = (
 )
 
 
-def bill_features(lines: DataFrame, rated: DataFrame) -> DataFrame:
-    """One row of ``FEATURES`` per billed bill. Missing evidence counts as no difference."""
-    expected = rated.select("consumption_id", "price_category_code", "price_year", "rates", quantities().alias("usage"))
+def bill_features(lines: DataFrame, rated: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """One row of ``FEATURES`` per billed bill. Missing evidence counts as no difference.
+
+    The year due is the calendar's, so that a withdrawn category still billed at its last rates has an old price.
+    """
+    year_due = price_year_of(F.col("billing_period_start"), rules.price_year_start_month).alias("price_year")
+    expected = rated.select("consumption_id", "price_category_code", year_due, "rates", quantities().alias("usage"))
     day_gap, *band_gaps = map(F.expr, over_components("abs(billed_quantities[{i}] - usage[{i}])", [FIXED, *BANDS]))
+    rate_gaps = map(F.expr, over_components("abs(billed_rates[{i}] - rates[{i}])"))
+    wrong_year = F.col("applied_price_year") != F.col("price_year")
     features = {
         "arithmetic_gap": F.abs("arithmetic"),
         "day_gap": day_gap,
         "quantity_gap": F.greatest(*band_gaps),
-        "rate_gap": F.greatest(*map(F.expr, over_components("abs(billed_rates[{i}] - rates[{i}])"))),
-        "wrong_year": F.col("applied_price_year") != F.col("price_year"),
+        # Another year or category brings other rates with it, which say nothing further.
+        "rate_gap": F.when(~is_true(wrong_year | has_other_category()), F.greatest(*rate_gaps)),
+        "wrong_year": wrong_year,
         "wrong_category": has_other_category(),
         "has_usage": F.isnotnull("usage"),
         "has_rate": F.isnotnull("rates"),

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.logic import is_true
 from gridtally.functions.money import five_places
-from gridtally.operators.joins import BOTH, join_null_safe
+from gridtally.operators.joins import BOTH, broadcast_if_small, join_null_safe
 from gridtally.operators.ordering import bucket_offsets
 from gridtally.operators.reconciliation import needs_review
 from gridtally.operators.root_causes import NO_ISSUE, has_detected_cause
 from gridtally.operators.work_queue import with_serial_id
 from gridtally.rules import DEFAULT_RULES, Rules
-from gridtally.session import checkpoint
+from gridtally.session import materialize
 
 _STRATUM = ("retailer_id", "validation_status")
 _BUCKET_DIGITS = 3
@@ -87,7 +87,7 @@ def audit_sample(reconciled: DataFrame, audits: DataFrame, rules: Rules = DEFAUL
     """
     unaudited = reconciled.join(audits, "consumption_id", "left_anti").select("consumption_id", *_STRATUM)
     digest = F.sha2("consumption_id", 256)
-    population = checkpoint(unaudited.withColumn("_range", F.substring(digest, 1, _BUCKET_DIGITS)))
+    population = materialize(unaudited.withColumn("_range", F.substring(digest, 1, _BUCKET_DIGITS)))
 
     rate = F.when(needs_review(), F.lit(rules.review_sample_rate)).otherwise(F.lit(rules.pass_sample_rate))
     ranges = (
@@ -97,7 +97,7 @@ def audit_sample(reconciled: DataFrame, audits: DataFrame, rules: Rules = DEFAUL
     )
     place = F.col("bills_before") + F.row_number().over(Window.partitionBy(*_STRATUM, "_range").orderBy(digest))
     return (
-        join_null_safe(population, ranges, [*_STRATUM, "_range"])
+        join_null_safe(population, broadcast_if_small(materialize(ranges)), [*_STRATUM, "_range"])
         .withColumn("_place", place)
         .where("_place <= sample_size")
         .select("consumption_id", *_STRATUM, F.col("bills_overall").alias("stratum_size"), "sample_size")

@@ -23,7 +23,7 @@ def learn_root_cause(
     Stores the model, scores with the stored one, and writes its accuracy per cause on the later audits.
     """
     tables, folder = Tables(spark, data_dir), OutputFolder.of(spark, out_dir, "learn_root_cause")
-    features = root_cause.bill_features(tables.billed_lines, stages.rated_bills(tables))
+    features = root_cause.bill_features(tables.billed_lines, stages.rated_bills(tables), rules)
     verdicts = tables.audits.select("consumption_id", "audited_exception_type", "audited_at")
     bills = checkpoint(_with_split(features.join(verdicts, "consumption_id", "full"), rules, "unaudited"))
     examples, billed = bills.where("audit_split = 'train'"), bills.dropna(subset=root_cause.FEATURES)

@@ -14,7 +14,7 @@ T = TypeVar("T")
 
 
 def build_session(app_name: str = "gridtally", settings: dict[str, str] | None = None) -> SparkSession:
-    """A session for the command line. The master and the cluster's size come from ``spark-submit``."""
+    """A session for the command line. A cluster's master and size come from ``spark-submit``."""
     defaults = {
         "spark.ui.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
@@ -27,6 +27,20 @@ def build_session(app_name: str = "gridtally", settings: dict[str, str] | None =
     return SparkSession.builder.appName(app_name).config(map=defaults | (settings or {})).getOrCreate()
 
 
+def single_machine(cores: int, memory: str = "8g") -> dict[str, str]:
+    """Settings for a run without a cluster, where even tables of a few megabytes should use every core."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.files.openCostInBytes": "1m",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        # Spark renders the plan anew after every stage, although nothing displays it.
+        "spark.sql.ui.explainMode": "simple",
+    }
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions into which the session shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

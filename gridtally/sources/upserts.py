@@ -28,6 +28,11 @@ def last_write_wins(*keys: str) -> Callable[[DataFrame], DataFrame]:
     return lambda rows: latest(rows, keys, [WRITE_ORDER])
 
 
+def keep_all(rows: DataFrame) -> DataFrame:
+    """The ``merge`` of a table that is only appended to."""
+    return rows
+
+
 class UpsertTable:
     """A table with one row per key, stored as one dataset version per batch and merged on reading.
 

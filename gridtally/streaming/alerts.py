@@ -11,7 +11,7 @@ from gridtally.operators.records import once, stack
 from gridtally.operators.root_causes import COMPONENT_KEY
 from gridtally.session import materialize
 from gridtally.sources.locations import Location
-from gridtally.sources.upserts import UpsertTable, last_write_wins
+from gridtally.sources.upserts import UpsertTable, keep_all, last_write_wins
 from gridtally.streaming.sink import StreamingUpsert
 
 ALERTS = """
@@ -32,7 +32,7 @@ def duplicate_alerts(lines: DataFrame, target: Location) -> StreamingUpsert:
     of a batch does not grow with the lines that were charged once.
     """
     postings = lines.select(*POSTING)
-    evidence = UpsertTable(target / "evidence", postings.schema, merge=lambda rows: rows)
+    evidence = UpsertTable(target / "evidence", postings.schema, keep_all)
 
     def alerts(batch: DataFrame) -> DataFrame:
         openers = materialize(batch.where("is_opener").select(*POSTING))
