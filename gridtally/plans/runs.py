@@ -84,7 +84,7 @@ class StagedRun(ABC):
     def _claim_folder(self) -> None:
         """Finished stages may be reused only by the same kind of run on the same inputs and rules."""
         claim = self.folder.location / "_RUN"
-        recorded, settings = claim.read_text(), f"{type(self).__name__}\n{self.tables.folder.path}\n{self.rules}\n"
+        recorded, settings = claim.read_text(), f"{type(self).__name__}\n{self.rules}\n{self.tables.fingerprint()}"
         if not recorded:
             claim.write_text(settings)
         elif recorded != settings:

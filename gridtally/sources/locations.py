@@ -28,13 +28,16 @@ class Location:
         """The paths below this folder that match a pattern, relative to it and sorted."""
         depth = pattern.count("/") + 1
         matches = self._file_system.globStatus((self / pattern)._hadoop_path) or []
-        paths = [matches[index].getPath().toString() for index in range(len(matches))]
-        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
 
     def size(self) -> int:
         """The bytes stored here, subfolders included."""
         return self._file_system.getContentSummary(self._hadoop_path).getLength()
 
+    def modified_at(self) -> int:
+        """When this file or folder last changed, in milliseconds since 1970."""
+        return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
+
     def make_folder(self) -> None:
         """Create this folder and any missing parents."""
         self._file_system.mkdirs(self._hadoop_path)

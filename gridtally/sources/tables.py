@@ -35,6 +35,12 @@ class Tables:
             self._scans[table] = read_table(self.spark, files.path, schemas.TABLES[table], file_format)
         return self._scans[table]
 
+    def fingerprint(self) -> str:
+        """A line per table that changes when its files do. Object stores keep no times for folders, only sizes."""
+        names = {f"{table}.{file_format}" for table in schemas.TABLES for file_format in FILE_FORMATS}
+        present = [self.folder / name for name in self.folder.glob("*") if name in names]
+        return "".join(f"{it.path} {it.size()} {'' if it.is_folder() else it.modified_at()}\n" for it in present)
+
     def replacing(self, **tables: DataFrame) -> "Tables":
         """The same extract with some tables, by their file names, taken from elsewhere."""
         other = Tables(self.spark, self.folder.path)

@@ -1,6 +1,6 @@
 """Keyed Parquet tables that take upserts at a cost that follows the batch, not the table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,39 +53,36 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch: str = "") -> bool:
         """Apply rows with distinct keys. A named batch is applied once: a replay returns false and does nothing."""
-        if batch in self.applied_batches():
+        versions = finished_versions(self.location)
+        if batch and batch in map(version_label, versions):
             return False
-        self._add_version(batch, rows)
-        if self._batches_outweigh_base():
+        base, *batches = *self._live(versions), self._add_version(rows, batch, versions)
+        # Compacting only when the stored bytes have doubled keeps the total of all rewrites linear.
+        if len(batches) >= _FEWEST_BATCHES_TO_COMPACT and sum(map(Location.size, batches)) >= base.size():
             self.compact()
         return True
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
-        versions = self._live_versions()
-        spark = self.location.spark
-        if not versions:
+        live, spark = self._live(finished_versions(self.location)), self.location.spark
+        if not live:
             return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in self.schema])
         stored_schema = StructType([*self.schema.fields, StructField(WRITE_ORDER, LongType())])
-        rows = read_table(spark, [version.path for version in versions], stored_schema)
-        return (self.merge(rows) if len(versions) > 1 else rows).select(*self.schema.names)
+        rows = read_table(spark, [version.path for version in live], stored_schema)
+        return (self.merge(rows) if len(live) > 1 else rows).select(*self.schema.names)
 
     def compact(self) -> None:
         """Store the merged table as one version, so that readers need none of the earlier ones."""
-        if len(self._live_versions()) > 1:
-            self._add_version(_COMPACTED, self.read())
+        versions = finished_versions(self.location)
+        if len(self._live(versions)) > 1:
+            self._add_version(self.read(), _COMPACTED, versions)
 
-    def _add_version(self, label: str, rows: DataFrame) -> None:
-        order = max(map(version_number, finished_versions(self.location)), default=0) + 1
-        stamped = rows.select(*self.schema.names).to(self.schema.toNullable())
-        write_table(stamped.withColumn(WRITE_ORDER, F.lit(order).cast("long")), self.location.path, label=label)
+    def _add_version(self, rows: DataFrame, label: str, earlier: Sequence[str]) -> Location:
+        order = F.lit(max(map(version_number, earlier), default=0) + 1).cast("long")
+        stamped = rows.select(*self.schema.names).to(self.schema.toNullable()).withColumn(WRITE_ORDER, order)
+        return Location(self.location.spark, write_table(stamped, self.location.path, label=label))
 
-    def _live_versions(self) -> list[Location]:
-        versions = finished_versions(self.location)
+    def _live(self, versions: Sequence[str]) -> list[Location]:
+        """The last compaction and the batches after it."""
         compactions = [index for index, name in enumerate(versions) if version_label(name) == _COMPACTED]
         return [self.location / name for name in versions[max(compactions, default=0) :]]
-
-    def _batches_outweigh_base(self) -> bool:
-        """Compacting only when the stored bytes have doubled keeps the total of all rewrites linear."""
-        base, *batches = self._live_versions()
-        return len(batches) >= _FEWEST_BATCHES_TO_COMPACT and sum(map(Location.size, batches)) >= base.size()

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.session import new_folder
+from gridtally.session import new_folder, shuffle_partitions
 from gridtally.sources import schemas
 from gridtally.sources.datasets import read_stream
 from gridtally.sources.locations import Location
@@ -20,6 +20,7 @@ ARRIVAL_COLUMNS = {
 
 _FEWEST_BATCHES = 3
 _MOST_BYTES_PER_BATCH = 64 * 1024**3
+_BYTES_PER_STATE_PARTITION = 16 * 1024**2
 
 
 class Feed:
@@ -47,17 +48,26 @@ class Feed:
         rows = read_stream(spark, self.files.path, schema, self.file_format, maxBytesPerTrigger=limit)
         return rows.select(self.columns)
 
-    def deliveries(self) -> Iterator[None]:
-        """Land what has not landed yet, pausing after each delivery. Each appears whole, by a rename."""
+    def state_partitions(self) -> int:
+        """The session's shuffle partitions, or fewer for a small single file, as each is a store to be committed."""
+        spark = self.tables.spark
         if not self.landing:
+            return shuffle_partitions(spark)
+        enough = max(spark.sparkContext.defaultParallelism, self.files.size() // _BYTES_PER_STATE_PARTITION)
+        return min(shuffle_partitions(spark), enough)
+
+    def deliveries(self) -> Iterator[None]:
+        """Land the outstanding deliveries, each whole and by a rename. Pauses after each, or once without any."""
+        numbers = range(_FEWEST_BATCHES if self.landing else 0)
+        pending = [number for number in numbers if not (self.landing / f"delivery-{number}").exists()]
+        if not pending:
+            yield
             return
-        targets = {number: self.landing / f"delivery-{number}" for number in range(_FEWEST_BATCHES)}
-        pending = {number: target for number, target in targets.items() if not target.exists()}
-        staging = self._cut() if pending else None
-        for number, target in pending.items():
+        staging = self._cut()
+        for number in pending:
             staged = staging / f"delivery={number}"
             staged.make_folder()
-            staged.move_to(target)
+            staged.move_to(self.landing / f"delivery-{number}")
             yield
 
     def _cut(self) -> Location:

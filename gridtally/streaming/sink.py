@@ -6,9 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from gridtally.session import session_settings
 from gridtally.sources.upserts import UpsertTable
 
-# Nothing may be dropped for being late, so state is never evicted. It belongs on disk, not on the heap.
+# Nothing may be dropped for being late, so state is never evicted. Unless the session says otherwise, it is
+# kept on disk rather than on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -42,15 +44,9 @@ class StreamingUpsert:
             .trigger(**trigger)
         )
         # A query copies the session's settings as it starts, so ours need not outlast this call.
-        settings = self.stream.sparkSession.conf
-        unset = [key for key in _STATE_SETTINGS if settings.get(key, None) is None]
-        try:
-            for key in unset:
-                settings.set(key, _STATE_SETTINGS[key])
+        spark = self.stream.sparkSession
+        with session_settings(spark, {key: spark.conf.get(key, ours) for key, ours in _STATE_SETTINGS.items()}):
             return writer.start()
-        finally:
-            for key in unset:
-                settings.unset(key)
 
     def catch_up(self) -> None:
         """Process whatever has arrived since the last run, then stop."""

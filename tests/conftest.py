@@ -1,11 +1,12 @@
 """The Spark session and the sample extracts that tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from gridtally.session import build_session
+from gridtally.session import build_session, session_settings
 from gridtally.sources.locations import Location
 from gridtally.sources.outputs import OutputFolder
 from tests.extracts import Extract, spotless
@@ -79,12 +80,5 @@ def out(spark, tmp_path):
 @pytest.fixture
 def settings(spark):
     """Changes settings of the session until the test ends."""
-    originals = {}
-
-    def change(values):
-        for key, value in values.items():
-            originals.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    change(originals)
+    with ExitStack() as changes:
+        yield lambda values: changes.enter_context(session_settings(spark, values))

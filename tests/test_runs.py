@@ -78,6 +78,10 @@ def test_a_bad_schedule_stops_the_run_before_anything_is_rated(extract, run, out
     assert run(control.revenue_control_run, out_dir=out.location.path).isEmpty()
     assert (out.is_released, out.failed_checks, datasets(out)) == (False, ["schedule: units"], {"schedule"})
 
+    extract.prices[0]["unit"] = "$/con/day"
+    with pytest.raises(ValueError, match="other inputs or rules"):
+        run(control.revenue_control_run, out_dir=out.location.path)
+
 
 def test_the_sql_cross_check_stops_a_run_whose_rating_is_broken(extract, run, out, monkeypatch):
     cards = rating.rate_cards

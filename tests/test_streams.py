@@ -53,4 +53,5 @@ def test_a_single_file_is_not_delivered_twice(spark, messy_extract, out):
     again = streams.stream_billed_revenue(spark, messy_extract, out.location.path)
     assert_same_rows(again, stated("stream_billed_revenue", messy_extract))
     assert len(batches) == 3
+    assert out.location.glob("daily_revenue/_checkpoint/state/0/0/*.changelog"), "the state must be kept in RocksDB"
     assert out.location.glob("daily_revenue/*batch*") == batches
