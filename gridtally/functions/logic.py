@@ -38,7 +38,7 @@ def all_labels(conditions: Mapping[str, Column]) -> Column:
     return F.concat_ws(",", *[F.when(condition, label) for label, condition in conditions.items()])
 
 
-def mapped(column: str, mapping: Mapping[str, str]) -> Column:
+def mapped(column: Column | str, mapping: Mapping[str, str]) -> Column:
     """The value that ``mapping`` gives for the column, or null."""
     return F.try_element_at(F.map_from_arrays(text_array(mapping), text_array(mapping.values())), column)
 

@@ -4,16 +4,41 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.charges import is_known_component
-from gridtally.functions.logic import all_labels, any_of, first_label, is_true
+from gridtally.functions.logic import all_labels, any_of, first_label, is_true, mapped
 from gridtally.functions.money import TWO_PLACES, beyond, total
-from gridtally.operators.investigation import component_effects, component_evidence, lines_of, measurable_exceptions
+from gridtally.operators.investigation import (
+    BILLED_VALUES,
+    CASE_LINE_COLUMNS,
+    component_effects,
+    component_evidence,
+    measurable_exceptions,
+    rows_of,
+)
 from gridtally.operators.joins import LEFT_ONLY, RIGHT_ONLY
 from gridtally.operators.reconciliation import needs_review
+from gridtally.operators.revisions import detect_superseded_readings
 from gridtally.operators.root_causes import has_detected_cause
 from gridtally.rules import DEFAULT_RULES, Rules
+from gridtally.session import materialize
 
 PATTERN_KEY = ("pattern", "components", "variance_direction")
 
+# Each kind of fault, and the rule that would catch it.
+CANDIDATE_RULES = {
+    "SUPERSEDED_READING": "Flag bills whose quantities are those of an earlier version of their usage",
+    "UNUSABLE_READING": "Hold bills whose current reading has a null or negative band",
+    "WRONG_QUANTITY": "Compare each billed quantity with current usage",
+    "WRONG_RATE": "Compare each billed rate with the schedule of its year and category",
+    "INCOMPLETE_LINE": "Reject lines without a quantity, a rate or a charge",
+    "MISSING_LINE": "Require a line for each of the six components",
+    "UNSUPPORTED_CHARGE": "Require approval for lines that the schedule does not price",
+    "STATEMENT_DIFFERS_FROM_LINES": "Require each statement to equal the sum of its lines",
+    "USAGE_NEVER_BILLED": "Chase usage that has no statement",
+    "BILL_WITHOUT_USAGE": "Block statements that have no usage",
+    "USAGE_CANNOT_BE_PRICED": "Require a registered connection and a priced category before billing",
+    "STATEMENT_WITHOUT_AMOUNT": "Reject statements without an amount",
+}
+
 _STATED = "system_billed_amount_unrounded"
 
 
@@ -22,14 +47,23 @@ def unexplained_exceptions(reconciled: DataFrame) -> DataFrame:
     return reconciled.where(needs_review() & ~has_detected_cause())
 
 
-def fault_signatures(exceptions: DataFrame, lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def fault_signatures(
+    exceptions: DataFrame, lines: DataFrame, usage: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
     """Add to each exception its ``pattern``, the ``components`` involved and their billed-to-expected ``ratio``.
 
     A pattern lists the kinds of fault that move the bill's amount. A bill without a variance gets the reason
     for that instead. ``exceptions`` still carry their quantities and rates, and are read several times.
     """
     measurable = measurable_exceptions(exceptions)
-    shapes = _shapes(component_evidence(measurable, lines_of(lines, measurable), [_STATED]), rules)
+    own_lines = materialize(rows_of(lines, measurable).select(*CASE_LINE_COLUMNS, "posted_at"))
+    superseded = detect_superseded_readings(usage, own_lines).select("consumption_id", "billed_version_at")
+    quantity_fault = F.when(F.isnull("billed_version_at"), "WRONG_QUANTITY").otherwise("SUPERSEDED_READING")
+    shapes = (
+        _shapes(component_evidence(measurable, own_lines, [_STATED]), rules)
+        .join(superseded, "consumption_id", "left")
+        .withColumn("pattern", F.replace("pattern", F.lit("WRONG_QUANTITY"), quantity_fault))
+    )
     no_variance = {
         "USAGE_NEVER_BILLED": F.col("match_status") == LEFT_ONLY,
         "BILL_WITHOUT_USAGE": F.col("match_status") == RIGHT_ONLY,
@@ -41,13 +75,14 @@ def fault_signatures(exceptions: DataFrame, lines: DataFrame, rules: Rules = DEF
 
 
 def fault_patterns(signatures: DataFrame) -> DataFrame:
-    """One row per shape of fault: how often and how widely it recurs, what it costs, and its largest bill.
+    """One row per shape of fault: a rule for it, how widely it recurs, what it costs, and its largest bill.
 
     A narrow range from ``ratio_low`` to ``ratio_high`` (the 10th and 90th percentile) points to one cause.
     """
     ratios = F.percentile_approx("ratio", [0.1, 0.5, 0.9])
     largest = F.max(F.struct("absolute_variance", "consumption_id"))
     return signatures.groupBy(*PATTERN_KEY).agg(
+        mapped(F.substring_index("pattern", ",", 1), CANDIDATE_RULES).alias("candidate_rule"),
         F.count("*").alias("bill_count"),
         (F.count("*") > 1).alias("is_recurring"),
         F.count_distinct("icp_id").alias("connection_count"),
@@ -80,8 +115,7 @@ def _shapes(evidence: DataFrame, rules: Rules) -> DataFrame:
 
 def _component_faults(rules: Rules) -> dict[str, Column]:
     moves = {name: beyond(effect, rules.calculation_tolerance) for name, effect in component_effects().items()}
-    billed_values = ("system_quantity", "system_delivery_price", "system_charge_unrounded")
-    is_incomplete = (F.col("billed_lines") > 0) & any_of(map(F.isnull, billed_values))
+    is_incomplete = (F.col("billed_lines") > 0) & any_of(map(F.isnull, BILLED_VALUES))
     reading_is_usable = is_true(F.col("quantity") >= 0)
     return {
         "UNUSABLE_READING": moves["quantity_effect"] & ~reading_is_usable,

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from gridtally.components import QUANTITY_COLUMNS
 from gridtally.functions.money import TWO_PLACES, money, or_zero, percent, total
 from gridtally.functions.months import month_position
-from gridtally.operators.joins import lookup, measured
+from gridtally.operators.joins import lookup
 from gridtally.operators.rating import charge_quantities
 from gridtally.operators.reconciliation import needs_review
 from gridtally.operators.records import once, stack
 from gridtally.operators.root_causes import COMPONENT_KEY, has_detected_cause, with_root_cause
 from gridtally.rules import DEFAULT_RULES, Rules
+from gridtally.session import materialize
 
 # What a reconciled bill must keep to be examined component by component.
 CASE_COLUMNS = (
@@ -24,7 +25,8 @@ CASE_COLUMNS = (
     "billing_variance_unrounded",
 )
 
-_BILLED_VALUES = ("system_quantity", "system_delivery_price", "system_charge_unrounded")
+BILLED_VALUES = ("system_quantity", "system_delivery_price", "system_charge_unrounded")
+CASE_LINE_COLUMNS = ("system_line_id", *COMPONENT_KEY, *BILLED_VALUES)
 
 
 def measurable_exceptions(reconciled: DataFrame) -> DataFrame:
@@ -102,9 +104,9 @@ def repeat_exception_runs(reconciled: DataFrame, rules: Rules = DEFAULT_RULES) -
     )
 
 
-def lines_of(lines: DataFrame, bills: DataFrame) -> DataFrame:
-    """The billed lines that belong to some bills."""
-    return lookup(lines, bills.select("consumption_id"), ["consumption_id"], "left_semi")
+def rows_of(rows: DataFrame, bills: DataFrame) -> DataFrame:
+    """The rows, such as billed lines, that belong to some bills."""
+    return lookup(rows, bills.select("consumption_id"), ["consumption_id"], "left_semi")
 
 
 def component_evidence(rated: DataFrame, lines: DataFrame, bill_columns: Sequence[str] = ()) -> DataFrame:
@@ -117,7 +119,7 @@ def component_evidence(rated: DataFrame, lines: DataFrame, bill_columns: Sequenc
     expected_values = ("quantity", "delivery_price", *bill_columns)
     priced = charge_quantities(rated).withColumn("delivery_price", F.get("rates", "component_position"))
     expected = priced.select(*COMPONENT_KEY, *expected_values)
-    billed = once(lines, "system_line_id", *COMPONENT_KEY, *_BILLED_VALUES)
+    billed = once(lines, *CASE_LINE_COLUMNS)
     return (
         stack(expected, billed)
         .groupBy(*COMPONENT_KEY)
@@ -127,7 +129,7 @@ def component_evidence(rated: DataFrame, lines: DataFrame, bill_columns: Sequenc
             money(F.max("quantity") * F.max("delivery_price")).alias("expected_charge"),
             F.count("system_line_id").alias("billed_lines"),
             money(F.sum("system_charge_unrounded")).alias("billed_charge"),
-            *[F.min_by(column, "system_line_id").alias(column) for column in _BILLED_VALUES],
+            *[F.min_by(column, "system_line_id").alias(column) for column in BILLED_VALUES],
         )
     )
 
@@ -138,7 +140,7 @@ def exception_drilldown(largest: DataFrame, lines: DataFrame, rules: Rules = DEF
     Only the lines of these few bills are classified and totalled. ``largest`` is read several times.
     """
     applied = ("applied_price_category_code", "applied_price_year")
-    own_lines = measured(lines_of(lines.select("system_line_id", *COMPONENT_KEY, *applied, *_BILLED_VALUES), largest))
+    own_lines = materialize(rows_of(lines, largest).select(*CASE_LINE_COLUMNS, *applied))
     heading = ("retailer_id", "billing_month", "bill_rank", "consumption_id", "billing_variance", "detected_issue_type")
     bills = with_root_cause(largest, own_lines, rules).select(*heading)
     difference = money(or_zero("billed_charge") - or_zero("expected_charge"))
@@ -153,7 +155,7 @@ def component_effects() -> dict[str, Column]:
     The expected line pairs with the first billed line; other billed lines are extra.
     """
     quantity, rate = or_zero("quantity"), or_zero("delivery_price")
-    billed_quantity, billed_rate, billed_charge = map(or_zero, _BILLED_VALUES)
+    billed_quantity, billed_rate, billed_charge = map(or_zero, BILLED_VALUES)
     is_paired = F.col("is_expected") & (F.col("billed_lines") > 0)
 
     def if_paired(amount: Column) -> Column:
@@ -177,7 +179,7 @@ def variance_decomposition(exceptions: DataFrame, lines: DataFrame) -> DataFrame
     """
     variance, stated = "billing_variance_unrounded", "system_billed_amount_unrounded"
     return (
-        component_evidence(exceptions, lines_of(lines, exceptions), [variance, stated])
+        component_evidence(exceptions, rows_of(lines, exceptions), [variance, stated])
         .groupBy("consumption_id")
         .agg(
             F.max(variance).alias(variance),

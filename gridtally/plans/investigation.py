@@ -55,7 +55,8 @@ def discover_fault_patterns(spark: SparkSession, data_dir: str, rules: Rules = D
     unexplained = fault_patterns.unexplained_exceptions(stages.diagnosed_exceptions(tables, rules))
     amounts = ("expected_delivery_charge_unrounded", "billing_variance", "absolute_variance", "variance_direction")
     cases = _cases(unexplained, "icp_id", "billing_month", "match_status", "validation_status", *amounts)
-    return fault_patterns.fault_patterns(fault_patterns.fault_signatures(cases, tables.billed_lines, rules))
+    signatures = fault_patterns.fault_signatures(cases, tables.billed_lines, tables.usage, rules)
+    return fault_patterns.fault_patterns(signatures)
 
 
 def _cases(bills: DataFrame, *further_columns: str) -> DataFrame:

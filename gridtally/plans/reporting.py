@@ -9,7 +9,7 @@ from gridtally.operators.records import once
 from gridtally.plans import stages
 from gridtally.rules import DEFAULT_RULES, Rules
 from gridtally.session import checkpoint, concurrently
-from gridtally.sources.outputs import Output, OutputFolder
+from gridtally.sources.outputs import OutputFolder
 from gridtally.sources.tables import Tables
 from gridtally.suites import outputs
 
@@ -26,7 +26,7 @@ def prepare_reporting_outputs(
     cells, impact = concurrently(
         spark,
         partial(checkpoint, reporting.revenue_cells(stages.reconciled_bills(tables, rules), rules=rules)),
-        partial(folder.write, Output("price_impact", stages.bill_price_impacts(tables, rules))),
+        partial(folder.write, stages.impact_output(stages.bill_price_impacts(tables, rules))),
     )
     summary = checkpoint(reporting.performance_by_level(cells))
     report = outputs.validate_reports(impact, summary, cells, rules)

@@ -149,7 +149,7 @@ class ControlRun(StagedRun):
         summary, _ = self._write(
             folder,
             Output("summary", reporting.performance_by_level(reporting.revenue_cells(bills, rules=self.rules))),
-            Output("price_impact", scenarios.price_impact(self._accepted, self.tables.prices, self.rules)),
+            stages.impact_output(scenarios.price_impact(self._accepted, self.tables.prices, self.rules)),
         )
         report = published.validate_summary(summary, bills, self.rules)
         folder.publish_if_valid(report, always=stages.summary_outputs(summary))
@@ -229,7 +229,7 @@ class StrictRun(StagedRun):
         summary = reporting.performance_by_level(cells)
         impact = scenarios.price_impact(self._stored("inputs", "usage"), self.tables.prices, self.rules)
         report = outputs.validate_reports(impact, summary, cells, self.rules)
-        folder.publish_if_valid(report, Output("price_impact", impact), *stages.summary_outputs(summary))
+        folder.publish_if_valid(report, stages.impact_output(impact), *stages.summary_outputs(summary))
 
     def _cross_check(self, folder: OutputFolder) -> None:
         views = register_views(self.tables, self.rules, stored=["sql_expected_bills"])

@@ -12,6 +12,10 @@ from gridtally.sources.outputs import Output
 from gridtally.sources.tables import Tables
 from gridtally.suites import inputs
 
+# Labels on stored rows, so that nobody takes a calculation or a scenario for what was billed.
+_CALCULATED = "Calculated from approved prices and current usage"
+_PRICE_ONLY = "Current usage and categories at the old and the new rates"
+
 
 def input_checks(tables: Tables, rules: Rules) -> DataFrame:
     """The report on retailers, connections and usage as they were delivered."""
@@ -69,12 +73,18 @@ def schedule_outputs(changes: DataFrame, prices: DataFrame, rules: Rules) -> lis
 
 def bill_output(rated: DataFrame) -> Output:
     """The expected bills."""
-    return Output("expected_bills", rated.select(*rating.STORED_BILL_COLUMNS))
+    return Output("expected_bills", rated.select(*rating.STORED_BILL_COLUMNS, F.lit(_CALCULATED).alias("data_origin")))
 
 
 def line_output(rated: DataFrame) -> Output:
     """The expected charge lines."""
-    return Output("expected_lines", rating.rate_lines(rated).select(*rating.EXPECTED_LINE_COLUMNS))
+    lines = rating.rate_lines(rated).select(*rating.EXPECTED_LINE_COLUMNS, F.lit(_CALCULATED).alias("data_origin"))
+    return Output("expected_lines", lines)
+
+
+def impact_output(impact: DataFrame) -> Output:
+    """Each bill's price-only change."""
+    return Output("price_impact", impact.withColumn("analysis_basis", F.lit(_PRICE_ONLY)))
 
 
 def exception_output(reconciled: DataFrame, rules: Rules) -> Output:

@@ -114,9 +114,12 @@ def test_planted_faults_come_out_as_patterns(extract, run):
         fault(extract.charge(extract.read(f"C{number}")))
         extract.state(f"C{number}-2025-06")
     extract.read("C0", "2025-07")
+    extract.bill("revised")
+    extract.read("revised", kwh=(50,) * 5, received_at=LATER)
     patterns = run(investigation.discover_fault_patterns)
     assert by_key(patterns, "pattern", "components", "bill_count", "net_variance", "ratio_median") == {
         "WRONG_QUANTITY": ("Peak", 3, 540, 10),
+        "SUPERSEDED_READING": ("several", 1, 18.5, 2),
         "WRONG_RATE": ("Shoulder", 3, -15, 0.5),
         "MISSING_LINE": ("Weekend", 3, -15, 0),
         "UNSUPPORTED_CHARGE": ("not in the schedule", 3, 90, None),
@@ -128,4 +131,4 @@ def test_every_unexplained_exception_is_in_one_pattern(spark, messy_extract):
     causes = stated("exception_log", messy_extract)["detected_issue_type"].to_pylist()
     patterns = investigation.discover_fault_patterns(spark, messy_extract).collect()
     assert sum(row.bill_count for row in patterns) == causes.count(None) + causes.count("NO_ISSUE")
-    assert all(row.pattern for row in patterns)
+    assert all(row.pattern and row.candidate_rule for row in patterns)
