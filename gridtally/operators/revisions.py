@@ -75,7 +75,7 @@ def implausible_usage(usage: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
     """Current readings that are ``ZERO``, or ``LOW`` or ``HIGH`` by more than the rules' factor.
 
     ``usual_kwh`` is what the connection's other bills use in as many days. Readings without days or with a
-    negative total play no part, and a connection whose other bills show no usage is not judged.
+    negative total play no part, and a connection whose other bills show no usage is not checked.
     """
     current = current_usage(usage).where("icp_days > 0 AND total_kwh >= 0")
     readings = materialize(current.select("consumption_id", "icp_id", "billing_month", "icp_days", "total_kwh"))

@@ -99,7 +99,7 @@ def detect_calculation_error(lines: DataFrame, rules: Rules = DEFAULT_RULES) ->
 def detect_wrong_rate(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """Lines whose rate is not the ``scheduled_price`` of the year and category that they themselves name.
 
-    ``rate_effect`` is what the difference adds to the charge. Lines that name no scheduled rate are not judged.
+    ``rate_effect`` is what the difference adds to the charge. Lines that name no scheduled rate are not checked.
     """
     applied = {"price_year": "applied_price_year", "price_category_code": "applied_price_category_code"}
     keys = [*applied.values(), "component_name"]

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH checked AS (
     SELECT
         *,
         effective_from IS DISTINCT FROM if(price_year = 2025, DATE '2025-04-01', DATE '2026-04-01') AS wrong_start,
@@ -13,5 +13,5 @@ SELECT
         WHEN wrong_start THEN 'start'
         WHEN wrong_end THEN 'end'
     END AS finding
-FROM judged
+FROM checked
 WHERE finding IS NOT NULL

@@ -73,7 +73,7 @@ def usage_quality(
         "late_rows": F.datediff("received_at", "billing_period_end") > rules.late_after_days,
     }
     version = ["consumption_id", "received_at", "icp_id"]
-    judged = usage.withColumns(faults).select(*version, *faults)
+    checked = usage.withColumns(faults).select(*version, *faults)
 
     def figures(new_versions: DataFrame) -> DataFrame:
         return (
@@ -88,7 +88,7 @@ def usage_quality(
         )
 
     table = _running_figures(target, DAILY_QUALITY, day)
-    return StreamingUpsert(first_arrivals(judged, version), table, figures, cache_batches=True)
+    return StreamingUpsert(first_arrivals(checked, version), table, figures, cache_batches=True)
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:

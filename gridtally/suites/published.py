@@ -13,7 +13,7 @@ from gridtally.suites.report import Check, distance, measure, report, row_count
 
 
 def validate_screening(screened: DataFrame) -> DataFrame:
-    """No bill was judged twice, and so none can be both held back and published."""
+    """No bill was screened twice, and so none can be both held back and published."""
     figures = measure(screened, verdicts=F.count("*"), bills=F.count_distinct("consumption_id"))
     return report([figures], [Check("one_verdict", "Surplus verdicts on a bill", distance("verdicts", "bills"))])
 

@@ -1,4 +1,4 @@
--- Violations of the seven data rules. Q01 to Q06 judge the rows as delivered, copies and old versions included.
+-- Violations of the seven data rules. Q01 to Q06 check the rows as delivered, copies and old versions included.
 WITH row_rules AS (
     SELECT
         count_if(least(weekend_kwh, peak_kwh, shoulder_kwh, off_peak_kwh, super_off_peak_kwh) < 0) AS negative,

@@ -1,4 +1,7 @@
-"""The command line."""
+"""The command line, and the catalogue of jobs behind it."""
+
+import re
+from pathlib import Path
 
 import pytest
 
@@ -14,6 +17,11 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(purpose.endswith(".") for purpose in listed.values())
 
 
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^- \*\*`(\w+)`", guide, re.MULTILINE)) == catalog.jobs().keys()
+
+
 def test_a_result_is_stored_under_the_given_rules(spotless_extract, tmp_path, out):
     rules = tmp_path / "rules.toml"
     rules.write_text("materiality = 5.0\n")

@@ -123,7 +123,7 @@ def test_views_can_be_queried_by_name(spark, tables):
     assert exceptions == {"Retailer 1": 5, "Retailer 2": 0, "Retailer 3": 0}
 
 
-def test_each_draft_is_judged_alone_and_only_good_ones_go_on(extract, run, out):
+def test_each_draft_is_checked_alone_and_only_good_ones_go_on(extract, run, out):
     extract.draft(1)[0]["transmission_price"] += Decimal("0.0001")
     extract.draft(2)[0]["transmission_price"] += Decimal("0.00011")
     extract.draft(3)[0]["unit"] = "$/kWh"
