@@ -27,7 +27,8 @@ def revenue_control_run(
     tables = Tables(spark, data_dir)
     run = ControlRun(tables, OutputFolder.of(spark, out_dir, "revenue_control_run"), rules)
     if not run.run():
-        return reporting.performance(stages.reconciled_bills(tables, rules), reporting.LEVELS["month"], rules).limit(0)
+        no_bills = stages.reconciled_bills(tables, rules).where(F.lit(False))
+        return reporting.performance(no_bills, reporting.LEVELS["month"], rules)
     return reporting.level_rows(run.published("reporting", "summary"), "month")
 
 

@@ -9,7 +9,7 @@ from gridtally.models import audit_impact, forecast, load_profiles, missing_usag
 from gridtally.operators.root_causes import NO_ISSUE
 from gridtally.plans import stages
 from gridtally.rules import DEFAULT_RULES, Rules
-from gridtally.session import checkpoint
+from gridtally.session import materialize
 from gridtally.sources.datasets import next_version
 from gridtally.sources.outputs import Output, OutputFolder
 from gridtally.sources.tables import Tables
@@ -25,7 +25,7 @@ def learn_root_cause(
     tables, folder = Tables(spark, data_dir), OutputFolder.of(spark, out_dir, "learn_root_cause")
     features = root_cause.bill_features(tables.billed_lines, stages.rated_bills(tables), rules)
     verdicts = tables.audits.select("consumption_id", "audited_exception_type", "audited_at")
-    bills = checkpoint(_with_split(features.join(verdicts, "consumption_id", "full"), rules, "unaudited"))
+    bills = materialize(_with_split(features.join(verdicts, "consumption_id", "full"), rules, "unaudited"))
     examples, billed = bills.where("audit_split = 'train'"), bills.dropna(subset=root_cause.FEATURES)
 
     if examples.isEmpty():
@@ -49,7 +49,7 @@ def learn_audit_impact(
     tables, folder = Tables(spark, data_dir), OutputFolder.of(spark, out_dir, "learn_audit_impact")
     signals = audit_impact.bill_signals(tables.billed_lines, tables.connections, tables.prices)
     verdicts = tables.audits.select("consumption_id", "audited_financial_impact", "audited_at").dropna()
-    bills = checkpoint(_with_split(signals.join(verdicts, "consumption_id", "left"), rules, "unlabelled"))
+    bills = materialize(_with_split(signals.join(verdicts, "consumption_id", "left"), rules, "unlabelled"))
 
     weights = audit_impact.fit_weights(bills.where("audit_split = 'train'"))
     scored = bills.withColumn("predicted_impact", audit_impact.predicted_impact(weights))

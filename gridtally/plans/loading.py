@@ -16,7 +16,7 @@ from gridtally.sources import schemas
 from gridtally.sources.arrivals import arrival_batches
 from gridtally.sources.outputs import Output, OutputFolder
 from gridtally.sources.tables import Tables
-from gridtally.sources.upserts import UpsertTable, last_write_wins
+from gridtally.sources.upserts import UpsertTable, keep_all, last_write_wins
 from gridtally.sources.usage_files import parse_usage_lines
 
 
@@ -29,7 +29,7 @@ def ingest_consumption_csv(spark: SparkSession, data_dir: str, out_dir: str | No
     parsed = materialize(parse_usage_lines(Tables(spark, data_dir).usage_file_lines))
 
     def load(name: str, lines: DataFrame) -> DataFrame:
-        table = UpsertTable(folder.location / name, lines.schema, last_write_wins("line_id"))
+        table = UpsertTable(folder.location / name, lines.schema, keep_all)
         table.upsert(lines.join(table.read(), "line_id", "left_anti"))
         return table.read()
 
