@@ -11,4 +11,8 @@ counts(test_id, failures) AS (
     UNION ALL SELECT 'S06', count(*) FROM billed_lines WHERE system_charge_unrounded IS NULL
     UNION ALL SELECT 'S07', count(*) - count(DISTINCT system_line_id) FROM system_billing_detail
 )
-SELECT test_id, failures::BIGINT AS failure_count, if(failures = 0, 'PASS', 'FAIL') AS test_status FROM counts
+SELECT
+    test_id, failures::BIGINT AS failure_count, if(failures = 0, 'PASS', 'FAIL') AS test_status,
+    format('{}: {:,}', failures_are, failure_count) AS detail
+FROM counts
+JOIN check_descriptions USING (test_id)

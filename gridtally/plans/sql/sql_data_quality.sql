@@ -8,4 +8,4 @@ WITH counts(test_id, failure_count) AS (
         WHERE abs(difference) > 0.001
     UNION ALL SELECT 'Q07', count(*) FROM sql_expected_bills WHERE component_count != 6
 )
-SELECT * FROM counts
+SELECT test_id, failures_are AS test_name, failure_count FROM counts JOIN check_descriptions USING (test_id)

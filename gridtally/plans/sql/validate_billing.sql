@@ -21,4 +21,8 @@ counts(test_id, failures) AS (
     UNION ALL SELECT 'B10', count(*) FROM ids
         WHERE (SELECT count(*) FROM bills WHERE bills.consumption_id = ids.consumption_id) != 1
 )
-SELECT test_id, failures::BIGINT AS failure_count, if(failures = 0, 'PASS', 'FAIL') AS test_status FROM counts
+SELECT
+    test_id, failures::BIGINT AS failure_count, if(failures = 0, 'PASS', 'FAIL') AS test_status,
+    format('{}: {:,}', failures_are, failure_count) AS detail
+FROM counts
+JOIN check_descriptions USING (test_id)

@@ -23,4 +23,8 @@ WITH counts(test_id, failures) AS (
         WHERE (weekend_kwh + peak_kwh + shoulder_kwh + off_peak_kwh + super_off_peak_kwh = total_kwh) IS NOT TRUE
     UNION ALL SELECT 'I15', coalesce(sum(row_count), 0) FROM check_constant WHERE column_name = 'data_origin'
 )
-SELECT test_id, failures::BIGINT AS failure_count, if(failures = 0, 'PASS', 'FAIL') AS test_status FROM counts
+SELECT
+    test_id, failures::BIGINT AS failure_count, if(failures = 0, 'PASS', 'FAIL') AS test_status,
+    format('{}: {:,}', failures_are, failure_count) AS detail
+FROM counts
+JOIN check_descriptions USING (test_id)

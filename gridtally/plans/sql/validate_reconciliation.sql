@@ -16,4 +16,8 @@ counts(test_id, failures) AS (
         WHERE (round_even(billing_variance_unrounded, 5)::DECIMAL(20, 5) = audited_financial_impact) IS NOT TRUE
     UNION ALL SELECT 'R11', count(*) FROM reconcile_billing WHERE total_kwh IS NULL
 )
-SELECT test_id, failures::BIGINT AS failure_count, if(failures = 0, 'PASS', 'FAIL') AS test_status FROM counts
+SELECT
+    test_id, failures::BIGINT AS failure_count, if(failures = 0, 'PASS', 'FAIL') AS test_status,
+    format('{}: {:,}', failures_are, failure_count) AS detail
+FROM counts
+JOIN check_descriptions USING (test_id)

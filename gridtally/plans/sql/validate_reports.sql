@@ -18,4 +18,8 @@ counts(test_id, failures) AS (
     UNION ALL SELECT 'P10', count(*) FROM months
         WHERE (abs(system_billed_revenue - expected_revenue - net_billing_variance) <= 0.011) IS NOT TRUE
 )
-SELECT test_id, failures::BIGINT AS failure_count, if(failures = 0, 'PASS', 'FAIL') AS test_status FROM counts
+SELECT
+    test_id, failures::BIGINT AS failure_count, if(failures = 0, 'PASS', 'FAIL') AS test_status,
+    format('{}: {:,}', failures_are, failure_count) AS detail
+FROM counts
+JOIN check_descriptions USING (test_id)

@@ -10,4 +10,8 @@ WITH counts(test_id, failures) AS (
     UNION ALL SELECT 'SQL07', abs(count(*) - (SELECT count(*) FROM monthly_performance)) FROM sql_monthly_performance
     UNION ALL SELECT 'SQL08', sum(failure_count) FROM sql_data_quality
 )
-SELECT test_id, failures::BIGINT AS failure_count, if(failures = 0, 'PASS', 'FAIL') AS test_status FROM counts
+SELECT
+    test_id, failures::BIGINT AS failure_count, if(failures = 0, 'PASS', 'FAIL') AS test_status,
+    format('{}: {:,}', failures_are, failure_count) AS detail
+FROM counts
+JOIN check_descriptions USING (test_id)

@@ -13,8 +13,9 @@ STATED_JOBS = sorted(catalog.jobs().keys() & sql.names())
 
 @pytest.mark.parametrize("name", STATED_JOBS)
 def test_job_matches_its_sql_on_the_sample_extract(spark, small_extract, capsys, name):
-    result = catalog.jobs()[name](spark, small_extract)
-    assert_same_rows(result, stated(name, small_extract))
+    result, expected = catalog.jobs()[name](spark, small_extract), stated(name, small_extract)
+    assert result.columns == expected.column_names
+    assert_same_rows(result, expected)
     result.explain()
     assert not re.search("Cartesian|NestedLoop|EvalPython", capsys.readouterr().out)
 
