@@ -25,9 +25,9 @@ def stated(name: str, extract: str) -> pa.Table:
     return connect(extract).sql(sql.statement(name)).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The expected columns have the same types and the same rows on both sides, in any order."""
-    found = actual.toArrow().select(expected.column_names)
+    found = (actual.toArrow() if isinstance(actual, DataFrame) else actual).select(expected.column_names)
     assert found.schema.types == expected.schema.types
     found_rows, expected_rows = _rows(found), _rows(expected)
     assert (list(found_rows - expected_rows)[:5], list(expected_rows - found_rows)[:5]) == ([], [])

@@ -1,6 +1,7 @@
 """Every job whose result SQL can state returns exactly that result."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -8,20 +9,35 @@ from gridtally import catalog
 from gridtally.plans import sql
 from tests.duck import assert_same_rows, stated
 
-STATED_JOBS = sorted(catalog.jobs().keys() & sql.names())
+JOBS = catalog.jobs()
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_sql_on_the_sample_extract(spark, small_extract, capsys, name):
-    result, expected = catalog.jobs()[name](spark, small_extract), stated(name, small_extract)
+@pytest.fixture(scope="module")
+def started(request, spark):
+    """The selected cases, running side by side in sessions of their own, since one small job leaves cores idle."""
+
+    def compute(name, extract):
+        result = JOBS[name](spark.newSession(), extract)
+        return result, result.toArrow()
+
+    cases = {item.name: item.callspec.params for item in request.session.items if item.module is request.module}
+    pool = ThreadPoolExecutor(4)
+    yield {
+        test: pool.submit(compute, case["name"], request.getfixturevalue(case["inputs"]))
+        for test, case in cases.items()
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("inputs", ["small_extract", "messy_extract"])
+@pytest.mark.parametrize("name", sorted(JOBS.keys() & sql.names()))
+def test_job_matches_its_sql(request, started, capsys, name, inputs):
+    result, rows = started[request.node.name].result()
+    expected = stated(name, request.getfixturevalue(inputs))
     assert result.columns == expected.column_names
-    assert_same_rows(result, expected)
+    assert_same_rows(rows, expected)
+    if inputs == "messy_extract":
+        assert expected.num_rows, "the messy extract must give every job something to find"
+
     result.explain()
     assert not re.search("Cartesian|NestedLoop|EvalPython", capsys.readouterr().out)
-
-
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_job_matches_its_sql_on_messy_inputs(spark, messy_extract, name):
-    expected = stated(name, messy_extract)
-    assert expected.num_rows, "the messy extract must give every job something to find"
-    assert_same_rows(catalog.jobs()[name](spark, messy_extract), expected)
