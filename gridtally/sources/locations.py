@@ -59,9 +59,13 @@ class Location:
 
     def write_text(self, text: str) -> None:
         """Make ``text`` the content of a small UTF-8 file."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
+        """Make ``content`` the content of a small file."""
         stream = self._file_system.create(self._hadoop_path)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
