@@ -93,8 +93,8 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Count the tokens of every document."""
-    vocabulary = tokenizer_file(COUNTING_VOCABULARY, tokenizer_dir)
-    return token_counts.count_tokens(read(spark, data_dir, "documents"), vocabulary).select("doc_id", "n_tokens")
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return token_counts.count_tokens(docs, tokenizer_file(COUNTING_VOCABULARY, tokenizer_dir)).drop("text")
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Token counts under a unigram vocabulary, by a Viterbi search that carries a count instead of a path."""
+"""Token counts without tokens: Aho-Corasick lists the vocabulary's matches, and a Viterbi search carries a count."""
 
 import math
 import re
@@ -7,6 +7,7 @@ from functools import lru_cache, partial
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
@@ -16,52 +17,98 @@ from gridtally.llm.workers import list_udf
 
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_WORDS = 1 << 18
+_REMEMBERED_PAIRS = 1 << 16
 _WORD = re.compile("▁*[^▁]+|▁+")
 _ACROSS_WORDS = re.compile("[^▁]▁")
+_HALF = 1 << 32
 
+# The position of a match's last character, with its length and score.
+Match = tuple[int, tuple[int, float]]
 
-class UnigramCounter:
+
+class TokenCounter:
     """Counts the pieces of the best segmentation of normalised text, in which ``▁`` stands for a space.
 
-    The rules are those of unigram tokenizers. The highest sum of scores wins, and of equal sums the path whose last
-    piece starts earliest. A character that is no piece scores ten below the worst piece. With ``byte_fallback`` it
-    counts as its UTF-8 bytes; without, a run of such characters is one token. Sums are in double precision.
+    The rules are those of unigram tokenizers. The highest sum of ``scores`` wins, and of equal sums the path whose
+    last piece starts earliest. A character that is no piece scores ten below the worst piece. With ``byte_fallback``
+    it counts as its UTF-8 bytes; without, a run of such characters is one token. Sums are in double precision.
+
+    Given ``merge_priorities``, the same matches also yield the count of byte-pair encoding.
     """
 
-    def __init__(self, scores: Mapping[str, float], byte_fallback: bool) -> None:
-        self._matches = ahocorasick.Automaton()
+    def __init__(
+        self, scores: Mapping[str, float], byte_fallback: bool, merge_priorities: Mapping[str, float] | None = None
+    ) -> None:
+        self._automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
-            self._matches.add_word(piece, (len(piece), score))
-        self._matches.make_automaton()
+            self._automaton.add_word(piece, (len(piece), score))
+        self._automaton.make_automaton()
         self._characters = frozenset(piece for piece in scores if len(piece) == 1)
         self._unknown = (1, min(scores.values()) - _UNKNOWN_PENALTY)
         self._byte_fallback = byte_fallback
+        self._priorities = merge_priorities
         self._splits_at_spaces = "▁" in scores and not any(map(_ACROSS_WORDS.search, scores))
-        self._count_word = lru_cache(_REMEMBERED_WORDS)(self._viterbi)
+        self._count_word = lru_cache(_REMEMBERED_WORDS)(self._both_counts)
+        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+
+    def count(self, text: str) -> tuple[int, int | None]:
+        """The unigram and the byte-pair count. Where no piece reaches across words, frequent words are remembered."""
+        both = sum(map(self._count_word, _WORD.findall(text))) if self._splits_at_spaces else self._both_counts(text)
+        return both % _HALF, both // _HALF if self._priorities else None
 
-    def count(self, text: str) -> int:
-        """The number of tokens. Where no piece reaches across words, frequent words are searched only once."""
-        return sum(map(self._count_word, _WORD.findall(text))) if self._splits_at_spaces else self._viterbi(text)
+    def _both_counts(self, text: str) -> int:
+        """The two counts as the halves of one integer, so that a plain sum adds both."""
+        return self._viterbi(text) + (_HALF * self._byte_pairs(text) if self._priorities else 0)
 
     def _viterbi(self, text: str) -> int:
         best = [0.0] + [-math.inf] * len(text)
         counts = [0] * len(best)
         unknown, unknown_end = self._unknown, -1
         # Matches come by their last character and then longest first, so only a strictly better one may replace.
-        for last, piece in self._matches.iter(text) if self._characters.issuperset(text) else self._with_unknown(text):
+        for last, piece in self._matches(text):
             end = last + 1
             start = end - piece[0]
             if (score := best[start] + piece[1]) > best[end]:
                 best[end] = score
                 if piece is unknown:
-                    tokens = len(text[last].encode()) if self._byte_fallback else int(unknown_end != start)
-                    counts[end], unknown_end = counts[start] + tokens, end
+                    counts[end] = counts[start] + self._unknown_tokens(text[last], unknown_end == start)
+                    unknown_end = end
                 else:
                     counts[end] = counts[start] + 1
         return counts[-1]
 
-    def _with_unknown(self, text: str) -> Iterator[tuple[int, tuple[int, float]]]:
-        matches = self._matches.iter(text)
+    def _byte_pairs(self, text: str) -> int:
+        """Of the matches that end a prefix, merging gives the one that stays apart from the last piece before it."""
+        last_pieces, counts = [""], [0]
+        for last, piece in self._matches(text):
+            if len(counts) == last + 1:
+                start = last + 1 - piece[0]
+                before, spelling = last_pieces[start], text[start : last + 1]
+                if self._may_follow(before, spelling):
+                    in_run = len(before) == 1 and before not in self._characters
+                    tokens = self._unknown_tokens(spelling, in_run) if piece is self._unknown else 1
+                    last_pieces.append(spelling)
+                    counts.append(counts[start] + tokens)
+        return counts[-1]
+
+    def _stay_apart(self, left: str, right: str) -> bool:
+        symbols = list(left + right)
+        while len(symbols) > 1:
+            priorities = [self._priorities.get(first + second, -math.inf) for first, second in zip(symbols, symbols[1:])]
+            if (highest := max(priorities)) == -math.inf:
+                break
+            at = priorities.index(highest)
+            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
+        return symbols == ([left, right] if left else [right])
+
+    def _unknown_tokens(self, character: str, follows_unknown: bool) -> int:
+        return len(character.encode()) if self._byte_fallback else int(not follows_unknown)
+
+    def _matches(self, text: str) -> Iterator[Match]:
+        return self._automaton.iter(text) if self._characters.issuperset(text) else self._with_unknown(text)
+
+    def _with_unknown(self, text: str) -> Iterator[Match]:
+        matches = self._automaton.iter(text)
         match = next(matches, None)
         for last, character in enumerate(text):
             while match and match[0] == last:
@@ -72,31 +119,43 @@ class UnigramCounter:
 
 
 def count_tokens(docs: DataFrame, model_file: str | Path) -> DataFrame:
-    """``docs`` with ``n_tokens``, the length of ``text`` under the pieces and scores of a SentencePiece model.
+    """``docs`` with ``n_unigram_tokens`` and ``n_bpe_tokens``, the lengths of ``text`` under a SentencePiece model.
 
-    The text is normalised as the model prescribes, and no start or end token is added. The vocabulary is always
-    read as a unigram model, so for a file of another kind the count only approximates that of its own algorithm.
+    The text is normalised as the model prescribes, and no start or end token is added. For a unigram model the first
+    count is the tokenizer's own, and the second is null. For a byte-pair model the first is that of a unigram
+    tokenizer with its pieces and :func:`zipf_scores`, and the second is the tokenizer's own.
 
     Null and empty texts have no tokens, and a text of any length counts in full. Every row gives one row, whatever
-    its id, and nothing is shuffled. Other columns are kept, except that ``n_tokens`` is replaced.
+    its id, and nothing is shuffled. Other columns are kept, except that these two are replaced.
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(model_file).read_bytes())
-    return docs.withColumn("n_tokens", list_udf(docs.sparkSession, partial(_count, model), "long")(text_of("text")))
+    counts = list_udf(docs.sparkSession, partial(_count, model), "array<long>")(text_of("text"))
+    return docs.withColumns({"n_unigram_tokens": counts[0], "n_bpe_tokens": counts[1]})
 
 
 def piece_scores(model: SentencePieceProcessor) -> dict[str, float]:
-    """The pieces that can match text, with their scores."""
+    """The pieces that can match text, with their scores: log-probabilities, or in a byte-pair model whole ranks."""
     special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
     ordinary = [piece for piece in range(len(model)) if not any(is_kind(piece) for is_kind in special)]
     return {model.id_to_piece(piece): model.get_score(piece) for piece in ordinary}
 
 
+def zipf_scores(priorities: Mapping[str, float]) -> dict[str, float]:
+    """Log-probabilities by Zipf's law for pieces that are only ranked, in the single precision of model files."""
+    weights = 1 / np.arange(1, len(priorities) + 1)
+    scores = np.log(weights / weights.sum()).astype(np.float32)
+    return dict(zip(sorted(priorities, key=priorities.get, reverse=True), scores.tolist()))
+
+
 @lru_cache(maxsize=1)
-def _load(content: bytes) -> tuple[SentencePieceProcessor, UnigramCounter]:
+def _load(content: bytes) -> tuple[SentencePieceProcessor, TokenCounter]:
     model = SentencePieceProcessor(model_proto=content)
-    return model, UnigramCounter(piece_scores(model), byte_fallback=model.is_byte(model.piece_to_id("<0x00>")))
+    scores, byte_fallback = piece_scores(model), model.is_byte(model.piece_to_id("<0x00>"))
+    if all(score.is_integer() for score in scores.values()):
+        return model, TokenCounter(zipf_scores(scores), byte_fallback, merge_priorities=scores)
+    return model, TokenCounter(scores, byte_fallback)
 
 
-def _count(content: Broadcast, texts: list[str]) -> list[int]:
+def _count(content: Broadcast, texts: list[str]) -> list[tuple[int, int | None]]:
     model, counter = _load(content.value)
     return [counter.count(model.normalize(text)) for text in texts]
