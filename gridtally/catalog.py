@@ -4,6 +4,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -13,13 +14,17 @@ Job = Callable[..., DataFrame]
 
 
 def jobs() -> dict[str, Job]:
-    """Every public function in :mod:`gridtally.plans` that takes a session and a folder of input tables."""
-    modules = [import_module(f"{plans.__name__}.{module.name}") for module in pkgutil.iter_modules(plans.__path__)]
+    """The jobs of :mod:`gridtally.plans`."""
+    return jobs_in(*[import_module(f"{plans.__name__}.{part.name}") for part in pkgutil.iter_modules(plans.__path__)])
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """Every public function of some modules that needs only a session and a folder of input tables."""
     return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and parameters(function)[:2] == ["spark", "data_dir"]
+        if not name.startswith("_") and _required(function) == ["spark", "data_dir"]
     }
 
 
@@ -31,3 +36,7 @@ def parameters(job: Job) -> list[str]:
 def purpose(job: Job) -> str:
     """What a job does, in one line."""
     return inspect.getdoc(job).partition("\n")[0]
+
+
+def _required(job: Job) -> list[str]:
+    return [name for name, given in inspect.signature(job).parameters.items() if given.default is given.empty]

@@ -2,50 +2,51 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from pathlib import Path
 
 from gridtally import catalog
 from gridtally.rules import DEFAULT_RULES, Rules
-from gridtally.session import build_session, single_machine
+from gridtally.session import build_session, scratch_space, single_machine
 from gridtally.sources.outputs import Output, OutputFolder
 
 CHECKS_FAILED = 1
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, catalog.Job] | None = None) -> int:
     """Run the command line. The exit status is 1 when a job withholds its output because checks failed."""
-    options = _parser().parse_args(arguments)
+    options = _parser(jobs or catalog.jobs()).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     return options.command(options)
 
 
-def _list_jobs(_: argparse.Namespace) -> int:
-    for name, job in sorted(catalog.jobs().items()):
+def _list_jobs(options: argparse.Namespace) -> int:
+    for name, job in sorted(options.jobs.items()):
         print(f"{name:32}{catalog.purpose(job)}")
     return 0
 
 
 def _run_job(options: argparse.Namespace) -> int:
-    job = catalog.jobs()[options.job]
+    job = options.jobs[options.job]
     rules = Rules.from_toml(options.rules.read_text(encoding="utf-8")) if options.rules else DEFAULT_RULES
     spark = build_session(f"gridtally {options.job}", single_machine(options.cores) if options.cores else None)
     folder = OutputFolder.of(spark, options.out, options.job)
     offered = {"out_dir": folder.location.path, "rules": rules}
-    result = job(spark, options.data, **{name: offered[name] for name in catalog.parameters(job) if name in offered})
-
-    folder.write(Output("result", result, options.format)).show(options.show, truncate=60)
+    with scratch_space(spark):
+        result = job(spark, options.data, **{name: offered[name] for name in offered.keys() & catalog.parameters(job)})
+        folder.write(Output("result", result, options.format)).show(options.show, truncate=60)
     return CHECKS_FAILED if folder.failed_checks else 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="gridtally", description="Rate usage and reconcile delivery bills.")
+def _parser(jobs: Mapping[str, catalog.Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="gridtally", description="Run Spark jobs on a folder of tables.")
+    parser.set_defaults(jobs=jobs)
     commands = parser.add_subparsers(required=True)
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list_jobs)
 
     run = commands.add_parser("run", help="run a job and store its result")
-    run.add_argument("job", choices=sorted(catalog.jobs()), metavar="JOB", help="a name that 'list' shows")
+    run.add_argument("job", choices=sorted(jobs), metavar="JOB", help="a name that 'list' shows")
     run.add_argument("--data", required=True, help="the folder of input tables")
     run.add_argument("--out", help="the output folder (default: a new one under spark.checkpoint.dir)")
     run.add_argument("--rules", type=Path, help="a TOML file with business settings")

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+_SCRATCH: ContextVar[list[str]] = ContextVar("scratch folders")
+
 
 def build_session(app_name: str = "gridtally", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the command line. A cluster's master and size come from ``spark-submit``."""
@@ -97,15 +100,39 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/gridtally/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a ``with`` block, the interim results that were stored within it.
+
+    DataFrames that were built in the block may read those results, so write or collect them before it ends.
+    """
+    token = _SCRATCH.set(made := [])
+    try:
+        yield
+    finally:
+        _SCRATCH.reset(token)
+        for folder in map(getattr(spark._jvm, "org.apache.hadoop.fs.Path"), made):
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A new path for an interim result, which lasts as long as the enclosing :func:`scratch_space`, if there is one."""
+    path = new_folder(spark, "scratch")
+    _SCRATCH.get([]).append(path)
+    return path
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and keep them, with their partitions and order, safe from the loss of executors."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    kept = rows.checkpoint()
+    _SCRATCH.get([]).append(kept._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get())
+    return kept
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a scratch table, whose readers can prune columns and know its true size."""
-    path = new_folder(rows.sparkSession, "scratch")
+    path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
@@ -115,5 +142,5 @@ def concurrently(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     if len(actions) <= 1:
         return [action() for action in actions]
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -37,3 +37,11 @@ def test_failed_checks_give_a_failing_exit_status(messy_extract, out):
 def test_an_unknown_job_is_refused():
     with pytest.raises(SystemExit):
         main(["run", "no_such_job", "--data", "anywhere"])
+
+
+def test_a_finished_run_leaves_only_its_outputs(spark, spotless_extract, out):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = {path for path in shared.rglob("*") if path.is_file()}
+    assert main(["run", "prepare_reporting_outputs", "--data", spotless_extract, "--out", out.location.path]) == 0
+    assert {path for path in shared.rglob("*") if path.is_file()} == before
+    assert out.read("result").count() > 16
