@@ -1,9 +1,11 @@
 """Joins that hold up when one key has a large share of the rows, and broadcast only after a size check."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.logic import first_label
@@ -19,6 +21,21 @@ _MOST_HOT_KEYS = 1_000
 _SLICES_PER_PARTITION = 8
 _SALT = "_salt"
 _RECORD_IDS = ("system_line_id", "consumption_id", "received_at")
+_FILTER_WORDS = 1 << 21
+
+
+class Skew(NamedTuple):
+    """What a sample shows of a table's keys.
+
+    ``slices`` says, by a key's 64-bit hash, into how many parts to cut each key that would fill half a shuffle
+    partition. ``has_heavy_copies`` says that the copies of a single record would.
+    """
+
+    slices: dict[int, int]
+    has_heavy_copies: bool
+
+
+_PROBES: WeakKeyDictionary[SparkSession, dict[tuple[int, ...], Skew]] = WeakKeyDictionary()
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -42,12 +59,11 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     if can_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
 
-    if hot_keys := salts_for_hot_keys(facts, keys):
-        salt_count = F.coalesce(F.try_element_at(salt_map(hot_keys), F.xxhash64(*keys)), F.lit(1))
-        # Ids spread different records, and the partition spreads exact copies. Unlike a random number, both
-        # are the same when a lost task is run again.
-        ids = [column for column in _RECORD_IDS if column in facts.columns] or facts.columns[:1]
-        facts = facts.withColumn(_SALT, F.pmod(F.hash(*ids, F.spark_partition_id()), salt_count))
+    if (skew := probe(facts, keys)).slices:
+        salt_count = F.coalesce(F.try_element_at(salt_map(skew.slices), F.xxhash64(*keys)), F.lit(1))
+        # Only the partition can spread exact copies, but Spark pushes no filter past it, so it is a last resort.
+        spread = [*_record_ids(facts), *([F.spark_partition_id()] if skew.has_heavy_copies else [])]
+        facts = facts.withColumn(_SALT, F.pmod(F.hash(*spread), salt_count))
         dimension = dimension.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salt_count - 1)))
         keys.append(_SALT)
     # If one partition's share of the dimension is within the limit, it is hashed and the facts need no sort.
@@ -61,42 +77,63 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if can_broadcast(rows) else materialize(rows)
 
 
-def salts_for_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """Into how many slices to cut each key that would fill half a shuffle partition, by the key's 64-bit hash.
+def reduce_by_key(rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply steps that group by ``keys`` and further columns, such as dropping copies and summing, in one shuffle.
 
-    Should there be more than a thousand such keys, the rest have under a thousandth of the rows each, and join
-    unsalted.
+    Rows are shuffled by the keys alone, and every step then finds its groups in place. The few keys that are too
+    heavy for a task are kept out of that shuffle: their rows take each step's own, finer one.
     """
-    counts = (
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(_PROBE_FRACTION, seed=0)
-        .rollup("key_hash")
-        .agg(F.count("*").alias("rows"))
-        .where(F.col("rows") >= _FEWEST_PROBED_HOT_ROWS)
-    )
-    heaviest = dict(counts.orderBy(F.desc("rows")).take(_MOST_HOT_KEYS + 1))
-    partition_rows = heaviest.pop(None, 0) / shuffle_partitions(rows.sparkSession)
-    return {
-        key_hash: math.ceil(_SLICES_PER_PARTITION * count / partition_rows)
-        for key_hash, count in heaviest.items()
-        if count > partition_rows / 2
-    }
+    if can_broadcast(rows) or not (heavy := probe(rows, keys).slices):
+        return reduce(rows.repartition(*keys))
+    is_heavy = F.xxhash64(*keys).isin(list(heavy))
+    return reduce(rows.where(~is_heavy).repartition(*keys)).unionByName(reduce(rows.where(is_heavy)))
+
+
+def probe(rows: DataFrame, keys: Sequence[str]) -> Skew:
+    """Find the heavy keys in a sample. A session probes the same rows only once.
+
+    Should there be more than a thousand such keys, the rest have under a thousandth of the rows each, and stay whole.
+    """
+    hashes = rows.select(F.xxhash64(*keys).alias("key"), F.xxhash64(*_record_ids(rows)).alias("record"))
+    partitions, known = shuffle_partitions(rows.sparkSession), _PROBES.setdefault(rows.sparkSession, {})
+    subject = hashes.semanticHash(), source_bytes(rows), partitions
+    if subject not in known:
+        counts = hashes.sample(_PROBE_FRACTION, seed=0).rollup("key", "record").agg(F.count("*").alias("rows"))
+        heaviest = counts.where(F.col("rows") >= _FEWEST_PROBED_HOT_ROWS).orderBy(F.desc("rows")).take(_MOST_HOT_KEYS)
+        partition_rows = heaviest[0].rows / partitions if heaviest else 0
+        heavy = [group for group in heaviest if group.key is not None and group.rows > partition_rows / 2]
+        known[subject] = Skew(
+            {key: math.ceil(_SLICES_PER_PARTITION * n / partition_rows) for key, record, n in heavy if record is None},
+            any(group.record is not None for group in heavy),
+        )
+    return known[subject]
+
+
+def _record_ids(rows: DataFrame) -> list[str]:
+    return [column for column in _RECORD_IDS if column in rows.columns] or rows.columns[:1]
 
 
 def salt_map(hot_keys: Mapping[int, int]) -> Column:
-    """:func:`salts_for_hot_keys` as a map literal."""
+    """The ``slices`` of a :func:`probe` as a map literal."""
     entries = ", ".join(f"{key_hash}L, {count}" for key_hash, count in (hot_keys or {0: 1}).items())
     return F.expr(f"map({entries})")
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop at the scan the rows that a later join with ``wanted`` would drop, if its keys can be broadcast.
+    """Drop at the scan, without a shuffle, rows that a later join with ``wanted`` would drop.
 
-    Otherwise all rows go on, because filtering them would cost the very shuffle that it is meant to save.
+    Keys within the broadcast limit drop all such rows. More keys make a Bloom filter of 2^21 words at most, which
+    lets through the more of them the more keys it holds, and never drops a wanted row.
     """
-    if not can_broadcast(wanted):
-        return rows
-    return rows.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
+    if can_broadcast(wanted):
+        return rows.join(F.broadcast(wanted.select(*keys)), list(keys), "left_semi")
+    key_hash, one = F.xxhash64(*keys), F.lit(1).cast("long")
+    word = F.pmod(key_hash, F.lit(_FILTER_WORDS))
+    first, second = (F.call_function("shiftleft", one, F.shiftright(key_hash, skip).cast("int")) for skip in (40, 50))
+    bits = first.bitwiseOR(second)
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    may_be_wanted = (word == F.col("_word")) & (F.bit_count(bits.bitwiseAND(F.col("_bits"))) >= F.bit_count(bits))
+    return rows.join(F.broadcast(words), may_be_wanted, "left_semi")
 
 
 def match_sides(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

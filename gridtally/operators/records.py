@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from gridtally.operators.joins import reduce_by_key
+
 
 def once(rows: DataFrame, *columns: str) -> DataFrame:
     """The given columns, by default all, with redelivered copies counted once. They must include the record's id.
@@ -18,6 +20,11 @@ def once(rows: DataFrame, *columns: str) -> DataFrame:
     return chosen.dropDuplicates([field.name for field in chosen.schema if not isinstance(field.dataType, DecimalType)])
 
 
+def once_by_bill(lines: DataFrame) -> DataFrame:
+    """:func:`once` for billed lines, leaving each bill's lines together, so that summing them moves no line again."""
+    return reduce_by_key(lines, ["consumption_id"], once)
+
+
 def latest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Per key, the row that is highest in ``order_by``.
 

@@ -9,7 +9,7 @@ from importlib import resources
 
 from pyspark.sql import DataFrame
 
-from gridtally.operators.joins import broadcast_if_small, can_broadcast, salt_map, salts_for_hot_keys
+from gridtally.operators.joins import broadcast_if_small, can_broadcast, probe, salt_map
 from gridtally.rules import DEFAULT_RULES, Rules
 from gridtally.session import materialize
 from gridtally.sources.tables import Tables
@@ -32,7 +32,7 @@ def register_views(
 
     Views named in ``stored`` are computed now, once, for callers that will read them several times.
     """
-    hot_keys = {} if can_broadcast(tables.connections) else salts_for_hot_keys(tables.usage, ["icp_id"])
+    hot_keys = {} if can_broadcast(tables.connections) else probe(tables.usage, ["icp_id"]).slices
     parameters = {
         "materiality": rules.materiality,
         "band_tolerance": rules.band_tolerance,

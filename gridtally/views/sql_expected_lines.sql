@@ -6,12 +6,7 @@ WITH register AS (
     FROM (SELECT DISTINCT icp_id, retailer_id, price_category_code, region FROM icp_master)
 ),
 sliced AS (
-    SELECT
-        *,
-        pmod(
-            hash(consumption_id, received_at, spark_partition_id()),
-            coalesce(try_element_at(:slices, xxhash64(icp_id)), 1)
-        ) AS slice
+    SELECT *, pmod(hash(consumption_id, received_at), coalesce(try_element_at(:slices, xxhash64(icp_id)), 1)) AS slice
     FROM monthly_consumption
 ),
 versions AS (
