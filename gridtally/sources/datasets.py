@@ -20,7 +20,7 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_WRITE_OPTIONS = {
+WRITE_OPTIONS = {
     "csv": _CSV_DIALECT | {"lineSep": "\n", "emptyValue": "", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 }
 _READ_OPTIONS = {"csv": _CSV_DIALECT | {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False}}
@@ -76,19 +76,19 @@ def write_table(
         format=file_format,
         mode="errorifexists",
         partitionBy=list(partition_by) or None,
-        **_WRITE_OPTIONS.get(file_format, {}) | {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True},
+        **WRITE_OPTIONS.get(file_format, {}) | {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True},
     )
     return version
 
 
 def read_table(
-    spark: SparkSession, paths: str | list[str], schema: StructType | str, file_format: str = "parquet"
+    spark: SparkSession, paths: str | list[str], schema: StructType | str, file_format: str = "parquet", **options: bool
 ) -> DataFrame:
-    """Scan files or folders against a declared schema.
+    """Scan files or folders that have exactly the declared schema, such as those of :func:`write_table`.
 
     In CSV an empty field is null, and a wrong header or a value that does not fit its type fails the read.
     """
-    return spark.read.load(paths, format=file_format, schema=schema, **_READ_OPTIONS.get(file_format, {}))
+    return spark.read.load(paths, format=file_format, schema=schema, **_READ_OPTIONS.get(file_format, {}) | options)
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, file_format: str, **options: object) -> DataFrame:

@@ -1,10 +1,13 @@
 """Paths on the Hadoop file systems of a session: local disks, HDFS and object stores alike."""
 
+import hashlib
 from functools import cached_property
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from gridtally.functions.digests import content_digest
+
 
 class Location:
     """A file or folder. It offers no way to delete, so that no job can destroy evidence."""
@@ -38,6 +41,13 @@ class Location:
         """When this file or folder last changed, in milliseconds since 1970."""
         return self._file_system.getFileStatus(self._hadoop_path).getModificationTime()
 
+    def fingerprint(self) -> str:
+        """A short name that changes with the path, size or modification time of this file or any in this folder."""
+        if not self.is_folder():
+            return hashlib.sha256(f"{self.path} {self.size()} {self.modified_at()}".encode()).hexdigest()[:16]
+        files = self.spark.read.load(self.path, format="binaryFile", recursiveFileLookup=True)
+        return files.agg(content_digest(["path", "length", "modificationTime"])).first()[0]
+
     def make_folder(self) -> None:
         """Create this folder and any missing parents."""
         self._file_system.mkdirs(self._hadoop_path)

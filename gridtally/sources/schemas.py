@@ -162,3 +162,20 @@ TABLES = {
     "rebill_detail": REBILL_LINES,
     "audited_bills": AUDITS,
 }
+
+# The columns that a delivered CSV file may lack, and what they then read as. Without times of arrival, all rows count
+# as having arrived together.
+OPTIONAL_COLUMNS = {
+    **dict.fromkeys(["received_at", "issued_at", "posted_at"], "1970-01-01"),
+    **dict.fromkeys(["source", "line_note", "auditor_note"]),
+}
+
+# The columns without which a row of the control run's tables means nothing.
+NEVER_NULL = {
+    "price_schedule": [name for name in PRICE_SCHEDULE.names if name not in ("effective_to", "source")],
+    "retailer_master": ["retailer_id"],
+    "icp_master": ["icp_id"],
+    "monthly_consumption": ["consumption_id", "icp_id", "billing_month"],
+    "system_billing": ["consumption_id", "icp_id", "billing_month"],
+    "system_billing_detail": ["system_line_id", "consumption_id", "icp_id", "billing_month", "component_name"],
+}

@@ -1,8 +1,11 @@
 """The input tables of a billing extract, found by name in one folder."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.sources import schemas
+from gridtally.sources.csv_files import read_delivered
 from gridtally.sources.datasets import read_table
 from gridtally.sources.locations import Location
 
@@ -12,7 +15,8 @@ FILE_FORMATS = ("parquet", "csv")
 class Tables:
     """Lazy scans of ``<folder>/<table>.parquet``, or of ``<table>.csv`` where there is no Parquet.
 
-    Each may be a file or a folder of files. Rows are as delivered: copies and superseded versions are still there.
+    Each may be a file or a folder of files, or come in yearly parts such as ``price_schedule_2026.csv``. Rows are as
+    delivered: copies and superseded versions are still there.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -20,26 +24,34 @@ class Tables:
         self.folder = Location(spark, folder)
         self._scans: dict[str, DataFrame] = {}
 
-    def locate(self, table: str) -> tuple[Location, str]:
-        """Where a table is, and its file format."""
-        for file_format in FILE_FORMATS:
-            files = self.folder / f"{table}.{file_format}"
-            if files.exists():
-                return files, file_format
+    def locate(self, table: str) -> tuple[list[Location], str]:
+        """Where the parts of a table are, and their file format."""
+        if found := self._find(table):
+            return found
         raise FileNotFoundError(f"{self.folder.path} has neither {table}.parquet nor {table}.csv")
 
     def read(self, table: str) -> DataFrame:
         """A table under its declared schema. Its files are listed once, so every use sees the same rows."""
         if table not in self._scans:
-            files, file_format = self.locate(table)
-            self._scans[table] = read_table(self.spark, files.path, schemas.TABLES[table], file_format)
+            parts, file_format = self.locate(table)
+            paths, schema = [part.path for part in parts], schemas.TABLES[table]
+            if file_format == "csv":
+                self._scans[table] = read_delivered(self.spark, paths, schema, schemas.OPTIONAL_COLUMNS)
+            else:
+                self._scans[table] = read_table(self.spark, paths, schema)
         return self._scans[table]
 
-    def fingerprint(self) -> str:
-        """A line per table that changes when its files do. Object stores keep no times for folders, only sizes."""
-        names = {f"{table}.{file_format}" for table in schemas.TABLES for file_format in FILE_FORMATS}
-        present = [self.folder / name for name in self.folder.glob("*") if name in names]
-        return "".join(f"{it.path} {it.size()} {'' if it.is_folder() else it.modified_at()}\n" for it in present)
+    def fingerprint(self, *tables: str) -> str:
+        """A short name that changes whenever a file of the named tables, by default all that are there, does."""
+        parts = [part for table in tables or schemas.TABLES if (found := self._find(table)) for part in found[0]]
+        return hashlib.sha256(" ".join(part.fingerprint() for part in parts).encode()).hexdigest()[:16]
+
+    def _find(self, table: str) -> tuple[list[Location], str] | None:
+        for stem in (table, f"{table}_{'[0-9]' * 4}"):
+            for file_format in FILE_FORMATS:
+                if names := self.folder.glob(f"{stem}.{file_format}"):
+                    return [self.folder / name for name in names], file_format
+        return None
 
     def replacing(self, **tables: DataFrame) -> "Tables":
         """The same extract with some tables, by their file names, taken from elsewhere."""
