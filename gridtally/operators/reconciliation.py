@@ -5,12 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions.logic import first_label, is_true
+from gridtally.functions.logic import first_label, is_true, unless_false
 from gridtally.functions.money import beyond, cents, money
 from gridtally.operators import quality
-from gridtally.operators.joins import match_sides
+from gridtally.operators.joins import LEFT_ONLY, match_sides
 from gridtally.operators.rating import BILL_DESCRIPTION
-from gridtally.operators.records import once
+from gridtally.operators.records import once_by_bill
+from gridtally.operators.root_causes import diagnose
 from gridtally.rules import DEFAULT_RULES, Rules
 
 PASS, REVIEW = "PASS", "REVIEW"
@@ -81,11 +82,26 @@ def line_totals(distinct_lines: DataFrame) -> DataFrame:
     )
 
 
-def statement_rollup(lines: DataFrame, statements: DataFrame, only_breaks: bool = True) -> DataFrame:
-    """Each bill's billed lines totalled beside its statement; by default only where the two disagree."""
-    compare = quality.check_rollup if only_breaks else quality.compare_rollup
+def statement_rollup(lines: DataFrame, statements: DataFrame) -> DataFrame:
+    """The bills whose statement is not the total of their billed lines."""
     amounts = ("system_charge_unrounded", "system_billed_amount_unrounded")
-    return compare(_distinct_charges(lines), statements, ["consumption_id"], *amounts)
+    return quality.check_rollup(_distinct_charges(lines), statements, ["consumption_id"], *amounts)
+
+
+def with_line_summary(matched: DataFrame, summary: DataFrame) -> DataFrame:
+    """Add the summary of their lines to bills with a ``match_status``, and ``breaks_rollup`` where it is not stated.
+
+    Bills that have nothing but lines are added, with a null status.
+    """
+    is_billed = F.isnotnull("line_count") | (F.col("match_status") != LEFT_ONLY)
+    disagrees = unless_false(F.col("system_billed_amount_unrounded") != F.col("line_sum"))
+    return matched.join(summary, "consumption_id", "full").withColumn("breaks_rollup", is_billed & disagrees)
+
+
+def examine_bills(reconciled: DataFrame, summary: DataFrame) -> DataFrame:
+    """Reconciled bills :func:`with_line_summary` and their root cause."""
+    examined = diagnose(with_line_summary(reconciled, summary))
+    return examined.select(*RECONCILIATION_COLUMNS, "line_count", "line_sum", "breaks_rollup")
 
 
 def compare_results(
@@ -116,4 +132,4 @@ def needs_review() -> Column:
 
 
 def _distinct_charges(lines: DataFrame) -> DataFrame:
-    return once(lines, "system_line_id", "consumption_id", "system_charge_unrounded")
+    return once_by_bill(lines.select("system_line_id", "consumption_id", "system_charge_unrounded"))

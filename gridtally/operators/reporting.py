@@ -22,6 +22,16 @@ LEVELS = {
 }
 LEVEL_COLUMNS = tuple(column for keys in LEVELS.values() for column in keys)
 
+# What the summaries read of the reconciled bills.
+SUMMARISED_COLUMNS = (
+    *LEVEL_COLUMNS,
+    "total_kwh",
+    "expected_delivery_charge_unrounded",
+    "system_billed_amount_unrounded",
+    "billing_variance_unrounded",
+    "validation_status",
+)
+
 BREAKDOWN_DIMENSIONS = ("retailer_id", "billing_month", "price_category_code", "detected_issue_type", "priority")
 
 _RATE_PART_REVENUES = {

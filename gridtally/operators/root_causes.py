@@ -16,7 +16,7 @@ from gridtally.functions.logic import differs, first_label, is_true
 from gridtally.functions.money import QUANTITY, money
 from gridtally.functions.slots import SLOT_GROUP, repeats_a_slot, with_slots
 from gridtally.operators.joins import RIGHT_ONLY, broadcast_if_small, lookup, measured
-from gridtally.operators.records import once
+from gridtally.operators.records import once, once_by_bill
 from gridtally.rules import DEFAULT_RULES, Rules
 
 NO_ISSUE = "NO_ISSUE"
@@ -119,24 +119,48 @@ def line_evidence(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     hashes do. Those ignore copies and are of fixed size, so the largest table shrinks to about a row per bill
     before its first shuffle, unsorted. A hash is compared only within its own bill.
     """
+    return _summarise(_findings(lines, rules)).select("consumption_id", "evidence")
+
+
+def line_summary(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Per billed bill, its :func:`line_evidence` with the ``line_count`` and ``line_sum`` of its different lines.
+
+    Sums cannot ignore copies, so here the lines are shuffled: once, by bill, and with only these findings.
+    """
+    return _summarise(once_by_bill(_findings(lines, rules)))
+
+
+def _findings(lines: DataFrame, rules: Rules) -> DataFrame:
+    return lines.select(
+        *COMPONENT_KEY,
+        "system_line_id",
+        "system_charge_unrounded",
+        "applied_price_year",
+        "applied_price_category_code",
+        F.when(is_fixed_charge(), F.col("system_quantity").cast(QUANTITY)).alias("billed_days"),
+        has_calculation_error(rules.calculation_tolerance).alias("miscalculated"),
+    )
+
+
+def _summarise(findings: DataFrame) -> DataFrame:
     is_known = F.isnull("other_name")
     applied = {
         "year": F.when(is_known, F.xxhash64(F.col("applied_price_year").cast("int"))),
         "category": F.when(is_known, F.xxhash64("applied_price_category_code")),
-        "days": F.when(is_fixed_charge(), F.xxhash64(F.col("system_quantity").cast(QUANTITY))),
+        "days": F.when(is_fixed_charge(), F.xxhash64("billed_days")),
     }
-    hashed = with_slots(lines).select(
-        "*",
-        has_calculation_error(rules.calculation_tolerance).alias("miscalculated"),
-        *[value.alias(f"{end}_{name}") for name, value in applied.items() for end in ("min", "max")],
+    hashed = with_slots(findings).withColumns(
+        {f"{end}_{name}": value for name, value in applied.items() for end in ("min", "max")}
+        | {"line_count": F.lit(1), "line_sum": F.col("system_charge_unrounded")}
     )
     extremes = {"miscalculated": "max"} | {f"{end}_{name}": end for name in applied for end in ("min", "max")}
     folded = [F.expr(f"{end}({column}) AS {column}") for column, end in extremes.items()]
+    totals = F.sum("line_count").alias("line_count"), money(F.sum("line_sum")).alias("line_sum")
     return (
         hashed.groupBy(*SLOT_GROUP)
-        .agg(repeats_a_slot().alias("repeated"), *folded)
+        .agg(repeats_a_slot().alias("repeated"), *folded, *totals)
         .groupBy("consumption_id")
-        .agg(F.struct(F.max("repeated").alias("repeated"), *folded).alias("evidence"))
+        .agg(F.struct(F.max("repeated").alias("repeated"), *folded).alias("evidence"), *totals)
     )
 
 
@@ -156,7 +180,7 @@ def diagnose(reconciled: DataFrame) -> DataFrame:
     """Replace the :func:`line_evidence` that reconciled bills carry by their ``detected_issue_type``."""
     return (
         reconciled.withColumns(_flags(F.col("match_status") != RIGHT_ONLY))
-        .withColumn("detected_issue_type", F.when(F.isnotnull("evidence"), _cause()))
+        .withColumn("detected_issue_type", F.when(F.isnotnull("evidence") & F.isnotnull("match_status"), _cause()))
         .drop("evidence", *CAUSE_FLAGS.values())
     )
 

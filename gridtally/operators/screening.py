@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.functions.logic import all_labels, any_of, is_true, unless_false
+from gridtally.functions.logic import all_labels, any_of, is_true
 from gridtally.functions.months import in_force
 from gridtally.functions.readings import reading_faults
-from gridtally.operators.joins import LEFT_ONLY, RIGHT_ONLY, broadcast_if_small, match_sides
-from gridtally.operators.reconciliation import STATEMENT_AMOUNTS, stated_amounts, statement_rollup
+from gridtally.operators.conflicts import checked_statements, conflict_faults
+from gridtally.operators.joins import BOTH, LEFT_ONLY, broadcast_if_small, match_sides
+from gridtally.operators.reconciliation import STATEMENT_AMOUNTS, with_line_summary
 from gridtally.operators.records import once
-from gridtally.operators.root_causes import line_evidence
+from gridtally.operators.root_causes import line_summary
 from gridtally.rules import DEFAULT_RULES, Rules
 
 BATCH_KEY = ("retailer_id", "billing_month")
@@ -35,21 +36,18 @@ def screen_bills(
 ) -> DataFrame:
     """One row for every bill that any input mentions; ``reasons`` says why it cannot be published, if so.
 
-    To the faults of its usage come a missing side and a statement that disagrees with its own lines. The row
-    also holds the stated amounts and the evidence of the lines, so reconciling it needs no further shuffle.
+    To the faults of its usage come a missing side, a statement that disagrees with its own lines, and rows that
+    contradict one another. The row also holds the stated amounts and the evidence of the lines, so reconciling it
+    needs no further shuffle.
     """
-    billed = (
-        statement_rollup(lines, statements, only_breaks=False)
-        .join(stated_amounts(statements), "consumption_id", "left")
-        .join(line_evidence(lines, rules), "consumption_id", "left")
-    )
+    matched = match_sides(screened_usage, checked_statements(statements), ["consumption_id"])
     faults = {
-        "NO_USAGE": F.col("match_status") == RIGHT_ONLY,
-        "NO_BILLED_AMOUNT": F.isnull("stated_amount"),
-        "ROLLUP_MISMATCH": (F.col("match_status") != LEFT_ONLY) & unless_false(F.col("difference") != 0),
+        "NO_USAGE": ~is_true(F.col("match_status").isin(BOTH, LEFT_ONLY)),
+        "NO_BILLED_AMOUNT": F.isnull("system_billed_amount_unrounded"),
+        "ROLLUP_MISMATCH": F.col("breaks_rollup"),
     }
-    reasons = F.btrim(F.concat_ws(",", "reasons", all_labels(faults)), F.lit(","))
-    bills = match_sides(screened_usage, billed, ["consumption_id"]).withColumn("reasons", reasons)
+    reasons = F.btrim(F.concat_ws(",", "reasons", all_labels(faults | conflict_faults())), F.lit(","))
+    bills = with_line_summary(matched, line_summary(lines, rules)).withColumn("reasons", reasons)
     return bills.select(*screened_usage.columns, *STATEMENT_AMOUNTS, "match_status", "evidence")
 
 

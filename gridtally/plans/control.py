@@ -1,4 +1,4 @@
-"""The whole revenue control, from raw inputs to published monthly figures, in its three forms."""
+"""The whole revenue control, from raw inputs to published monthly figures, in its several forms."""
 
 from contextlib import suppress
 
@@ -10,11 +10,26 @@ from gridtally.operators import reporting
 from gridtally.operators.reconciliation import needs_review
 from gridtally.operators.records import stack
 from gridtally.plans import stages
-from gridtally.plans.runs import ControlRun, RunStopped, StrictRun
+from gridtally.plans.runs import ControlRun, DeliveryRun, RunStopped, StrictRun
 from gridtally.rules import DEFAULT_RULES, Rules
 from gridtally.sources.outputs import OutputFolder
 from gridtally.sources.tables import Tables
 
+_PUBLISHED_COLUMNS = (
+    "icp_id",
+    "retailer_id",
+    "price_category_code",
+    "region",
+    "billing_month",
+    "price_year",
+    "total_kwh",
+    "expected_delivery_charge_unrounded",
+    "system_billed_amount_unrounded",
+    "billing_variance_unrounded",
+    "validation_status",
+    "detected_issue_type",
+)
+
 
 def revenue_control_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
@@ -32,6 +47,25 @@ def revenue_control_run(
     return reporting.level_rows(run.published("reporting", "summary"), "month")
 
 
+def run_from_csv_extract(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Run the revenue control on an extract as it was delivered, and say of every bill whether it was published.
+
+    The files are parsed once, into ``delivery``. Rows that lack a required value are set aside there as rejected,
+    with their ``missing_columns``. If a stage fails its checks, no rows are returned.
+    """
+    run = DeliveryRun(Tables(spark, data_dir), OutputFolder.of(spark, out_dir, "run_from_csv_extract"), rules)
+    if run.run():
+        bills, held = run.published("reconciliation", "reconciliation"), run.published("inputs", "held_bills")
+    else:
+        bills = held = stages.diagnosed_bills(run.tables, rules).where(F.lit(False))
+    return stack(
+        bills.select("consumption_id", F.lit(True).alias("published"), *_PUBLISHED_COLUMNS),
+        held.select("consumption_id", F.lit(False).alias("published")),
+    )
+
+
 def resume_control_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:

@@ -18,14 +18,14 @@ def validate_sql_workflow(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Recompute the billing in SQL, and keep a report of eight checks of it against the main calculation."""
-    tables = Tables(spark, data_dir)
+    tables, folder = Tables(spark, data_dir), OutputFolder.of(spark, out_dir, "validate_sql_workflow")
+    folder.begin()
     views, reconciled = concurrently(
         spark,
         partial(register_views, tables, rules, stored=["sql_expected_bills"]),
         partial(materialize, stages.reconciled_bills(tables, rules).select(*outputs.PARITY_COLUMNS)),
     )
-    report = outputs.validate_sql_parity(views, reconciled, rules)
-    return OutputFolder.of(spark, out_dir, "validate_sql_workflow").publish_if_valid(report)
+    return folder.publish_if_valid(outputs.validate_sql_parity(views, reconciled, rules))
 
 
 def compare_results(spark: SparkSession, data_dir: str) -> DataFrame:

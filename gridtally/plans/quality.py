@@ -17,8 +17,9 @@ from gridtally.operators.records import once, stack
 from gridtally.plans import stages
 from gridtally.rules import DEFAULT_RULES, Rules
 from gridtally.session import concurrently
-from gridtally.sources.outputs import OutputFolder
+from gridtally.sources.outputs import Output, OutputFolder
 from gridtally.sources.tables import Tables
+from gridtally.suites import inputs
 
 _USAGE_VERSION = ("consumption_id", "received_at")
 _UNIQUE_KEYS = {
@@ -47,8 +48,24 @@ def validate_inputs(
 
     The folder's status names any failed checks, so that later stages can refuse to start.
     """
-    report = stages.input_checks(Tables(spark, data_dir), rules)
-    return OutputFolder.of(spark, out_dir, "validate_inputs").publish_if_valid(report)
+    folder = OutputFolder.of(spark, out_dir, "validate_inputs")
+    folder.begin()
+    return folder.publish_if_valid(stages.input_checks(Tables(spark, data_dir), rules))
+
+
+def explain_input_failures(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Name every key, value and month behind a failed input check, so that the data can be mended.
+
+    Writes all offenders, which are returned, and a report of the fifteen checks that names the first of each.
+    """
+    tables, folder = Tables(spark, data_dir), OutputFolder.of(spark, out_dir, "explain_input_failures")
+    folder.begin()
+    found = inputs.input_offenders(tables.retailers, tables.connections, tables.usage, tables.prices, rules)
+    offenders = folder.write(Output("offenders", found))
+    folder.publish_if_valid(inputs.explained_report(offenders, rules))
+    return offenders
 
 
 def check_control_total(spark: SparkSession, data_dir: str) -> DataFrame:

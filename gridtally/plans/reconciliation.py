@@ -1,16 +1,21 @@
 """Reconciliation: taking in the billing system's extract, comparing it bill by bill, and working off exceptions."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridtally.operators import reconciliation, work_queue
+from gridtally.functions.logic import all_labels
+from gridtally.operators import conflicts, corrections, reconciliation, screening, work_queue
+from gridtally.operators.joins import match_sides
 from gridtally.operators.records import once
 from gridtally.plans import stages
 from gridtally.rules import DEFAULT_RULES, Rules
-from gridtally.session import checkpoint
+from gridtally.session import checkpoint, materialize
 from gridtally.sources.outputs import Output, OutputFolder
 from gridtally.sources.tables import Tables
 from gridtally.sources.upserts import UpsertTable, last_write_wins
-from gridtally.suites import billing
+from gridtally.suites import billing, published
 
 
 def billed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,21 +47,80 @@ def reconcile_billing(
     """
     tables, folder = Tables(spark, data_dir), OutputFolder.of(spark, out_dir, "reconcile_billing")
     folder.begin()
-    bills, rollup_breaks = folder.write_all(
-        Output("reconciliation", stages.diagnosed_bills(tables, rules).select(*reconciliation.RECONCILIATION_COLUMNS)),
-        Output("rollup_breaks", reconciliation.statement_rollup(tables.billed_lines, tables.statements)),
+    examined = materialize(stages.examined_bills(tables, rules))
+    report = billing.validate_reconciliation(examined, tables.usage, tables.audits)
+    folder.publish_if_valid(report, always=stages.reconciliation_outputs(examined, rules))
+    return folder.read("reconciliation")
+
+
+def hold_conflicting_keys(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Reconcile an extract whose keys may carry contradictory rows, holding back every bill that one affects."""
+    folder = OutputFolder.of(spark, out_dir, "hold_conflicting_keys")
+    return reconcile_unambiguous(Tables(spark, data_dir), folder, rules)
+
+
+def reconcile_unambiguous(tables: Tables, folder: OutputFolder, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Every bill with its amounts and status, or as ``HELD`` with its ``reasons`` and without amounts.
+
+    Writes the held bills, the reconciliation of the others, and the differing rows of every conflicting key.
+    """
+    folder.begin()
+    stated = conflicts.checked_statements(tables.statements)
+    sides = match_sides(stages.checked_bills(tables), stated, ["consumption_id"])
+    reasons, is_clear = F.nullif(all_labels(conflicts.conflict_faults()), F.lit("")), F.isnull("reasons")
+    amounts = ("expected_delivery_charge_unrounded", "system_billed_amount_unrounded", "billing_variance_unrounded")
+    bills = reconciliation.with_variance(sides.withColumn("reasons", reasons), rules).select(
+        "consumption_id",
+        "reasons",
+        *[F.when(is_clear, F.col(amount)).alias(amount) for amount in amounts],
+        F.when(is_clear, F.col("validation_status")).otherwise(conflicts.HELD).alias("validation_status"),
+        F.when(is_clear, "reconciled").otherwise("held").alias("disposition"),
+    )
+    stored = folder.write(Output("bills", bills, partition_by=["disposition"]))
+
+    def held_for(reason: str) -> DataFrame:
+        return stored.where("disposition = 'held'").where(F.col("reasons").contains(reason)).select("consumption_id")
+
+    evidence = {
+        "conflicting_connections": (tables.connections, conflicts.conflicting_keys(tables.connections, ["icp_id"])),
+        "conflicting_usage": (tables.usage, held_for("USAGE_CONFLICT")),
+        "conflicting_statements": (tables.statements, held_for("STATEMENT_CONFLICT")),
+    }
+    folder.write_all(*[Output(name, partial(conflicts.conflicting_rows, *source)) for name, source in evidence.items()])
+    folder.finish()
+    return stored.drop("disposition")
+
+
+def prepare_bill_corrections(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Turn exceptions into the reversals and replacement charges that would put each bill right.
+
+    A bill with unfit usage or without a variance is written apart, with that reason. The entries are released only
+    if every corrected bill would then pass.
+    """
+    tables, folder = Tables(spark, data_dir), OutputFolder.of(spark, out_dir, "prepare_bill_corrections")
+    folder.begin()
+    screened = screening.screen_usage(stages.rated_bills(tables), tables.retailers, rules)
+    exceptions = reconciliation.reconcile_bills(screened, tables.statements, rules).where(reconciliation.needs_review())
+    no_variance = F.when(F.isnull("billing_variance_unrounded"), "NO_VARIANCE")
+    bills = materialize(exceptions.withColumn("reasons", F.btrim(F.concat_ws(",", "reasons", no_variance), F.lit(","))))
+
+    correctable, uncorrected = bills.where(screening.is_fit()), bills.where(~screening.is_fit())
+    entries, _ = folder.write_all(
+        Output("entries", partial(corrections.correcting_entries, correctable, tables.billed_lines)),
+        Output("uncorrected_bills", uncorrected.select("consumption_id", "retailer_id", "billing_month", "reasons")),
     )
-    report = billing.validate_reconciliation(bills, tables.usage, rollup_breaks, tables.audits)
-    folder.publish_if_valid(report, always=[stages.exception_output(bills, rules)])
-    return bills
+    folder.publish_if_valid(published.validate_corrections(entries, correctable, rules))
+    return entries
 
 
 def validate_reconciliation(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Run the eleven checks of the reconciliation's population, detection and amounts, without storing it."""
     tables = Tables(spark, data_dir)
-    rollup_breaks = reconciliation.statement_rollup(tables.billed_lines, tables.statements)
-    bills = stages.diagnosed_bills(tables, rules)
-    return billing.validate_reconciliation(bills, tables.usage, rollup_breaks, tables.audits)
+    return billing.validate_reconciliation(stages.examined_bills(tables, rules), tables.usage, tables.audits)
 
 
 def exception_log(
@@ -64,7 +128,7 @@ def exception_log(
 ) -> DataFrame:
     """Turn the bills that need review into a numbered work queue, written as CSV in issue order."""
     exceptions = stages.diagnosed_exceptions(Tables(spark, data_dir), rules)
-    log = work_queue.exception_log(checkpoint(exceptions.select(*reconciliation.RECONCILIATION_COLUMNS)), rules)
+    log = work_queue.exception_log(exceptions, rules)
     OutputFolder.of(spark, out_dir, "exception_log").write(Output("exception_log", log, "csv"))
     return log
 

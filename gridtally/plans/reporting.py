@@ -8,7 +8,7 @@ from gridtally.operators import profiles, reporting
 from gridtally.operators.records import once
 from gridtally.plans import stages
 from gridtally.rules import DEFAULT_RULES, Rules
-from gridtally.session import checkpoint, concurrently
+from gridtally.session import checkpoint, concurrently, materialize
 from gridtally.sources.outputs import OutputFolder
 from gridtally.sources.tables import Tables
 from gridtally.suites import outputs
@@ -23,13 +23,13 @@ def prepare_reporting_outputs(
     """
     tables, folder = Tables(spark, data_dir), OutputFolder.of(spark, out_dir, "prepare_reporting_outputs")
     folder.begin()
-    cells, impact = concurrently(
+    bills, impact = concurrently(
         spark,
-        partial(checkpoint, reporting.revenue_cells(stages.reconciled_bills(tables, rules), rules=rules)),
+        partial(materialize, stages.reconciled_bills(tables, rules).select(*reporting.SUMMARISED_COLUMNS)),
         partial(folder.write, stages.impact_output(stages.bill_price_impacts(tables, rules))),
     )
-    summary = checkpoint(reporting.performance_by_level(cells))
-    report = outputs.validate_reports(impact, summary, cells, rules)
+    summary = checkpoint(reporting.performance_by_level(reporting.revenue_cells(bills, rules=rules)))
+    report = outputs.validate_reports(impact, summary, bills, rules)
     folder.publish_if_valid(report, always=stages.summary_outputs(summary))
     return summary
 
@@ -37,9 +37,9 @@ def prepare_reporting_outputs(
 def validate_reports(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Run the ten checks that tie the summaries and the price impact back to the bills, without storing them."""
     tables = Tables(spark, data_dir)
-    cells = checkpoint(reporting.revenue_cells(stages.reconciled_bills(tables, rules), rules=rules))
-    summary = reporting.performance_by_level(cells)
-    return outputs.validate_reports(stages.bill_price_impacts(tables, rules), summary, cells, rules)
+    bills = materialize(stages.reconciled_bills(tables, rules).select(*reporting.SUMMARISED_COLUMNS))
+    summary = reporting.performance_by_level(reporting.revenue_cells(bills, rules=rules))
+    return outputs.validate_reports(stages.bill_price_impacts(tables, rules), summary, bills, rules)
 
 
 def monthly_performance(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:

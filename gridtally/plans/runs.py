@@ -6,10 +6,11 @@ from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from gridtally.functions.logic import all_labels
 from gridtally.operators import rating, reconciliation, reporting, root_causes, scenarios, screening
 from gridtally.operators.reconciliation import RECONCILIATION_COLUMNS
-from gridtally.operators.records import once
 from gridtally.plans import stages
 from gridtally.rules import DEFAULT_RULES, Rules
 from gridtally.session import checkpoint, materialize
@@ -38,10 +39,15 @@ class StagedRun(ABC):
     """Stages in a fixed order. Later stages read only the inputs and what earlier stages have stored."""
 
     def __init__(self, tables: Tables, folder: OutputFolder, rules: Rules = DEFAULT_RULES) -> None:
-        self.tables = tables
+        self.extract = tables
         self.folder = folder
         self.rules = rules
 
+    @property
+    def tables(self) -> Tables:
+        """The tables that the stages read."""
+        return self.extract
+
     @abstractmethod
     def stages(self) -> dict[str, Callable[[OutputFolder], None]]:
         """The stages by name. Each ends by releasing its folder or recording its failed checks."""
@@ -84,7 +90,7 @@ class StagedRun(ABC):
     def _claim_folder(self) -> None:
         """Finished stages may be reused only by the same kind of run on the same inputs and rules."""
         claim = self.folder.location / "_RUN"
-        recorded, settings = claim.read_text(), f"{type(self).__name__}\n{self.rules}\n{self.tables.fingerprint()}"
+        recorded, settings = claim.read_text(), f"{type(self).__name__}\n{self.rules}\n{self.extract.fingerprint()}"
         if not recorded:
             claim.write_text(settings)
         elif recorded != settings:
@@ -124,8 +130,8 @@ class ControlRun(StagedRun):
     def _hold_back(self, folder: OutputFolder) -> None:
         """The input checks are kept as findings: their faults cost bills here, not the run."""
         tables = self.tables
-        usage = screening.screen_usage(stages.rated_bills(tables), tables.retailers, self.rules)
-        usage = usage.select(*_BILLABLE_COLUMNS, "reasons")
+        usage = screening.screen_usage(stages.checked_bills(tables), tables.retailers, self.rules)
+        usage = usage.select(*_BILLABLE_COLUMNS, "connection_conflict", "usage_conflict", "reasons")
         screened, _ = self._write(
             folder,
             Output("screened_bills", screening.screen_bills(usage, tables.billed_lines, tables.statements, self.rules)),
@@ -175,6 +181,32 @@ class ControlRun(StagedRun):
         return stored
 
 
+class DeliveryRun(ControlRun):
+    """The month-end run behind a stage that turns delivered files into typed tables, so that CSV is parsed once."""
+
+    def stages(self) -> dict[str, Callable[[OutputFolder], None]]:
+        """The delivery, then the stages of the month-end run."""
+        return {"delivery": self._take_in} | super().stages()
+
+    @cached_property
+    def tables(self) -> Tables:
+        """The rows that the delivery stage accepted."""
+        return self.extract.replacing(**{name: self._delivered(name) for name in schemas.NEVER_NULL})
+
+    def _delivered(self, name: str) -> DataFrame:
+        return self._stored("delivery", name).where("disposition = 'accepted'").select(*schemas.TABLES[name].names)
+
+    def _take_in(self, folder: OutputFolder) -> None:
+        def vetted(name: str) -> DataFrame:
+            missing = all_labels({column: F.isnull(column) for column in schemas.NEVER_NULL[name]})
+            disposition = F.when(missing == "", "accepted").otherwise("rejected")
+            return self.extract.read(name).withColumns({"missing_columns": missing, "disposition": disposition})
+
+        tables = [Output(name, partial(vetted, name), partition_by=["disposition"]) for name in schemas.NEVER_NULL]
+        folder.write_all(*tables)
+        folder.finish()
+
+
 class StrictRun(StagedRun):
     """The fail-fast run: every check of every suite must pass on the inputs as they are."""
 
@@ -207,28 +239,24 @@ class StrictRun(StagedRun):
         folder.publish_if_valid(report, lines, bills)
 
     def _accept_feed(self, folder: OutputFolder) -> None:
-        tables, lines = self.tables, materialize(once(self.tables.billed_lines))
-        totals = materialize(reconciliation.line_totals(lines))
+        tables, summary = self.tables, materialize(root_causes.line_summary(self.tables.billed_lines, self.rules))
+        totals = summary.withColumnRenamed("line_count", "system_line_count")
         report = billing.validate_billed_feed(tables.billed_lines, totals, tables.statements, tables.audits, self.rules)
-        folder.publish_if_valid(report, Output("billed_lines", lines), Output("billed_totals", totals))
+        folder.publish_if_valid(report, Output("line_summary", summary))
 
     def _reconcile(self, folder: OutputFolder) -> None:
-        tables, lines, usage = self.tables, self._stored("billed_feed", "billed_lines"), self._stored("inputs", "usage")
+        tables, usage = self.tables, self._stored("inputs", "usage")
         expected = reconciliation.attach_usage_total(self._stored("rating", "expected_bills"), usage)
         compared = reconciliation.reconcile_bills(expected, tables.statements, self.rules)
-        bills = materialize(root_causes.with_root_cause(compared, lines, self.rules).select(*RECONCILIATION_COLUMNS))
-        rollup_breaks = reconciliation.statement_rollup(lines, tables.statements)
-        folder.publish_if_valid(
-            billing.validate_reconciliation(bills, tables.usage, rollup_breaks, tables.audits),
-            Output("reconciliation", bills),
-            stages.exception_output(bills, self.rules),
-        )
+        examined = materialize(reconciliation.examine_bills(compared, self._stored("billed_feed", "line_summary")))
+        report = billing.validate_reconciliation(examined, tables.usage, tables.audits)
+        folder.publish_if_valid(report, *stages.reconciliation_outputs(examined, self.rules))
 
     def _report(self, folder: OutputFolder) -> None:
-        cells = checkpoint(reporting.revenue_cells(self._stored("reconciliation", "reconciliation"), rules=self.rules))
-        summary = reporting.performance_by_level(cells)
+        bills = self._stored("reconciliation", "reconciliation")
+        summary = checkpoint(reporting.performance_by_level(reporting.revenue_cells(bills, rules=self.rules)))
         impact = scenarios.price_impact(self._stored("inputs", "usage"), self.tables.prices, self.rules)
-        report = outputs.validate_reports(impact, summary, cells, self.rules)
+        report = outputs.validate_reports(impact, summary, bills, self.rules)
         folder.publish_if_valid(report, stages.impact_output(impact), *stages.summary_outputs(summary))
 
     def _cross_check(self, folder: OutputFolder) -> None:

@@ -5,13 +5,27 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.operators import rating, reconciliation, reporting, root_causes, scenarios, tariffs, work_queue
+from gridtally.operators import (
+    conflicts,
+    rating,
+    reconciliation,
+    reporting,
+    root_causes,
+    scenarios,
+    tariffs,
+    work_queue,
+)
 from gridtally.operators.joins import prefilter
 from gridtally.rules import Rules
 from gridtally.sources.outputs import Output
 from gridtally.sources.tables import Tables
 from gridtally.suites import inputs
 
+RATING_TABLES = ("monthly_consumption", "icp_master", "price_schedule")
+
+# Stored facts have a folder per value of this column: the billing month, or "other" for a malformed label.
+MONTH_PARTITION = "month_partition"
+
 # Labels on stored rows, so that nobody takes a calculation or a scenario for what was billed.
 _CALCULATED = "Calculated from approved prices and current usage"
 _PRICE_ONLY = "Current usage and categories at the old and the new rates"
@@ -33,6 +47,13 @@ def rated_bills(tables: Tables, scope: Column | None = None) -> DataFrame:
     return rating.rate_usage(tables.usage, tables.connections, tables.prices, among)
 
 
+def checked_bills(tables: Tables) -> DataFrame:
+    """:func:`rated_bills`, marked where the rows of their usage or connection contradict one another."""
+    conflicts.refuse_conflicting_rates(tables.prices)
+    usage = conflicts.checked_usage(tables.usage, tables.connections)
+    return rating.bill_totals(rating.attach_rates(usage, tables.prices))
+
+
 def reconciled_bills(tables: Tables, rules: Rules) -> DataFrame:
     """Rated bills against statements. The billed lines are not read."""
     return reconciliation.reconcile_bills(rated_bills(tables), tables.statements, rules)
@@ -43,6 +64,12 @@ def diagnosed_bills(tables: Tables, rules: Rules) -> DataFrame:
     return root_causes.with_root_cause(reconciled_bills(tables, rules), tables.billed_lines, rules)
 
 
+def examined_bills(tables: Tables, rules: Rules) -> DataFrame:
+    """Every bill of any input with its variance, its root cause and whether its statement totals its lines."""
+    summary = root_causes.line_summary(tables.billed_lines, rules)
+    return reconciliation.examine_bills(reconciled_bills(tables, rules), summary)
+
+
 def diagnosed_exceptions(tables: Tables, rules: Rules) -> DataFrame:
     """The reconciled bills that need review, with their root cause."""
     return diagnosed_bills(tables, rules).where(reconciliation.needs_review())
@@ -72,14 +99,21 @@ def schedule_outputs(changes: DataFrame, prices: DataFrame, rules: Rules) -> lis
 
 
 def bill_output(rated: DataFrame) -> Output:
-    """The expected bills."""
-    return Output("expected_bills", rated.select(*rating.STORED_BILL_COLUMNS, F.lit(_CALCULATED).alias("data_origin")))
+    """The expected bills, by month."""
+    return _calculated_by_month("expected_bills", rated.select(*rating.STORED_BILL_COLUMNS))
 
 
 def line_output(rated: DataFrame) -> Output:
-    """The expected charge lines."""
-    lines = rating.rate_lines(rated).select(*rating.EXPECTED_LINE_COLUMNS, F.lit(_CALCULATED).alias("data_origin"))
-    return Output("expected_lines", lines)
+    """The expected charge lines, by month."""
+    return _calculated_by_month("expected_lines", rating.rate_lines(rated).select(*rating.EXPECTED_LINE_COLUMNS))
+
+
+def reconciliation_outputs(examined: DataFrame, rules: Rules) -> list[Output]:
+    """The reconciled bills, their exception log, and the statements that do not total their lines."""
+    bills = examined.where(F.isnotnull("match_status")).select(*reconciliation.RECONCILIATION_COLUMNS)
+    totals = ("consumption_id", "line_count", "line_sum", "system_billed_amount_unrounded")
+    breaks = examined.where("breaks_rollup").select(*totals)
+    return [Output("reconciliation", bills), exception_output(bills, rules), Output("rollup_breaks", breaks)]
 
 
 def impact_output(impact: DataFrame) -> Output:
@@ -98,3 +132,9 @@ def summary_outputs(summary: DataFrame) -> list[Output]:
         Output(f"{level}_summary", reporting.level_rows(summary, level), "csv", keys)
         for level, keys in reporting.LEVELS.items()
     ]
+
+
+def _calculated_by_month(name: str, facts: DataFrame) -> Output:
+    month = F.when(F.col("billing_month").rlike(r"\A\d{4}-\d\d\z"), F.col("billing_month")).otherwise("other")
+    labelled = facts.withColumns({"data_origin": F.lit(_CALCULATED), MONTH_PARTITION: month})
+    return Output(name, labelled, partition_by=[MONTH_PARTITION])

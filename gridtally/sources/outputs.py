@@ -1,11 +1,13 @@
 """A job's output folder: its datasets, its check report and the status that says whether to trust them."""
 
+import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from gridtally.session import concurrently, new_folder
 from gridtally.sources.datasets import current_version, read_table, write_table
@@ -13,7 +15,7 @@ from gridtally.sources.locations import Location
 
 log = logging.getLogger(__name__)
 
-STATUS_FILE = "_STATUS"
+STATUS_FILE, SCHEMA_FILE = "_STATUS", "_SCHEMA"
 RUNNING, RELEASED, FAILED = "RUNNING", "RELEASED", "FAILED"
 
 
@@ -57,6 +59,9 @@ class OutputFolder:
         """Write a dataset and return its rows as stored."""
         rows = output.rows if isinstance(output.rows, DataFrame) else output.rows()
         dataset = (self.location / output.name).path
+        if output.partition_by:
+            # Folder names do not tell their column's type, and no rows leave no file to tell the others.
+            (self.location / output.name / SCHEMA_FILE).write_text(rows.schema.json())
         version = write_table(rows, dataset, output.file_format, output.order_by, output.partition_by)
         return read_table(self.spark, version, rows.schema, output.file_format)
 
@@ -66,7 +71,9 @@ class OutputFolder:
 
     def read(self, name: str) -> DataFrame:
         """The current version of a Parquet dataset."""
-        return self.spark.read.parquet(current_version(self.location / name))
+        recorded = (self.location / name / SCHEMA_FILE).read_text()
+        schema = StructType.fromJson(json.loads(recorded)) if recorded else None
+        return self.spark.read.load(current_version(self.location / name), "parquet", schema)
 
     def begin(self) -> None:
         """Withdraw any earlier release before its datasets are replaced."""

@@ -108,16 +108,14 @@ def validate_billed_feed(
     return report(measurements, checks)
 
 
-def validate_reconciliation(
-    reconciled: DataFrame, usage: DataFrame, rollup_breaks: DataFrame, audits: DataFrame
-) -> DataFrame:
-    """R01 to R11: the reconciliation has every bill on both sides, and agrees with the auditors."""
+def validate_reconciliation(examined: DataFrame, usage: DataFrame, audits: DataFrame) -> DataFrame:
+    """R01 to R11: the examined bills are all on both sides, total their lines, and agree with the auditors."""
     is_reconciled, is_labelled = F.isnotnull("match_status"), audit.is_labelled()
     measurements = [
         measure(usage, usage_ids=F.count_distinct("consumption_id")),
-        row_count(rollup_breaks, "rollup_breaks"),
         measure(
-            reconciled.join(audits, "consumption_id", "full"),
+            examined.join(audits, "consumption_id", "full"),
+            rollup_breaks=F.count_if("breaks_rollup"),
             bills=F.count_if(is_reconciled),
             one_sided=F.count_if(F.col("match_status") != BOTH),
             unmetered=F.count_if(is_reconciled & F.isnull("total_kwh")),

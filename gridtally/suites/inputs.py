@@ -1,17 +1,19 @@
 """Checks of the inputs as they were delivered: the price schedule, master data and usage."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridtally.components import BAND_COLUMNS
-from gridtally.functions.logic import unless_false
-from gridtally.functions.money import add_all
+from gridtally.functions.logic import mapped, unless_false
+from gridtally.functions.money import add_all, total
 from gridtally.functions.readings import has_wrong_band_total, has_wrong_day_count
 from gridtally.operators import quality, tariffs
 from gridtally.operators.records import once, stack
 from gridtally.rules import DEFAULT_RULES, Rules
 from gridtally.suites.report import Check, distance, measure, report, row_count
 
+_NAMED_IN_REPORT = 100
+
 
 def validate_prices(prices: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The approved schedule's rates add up and have the right units."""
@@ -31,66 +33,138 @@ def validate_inputs(
     retailers: DataFrame, connections: DataFrame, usage: DataFrame, prices: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """I01 to I15: sizes, keys, relationships, months, days, quantities and provenance of the raw rows."""
-    mislabelled = F.count_if(~F.col("data_origin").eqNullSafe(rules.data_origin))
+    mislabelled = F.count_if(_is_mislabelled(rules))
     measurements = [
-        measure(retailers, retailer_master=F.count("*"), mislabelled=mislabelled),
-        measure(connections, icp_master=F.count("*"), mislabelled=mislabelled),
+        measure(retailers, retailer_master=F.count("*"), I15=mislabelled),
+        measure(connections, icp_master=F.count("*"), I15=mislabelled),
+        measure(usage, monthly_consumption=F.count("*"), **_reading_failures(), I15=mislabelled),
+        measure(usage, bill_ids=F.count_distinct("consumption_id")),
+        row_count(quality.check_value_set(usage, "billing_month", rules.months), "I10"),
         measure(
-            usage,
-            monthly_consumption=F.count("*"),
-            wrong_days=F.count_if(unless_false(has_wrong_day_count())),
-            negative_cells=add_all(F.count_if(F.col(band) < 0) for band in BAND_COLUMNS),
-            wrong_totals=F.count_if(unless_false(has_wrong_band_total())),
-            mislabelled=mislabelled,
+            _connections_in_use(usage, connections, rules),
+            icp_ids=F.count_if(F.col("registrations") > 0),
+            I07=F.count_if(F.col("registrations") == 0),
+            I11=F.count_if("is_incomplete"),
         ),
-        measure(usage, bill_ids=F.count_distinct("consumption_id")),
-        row_count(quality.check_value_set(usage, "billing_month", rules.months), "odd_months"),
-        _usage_by_connection(usage, connections, rules),
-        *_register_figures(connections, retailers, prices),
-    ]
-    checks = [
-        Check("I01", "Retailer table of the wrong size", _has_wrong_size("retailer_master", rules)),
-        Check("I02", "Connection table of the wrong size", _has_wrong_size("icp_master", rules)),
-        Check("I03", "Usage table of the wrong size", _has_wrong_size("monthly_consumption", rules)),
-        Check("I04", "Surplus rows per connection id", distance("icp_master", "icp_ids")),
-        Check("I05", "Surplus rows per consumption id", distance("monthly_consumption", "bill_ids")),
-        Check("I06", "Unknown retailers in the register", "unknown_retailers"),
-        Check("I07", "Unknown connections in the usage", "unknown_connections"),
-        Check("I08", "Categories not priced in every year", "unpriced_categories"),
-        Check("I09", "Categories with several groups or control types", "ambiguous_categories"),
-        Check("I10", "Unexpected or missing billing months", "odd_months"),
-        Check("I11", f"Connections without {len(rules.months)} months", "incomplete_connections"),
-        Check("I12", "Rows with a wrong day count", "wrong_days"),
-        Check("I13", "Negative band values", "negative_cells"),
-        Check("I14", "Rows whose bands miss their total", "wrong_totals"),
-        Check("I15", f"Rows not labelled {rules.data_origin}", "mislabelled"),
+        *[row_count(values, test_id) for test_id, values in _register_faults(connections, retailers, prices).items()],
     ]
+    derived = {
+        "I01": _has_wrong_size(F.col("retailer_master"), "retailer_master", rules),
+        "I02": _has_wrong_size(F.col("icp_master"), "icp_master", rules),
+        "I03": _has_wrong_size(F.col("monthly_consumption"), "monthly_consumption", rules),
+        "I04": distance("icp_master", "icp_ids"),
+        "I05": distance("monthly_consumption", "bill_ids"),
+    }
+    checks = [Check(test_id, name, derived.get(test_id, test_id)) for test_id, name in _names(rules).items()]
     return report(measurements, checks)
 
 
-def _has_wrong_size(table: str, rules: Rules) -> Column:
+def input_offenders(
+    retailers: DataFrame, connections: DataFrame, usage: DataFrame, prices: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Each ``offender`` behind :func:`validate_inputs`, with its check, its table and its share of the failures."""
+    mislabelled, rows = F.count_if(_is_mislabelled(rules)), F.count("*")
+
+    def tally(table: DataFrame, offender: str | None, **failures: Column) -> DataFrame:
+        counts = [F.struct(F.lit(test_id), count.cast("long")) for test_id, count in failures.items()]
+        keys = [] if offender is None else [F.col(offender).alias("offender")]
+        tallied = table.groupBy(*keys).agg(F.map_from_entries(F.array(*counts)).alias("counts"))
+        return tallied.select("*", F.explode("counts").alias("test_id", "failure_count")).drop("counts")
+
+    found = {
+        "retailer_master": [
+            tally(retailers, "retailer_id", I15=mislabelled),
+            tally(retailers, None, I01=_has_wrong_size(rows, "retailer_master", rules)),
+        ],
+        "icp_master": [
+            tally(connections, "icp_id", I04=rows - 1, I15=mislabelled),
+            tally(connections, None, I02=_has_wrong_size(rows, "icp_master", rules)),
+            *[
+                tally(values, values.columns[0], **{test_id: rows})
+                for test_id, values in _register_faults(connections, retailers, prices).items()
+            ],
+        ],
+        "monthly_consumption": [
+            tally(usage, "consumption_id", I05=rows - 1, **_reading_failures(), I15=mislabelled),
+            tally(usage, None, I03=_has_wrong_size(rows, "monthly_consumption", rules)),
+            tally(quality.check_value_set(usage, "billing_month", rules.months), "column_value", I10=rows),
+            tally(
+                _connections_in_use(usage, connections, rules),
+                "icp_id",
+                I07=F.count_if(F.col("registrations") == 0),
+                I11=F.count_if("is_incomplete"),
+            ),
+        ],
+    }
+    offenders = stack(*[stack(*parts).withColumn("table_name", F.lit(table)) for table, parts in found.items()])
+    test_name = mapped("test_id", _names(rules)).alias("test_name")
+    return offenders.where("failure_count > 0").select("test_id", test_name, "table_name", "offender", "failure_count")
+
+
+def explained_report(offenders: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """All fifteen checks with name, status and count, and the first hundred of their :func:`input_offenders`."""
+    names = _names(rules)
+    figures = measure(offenders, **{test_id: total("failure_count", F.col("test_id") == test_id) for test_id in names})
+    counted = report([figures], [Check(test_id, name, test_id) for test_id, name in names.items()])
+    place = F.row_number().over(Window.partitionBy("test_id").orderBy("offender"))
+    firsts = offenders.withColumn("place", place).where(F.col("place") <= _NAMED_IN_REPORT)
+    quoted = F.coalesce(F.concat(F.lit("'"), "offender", F.lit("'")), F.lit("null"))
+    named = firsts.groupBy("test_id").agg(F.array_join(F.sort_array(F.collect_list(quoted)), ", ").alias("offenders"))
+    return counted.join(named, "test_id", "left").select(
+        "test_id", mapped("test_id", names).alias("test_name"), "test_status", "failure_count", "offenders"
+    )
+
+
+def _names(rules: Rules) -> dict[str, str]:
+    return {
+        "I01": "Retailer table of the wrong size",
+        "I02": "Connection table of the wrong size",
+        "I03": "Usage table of the wrong size",
+        "I04": "Surplus rows per connection id",
+        "I05": "Surplus rows per consumption id",
+        "I06": "Unknown retailers in the register",
+        "I07": "Unknown connections in the usage",
+        "I08": "Categories not priced in every year",
+        "I09": "Categories with several groups or control types",
+        "I10": "Unexpected or missing billing months",
+        "I11": f"Connections without {len(rules.months)} months",
+        "I12": "Rows with a wrong day count",
+        "I13": "Negative band values",
+        "I14": "Rows whose bands miss their total",
+        "I15": f"Rows not labelled {rules.data_origin}",
+    }
+
+
+def _has_wrong_size(rows: Column, table: str, rules: Rules) -> Column:
     control = rules.control_row_counts.get(table)
-    return (F.col(table) == 0 if control is None else F.col(table) != control).cast("int")
+    return (rows == 0 if control is None else rows != control).cast("int")
+
 
+def _is_mislabelled(rules: Rules) -> Column:
+    return ~F.col("data_origin").eqNullSafe(rules.data_origin)
 
-def _usage_by_connection(usage: DataFrame, connections: DataFrame, rules: Rules) -> DataFrame:
+
+def _reading_failures() -> dict[str, Column]:
+    return {
+        "I12": F.count_if(unless_false(has_wrong_day_count())),
+        "I13": add_all(F.count_if(F.col(band) < 0) for band in BAND_COLUMNS),
+        "I14": F.count_if(unless_false(has_wrong_band_total())),
+    }
+
+
+def _connections_in_use(usage: DataFrame, connections: DataFrame, rules: Rules) -> DataFrame:
+    """Each connection of either table with its ``registrations``, and whether its usage ``is_incomplete``."""
     rows = stack(once(usage, "icp_id", "billing_month"), connections.select("icp_id", F.lit(True).alias("known")))
-    per_connection = rows.groupBy("icp_id").agg(F.count("billing_month").alias("months"), F.max("known").alias("known"))
-    return measure(
-        per_connection,
-        icp_ids=F.count("known"),
-        unknown_connections=F.count_if(F.isnull("known")),
-        incomplete_connections=F.count_if(~F.col("months").isin(0, len(rules.months))),
-    )
+    is_incomplete = ~F.count("billing_month").isin(0, len(rules.months))
+    return rows.groupBy("icp_id").agg(F.count("known").alias("registrations"), is_incomplete.alias("is_incomplete"))
 
 
-def _register_figures(connections: DataFrame, retailers: DataFrame, prices: DataFrame) -> list[DataFrame]:
+def _register_faults(connections: DataFrame, retailers: DataFrame, prices: DataFrame) -> dict[str, DataFrame]:
+    """The unknown retailers, the unpriced categories and the ambiguous ones, each once."""
     category, plan = "price_category_code", ["connection_group", "control_type"]
-    orphans = quality.check_references(once(connections, "retailer_id"), retailers, ["retailer_id"])
     unpriced = quality.check_common_domain(once(connections, category), category, prices, "price_year")
-    variants = quality.check_functional_dependency(connections, category, plan, "icp_id")
-    return [
-        row_count(orphans, "unknown_retailers"),
-        row_count(unpriced, "unpriced_categories"),
-        measure(variants, ambiguous_categories=F.count_distinct(category)),
-    ]
+    return {
+        "I06": quality.check_references(once(connections, "retailer_id"), retailers, ["retailer_id"]),
+        "I08": unpriced.select(category),
+        "I09": once(quality.check_functional_dependency(connections, category, plan, "icp_id"), category),
+    }

@@ -10,7 +10,7 @@ from gridtally.functions.logic import is_true, unless_false
 from gridtally.functions.money import beyond
 from gridtally.operators.joins import BOTH, LEFT_ONLY, RIGHT_ONLY
 from gridtally.operators.reconciliation import compare_results, needs_review
-from gridtally.operators.reporting import LEVELS
+from gridtally.operators.reporting import LEVEL_COLUMNS, LEVELS
 from gridtally.operators.scenarios import is_after_change
 from gridtally.rules import DEFAULT_RULES, Rules
 from gridtally.suites.report import Check, distance, measure, report
@@ -26,15 +26,15 @@ PARITY_COLUMNS = (
 
 
 def validate_reports(
-    impact: DataFrame, summary: DataFrame, cells: DataFrame, rules: Rules = DEFAULT_RULES
+    impact: DataFrame, summary: DataFrame, reconciled: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """P01 to P10: the price impact and the summary by level add up, and cover the bills that ``cells`` count."""
+    """P01 to P10: the price impact and the summary by level add up, and cover the reconciled bills."""
     old, new = F.col("charge_at_old_rates"), F.col("charge_at_new_rates")
     impact_residue = new - old - F.col("price_change_impact")
     revenue_residue = F.col("system_billed_revenue") - F.col("expected_revenue") - F.col("net_billing_variance")
     is_unbalanced_month = (F.col("level") == "month") & unless_false(beyond(revenue_residue, rules.revenue_tolerance))
     measurements = [
-        population_figures(cells, rules),
+        population_figures(reconciled, rules),
         summary_figures(summary, unbalanced_months=F.count_if(is_unbalanced_month)),
         measure(
             impact,
@@ -88,8 +88,11 @@ def validate_sql_parity(
     return report(measurements, checks)
 
 
-def population_figures(cells: DataFrame, rules: Rules) -> DataFrame:
-    """The numbers of bills, exceptions and groups in the revenue cells, which reports must reproduce."""
+def population_figures(reconciled: DataFrame, rules: Rules) -> DataFrame:
+    """The numbers of bills, exceptions and groups that reports must reproduce, counted without any reporting code."""
+    cells = reconciled.groupBy(*LEVEL_COLUMNS).agg(
+        F.count("*").alias("bills"), F.count_if(needs_review()).alias("exceptions")
+    )
     return measure(
         cells,
         bills=F.sum("bills"),

@@ -1,12 +1,14 @@
-"""The gates of a run that holds bad bills back. They hold for any input, so a failure means a broken run."""
+"""The gates of jobs that hold bad bills back. They hold for any input, so a failure means a broken run."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.components import COMPONENTS
 from gridtally.functions.logic import differs, unless_false
-from gridtally.operators.quality import compare_rollup
-from gridtally.operators.reporting import revenue_cells
+from gridtally.operators.closing import MOVEMENTS
+from gridtally.operators.quality import check_control_total, compare_rollup
+from gridtally.operators.reconciliation import passes
+from gridtally.operators.records import stack
 from gridtally.rules import Rules
 from gridtally.suites import outputs
 from gridtally.suites.report import Check, distance, measure, report, row_count
@@ -51,10 +53,27 @@ def validate_variances(reconciled: DataFrame, expected: DataFrame) -> DataFrame:
 
 def validate_summary(summary: DataFrame, reconciled: DataFrame, rules: Rules) -> DataFrame:
     """The summaries have the reconciliation's groups, bills and exceptions."""
-    population = outputs.population_figures(revenue_cells(reconciled, rules=rules), rules)
+    population = outputs.population_figures(reconciled, rules)
     return report([outputs.summary_figures(summary), population], outputs.summary_checks())
 
 
 def validate_parity(sql_bills: DataFrame, main_bills: DataFrame, rules: Rules) -> DataFrame:
     """SQL finds the same bills with the same expected amounts."""
     return report([outputs.parity_figures(sql_bills, main_bills, rules)], outputs.parity_checks())
+
+
+def validate_closes(closes: DataFrame, histories: DataFrame) -> DataFrame:
+    """Each billing month's movements add up to what its bills come to now."""
+    moved = closes.select("billing_month", *[F.col(movement).alias(name) for movement, name in MOVEMENTS.items()])
+    current = histories.where("is_latest").select("after.billing_month", "after.expected", "after.billed")
+    compared = check_control_total(moved, current.toDF(*moved.columns), ["billing_month"])
+    figures = measure(compared, unbalanced=F.count_if(F.col("difference") != 0))
+    return report([figures], [Check("movements", "Revenues that are not the sum of their movements", "unbalanced")])
+
+
+def validate_corrections(entries: DataFrame, bills: DataFrame, rules: Rules) -> DataFrame:
+    """Every corrected bill would pass once its entries are posted."""
+    variances = bills.select("consumption_id", F.col("billing_variance_unrounded").alias("amount"))
+    remaining = stack(variances, entries).groupBy("consumption_id").agg(F.sum("amount").alias("variance"))
+    figures = measure(remaining, still_wrong=F.count_if(~passes("variance", rules)))
+    return report([figures], [Check("corrected_bills", "Bills that would still need review", "still_wrong")])

@@ -6,8 +6,9 @@ from pathlib import Path
 import pytest
 
 from gridtally import Rules, Tables
-from gridtally.operators import rating
-from gridtally.plans import control
+from gridtally.operators import rating, reporting
+from gridtally.plans import control, cross_check, quality
+from gridtally.plans.reporting import prepare_reporting_outputs
 from gridtally.plans.runs import ControlRun, RunStopped
 from gridtally.sources.datasets import finished_versions
 from gridtally.sources.outputs import NotReleased
@@ -109,3 +110,32 @@ def test_the_strict_run_writes_only_the_report_of_a_failed_stage(spark, tmp_path
     assert datasets(out) == {"schedule", "inputs", "rating", "billed_feed"}
     assert datasets(out.subfolder("billed_feed")) == {"checks"}
     assert not out.is_released
+
+
+def test_an_edit_that_keeps_a_part_files_size_is_noticed(spark, extract, tmp_path, out):
+    extract.prices[0]["unit"] = None
+    data_dir, part = extract.write(tmp_path / "extract"), tmp_path / "extract" / "system_billing.csv" / "part-0.csv"
+    Path(data_dir, "system_billing.parquet").unlink()
+    part.parent.mkdir()
+    part.write_text("100.00")
+    ControlRun(Tables(spark, data_dir), out).run()
+    ControlRun(Tables(spark, data_dir), out).run()
+    part.write_text("900.00")
+    with pytest.raises(ValueError, match="other inputs or rules"):
+        ControlRun(Tables(spark, data_dir), out).run()
+
+
+@pytest.mark.parametrize("job", [quality.validate_inputs, cross_check.validate_sql_workflow])
+def test_a_run_that_crashes_withdraws_the_earlier_release(spark, tmp_path, out, job):
+    out.finish()
+    with pytest.raises(FileNotFoundError):
+        job(spark, str(tmp_path / "nowhere"), out.location.path)
+    assert not out.is_released
+
+
+def test_summaries_that_lose_a_bill_are_not_released(spark, spotless_extract, out, monkeypatch):
+    cells = reporting.revenue_cells
+    faulty = "billing_variance_unrounded != 67"
+    monkeypatch.setattr(reporting, "revenue_cells", lambda bills, rules: cells(bills.where(faulty), rules=rules))
+    prepare_reporting_outputs(spark, spotless_extract, out.location.path)
+    assert out.failed_checks == ["P08", "P09"]

@@ -103,7 +103,7 @@ def test_damaged_reports_fail_the_reporting_checks(tables, reconciled):
     impact = stages.bill_price_impacts(tables, DEFAULT_RULES).where("billing_month = '2026-04'")
     impact = impact.withColumn("charge_at_old_rates", F.when(~F.expr(ONE_BILL), F.col("charge_at_old_rates")))
     of_summary = {"P05": 1, "P06": 1, "P07": 1, "P08": 5, "P09": 1}
-    found = failures(outputs.validate_reports(impact, summary, cells))
+    found = failures(outputs.validate_reports(impact, summary, reconciled))
     assert found == {"P01": 5, "P02": 1, "P03": 1, "P04": 1, "P10": 1} | of_summary
     assert failures(published.validate_summary(summary, reconciled, DEFAULT_RULES)) == of_summary
 
