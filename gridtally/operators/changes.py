@@ -1,12 +1,12 @@
 """Late and out-of-order changes: revised readings, corrections to the register, and what they do to bills."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.logic import any_of, differs
 from gridtally.functions.money import money
 from gridtally.operators.joins import lookup
-from gridtally.operators.rating import CONNECTION_ATTRIBUTES, STORED_BILL_COLUMNS, attach_rates, bill_totals
+from gridtally.operators.rating import CONNECTION_ATTRIBUTES, attach_rates, bill_totals
 from gridtally.operators.records import latest
 from gridtally.sources import schemas
 
@@ -18,31 +18,31 @@ _TRACKED = {
 
 
 def usage_receipts(usage: DataFrame) -> DataFrame:
-    """Per bill, its latest row with ``first_received_at`` and the ``version_count``; copies count once."""
-    history = {"first_received_at": F.col("received_at"), "version_count": F.lit(1)}
-    return merge_receipts(usage.select(*schemas.USAGE.names).distinct().withColumns(history))
+    """Per bill, its latest row and the times of all its ``receipts``; copies count once."""
+    return _latest_reading(usage, F.collect_set("received_at"))
 
 
 def merge_receipts(receipts: DataFrame) -> DataFrame:
-    """Combine the :func:`usage_receipts` of separate spans of receipt time."""
+    """Combine the :func:`usage_receipts` of several batches, which may overlap."""
+    return _latest_reading(receipts, F.array_distinct(F.flatten(F.collect_list("receipts"))))
+
+
+def _latest_reading(rows: DataFrame, receipts: Column) -> DataFrame:
     reading = F.struct(*[column for column in schemas.USAGE.names if column != "consumption_id"])
+    history = F.array_min("receipts").alias("first_received_at"), F.size("receipts").cast("long").alias("version_count")
     return (
-        receipts.groupBy("consumption_id")
-        .agg(
-            F.max_by(reading, "received_at").alias("reading"),
-            F.min("first_received_at").alias("first_received_at"),
-            F.sum("version_count").alias("version_count"),
-        )
-        .select("consumption_id", "reading.*", "first_received_at", "version_count")
+        rows.groupBy("consumption_id")
+        .agg(F.max_by(reading, "received_at").alias("reading"), receipts.alias("receipts"))
+        .select("consumption_id", "reading.*", *history, "receipts")
     )
 
 
-def winning_corrections(corrections: DataFrame) -> DataFrame:
+def winning_corrections(corrections: DataFrame, *tie_breaks: str) -> DataFrame:
     """Per connection, the change that was made last. A row without ``changed_at`` loses to any correction.
 
     Deletes are kept as rows, so that an older correction which arrives later cannot revive the connection.
     """
-    return latest(corrections, ["icp_id"], ["changed_at", "correction_id"])
+    return latest(corrections, ["icp_id"], ["changed_at", "correction_id", *tie_breaks])
 
 
 def rerate_bills(stored_bills: DataFrame, corrections: DataFrame, prices: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def rerate_bills(stored_bills: DataFrame, corrections: DataFrame, prices: DataFr
         .withColumn("before", F.struct(*_TRACKED.values()))
         .withColumns({column: F.col(f"corrected.{column}") for column in CONNECTION_ATTRIBUTES})
     )
-    return bill_totals(attach_rates(changed, prices)).select(*STORED_BILL_COLUMNS, "before")
+    return bill_totals(attach_rates(changed, prices)).select(*stored_bills.columns, "before")
 
 
 def adjustments(rerated: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridtally.functions.digests import row_hash
+from gridtally.functions.logic import differs
 from gridtally.functions.money import QUANTITY_TOTAL
 from gridtally.operators import changes, rating, screening
 from gridtally.operators.joins import broadcast_if_small, join_null_safe
@@ -16,7 +18,7 @@ from gridtally.sources import schemas
 from gridtally.sources.arrivals import arrival_batches
 from gridtally.sources.outputs import Output, OutputFolder
 from gridtally.sources.tables import Tables
-from gridtally.sources.upserts import UpsertTable, keep_all, last_write_wins
+from gridtally.sources.upserts import WRITE_ORDER, UpsertTable, keep_all, last_write_wins
 from gridtally.sources.usage_files import parse_usage_lines
 
 
@@ -89,7 +91,7 @@ def upsert_consumption(spark: SparkSession, data_dir: str, out_dir: str | None =
     # The last batch is offered twice, as a retry would offer it. The table takes it once.
     for name, batch in batches + batches[-1:]:
         table.upsert(changes.usage_receipts(batch), name)
-    return table.read()
+    return table.read().drop("receipts")
 
 
 def merge_icp_corrections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -98,9 +100,12 @@ def merge_icp_corrections(spark: SparkSession, data_dir: str, out_dir: str | Non
     The correction that was made last wins, in whatever order the corrections arrived.
     """
     tables, folder = Tables(spark, data_dir), OutputFolder.of(spark, out_dir, "merge_icp_corrections")
-    register = UpsertTable(folder.location / "icp_master", schemas.CORRECTIONS, changes.winning_corrections)
+    register = UpsertTable(
+        folder.location / "icp_master", schemas.CORRECTIONS, lambda rows: changes.winning_corrections(rows, WRITE_ORDER)
+    )
     undated = dict.fromkeys(["correction_id", "changed_at", "received_at"], F.lit(None))
-    register.upsert(tables.connections.distinct().withColumns(undated | {"is_delete": F.lit(False)}), "register")
+    registered = tables.connections.distinct().withColumns(undated | {"is_delete": F.lit(False)})
+    register.upsert_source(registered, "register", tables.fingerprint("icp_master"))
     for name, batch in arrival_batches(tables.corrections, "month", register.applied_batches()).items():
         register.upsert(changes.winning_corrections(batch), name)
     remaining = register.read().where(~F.col("is_delete"))
@@ -110,12 +115,16 @@ def merge_icp_corrections(spark: SparkSession, data_dir: str, out_dir: str | Non
 def rerate_corrected_connections(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rate again only the stored bills of corrected connections, and return the adjustments.
 
-    The first run in a folder stores the bills under the uncorrected register.
+    Bills are first stored as the uncorrected register gives them: all of them in a new folder, and later those that
+    are new or whose usage, connection or rates have changed. Each keeps a hash of that ``basis``.
     """
     tables, folder = Tables(spark, data_dir), OutputFolder.of(spark, out_dir, "rerate_corrected_connections")
-    original = stages.rated_bills(tables).select(*changes.STORED_BILL_COLUMNS)
+    columns = rating.STORED_BILL_COLUMNS
+    original = stages.rated_bills(tables).select(*columns, row_hash(columns).alias("basis"))
     bills = UpsertTable(folder.location / "expected_bills", original.schema, last_write_wins("consumption_id"))
-    bills.upsert(original, "uncorrected")
+    stored = bills.read().select("consumption_id", F.col("basis").alias("stored_basis"))
+    outdated = original.join(stored, "consumption_id", "left").where(differs("basis", "stored_basis"))
+    bills.upsert_source(outdated, "uncorrected", tables.fingerprint(*stages.RATING_TABLES))
 
     rerated = materialize(changes.rerate_bills(bills.read(), tables.corrections, tables.prices))
     # The evidence comes first: once the bills are updated, it could not be derived again.

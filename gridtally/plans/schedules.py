@@ -52,12 +52,14 @@ def load_price_schedule(
 ) -> DataFrame:
     """Merge the latest accepted draft into a stored copy of the price schedule, and return that copy.
 
-    The draft is released as one CSV file per price year, and it is those files that are loaded.
+    The draft is released as one CSV file per price year, and it is those files that are loaded. When the approved
+    rates or the drafts have changed, both are loaded again, in that order.
     """
     tables, folder = Tables(spark, data_dir), OutputFolder.of(spark, out_dir, "load_price_schedule")
     approved = tables.prices.withColumn("loaded_from_draft", F.lit(None).cast("long"))
     schedule = UpsertTable(folder.location / "price_schedule", approved.schema, last_write_wins(*tariffs.RATE_KEY))
-    schedule.upsert(approved, "approved")
+    inputs = tables.fingerprint("price_schedule", "price_drafts")
+    schedule.upsert_source(approved, "approved", inputs)
 
     draft_id = tariffs.accepted_schedules(tables.drafts, rules, _DRAFT).agg(F.max("draft_id")).first()[0]
     if draft_id is not None:
@@ -68,7 +70,7 @@ def load_price_schedule(
             for year in rules.price_windows
         ]
         released = tariffs.union_schedules(*folder.write_all(*files))
-        schedule.upsert(released.withColumn("loaded_from_draft", F.lit(draft_id)), f"draft-{draft_id}")
+        schedule.upsert_source(released.withColumn("loaded_from_draft", F.lit(draft_id)), "draft", inputs)
 
     details = ("component_code", "effective_from", "effective_to", "delivery_price", "unit", "loaded_from_draft")
     return schedule.read().select(*tariffs.RATE_KEY, *details)

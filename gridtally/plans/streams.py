@@ -9,7 +9,6 @@ from itertools import zip_longest
 from pyspark.sql import DataFrame, SparkSession
 
 from gridtally.rules import DEFAULT_RULES, Rules
-from gridtally.session import session_settings
 from gridtally.sources.outputs import OutputFolder
 from gridtally.sources.tables import Tables
 from gridtally.streaming import alerts, bills, monitors
@@ -64,8 +63,6 @@ def stream_quality_monitor(
 
 def _caught_up(job: StreamingUpsert, *feeds: Feed) -> DataFrame:
     """The query stops after each delivery, and restarts from its checkpoint for the next."""
-    partitions = max(feed.state_partitions() for feed in feeds)
-    with session_settings(job.stream.sparkSession, {"spark.sql.shuffle.partitions": partitions}):
-        for _ in zip_longest(*[feed.deliveries() for feed in feeds]):
-            job.catch_up()
+    for _ in zip_longest(*[feed.deliveries() for feed in feeds]):
+        job.catch_up()
     return job.table.read()

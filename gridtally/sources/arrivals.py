@@ -1,34 +1,28 @@
 """Cutting a table into the batches in which its rows arrived."""
 
-from collections.abc import Iterable
-from datetime import datetime
+from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_PREFIX = "received-through-"
+from gridtally.functions.digests import content_digest
+from gridtally.session import scratch_folder
 
 
-def arrival_batches(rows: DataFrame, period: str, applied: Iterable[str] = ()) -> dict[str, DataFrame]:
+def arrival_batches(rows: DataFrame, period: str, applied: Collection[str] = ()) -> dict[str, DataFrame]:
     """One batch per calendar ``period`` (``month``, ``quarter``) of ``received_at``, by name, oldest first.
 
-    A batch is named after its last receipt and starts after the previous one, so batches never overlap. Rows
-    up to the end of the ``applied`` batches are left out, which lets a later load take up an unfinished period.
-    Each batch is a range of ``received_at`` that reaches the scan.
+    A batch is named after its period and its content. Those already ``applied`` are left out, so a period comes
+    again whenever it has gained a row, however early that row is dated. The rest are stored once, split by period,
+    and reading a batch then costs its own size.
     """
-    loaded = [datetime.fromisoformat(name.removeprefix(_PREFIX)) for name in applied if name.startswith(_PREFIX)]
-    received, start = F.col("received_at"), max(loaded, default=None)
-    periods = rows.where(_received_after(start)).groupBy(F.trunc(received.cast("date"), period))
-    ends = sorted(row.end for row in periods.agg(F.max(received).alias("end")).collect())
-    return {
-        f"{_PREFIX}{end:%Y%m%dT%H%M%S.%f}": rows.where(_received_after(previous) & (received <= _moment(end)))
-        for previous, end in zip([start, *ends], ends)
-    }
-
-
-def _received_after(time: datetime | None) -> Column:
-    return F.col("received_at") > _moment(time) if time else F.isnotnull("received_at")
-
-
-def _moment(time: datetime) -> Column:
-    return F.lit(time.isoformat()).cast("timestamp_ntz")
+    first_month = F.date_format(F.trunc(F.col("received_at").cast("date"), period), "yyyy-MM")
+    dated = rows.withColumn("period", F.coalesce(first_month, F.lit("undated")))
+    contents = sorted(dated.groupBy("period").agg(content_digest(rows.columns)).collect())
+    due = {name: start for start, digest in contents if (name := f"received-{start}-{digest}") not in applied}
+    if not due:
+        return {}
+    staging = scratch_folder(rows.sparkSession)
+    dated.where(F.col("period").isin(*due.values())).write.partitionBy("period").parquet(staging)
+    reader = rows.sparkSession.read.schema(rows.schema)
+    return {name: reader.parquet(f"{staging}/period={start}") for name, start in due.items()}

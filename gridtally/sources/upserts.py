@@ -62,6 +62,12 @@ class UpsertTable:
             self.compact()
         return True
 
+    def upsert_source(self, rows: DataFrame, source: str, fingerprint: str) -> bool:
+        """Apply the rows of a source that may change, unless it had this ``fingerprint`` when it was last applied."""
+        earlier = [batch for batch in self.applied_batches() if batch.startswith(f"{source}-")]
+        is_unchanged = bool(earlier) and earlier[-1].endswith(f"-{fingerprint}")
+        return not is_unchanged and self.upsert(rows, f"{source}-{len(earlier) + 1}-{fingerprint}")
+
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
         live, spark = self._live(finished_versions(self.location)), self.location.spark

@@ -1,17 +1,13 @@
 """Alerts on components that a bill is charged more than once, however far apart the charges arrive."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gridtally.functions.money import money, or_zero, total
-from gridtally.functions.slots import SEVERAL_LINES, SLOT_GROUP, per_slot, with_slots
-from gridtally.operators.joins import lookup
-from gridtally.operators.records import once, stack
+from gridtally.functions.money import money, or_zero
 from gridtally.operators.root_causes import COMPONENT_KEY
-from gridtally.session import materialize
 from gridtally.sources.locations import Location
-from gridtally.sources.upserts import UpsertTable, keep_all, last_write_wins
+from gridtally.sources.upserts import UpsertTable, last_write_wins
 from gridtally.streaming.sink import StreamingUpsert
 
 ALERTS = """
@@ -19,7 +15,7 @@ ALERTS = """
     line_count bigint, surplus_charge decimal(23,8)
 """
 
-# What an alert needs of a billed line.
+# What an alert needs of a billed line, in the order by which lines are sorted.
 _LINE = ("posted_at", "system_line_id", "system_charge_unrounded")
 POSTING = (*COMPONENT_KEY, *_LINE)
 
@@ -27,45 +23,24 @@ POSTING = (*COMPONENT_KEY, *_LINE)
 def duplicate_alerts(lines: DataFrame, target: Location) -> StreamingUpsert:
     """Keep one alert per bill and component from a stream of billed lines.
 
-    The state has a row of fixed size per bill: each component's first line to arrive, and whether another has
-    followed. Only the lines of such repeated components are stored, as evidence beside the alerts, so the work
-    of a batch does not grow with the lines that were charged once.
+    The state holds the different lines of each bill's component, normally one; copies are merged before the
+    shuffle. A batch touches only the state of its own lines and reads nothing stored, so it costs its own size.
     """
-    postings = lines.select(*POSTING)
-    evidence = UpsertTable(target / "evidence", postings.schema, keep_all)
-
-    def alerts(batch: DataFrame) -> DataFrame:
-        openers = materialize(batch.where("is_opener").select(*POSTING))
-        arrivals = batch.where(F.isnull("is_opener")).select(*POSTING)
-        evidence.upsert(stack(openers, lookup(arrivals, openers, COMPONENT_KEY, "left_semi")))
-        return double_charges(lookup(evidence.read(), openers, COMPONENT_KEY, "left_semi"))
-
-    stream = stack(postings, _openers(postings).withColumn("is_opener", F.lit(True)))
+    postings = F.sort_array(F.collect_set(F.struct(*_LINE))).alias("lines")
+    repeated = lines.groupBy(*COMPONENT_KEY).agg(postings).where(F.size("lines") > 1)
     table = UpsertTable(target, StructType.fromDDL(ALERTS), last_write_wins(*COMPONENT_KEY))
-    return StreamingUpsert(stream, table, alerts, cache_batches=True)
+    return StreamingUpsert(repeated, table, _alerts)
 
 
-def double_charges(lines: DataFrame) -> DataFrame:
-    """Per component with several lines: the first, when the second was posted, and what all but the first cost."""
-    postings = once(lines, *POSTING)
-    sums = postings.groupBy(*COMPONENT_KEY).agg(
-        F.count("*").alias("line_count"), total("system_charge_unrounded").alias("charged")
-    )
-    in_order = Window.partitionBy(*COMPONENT_KEY).orderBy("posted_at", "system_line_id")
-    first_two = postings.withColumn("_place", F.row_number().over(in_order)).where("_place <= 2")
-    seconds = first_two.withColumn("first", F.lag(F.struct(*_LINE)).over(in_order)).where(F.isnotnull("first"))
-    return seconds.join(sums, list(COMPONENT_KEY)).select(
+def _alerts(repeated: DataFrame) -> DataFrame:
+    """The first line, when the second was posted, and what all but the first cost."""
+    lines = F.col("lines")
+    later_charges = F.slice("lines.system_charge_unrounded", 2, F.size(lines))
+    surplus = F.aggregate(later_charges, money(F.lit(0)), lambda so_far, charge: money(so_far + or_zero(charge)))
+    return repeated.select(
         *COMPONENT_KEY,
-        F.col("first.system_line_id").alias("first_line_id"),
-        F.col("posted_at").alias("duplicated_at"),
-        "line_count",
-        money(F.col("charged") - or_zero("first.system_charge_unrounded")).alias("surplus_charge"),
+        lines[0]["system_line_id"].alias("first_line_id"),
+        lines[1]["posted_at"].alias("duplicated_at"),
+        F.size(lines).alias("line_count"),
+        surplus.alias("surplus_charge"),
     )
-
-
-def _openers(postings: DataFrame) -> DataFrame:
-    """For each bill that a batch touches, the first line to have arrived of every repeated component."""
-    line = f"struct(component_name, {', '.join(_LINE)})"
-    openers = per_slot(f"CASE WHEN {SEVERAL_LINES} THEN first({line}, true) {{slot}} END")
-    bills = with_slots(postings).groupBy(*SLOT_GROUP).agg(F.array_compact(openers).alias("openers"))
-    return bills.select("consumption_id", F.inline("openers"))

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridtally.session import new_folder, shuffle_partitions
+from gridtally.session import scratch_folder
 from gridtally.sources import schemas
 from gridtally.sources.datasets import read_stream
 from gridtally.sources.locations import Location
@@ -20,7 +20,6 @@ ARRIVAL_COLUMNS = {
 
 _FEWEST_BATCHES = 3
 _MOST_BYTES_PER_BATCH = 64 * 1024**3
-_BYTES_PER_STATE_PARTITION = 16 * 1024**2
 
 
 class Feed:
@@ -28,14 +27,15 @@ class Feed:
 
     A table that is a folder is read where it lies, and files that land there later are taken up. A single file
     would be one micro-batch however large it is, so it is cut into deliveries that land under ``home`` in turn.
+    A file that has changed is delivered anew, and the streams take the rows that they know for copies.
     """
 
     def __init__(self, tables: Tables, table: str, home: Location, columns: Sequence[str] = ()) -> None:
         self.tables = tables
         self.table = table
         self.columns = list(columns or schemas.TABLES[table].names)
-        self.files, self.file_format = tables.locate(table)
-        self.landing = None if self.files.is_folder() else home / f"{table}_feed"
+        (self.files, *further_parts), self.file_format = tables.locate(table)
+        self.landing = None if self.files.is_folder() and not further_parts else home / f"{table}_feed"
 
     def stream(self) -> DataFrame:
         """The chosen columns of every row that has landed or will land."""
@@ -48,31 +48,27 @@ class Feed:
         rows = read_stream(spark, self.files.path, schema, self.file_format, maxBytesPerTrigger=limit)
         return rows.select(self.columns)
 
-    def state_partitions(self) -> int:
-        """The session's shuffle partitions, or fewer for a small single file, as each is a store to be committed."""
-        spark = self.tables.spark
-        if not self.landing:
-            return shuffle_partitions(spark)
-        enough = max(spark.sparkContext.defaultParallelism, self.files.size() // _BYTES_PER_STATE_PARTITION)
-        return min(shuffle_partitions(spark), enough)
-
     def deliveries(self) -> Iterator[None]:
         """Land the outstanding deliveries, each whole and by a rename. Pauses after each, or once without any."""
-        numbers = range(_FEWEST_BATCHES if self.landing else 0)
-        pending = [number for number in numbers if not (self.landing / f"delivery-{number}").exists()]
+        pending = self._outstanding() if self.landing else {}
         if not pending:
             yield
             return
         staging = self._cut()
-        for number in pending:
+        for number, target in pending.items():
             staged = staging / f"delivery={number}"
             staged.make_folder()
-            staged.move_to(self.landing / f"delivery-{number}")
+            staged.move_to(target)
             yield
 
+    def _outstanding(self) -> dict[int, Location]:
+        edition = self.tables.fingerprint(self.table)
+        targets = (self.landing / f"delivery-{edition}-{number}" for number in range(_FEWEST_BATCHES))
+        return {number: target for number, target in enumerate(targets) if not target.exists()}
+
     def _cut(self) -> Location:
         """Rows that arrived together stay together, and a second cut of the same file gives the same pieces."""
-        staging = Location(self.tables.spark, new_folder(self.tables.spark, "deliveries"))
+        staging = Location(self.tables.spark, scratch_folder(self.tables.spark))
         delivery = F.pmod(F.hash(ARRIVAL_COLUMNS[self.table]), F.lit(_FEWEST_BATCHES))
         rows = self.tables.read(self.table).select(*self.columns, delivery.alias("delivery"))
         rows.write.partitionBy("delivery").parquet(staging.path)
