@@ -6,23 +6,35 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.functions.logic import first_label
+from gridtally.operators.joins import broadcast_if_small, join_null_safe
+from gridtally.session import materialize
 
 # A quantile's rank is off by at most the group's size divided by this.
 _QUANTILE_ACCURACY = 2_000
+# The sketch works in doubles, which keep so many decimal digits.
+_EXACT_DIGITS = 15
 # Sketches of 2 ** 14 registers have a standard error below 1%.
 _SKETCH_LOG_SIZE = 14
 
 
 def quantiles(rows: DataFrame, keys: Sequence[str], column: str, percentiles: Sequence[int]) -> DataFrame:
-    """Per group and ``percentile``, the exact ``row_count`` and an approximate ``value``; nulls are left out."""
-    fractions = [percentile / 100 for percentile in percentiles]
-    values = F.percentile_approx(column, fractions, _QUANTILE_ACCURACY)
-    return (
+    """Per group and ``percentile``, the exact ``row_count`` and a ``value`` of about that rank in a decimal column.
+
+    Nulls are left out. Where the sketch may have rounded a value, the nearest real one is looked up.
+    """
+    values = F.percentile_approx(column, [percentile / 100 for percentile in percentiles], _QUANTILE_ACCURACY)
+    estimates = materialize(
         rows.groupBy(*keys)
         .agg(F.count(column).alias("row_count"), F.map_from_arrays(F.lit(list(percentiles)), values).alias("_values"))
-        .select(*keys, "row_count", F.explode("_values").alias("percentile", "value"))
-        .select(*keys, "percentile", "row_count", "value")
+        .select(*keys, F.explode("_values").alias("percentile", "value"), "row_count")
     )
+    limit, columns = 10 ** (_EXACT_DIGITS - rows.schema[column].dataType.scale), [*keys, "percentile", "row_count"]
+    is_exact = F.abs("value") < limit
+    if (rounded := estimates.where(~is_exact)).isEmpty():
+        return estimates.select(*columns, "value")
+    large = join_null_safe(rows.where(F.abs(column) >= limit), broadcast_if_small(rounded), keys)
+    nearest = large.groupBy(*columns).agg(F.min_by(column, F.struct(F.abs(F.col(column) - F.col("value")), column)))
+    return estimates.where(is_exact).select(*columns, "value").union(nearest)
 
 
 def distinct_counts(rows: DataFrame, levels: Mapping[str, Sequence[str]], counted: Mapping[str, str]) -> DataFrame:

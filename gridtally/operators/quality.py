@@ -6,10 +6,11 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridtally.functions.digests import row_digest
 from gridtally.functions.logic import all_labels, any_of, pass_or_fail, text_array, unless_false
 from gridtally.functions.money import add_all, beyond, money, total
 from gridtally.functions.months import inclusive_days
-from gridtally.operators.joins import LEFT_ONLY, RIGHT_ONLY, lookup, measured, prefilter
+from gridtally.operators.joins import LEFT_ONLY, RIGHT_ONLY, lookup, reduce_by_key
 from gridtally.operators.records import stack
 
 
@@ -34,18 +35,15 @@ def check_control_total(observed: DataFrame, control: DataFrame, keys: Sequence[
 def check_unique(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keys that occur more than once, with their ``row_count`` and how many ``distinct_rows`` those are.
 
-    The keys' hashes are counted first. If few repeat, only their rows are shuffled whole to be compared.
+    The table is read once, and only its keys and a digest of each row are shuffled.
     """
-    hashed = rows.withColumn("_key_hash", F.xxhash64(*keys))
-    suspects = hashed.groupBy("_key_hash").count().where("count > 1").select("_key_hash")
-    return (
-        prefilter(hashed, measured(suspects), ["_key_hash"])
-        .groupBy(*rows.columns)
-        .agg(F.count("*").alias("_copies"))
-        .groupBy(*keys)
-        .agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
-        .where("row_count > 1")
-    )
+
+    def repeats(digests: DataFrame) -> DataFrame:
+        variants = digests.groupBy(*keys, "_digest").agg(F.count("*").alias("_copies"))
+        counts = variants.groupBy(*keys).agg(F.sum("_copies").alias("row_count"), F.count("*").alias("distinct_rows"))
+        return counts.where("row_count > 1")
+
+    return reduce_by_key(rows.select(*keys, row_digest(rows.columns).alias("_digest")), keys, repeats)
 
 
 def check_references(child: DataFrame, parent: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,19 +5,29 @@ from pyspark.sql import functions as F
 
 from gridtally.functions.charges import is_known_component, quantities
 from gridtally.functions.logic import first_label
-from gridtally.functions.money import QUANTITY_TOTAL, cents, divide, money, total
+from gridtally.functions.money import QUANTITY_TOTAL, cents, money, total
 from gridtally.functions.slots import per_slot, with_slots
-from gridtally.operators.joins import lookup, measured
+from gridtally.operators.joins import lookup, measured, prefilter
 from gridtally.operators.rating import attach_rates, bill_totals, enrich_usage
 from gridtally.operators.records import current_usage
 from gridtally.rules import DEFAULT_RULES, Rules
 from gridtally.session import materialize
 
+_BILL = ["consumption_id"]
+_FEWEST_READINGS = 3
+_MILLIONTHS = 1_000_000
+
+
+def revised_bills(usage: DataFrame) -> DataFrame:
+    """The ids of the bills whose usage was received in more than one version."""
+    receipts = usage.groupBy(*_BILL).agg((F.min("received_at") < F.max("received_at")).alias("is_revised"))
+    return measured(receipts.where("is_revised").select(*_BILL))
+
 
 def revised_usage(usage: DataFrame) -> DataFrame:
-    """Every row, copies included, of the bills whose usage was received in more than one version."""
-    receipts = usage.groupBy("consumption_id").agg((F.min("received_at") < F.max("received_at")).alias("is_revised"))
-    return lookup(usage, measured(receipts.where("is_revised")), ["consumption_id"], "left_semi")
+    """Every row, copies included, of the :func:`revised_bills`."""
+    revised = revised_bills(usage)
+    return lookup(prefilter(usage, revised, _BILL), revised, _BILL, "left_semi")
 
 
 def usage_revision_impact(usage: DataFrame, connections: DataFrame, prices: DataFrame) -> DataFrame:
@@ -49,16 +59,18 @@ def detect_superseded_readings(usage: DataFrame, lines: DataFrame) -> DataFrame:
     """Bills whose six billed quantities are those of an earlier version of their usage, not of the current one.
 
     ``revised_before_billing`` is true if the billing system already had the current version, and so missed it.
-    Of a component that was billed more than once, the highest quantity counts.
+    Of a component that was billed more than once, the highest quantity counts. Few bills are revised, and the lines
+    and usage of the others are dropped at the scan.
     """
+    revised = revised_bills(usage)
     billed = (
-        with_slots(lines.where(is_known_component()))
+        with_slots(prefilter(lines, revised, _BILL).where(is_known_component()))
         .groupBy("consumption_id")
         .agg(per_slot("max(system_quantity) {slot}").alias("billed"), F.min("posted_at").alias("billed_at"))
     )
     billed_receipt = F.when(quantities() == F.col("billed"), F.col("received_at"))
     return (
-        lookup(usage, billed, ["consumption_id"], "inner")
+        lookup(prefilter(usage, revised, _BILL), billed, _BILL, "inner")
         .groupBy("consumption_id", "billed_at")
         .agg(
             F.max(billed_receipt).alias("billed_version_at"),
@@ -74,20 +86,21 @@ def detect_superseded_readings(usage: DataFrame, lines: DataFrame) -> DataFrame:
 def implausible_usage(usage: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Current readings that are ``ZERO``, or ``LOW`` or ``HIGH`` by more than the rules' factor.
 
-    ``usual_kwh`` is what the connection's other bills use in as many days. Readings without days or with a
-    negative total play no part, and a connection whose other bills show no usage is not checked.
+    ``usual_kwh`` is the connection's median daily usage over as many days, which an outlier cannot move. Readings
+    without days or with a negative total play no part. A connection with fewer than three readings, or with a median
+    of zero, is not checked. Beyond some thousands of readings the median is approximate.
     """
-    current = current_usage(usage).where("icp_days > 0 AND total_kwh >= 0")
-    readings = materialize(current.select("consumption_id", "icp_id", "billing_month", "icp_days", "total_kwh"))
-    sums = readings.groupBy("icp_id").agg(F.sum("total_kwh").alias("all_kwh"), F.sum("icp_days").alias("all_days"))
-
     kwh, days, factor = F.col("total_kwh"), F.col("icp_days"), F.lit(rules.plausible_usage_factor)
-    other_kwh, other_days = F.col("all_kwh") - kwh, F.col("all_days") - days
-    actual, usual = kwh * other_days, other_kwh * days
-    findings = {"ZERO": kwh == 0, "LOW": actual * factor < usual, "HIGH": actual > usual * factor}
-    return (
-        lookup(readings, sums, ["icp_id"], "inner")
-        .withColumn("finding", first_label(findings))
-        .where((other_kwh > 0) & F.isnotnull("finding"))
-        .select(*readings.columns, divide(usual, other_days, 3).cast(QUANTITY_TOTAL).alias("usual_kwh"), "finding")
+    columns = ("consumption_id", "icp_id", "billing_month", "icp_days", "total_kwh")
+    current = current_usage(usage).where((days > 0) & (kwh >= 0))
+    daily = F.call_function("div", _MILLIONTHS * kwh, days).alias("daily")
+    readings = materialize(current.select(*columns, daily))
+    medians = (
+        readings.groupBy("icp_id")
+        .agg(F.percentile_approx("daily", 0.5).cast("decimal(19,0)").alias("median"), F.count("*").alias("readings"))
+        .where((F.col("readings") >= _FEWEST_READINGS) & (F.col("median") > 0))
     )
+    usual = (F.col("median") * days / _MILLIONTHS).cast(QUANTITY_TOTAL)
+    finding = first_label({"ZERO": kwh == 0, "LOW": kwh * factor < usual, "HIGH": kwh > usual * factor})
+    judged = lookup(readings, medians, ["icp_id"], "inner")
+    return judged.select(*columns, usual.alias("usual_kwh"), finding.alias("finding")).where(F.isnotnull("finding"))

@@ -1,18 +1,19 @@
 WITH readings AS (
     SELECT
         *,
-        sum(total_kwh) OVER (PARTITION BY icp_id) - total_kwh AS other_kwh,
-        (sum(icp_days) OVER (PARTITION BY icp_id) - icp_days)::BIGINT AS other_days
+        quantile_disc((1000000 * total_kwh::DECIMAL(22, 3))::BIGINT // icp_days, 0.5)
+            OVER (PARTITION BY icp_id) AS middle,
+        count(*) OVER (PARTITION BY icp_id) AS reading_count
     FROM current_usage
     WHERE icp_days > 0 AND total_kwh >= 0
 )
 SELECT
     consumption_id, icp_id, billing_month, icp_days, total_kwh,
-    (round_even((1000 * other_kwh * icp_days)::HUGEINT / other_days, 0)::BIGINT * 0.001)::DECIMAL(22, 3) AS usual_kwh,
+    (middle::DECIMAL(30, 0) * icp_days * 0.000001)::DECIMAL(22, 3) AS usual_kwh,
     CASE
         WHEN total_kwh = 0 THEN 'ZERO'
-        WHEN total_kwh * other_days * 5 < other_kwh * icp_days THEN 'LOW'
-        WHEN total_kwh * other_days > other_kwh * icp_days * 5 THEN 'HIGH'
+        WHEN total_kwh * 5 < usual_kwh THEN 'LOW'
+        WHEN total_kwh > usual_kwh * 5 THEN 'HIGH'
     END AS finding
 FROM readings
-WHERE other_kwh > 0 AND finding IS NOT NULL
+WHERE reading_count >= 3 AND middle > 0 AND finding IS NOT NULL

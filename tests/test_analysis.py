@@ -86,10 +86,19 @@ def test_readings_are_held_against_daily_usage_in_other_bills(extract, run):
     assert by_key(run(readings.implausible_usage), "consumption_id", "finding", "usual_kwh") == {
         "vacant-2025-09": ("ZERO", 500),
         "a tenth-2025-09": ("LOW", 500),
-        "tenfold-2025-09": ("HIGH", round(Decimal(9 * 500 + 30) / (9 * 30 + 1) * 30, 3)),
+        "tenfold-2025-09": ("HIGH", 500),
     }
 
 
+def test_an_outlier_casts_no_doubt_on_the_other_readings(extract, run):
+    for month, kwh in {"2025-04": 100, "2025-06": 100, "2025-09": 1000}.items():
+        extract.read("short history", month, (kwh,) * 5)
+        extract.read("decade", month)
+    extract.read("decade", "2025-11", icp_days=3653)
+    found = by_key(run(readings.implausible_usage), "consumption_id", "finding")
+    assert found == {"short history-2025-09": "HIGH", "decade-2025-11": "LOW"}
+
+
 def test_revisions_show_in_revenue_and_in_the_bills_that_missed_them(extract, run):
     revisions = {"missed": (200, datetime(2025, 7, 3)), "late": (50, datetime(2025, 8, 1))}
     for icp_id, (kwh, received) in (revisions | {"confirmed": (100, datetime(2025, 8, 1))}).items():

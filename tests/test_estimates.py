@@ -128,3 +128,10 @@ def test_missing_usage_follows_chains_of_observations_and_is_null_without_one(ex
         ("gappy", "2025-06"): None,
         ("far", "2025-03"): pytest.approx(25),
     }
+
+
+def test_a_quantile_is_a_real_charge_however_many_digits_it_has(extract, run):
+    extract.bill("A")
+    extract.billed_lines[2]["system_charge_unrounded"] = huge = Decimal("1234567890.12345678")
+    medians = run(reporting.approx_charge_quantiles).where("percentile = 50 AND component_name IN ('Peak', 'Weekend')")
+    assert {row.component_name: row.charge for row in medians.collect()} == {"Peak": huge, "Weekend": 5}

@@ -5,10 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from gridtally import Tables, catalog
-from gridtally.operators import joins
-from gridtally.operators.records import current_usage
-from gridtally.plans import quality, rating, reporting, root_causes, scenarios
+from gridtally import DEFAULT_RULES, Tables, catalog
+from gridtally.operators import joins, screening
+from gridtally.operators.changes import usage_receipts
+from gridtally.operators.quality import check_unique
+from gridtally.operators.records import current_usage, once_by_bill
+from gridtally.operators.revisions import revised_bills
+from gridtally.plans import quality, rating, readings, reporting, root_causes, scenarios, stages, streams
+from gridtally.sources.arrivals import arrival_batches
 from tests.duck import assert_same_rows, stated
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -19,11 +23,14 @@ SIZE_DEPENDENT_JOBS = (
     "align_billed_lines",
     "check_common_domain",
     "check_references",
+    "check_rollup",
     "check_unique",
     "detect_duplicate_lines",
     "detect_superseded_readings",
     "exception_drilldown",
     "implausible_usage",
+    "month_end_close",
+    "prepare_bill_corrections",
     "rerate_corrected_connections",
     "score_detection",
     "sql_expected_bills",
@@ -123,3 +130,70 @@ def test_results_are_the_same_with_salted_shuffle_joins(spark, messy_extract, se
     settings(NO_BROADCASTS)
     monkeypatch.setattr(joins, "_PROBE_FRACTION", 1.0)
     assert_same_rows(catalog.jobs()[name](spark, messy_extract), stated(name, messy_extract))
+
+
+def test_billed_lines_are_scanned_once_and_shuffled_once(spark, small_extract, plan, settings):
+    settings(NO_BROADCASTS)
+    tables = Tables(spark, small_extract)
+    usage = screening.screen_usage(stages.checked_bills(tables), tables.retailers)
+    screened = screening.screen_bills(usage, tables.billed_lines, tables.statements)
+    for bills in (stages.examined_bills(tables, DEFAULT_RULES), screened):
+        text = plan(bills)
+        (columns,) = scanned_columns(text, "system_billing_detail")
+        assert "line_note" not in columns
+        assert [keys for keys in shuffle_keys(text) if "consumption_id" in keys] == ["consumption_id"] * 3
+
+
+@pytest.mark.parametrize("hot_line", ["id", "id % 2"], ids=["distinct lines", "exact copies"])
+def test_a_bill_with_half_of_all_lines_is_spread(spark, settings, hot_line):
+    settings(NO_BROADCASTS | FIXED_PARTITIONS)
+    lines = spark.range(0, 100_000, numPartitions=8).selectExpr(
+        "if(id % 2 = 0, -1, id div 12) AS consumption_id", f"if(id % 2 = 0, {hot_line}, id) AS system_line_id"
+    )
+    assert joins.probe(lines, ["consumption_id"]).slices
+    assert largest_share(once_by_bill(lines)) < 0.2
+    assert_same_rows(once_by_bill(lines), lines.distinct().toArrow())
+
+
+@pytest.mark.parametrize("name", ["expected_billing_detail", "sql_expected_lines"])
+def test_looking_up_one_bill_reaches_the_scan_through_the_salted_join(spark, large_extract, plan, settings, name):
+    settings(NO_BROADCASTS)
+    text = plan(catalog.jobs()[name](spark, large_extract).where("consumption_id = 'wanted'"))
+    assert re.search(r"monthly_consumption.parquet\]\nPushedFilters.*EqualTo\(consumption_id,wanted\)", text)
+    assert joins.probe(Tables(spark, large_extract).usage, ["icp_id"]).slices
+    assert {"icp_id, _salt", "icp_id, slice"} & set(shuffle_keys(text))
+
+
+def test_repeated_keys_are_found_in_one_shuffle_of_keys_and_digests(spark, small_extract, plan, settings):
+    settings(NO_BROADCASTS)
+    text = plan(check_unique(Tables(spark, small_extract).billed_lines, ["system_line_id"]))
+    assert re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", text) == ["[system_line_id, _digest]"]
+
+
+def test_a_quarter_of_usage_is_read_by_itself_and_shuffled_once(spark, small_extract, plan):
+    batches = arrival_batches(Tables(spark, small_extract).usage, "quarter")
+    files = [file for batch in batches.values() for file in batch.inputFiles()]
+    assert len(batches) > 4 and len(files) == len(set(files))
+    assert shuffle_keys(plan(usage_receipts(batches.popitem()[1]))) == ["consumption_id"]
+
+
+def test_duplicate_alerts_store_nothing_but_alerts(spark, spotless_extract, out):
+    assert streams.stream_duplicate_alerts(spark, spotless_extract, out.location.path).count() == 1
+    assert spark.read.parquet(f"{out.location.path}/alerts", recursiveFileLookup=True).count() == 1
+
+
+def test_the_lines_of_unrevised_bills_are_dropped_at_the_scan(spark, medium_extract, plan, settings):
+    settings(NO_BROADCASTS)
+    tables = Tables(spark, medium_extract)
+    lines, revised = tables.billed_lines, revised_bills(tables.usage)
+    wanted = lines.join(revised, "consumption_id", "left_semi").count()
+    assert 0 < wanted <= joins.prefilter(lines, revised, ["consumption_id"]).count() < 0.05 * lines.count()
+    assert plan(readings.detect_superseded_readings(spark, medium_extract)).count("BroadcastHashJoin LeftSemi") == 2
+
+
+def test_one_month_of_stored_bills_is_read_from_its_own_folder(spark, small_extract, out, plan):
+    rating.calculate_expected_billing(spark, small_extract, out.location.path)
+    for name in ("expected_bills", "expected_lines"):
+        june = out.read(name).where(F.col(stages.MONTH_PARTITION) == "2025-06")
+        assert re.search(r"PartitionFilters: .*2025-06", plan(june))
+        assert june.count() == out.read(name).where("billing_month = '2025-06'").count() > 0
