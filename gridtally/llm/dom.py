@@ -26,10 +26,10 @@ _FRAME = frozenset("html head body".split())
 _PROSE = frozenset("address blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 legend li p pre summary".split())
 _LISTS = frozenset("dl figure hgroup ol ul".split())
 _TABLE_PARTS = frozenset("tbody td tfoot th thead tr".split())
-CONTAINERS = _TABLE_PARTS | frozenset(
-    "article aside center details dialog div fieldset footer form header main menu nav section table".split()
+BOXES = frozenset(
+    "article aside center details dialog div fieldset footer form header main menu nav section table td".split()
 )
-_BLOCKS = _PROSE | _LISTS | CONTAINERS
+_BLOCKS = _PROSE | _LISTS | _TABLE_PARTS | BOXES
 _INVISIBLE = frozenset("audio button canvas datalist iframe noscript object select svg template video".split())
 _ENDED_BY = {
     "li": {"li"},

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.llm.corpus import host_of, text_of
-from gridtally.llm.dom import CONTAINERS, Element, Hint, Page, digest
+from gridtally.llm.dom import BOXES, Element, Hint, Page, digest
 from gridtally.llm.workers import flat_map, row_udf
 from gridtally.operators.joins import lookup
 from gridtally.session import materialize
@@ -30,15 +30,15 @@ _ROOT = 0
 _FEATURE_COLUMNS = "host string, node long, feature long, is_style boolean, uses long, chars long, crowding double"
 _ATTENUATION = 0.9
 _PRIOR_PAGES = 0.5
-_DECLARED_FACTOR, _DECLARED_CHARS = 4, 200
+_ARTICLE_FACTOR, _HEADLINE_CHARS = 4, 200
 
 
 @dataclass(frozen=True)
 class Pruning:
     """When a branch is unimportant.
 
-    It is if its importance is below ``min_importance`` times that of the weightiest part beside it, or if it is a
-    box beside a branch of another kind that holds ``main_share`` of all informative text there.
+    It is if its importance is below ``min_importance`` times that of the weightiest part beside it. It also is
+    beside a branch that holds ``main_share`` of all informative text there, unless it is that one's title or sequel.
 
     Entropy cannot tell readers' comments from the article, and says nothing about a host with one page. With
     ``markup_hints``, a branch that declares itself a menu, advert, comment or the like therefore has no importance,
@@ -126,19 +126,21 @@ def main_text(page: Page, site: Mapping[int, Node], pruning: Pruning) -> str:
     for element in page.elements:
         if element not in kept:
             continue
-        branches = [child for child in element.children if whole[child].informative]
-        leader = max(branches, key=lambda child: whole[child].informative, default=None)
-        if leader and whole[leader].informative <= own[element].informative:
+        claims = {child: _claim(child, whole[child]) for child in element.children if whole[child].informative}
+        leader = max(claims, key=claims.get, default=None)
+        if leader and claims[leader] <= own[element].informative:
             leader = None
         least = pruning.min_importance * (whole[leader] if leader else own[element]).importance
         in_article = pruning.markup_hints and element.in_article
-        if in_article or own[element].importance >= least:
+        is_readable = in_article or own[element].importance >= least
+
+        informative = own[element].informative + sum(claims.values())
+        if leader and leader.tag in BOXES and not in_article and claims[leader] >= pruning.main_share * informative:
+            claims = {child: claim for child, claim in claims.items() if _goes_with(child, leader)}
+            is_readable &= not leader.has_headline
+        kept.update(child for child in claims if whole[child].importance >= least)
+        if is_readable:
             readable.add(element)
-
-        informative = own[element].informative + sum(whole[child].informative for child in branches)
-        if leader and not in_article and whole[leader].informative >= pruning.main_share * informative:
-            branches = [child for child in branches if not _is_side_box(child, leader)]
-        kept.update(child for child in branches if whole[child].importance >= least)
     return "\n".join(text for element, text in page.blocks if element in readable)
 
 
@@ -160,37 +162,50 @@ def _weigh(
             chars += whole[child].chars
             informative += whole[child].informative
             unlinked[element] += unlinked[child]
-            element.has_headline |= child.has_headline and whole[child].informative > 0
+            element.has_headline |= child.has_headline and 2 * whole[child].informative > whole[child].chars
             if child.hint is Hint.MAIN or child in holds_main:
                 holds_main.add(element)
         from_below = _ATTENUATION**node.styles
         importance = (1 - from_below) * node.presentation + from_below * (informative / chars if chars else 1)
 
         wraps_page = element in holds_main or element.has_headline and 2 * unlinked[element] > page_chars
-        if element.hint is Hint.INVISIBLE or markup_hints and _is_furniture(element, wraps_page):
+        if element.hint is Hint.INVISIBLE or markup_hints and _is_furniture(element, node, wraps_page):
             whole[element] = _Weight(0, 0, 0)
         elif markup_hints and element.hint in (Hint.ARTICLE, Hint.MAIN):
-            chars, informative = (_DECLARED_FACTOR * size + _DECLARED_CHARS for size in (chars, informative))
+            chars, informative = (_ARTICLE_FACTOR * size + _HEADLINE_CHARS for size in (chars, informative))
             whole[element] = _Weight(chars, informative, importance)
         else:
             whole[element] = _Weight(chars, informative, importance)
     return own, whole
 
 
-def _is_furniture(element: Element, wraps_page: bool) -> bool:
-    """Whether the markup sets an element apart from the article. An article within an article is a comment on it."""
+def _is_furniture(element: Element, node: Node, wraps_page: bool) -> bool:
+    """Whether the markup sets an element apart from the article.
+
+    An article within an article is a comment on it. A header's headline may be the article's or the site's; where
+    the markup does not say which, entropy will if there are several pages.
+    """
     if element.hint is Hint.ARTICLE:
         return element.parent.in_article and not wraps_page
     if element.hint is Hint.HEADER:
-        return not (element.has_headline and (element.in_article or element.parent.hint is Hint.MAIN))
+        return not (element.has_headline and (element.in_article or element.parent.hint is Hint.MAIN or node.pages > 1))
     return element.hint is Hint.FURNITURE and not wraps_page
 
 
-def _is_side_box(branch: Element, leader: Element) -> bool:
-    """Whether a branch is a box of its own, rather than the leading branch's title or a further section of it."""
-    if branch.tag not in CONTAINERS or leader.tag not in CONTAINERS or branch.has_headline or branch.hint is Hint.TITLE:
+def _claim(branch: Element, weight: _Weight) -> float:
+    """A branch's claim to hold the article: its informative text, the more so if that stands under a headline."""
+    return weight.informative * (_ARTICLE_FACTOR if branch.has_headline and weight.informative > _HEADLINE_CHARS else 1)
+
+
+def _goes_with(branch: Element, leader: Element) -> bool:
+    """Whether a branch is the leading one, a further section of it, or the title or loose prose that it lacks."""
+    has_like_content = branch.style == leader.style or not set(branch.style).isdisjoint(leader.style)
+    if has_like_content and branch.label == leader.label:
+        return True
+    if leader.has_headline:
         return False
-    return branch.label != leader.label or branch.style != leader.style and set(branch.style).isdisjoint(leader.style)
+    under_one_headline = has_like_content and branch.parent.has_headline
+    return under_one_headline or branch.has_headline or branch.hint is Hint.TITLE or branch.tag not in BOXES
 
 
 def _features(hosts: list[str], pages: list[str]) -> Iterator[Iterator[tuple]]:
