@@ -52,7 +52,7 @@ _SYMBOLS = {"@": "a", "$": "s", "!": "i"}
 _DISGUISE = re.compile(r"[^\x00-\x20\x22\x23\x25-\x3F\x41-\x7FÀ-ÖØ-öø-ž]")
 _ASCII_FOLD = bytes(_DIGITS.get(code, code) if code > 127 or chr(code).isalnum() else ord(" ") for code in range(256))
 
-_EXPECTED_TERMS = 100
+_EXPECTED_TERMS = 1_000
 _TOXIC_SHARE_OF_USES = 0.9
 _LONGEST_TERM = 64
 _FAMILY_SHINGLE = 5
@@ -171,16 +171,16 @@ def _term_log_odds(sample: DataFrame, start: Lexicon, max_terms: int) -> tuple[d
     """The log-odds that words are toxic terms, and how much a use in a toxic and in a clean document adds to them."""
     uses = flat_map(sample.select("toxic", "text"), _count_words, "word string, toxic long, clean long")
     uses = materialize(uses.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
-    words, toxic, clean = (total or 0 for total in uses.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first())
+    vocabulary, toxic, clean = (total or 0 for total in uses.agg(F.count("*"), F.sum("toxic"), F.sum("clean")).first())
     by_chance = (toxic + 1) / (toxic + clean + 2)
     if_toxic = by_chance + _TOXIC_SHARE_OF_USES * (1 - by_chance)
     toxic_use, clean_use = math.log(if_toxic / by_chance), math.log((1 - if_toxic) / (1 - by_chance))
 
     priors = {fold(term): _logit(min(max(weight, 0.01), 0.99)) for term, weight in start.weights.items()}
-    stranger = _logit(min(_EXPECTED_TERMS / (words + 1), 0.01))
+    stranger = _logit(min(_EXPECTED_TERMS / (vocabulary + 1), 0.01))
     evidence = F.col("toxic") * toxic_use + F.col("clean") * clean_use
     words = uses.select("word", evidence.alias("evidence"))
-    likely = words.where((F.col("evidence") > toxic_use) & (F.length("word") <= _LONGEST_TERM))
+    likely = words.where((F.col("evidence") > 0) & (F.length("word") <= _LONGEST_TERM))
     found = likely.orderBy(F.desc("evidence"), "word").take(max_terms)
     found += words.where(F.col("word").isin(list(priors))).collect()
     return {word: priors.get(word, stranger) + value for word, value in found}, toxic_use, clean_use
