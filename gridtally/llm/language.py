@@ -76,13 +76,14 @@ class TextModel:
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
 
-    def log_likelihoods(self, text: str) -> list[float] | None:
-        """One per language, or none without letters. Each letter is in three trigrams, so they count a third."""
+    def likelihoods(self, text: str) -> list[float] | None:
+        """One per language, adding up to one; none without letters. A letter is in three trigrams, but counts once."""
         features = trigrams(text)
         if not len(features):
             return None
         parts = (features[at : at + _TRIGRAMS_AT_A_TIME] for at in range(0, len(features), _TRIGRAMS_AT_A_TIME))
-        return (sum(self.log_probabilities.take(part, axis=1).sum(axis=1) for part in parts) / 3).tolist()
+        logs = sum(self.log_probabilities.take(part, axis=1).sum(axis=1, dtype=float) for part in parts) / 3
+        return np.exp(logs - np.logaddexp.reduce(logs)).tolist()
 
 
 def trigrams(text: str) -> np.ndarray:
@@ -144,17 +145,14 @@ def identify_languages(
     """
     spark, languages = evidence.sparkSession, model.languages
     shared = spark.sparkContext.broadcast(model)
-    score = row_udf(spark, lambda text: shared.value.log_likelihoods(text), "array<double>")
+    score = row_udf(spark, lambda text: shared.value.likelihoods(text), "array<double>")
     scored = evidence.select(
         F.struct(*keys).alias("keys"),
         F.coalesce(host_of("address"), F.lit("")).alias("host"),
         _language_code(F.col("declared")).alias("declared"),
-        score(text_of("text")).alias("log_likelihoods"),
+        score(text_of("text")).alias("by_text"),
     )
-    likelihoods = F.transform("log_likelihoods", lambda value: F.exp(value - F.array_max("log_likelihoods")))
-    scored = materialize(_with_shares(scored, "by_text", likelihoods).drop("log_likelihoods"))
-
-    rows = _with_priors(scored, languages, fusion)
+    rows = _with_priors(materialize(scored), languages, fusion)
     declaration = _odds(languages, F.col("declared"), fusion.declared_odds)
     joint = _per_language(languages, lambda at: F.col("prior")[at] * F.col("by_text")[at] * declaration(at))
     fused = _with_shares(rows, "posterior", joint)
