@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.llm.corpus import identified, text_of, without
+from gridtally.operators.joins import prefilter
+from gridtally.session import materialize
 
 WINDOW_WORDS = 10
 GRAM_WORDS = 5
@@ -34,7 +36,7 @@ def benchmark_overlap(
     A shared run counts from ``window_words`` words on, and a shorter item counts where it occurs whole. Words are
     runs of letters and digits, with A to Z in lower case. Spans are merged and in order, each with its ``start``
     from 0 and the ``end`` after its last word. The items' fingerprints are broadcast if they measure at most
-    ``broadcast_bytes``, and then no text is shuffled.
+    ``broadcast_bytes``, and then no text is shuffled. Beyond that, only what passes a filter of them is.
 
     Null and empty texts have no words, and a text of any length counts in full. Repeated documents and items count
     once. A document without an id is left out; an item without one is found, but not named. An empty benchmark hits
@@ -46,13 +48,19 @@ def benchmark_overlap(
     index = index.select("fingerprint", "span", "item_id", "before", "onward").distinct()
     context = F.concat("before", "onward")
     row_bytes = _ROW_BYTES + _BYTES_PER_WORD * F.size(context) + F.octet_length(F.array_join(context, ""))
-    spans, size = index.agg(F.collect_set("span"), F.sum(row_bytes)).first()
+    spans, size, wanted = index.agg(F.collect_set("span"), F.sum(row_bytes), F.min("fingerprint")).first()
     index = index.withColumnsRenamed({"before": "item_before", "onward": "item_onward"})
 
     texts = identified(docs).select("doc_id", _words(F.col("text")).alias("words"))
     texts = texts.withColumn("span", F.explode(F.lit(sorted(spans) or [window_words])))
     prints = _winnow(texts, ["doc_id"], gram_words)
-    index = F.broadcast(index) if (size or 0) <= broadcast_bytes else index.hint("merge")
+    if (size or 0) <= broadcast_bytes:
+        index = F.broadcast(index)
+    else:
+        # The row that stands for its text passes the filter under a fingerprint that is known to be wanted.
+        sought = prints.withColumn("sought", F.when(F.col("opens_text"), wanted).otherwise(F.col("fingerprint")))
+        prints = prefilter(sought, materialize(index.select(F.col("fingerprint").alias("sought"))), ["sought"])
+        index = index.hint("merge")
     hits = prints.join(index, ["fingerprint", "span"], "left").where(F.col("opens_text") | F.isnotnull("item_onward"))
     return _summarise(_extend(hits))
 
