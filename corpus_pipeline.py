@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.llm import decontamination, jobs, language, repeated_spans, simhash
-from gridtally.session import new_folder
+from gridtally.session import new_folder, scratch_space
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -66,11 +66,13 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     """Apply the stages to the ``documents`` in ``sf_dir``, and return the last one's result.
 
     Each result is written as Parquet to ``<out_dir>/<stage>``, which must not exist yet, and read from there by the
-    next stage. Without ``out_dir``, a new folder under ``spark.checkpoint.dir`` is used.
+    next stage. Without ``out_dir``, a new folder under ``spark.checkpoint.dir`` is used. A stage's interim results
+    are removed once its result is written.
     """
     out_dir = out_dir or new_folder(spark, "corpus")
     docs = jobs.read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{out_dir}/{name}")
+        with scratch_space(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{out_dir}/{name}")
         docs = spark.read.parquet(f"{out_dir}/{name}")
     return docs
