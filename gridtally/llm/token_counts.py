@@ -94,7 +94,7 @@ class TokenCounter:
     def _stay_apart(self, left: str, right: str) -> bool:
         symbols = list(left + right)
         while len(symbols) > 1:
-            priorities = [self._priorities.get(first + second, -math.inf) for first, second in zip(symbols, symbols[1:])]
+            priorities = [self._priorities.get("".join(pair), -math.inf) for pair in zip(symbols, symbols[1:])]
             if (highest := max(priorities)) == -math.inf:
                 break
             at = priorities.index(highest)
