@@ -1,8 +1,8 @@
 """Documents as pieces of token ids, ready to be packed."""
 
+import os
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
@@ -16,47 +16,72 @@ from gridtally.llm.workers import flat_map
 TOKEN = np.dtype("<u4")
 
 _PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids binary"
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 512
-_SPACING_TRIAL = "One  two,\tit's 3 4.\r\n( five ) \v\fsix "
+_STOPS = b".,;:!?"
+_TRIAL = "One  two,\tit's 3 4.\r\n( five ) \v\fsix. Mr. etc.; why?! so: "
 
 
 class Encoder:
     """Gives the ids of texts as little-endian unsigned 32-bit integers.
 
-    A tokenizer that drops white space encodes each word by itself, and most words have been seen before. Their ids
-    are then remembered, which is several times faster than encoding whole texts.
+    A tokenizer that drops white space and cuts off punctuation encodes each word by itself, and most words have been
+    seen before. Their ids are then remembered, which is several times faster than encoding whole texts. A trial text
+    tells whether a tokenizer is of that kind.
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = self._whole(_SPACING_TRIAL) == b"".join(map(self._whole, _SPACING_TRIAL.split()))
-        self._known: dict[bytes, bytes] = {}
+        self._tokenizer, self._words = _tokenizer(definition), _WordIds(_tokenizer(definition))
+        if self.encode([_TRIAL]) != [self._whole(_TRIAL)]:
+            self._words = None
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, without any added special tokens."""
-        if not self._by_word:
+        if self._words is None:
             return list(map(self._whole, texts))
-        if len(self._known) > _REMEMBERED_WORDS:
-            # Frequent words tend to be met early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _REMEMBERED_WORDS // 2))
-        words = [text.encode().split() for text in texts]
-        new = list(set(chain.from_iterable(words)).difference(self._known))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        return [b"".join(map(self._known.__getitem__, text)) for text in words]
+        parts = [list(map(self._words.__getitem__, text.encode().split())) for text in texts]
+        self._words.fill_blanks()
+        return list(map(b"".join, parts))
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN).tobytes()
-
-    def _learn(self, words: list[bytes]) -> None:
-        spelt = list(map(bytes.decode, words))
-        encoding = self._tokenizer.encode(spelt, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN).tobytes()
-        bounds = (np.searchsorted(encoding.word_ids, np.arange(len(words) + 1)) * TOKEN.itemsize).tolist()
-        self._known.update(zip(words, [ids[start:end] for start, end in zip(bounds, bounds[1:])]))
+        return _token_ids(self._tokenizer, text).tobytes()
+
+
+class _WordIds(dict):
+    """The ids of words. A new word gets a blank, so that many can be encoded in one call, a word to a line."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        super().__init__()
+        tokenizer.add_special_tokens(["\n"])
+        self._tokenizer, self._line_break = tokenizer, tokenizer.token_to_id("\n")
+        self._new: list[bytes] = []
+        self._punctuated: list[tuple[bytes, bytes, bytes]] = []
+
+    def __missing__(self, word: bytes) -> bytearray:
+        stem = word.rstrip(_STOPS)
+        if stem != word and stem[-1:].isalpha():
+            self._punctuated.append((word, self[stem], self[word[len(stem) :]]))
+        else:
+            self._new.append(word)
+        self[word] = blank = bytearray()
+        return blank
+
+    def fill_blanks(self) -> None:
+        """Write their ids into the blanks that were handed out."""
+        while words := self._new[-_WORDS_PER_CALL:]:
+            ids = _token_ids(self._tokenizer, b"\n".join([*words, b""]).decode())
+            content, start = ids.tobytes(), 0
+            for word, end in zip(words, (np.flatnonzero(ids == self._line_break) * TOKEN.itemsize).tolist()):
+                self[word][:] = self[word] = content[start:end]
+                start = end + TOKEN.itemsize
+            del self._new[-_WORDS_PER_CALL:]
+        while self._punctuated:
+            word, stem_ids, stop_ids = self._punctuated.pop()
+            self[word][:] = self[word] = bytes(stem_ids + stop_ids)
+        if len(self) > _REMEMBERED_WORDS:
+            # Frequent words tend to be met early, so it is the latest that are forgotten.
+            for _ in range(len(self) - _REMEMBERED_WORDS * 3 // 4):
+                self.popitem()
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str | Path, max_length: int, end_id: int) -> DataFrame:
@@ -70,8 +95,21 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str | Path, max_length: int
     return flat_map(identified(docs), partial(_pieces, definition, max_length, end_id), _PIECE_COLUMNS)
 
 
+def _tokenizer(definition: str) -> Tokenizer:
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def _token_ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN)
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
+    # A task has one core, on which the tokenizer's own threads would only wait for each other.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(definition)
 
 
