@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from gridtally.functions.logic import first_label, is_true, unless_false
 from gridtally.functions.money import beyond, cents, money
 from gridtally.operators import quality
-from gridtally.operators.joins import LEFT_ONLY, match_sides
+from gridtally.operators.joins import LEFT_ONLY, RIGHT_ONLY, match_sides
 from gridtally.operators.rating import BILL_DESCRIPTION
-from gridtally.operators.records import once_by_bill
+from gridtally.operators.records import once_by_bill, stack
 from gridtally.operators.root_causes import diagnose
 from gridtally.rules import DEFAULT_RULES, Rules
 
@@ -88,19 +88,28 @@ def statement_rollup(lines: DataFrame, statements: DataFrame) -> DataFrame:
     return quality.check_rollup(_distinct_charges(lines), statements, ["consumption_id"], *amounts)
 
 
-def with_line_summary(matched: DataFrame, summary: DataFrame) -> DataFrame:
-    """Add the summary of their lines to bills with a ``match_status``, and ``breaks_rollup`` where it is not stated.
+def match_billed(expected: DataFrame, stated: DataFrame, summary: DataFrame) -> DataFrame:
+    """Each bill's expected side, stated amounts and summary of lines, and whether it ``breaks_rollup``.
 
-    Bills that have nothing but lines are added, with a null status.
+    ``match_status`` is about the first two, and null for a bill that has nothing but lines. The billed sides meet in
+    an aggregate, because a full join would forget that they are partitioned by bill.
     """
-    is_billed = F.isnotnull("line_count") | (F.col("match_status") != LEFT_ONLY)
+    sides = stack(stated.withColumn("_is_stated", F.lit(True)), summary)
+    billed = sides.groupBy("consumption_id").agg(*[F.max(column).alias(column) for column in sides.columns[1:]])
+    status = F.col("match_status")
     disagrees = unless_false(F.col("system_billed_amount_unrounded") != F.col("line_sum"))
-    return matched.join(summary, "consumption_id", "full").withColumn("breaks_rollup", is_billed & disagrees)
+    verdicts = {
+        "match_status": F.when(F.col("_is_stated"), status).when(status != RIGHT_ONLY, LEFT_ONLY),
+        "breaks_rollup": (status != LEFT_ONLY) & disagrees,
+    }
+    return match_sides(expected, billed, ["consumption_id"]).withColumns(verdicts).drop("_is_stated")
 
 
-def examine_bills(reconciled: DataFrame, summary: DataFrame) -> DataFrame:
-    """Reconciled bills :func:`with_line_summary` and their root cause."""
-    examined = diagnose(with_line_summary(reconciled, summary))
+def examine_bills(
+    expected: DataFrame, statements: DataFrame, summary: DataFrame, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """The bills of :func:`match_billed` with their variance and root cause."""
+    examined = diagnose(with_variance(match_billed(expected, stated_amounts(statements), summary), rules))
     return examined.select(*RECONCILIATION_COLUMNS, "line_count", "line_sum", "breaks_rollup")
 
 

@@ -7,8 +7,8 @@ from gridtally.functions.logic import all_labels, any_of, is_true
 from gridtally.functions.months import in_force
 from gridtally.functions.readings import reading_faults
 from gridtally.operators.conflicts import checked_statements, conflict_faults
-from gridtally.operators.joins import BOTH, LEFT_ONLY, broadcast_if_small, match_sides
-from gridtally.operators.reconciliation import STATEMENT_AMOUNTS, with_line_summary
+from gridtally.operators.joins import BOTH, LEFT_ONLY, broadcast_if_small
+from gridtally.operators.reconciliation import STATEMENT_AMOUNTS, match_billed
 from gridtally.operators.records import once
 from gridtally.operators.root_causes import line_summary
 from gridtally.rules import DEFAULT_RULES, Rules
@@ -40,14 +40,14 @@ def screen_bills(
     contradict one another. The row also holds the stated amounts and the evidence of the lines, so reconciling it
     needs no further shuffle.
     """
-    matched = match_sides(screened_usage, checked_statements(statements), ["consumption_id"])
+    matched = match_billed(screened_usage, checked_statements(statements), line_summary(lines, rules))
     faults = {
         "NO_USAGE": ~is_true(F.col("match_status").isin(BOTH, LEFT_ONLY)),
         "NO_BILLED_AMOUNT": F.isnull("system_billed_amount_unrounded"),
         "ROLLUP_MISMATCH": F.col("breaks_rollup"),
     }
     reasons = F.btrim(F.concat_ws(",", "reasons", all_labels(faults | conflict_faults())), F.lit(","))
-    bills = with_line_summary(matched, line_summary(lines, rules)).withColumn("reasons", reasons)
+    bills = matched.withColumn("reasons", reasons)
     return bills.select(*screened_usage.columns, *STATEMENT_AMOUNTS, "match_status", "evidence")
 
 

@@ -247,8 +247,8 @@ class StrictRun(StagedRun):
     def _reconcile(self, folder: OutputFolder) -> None:
         tables, usage = self.tables, self._stored("inputs", "usage")
         expected = reconciliation.attach_usage_total(self._stored("rating", "expected_bills"), usage)
-        compared = reconciliation.reconcile_bills(expected, tables.statements, self.rules)
-        examined = materialize(reconciliation.examine_bills(compared, self._stored("billed_feed", "line_summary")))
+        summary = self._stored("billed_feed", "line_summary")
+        examined = materialize(reconciliation.examine_bills(expected, tables.statements, summary, self.rules))
         report = billing.validate_reconciliation(examined, tables.usage, tables.audits)
         folder.publish_if_valid(report, *stages.reconciliation_outputs(examined, self.rules))
 

@@ -67,7 +67,7 @@ def diagnosed_bills(tables: Tables, rules: Rules) -> DataFrame:
 def examined_bills(tables: Tables, rules: Rules) -> DataFrame:
     """Every bill of any input with its variance, its root cause and whether its statement totals its lines."""
     summary = root_causes.line_summary(tables.billed_lines, rules)
-    return reconciliation.examine_bills(reconciled_bills(tables, rules), summary)
+    return reconciliation.examine_bills(rated_bills(tables), tables.statements, summary, rules)
 
 
 def diagnosed_exceptions(tables: Tables, rules: Rules) -> DataFrame:
