@@ -1,7 +1,8 @@
 """The streaming jobs, run until they have caught up.
 
 Each takes up whatever its feeds hold that its checkpoint has not seen, stops, and returns the table that it
-keeps. Run again in the same folder, it carries on from there.
+keeps. Run again in the same folder, it carries on from there. A row is judged by the register and rates as they
+stand when it arrives.
 """
 
 from itertools import zip_longest
