@@ -1,9 +1,9 @@
 """A job that keeps a table ends where a fresh run would, after a first run on a random nine tenths of its input."""
 
-import random
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -26,11 +26,12 @@ JOBS = [
 ]
 
 
-def deliver(extract: str, folder: Path, share: float) -> str:
+def deliver(extract: str, folder: Path, share: float, whole: str = "") -> str:
     """Write a random share of every table. The rows left out have earlier, equal and later times than those kept."""
     for file in Path(extract).glob("*.parquet"):
-        rows, chance = pq.read_table(file), random.Random(0)
-        pq.write_table(rows.filter([chance.random() < share for _ in range(rows.num_rows)]), folder / file.name)
+        rows, chance = pq.read_table(file), np.random.default_rng(0)
+        kept = chance.random(rows.num_rows) < (1 if file.stem == whole else share)
+        pq.write_table(rows.filter(kept), folder / file.name)
     return str(folder)
 
 
@@ -48,10 +49,14 @@ def started(request, spark, messy_extract, tmp_path_factory):
     """The selected jobs, each on its way through three runs, side by side."""
 
     def three_runs(job, data, out):
-        session = spark.newSession()
-        first = kept_table(session, job, deliver(messy_extract, data, 0.9), str(out))
+        # The monitor counts a row by the register as it stood when that row arrived.
+        session, whole = spark.newSession(), "icp_master" if job is streams.stream_quality_monitor else ""
+        first = kept_table(session, job, deliver(messy_extract, data, 0.9, whole), str(out))
         second = kept_table(session, job, deliver(messy_extract, data, 1.0), str(out))
-        return first, second, kept_table(session, job, str(data), str(out))
+        third = kept_table(session, job, str(data), str(out))
+        if job is loading.rerate_corrected_connections:
+            return first, second, third, kept_table(session, job, messy_extract, str(out / "fresh"))
+        return first, second, third, None
 
     jobs = [item.callspec.params["job"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
@@ -61,9 +66,9 @@ def started(request, spark, messy_extract, tmp_path_factory):
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_the_second_run_catches_up_and_the_third_changes_nothing(started, messy_extract, job):
-    name = "calculate_expected_billing" if job is loading.rerate_corrected_connections else job.__name__
-    first, second, third = started[job].result()
+    first, second, third, fresh = started[job].result()
+    expected = fresh or stated(job.__name__, messy_extract)
     with pytest.raises(AssertionError):
-        assert_same_rows(first, stated(name, messy_extract))
-    assert_same_rows(second, stated(name, messy_extract))
-    assert_same_rows(third, stated(name, messy_extract))
+        assert_same_rows(first, expected)
+    assert_same_rows(second, expected)
+    assert_same_rows(third, expected)
