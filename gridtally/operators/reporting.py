@@ -167,16 +167,10 @@ def revenue_by_rate_part(rated: DataFrame, prices: DataFrame) -> DataFrame:
     ``unallocated`` is what rounding, in the schedule and here, leaves over. Quantities are summed before they
     meet the rates, so no charge line is ever made.
     """
-    card = ("price_category_code", "price_year")
-    sums = [F.sum(part.usage_column).cast(QUANTITY_TOTAL).alias(part.name) for part in COMPONENTS]
     revenues = _RATE_PART_REVENUES | {"delivery_price": "expected_revenue"}
     allocated = add_all(map(F.col, _RATE_PART_REVENUES.values()))
     return (
-        rated.groupBy("billing_month", *card)
-        .agg(*sums)
-        .unpivot(["billing_month", *card], list(COMPONENT_NAMES), "component_name", "quantity")
-        .where(F.isnotnull("quantity"))
-        .join(broadcast_if_small(prices), [*card, "component_name"])
+        _quantities_by_rate(rated, prices, ["billing_month"])
         .groupBy("billing_month", "component_name")
         .agg(
             F.sum("quantity").cast(QUANTITY_TOTAL).alias("total_quantity"),
@@ -186,12 +180,49 @@ def revenue_by_rate_part(rated: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def retailer_invoices(rated: DataFrame, prices: DataFrame) -> DataFrame:
+    """One invoice line per retailer, month and rate: the bills' summed quantity, priced and then rounded to cents."""
+    invoice, rate = ("retailer_id", "billing_month"), ("price_year", "price_category_code", "component_name")
+    amount = cents(F.col("quantity") * F.col("delivery_price")).alias("amount")
+    return _quantities_by_rate(rated, prices, invoice).select(
+        *invoice, *rate, "component_code", "bill_count", "quantity", "delivery_price", "unit", amount
+    )
+
+
+def unbilled_ageing(rated: DataFrame, statements: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The bills without a statement, by retailer and by how long before the last day under control they ended."""
+    age, charge = F.datediff(F.lit(rules.span[1]), "billing_period_end"), "expected_delivery_charge_unrounded"
+    bands = {"up to 30 days": age <= 30, "31 to 60 days": age <= 60, "61 to 90 days": age <= 90}
+    return (
+        rated.join(statements.select("consumption_id").distinct(), "consumption_id", "left_anti")
+        .groupBy("retailer_id", first_label(bands | {"over 90 days": age > 90}, "undated").alias("age_band"))
+        .agg(
+            F.count("*").alias("bill_count"),
+            F.count_if(F.isnull(charge)).alias("unpriced_bill_count"),
+            cents(total(charge)).alias("unbilled_revenue"),
+        )
+    )
+
+
 def with_total_row(groups: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Additive figures by ``keys``, and their sums in a row marked ``is_total``, even if there are no groups."""
     overall = groups.agg(F.lit(True).alias("is_total"), *_sums_of(groups, keys))
     return stack(groups.select(F.lit(False).alias("is_total"), "*"), overall)
 
 
+def _quantities_by_rate(rated: DataFrame, prices: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group and row of the schedule, the ``bill_count`` and the ``quantity`` that it prices."""
+    card = ("price_category_code", "price_year")
+    sums = [F.sum(part.usage_column).cast(QUANTITY_TOTAL).alias(part.name) for part in COMPONENTS]
+    return (
+        rated.groupBy(*keys, *card)
+        .agg(F.count("*").alias("bill_count"), *sums)
+        .unpivot([*keys, *card, "bill_count"], list(COMPONENT_NAMES), "component_name", "quantity")
+        .where(F.isnotnull("quantity"))
+        .join(broadcast_if_small(prices), [*card, "component_name"])
+    )
+
+
 def _sums_of(groups: DataFrame, keys: Sequence[str]) -> list[Column]:
     return [F.sum(column).alias(column) for column in groups.columns if column not in keys]
 

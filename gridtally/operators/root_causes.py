@@ -16,6 +16,7 @@ from gridtally.functions.logic import differs, first_label, is_true
 from gridtally.functions.money import QUANTITY, money
 from gridtally.functions.slots import SLOT_GROUP, repeats_a_slot, with_slots
 from gridtally.operators.joins import RIGHT_ONLY, broadcast_if_small, lookup, measured
+from gridtally.operators.rating import rate_lines
 from gridtally.operators.records import once, once_by_bill
 from gridtally.rules import DEFAULT_RULES, Rules
 
@@ -112,6 +113,22 @@ def detect_wrong_rate(lines: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def detect_missing_lines(lines: DataFrame, rated: DataFrame) -> DataFrame:
+    """The expected lines that a bill with billed lines lacks. Its lines shrink to six bits before they are shuffled."""
+    bit = F.call_function("shiftleft", F.lit(1), component_position())
+    billed = lines.groupBy("consumption_id").agg(F.bit_or(F.coalesce(bit, F.lit(0))).alias("_components"))
+    incomplete = rated.join(billed.where(F.bit_count("_components") < len(QUANTITY_COLUMNS)), "consumption_id")
+    return rate_lines(incomplete).where(F.bit_get("_components", "component_position") == 0).drop("_components")
+
+
+def detect_wrong_retailer(statements: DataFrame, bills: DataFrame) -> DataFrame:
+    """Bills of registered connections whose statement names another retailer, as ``billed_retailer_id``."""
+    stated = statements.select("consumption_id", "retailer_id", "system_billed_amount")
+    stated = stated.dropDuplicates(["consumption_id"]).withColumnRenamed("retailer_id", "billed_retailer_id")
+    known = bills.where("known_connection")
+    return known.join(stated, "consumption_id").where(differs("retailer_id", "billed_retailer_id"))
+
+
 def line_evidence(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per billed bill, whose struct ``evidence`` holds all that the root causes need from its lines.
 

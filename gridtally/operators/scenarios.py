@@ -12,7 +12,7 @@ from gridtally.functions.money import FIVE_PLACES, cents, divide, five_places, m
 from gridtally.functions.months import inclusive_days, shift_month
 from gridtally.operators.joins import broadcast_if_small
 from gridtally.operators.ordering import running_totals
-from gridtally.operators.rating import CONNECTION_ATTRIBUTES, rate_cards
+from gridtally.operators.rating import CONNECTION_ATTRIBUTES, attach_rates, rate_cards
 from gridtally.operators.reporting import with_total_row
 from gridtally.rules import DEFAULT_RULES, Rules
 
@@ -59,6 +59,21 @@ def reprice_with_category(
     return _with_scenario_charge(moved.join(broadcast_if_small(rates), keys, "left"))
 
 
+def cheaper_plans(rated: DataFrame, prices: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The connections whose last twelve months under control would have cost materially less after a category move."""
+    category, charge = F.col("price_category_code"), F.col("expected_delivery_charge_unrounded")
+    recent = rated.where(F.col("billing_month").isin(rules.months[-12:]))
+    moved = recent.withColumns({"_own": category, "price_category_code": mapped(category, rules.category_moves)})
+    repriced = attach_rates(moved, prices).withColumn("_saving", money(charge - bill_charge())).dropna(subset="_saving")
+    categories = F.col("_own").alias("price_category_code"), category.alias("cheaper_category")
+    return (
+        repriced.groupBy("icp_id", "retailer_id", *categories)
+        .agg(F.count("*").alias("bill_count"), F.sum(charge).alias("current_charge"), F.sum("_saving").alias("saving"))
+        .where(F.col("saving") > F.lit(rules.materiality))
+        .withColumns({amount: cents(amount) for amount in ("current_charge", "saving")})
+    )
+
+
 def price_impact(bills: DataFrame, prices: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """For each bill after the price change, its quantities at the old and at the new rates.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gridtally.functions.logic import all_labels
 from gridtally.operators import conflicts, corrections, reconciliation, screening, work_queue
 from gridtally.operators.joins import match_sides
-from gridtally.operators.records import once
+from gridtally.operators.records import once_by_bill
 from gridtally.plans import stages
 from gridtally.rules import DEFAULT_RULES, Rules
 from gridtally.session import checkpoint, materialize
@@ -32,7 +32,7 @@ def accept_billed_feed(
     """
     tables, folder = Tables(spark, data_dir), OutputFolder.of(spark, out_dir, "accept_billed_feed")
     folder.begin()
-    lines = folder.write(Output("billed_lines", once(tables.billed_lines)))
+    lines = folder.write(Output("billed_lines", once_by_bill(tables.billed_lines)))
     totals = folder.write(Output("billed_totals", reconciliation.line_totals(lines)))
     report = billing.validate_billed_feed(tables.billed_lines, totals, tables.statements, tables.audits, rules)
     return folder.publish_if_valid(report)

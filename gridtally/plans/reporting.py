@@ -76,6 +76,18 @@ def revenue_by_rate_part(spark: SparkSession, data_dir: str) -> DataFrame:
     return reporting.revenue_by_rate_part(stages.rated_bills(tables), tables.prices)
 
 
+def retailer_invoices(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Draw up each retailer's monthly invoice, a line per rate, from the usage that is fit for rating."""
+    tables = Tables(spark, data_dir)
+    return reporting.retailer_invoices(stages.fit_bills(tables, rules), tables.prices)
+
+
+def unbilled_ageing(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Age the usage that has no statement yet by retailer, to show the revenue at risk of never being billed."""
+    tables = Tables(spark, data_dir)
+    return reporting.unbilled_ageing(stages.rated_bills(tables), tables.statements, rules)
+
+
 def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile the size of billed charges by month and component, to spot shifts in a billing run."""
     keys, charge = ("billing_month", "component_name"), "system_charge_unrounded"

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.money import QUANTITY_TOTAL
-from gridtally.operators import root_causes
+from gridtally.operators import rating, root_causes
 from gridtally.operators.records import current_usage, once
 from gridtally.plans import stages
 from gridtally.rules import DEFAULT_RULES, Rules
@@ -62,6 +62,23 @@ def detect_wrong_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return once(lines, *_LINE, *_APPLIED, "system_delivery_price", "scheduled_price", "rate_effect")
 
 
+def detect_missing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the components that a billed bill was never charged, with what each should have cost."""
+    tables = Tables(spark, data_dir)
+    missing = root_causes.detect_missing_lines(tables.billed_lines, stages.rated_bills(tables))
+    bill = ("consumption_id", "retailer_id", "billing_month")
+    return missing.select(*bill, "component_name", "quantity", "expected_charge_unrounded")
+
+
+def detect_wrong_retailer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the statements that went to another retailer than the register names, which no variance reveals."""
+    tables = Tables(spark, data_dir)
+    bills = rating.billable_usage(tables.usage, tables.connections)
+    return root_causes.detect_wrong_retailer(tables.statements, bills).select(
+        "consumption_id", "icp_id", "billing_month", "retailer_id", "billed_retailer_id", "system_billed_amount"
+    )
+
+
 def classify_root_cause(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give every billed bill one root cause from its lines, by a fixed precedence and without any audit label."""
     tables = Tables(spark, data_dir)

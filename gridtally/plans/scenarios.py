@@ -30,6 +30,12 @@ def reprice_with_category(spark: SparkSession, data_dir: str, rules: Rules = DEF
     return repriced.select(*actual, "repriced", "scenario_category", *_SCENARIO_OUTCOME)
 
 
+def cheaper_plans(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """List the connections that would have paid less in the last year on their other plan: revenue that may move."""
+    tables = Tables(spark, data_dir)
+    return scenarios.cheaper_plans(stages.fit_bills(tables, rules), tables.prices, rules)
+
+
 def price_impact(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Measure each bill's price-only change, by pricing the same quantities at the old and the new rates."""
     return stages.bill_price_impacts(Tables(spark, data_dir), rules)

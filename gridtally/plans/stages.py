@@ -12,6 +12,7 @@ from gridtally.operators import (
     reporting,
     root_causes,
     scenarios,
+    screening,
     tariffs,
     work_queue,
 )
@@ -47,6 +48,11 @@ def rated_bills(tables: Tables, scope: Column | None = None) -> DataFrame:
     return rating.rate_usage(tables.usage, tables.connections, tables.prices, among)
 
 
+def fit_bills(tables: Tables, rules: Rules) -> DataFrame:
+    """The :func:`rated_bills` whose usage would not be quarantined."""
+    return screening.screen_usage(rated_bills(tables), tables.retailers, rules).where(screening.is_fit())
+
+
 def checked_bills(tables: Tables) -> DataFrame:
     """:func:`rated_bills`, marked where the rows of their usage or connection contradict one another."""
     conflicts.refuse_conflicting_rates(tables.prices)

@@ -257,3 +257,46 @@ def test_sql_leaves_out_a_period_that_crosses_the_price_change(extract, run):
     failed = run(cross_check.sql_data_quality).where("failure_count > 0")
     assert by_key(failed, "test_id", "failure_count") == {"Q04": 1}
     assert by_key(run(cross_check.compare_results), "sql_amount", "main_amount") == {67: 67, 134: 134, None: 67}
+
+
+def test_an_invoice_rounds_each_rate_once_and_leaves_out_unfit_usage(extract, run):
+    for icp_id in "ABC":
+        extract.bill(icp_id, kwh=("0.1", 0, 0, 0, 0))
+    extract.bill("unfit")["total_kwh"] = None
+    lines = by_key(run(reporting.retailer_invoices), "component_code", "bill_count", "quantity", "amount")
+    assert (len(lines), lines["LUN-DAY"], lines["LUN-WE"]) == (6, (3, 90, 90), (3, Decimal("0.3"), Decimal("0.02")))
+
+
+def test_unbilled_usage_is_aged_from_the_end_of_its_period(extract, run):
+    extract.bill("A")
+    extract.read("A", "2026-04")
+    extract.read("A", "2026-05", period=(date(2026, 5, 1), date(2026, 5, 1)))
+    extract.read("stranger", billing_period_end=None)
+    ages = by_key(run(reporting.unbilled_ageing), "age_band", "retailer_id", "unpriced_bill_count", "unbilled_revenue")
+    assert ages == {
+        "up to 30 days": ("R1", 0, Decimal("41.8")),
+        "31 to 60 days": ("R1", 0, Decimal("73.7")),
+        "undated": (None, 1, 0),
+    }
+
+
+def test_missing_lines_and_misdirected_statements(extract, run):
+    extract.bill("right")
+    extract.bill("short")
+    extract.billed_lines[-2]["component_name"] = "Offpeak"
+    extract.statements[-1]["retailer_id"] = None
+    extract.connect("switched", retailer="R2")
+    extract.bill("switched")
+    extract.read("right", "2025-07")
+    missing = by_key(run(root_causes.detect_missing_lines), "component_name", "expected_charge_unrounded")
+    assert missing == {"Off Peak": 2}
+    misdirected = by_key(run(root_causes.detect_wrong_retailer), "icp_id", "retailer_id", "billed_retailer_id")
+    assert misdirected == {"short": ("R1", None), "switched": ("R2", "R1")}
+
+
+def test_only_the_last_twelve_months_count_towards_a_cheaper_plan(extract, run):
+    for month in ("2025-05", "2025-06"):
+        for category in ("LUN", "GUN", "NST"):
+            extract.bill(category, month, category)
+    extract.bill("GUN", "2025-09", "GUN")["peak_kwh"] = None
+    assert run(scenarios.cheaper_plans).collect() == [("GUN", "R1", "GUN", "LUN", 1, 201, 134)]
