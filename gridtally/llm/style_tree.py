@@ -37,8 +37,10 @@ _ARTICLE_FACTOR, _HEADLINE_CHARS = 4, 200
 class Pruning:
     """When a branch is unimportant.
 
-    It is if its importance is below ``min_importance`` times that of the weightiest part beside it. It also is
-    beside a branch that holds ``main_share`` of all informative text there, unless it is that one's title or sequel.
+    It is if its importance is below ``min_importance`` times that of the weightiest part beside it. A ``div`` of
+    another kind than that part needs ``min_inset_importance``, since adverts rotate and so repeat only now and then.
+    A branch is also unimportant beside one that holds ``main_share`` of all informative text there, unless it is that
+    one's title, lead or sequel.
 
     Entropy cannot tell readers' comments from the article, and says nothing about a host with one page. With
     ``markup_hints``, a branch that declares itself a menu, advert, comment or the like therefore has no importance,
@@ -46,7 +48,8 @@ class Pruning:
     """
 
     min_importance: float = 0.45
-    main_share: float = 0.55
+    min_inset_importance: float = 0.8
+    main_share: float = 0.4
     markup_hints: bool = True
 
 
@@ -126,24 +129,36 @@ def main_text(page: Page, site: Mapping[int, Node], pruning: Pruning) -> str:
     for element in page.elements:
         if element not in kept:
             continue
-        claims = {child: _claim(child, whole[child]) for child in element.children if whole[child].informative}
-        leader = max(claims, key=claims.get, default=None)
-        if leader and claims[leader] <= own[element].informative:
-            leader = None
-        least = pruning.min_importance * (whole[leader] if leader else own[element]).importance
-        in_article = pruning.markup_hints and element.in_article
-        is_readable = in_article or own[element].importance >= least
-
-        informative = own[element].informative + sum(claims.values())
-        if leader and leader.tag in BOXES and not in_article and claims[leader] >= pruning.main_share * informative:
-            claims = {child: claim for child, claim in claims.items() if _goes_with(child, leader)}
-            is_readable &= not leader.has_headline
-        kept.update(child for child in claims if whole[child].importance >= least)
-        if is_readable:
+        branches, keeps_own_text = _prune(element, own[element], whole, pruning)
+        kept.update(branches)
+        if keeps_own_text:
             readable.add(element)
     return "\n".join(text for element, text in page.blocks if element in readable)
 
 
+def _prune(
+    element: Element, own: _Weight, whole: Mapping[Element, _Weight], pruning: Pruning
+) -> tuple[list[Element], bool]:
+    """The important branches of an element, and whether its own text is important."""
+    claims = {child: _claim(child, whole[child]) for child in element.children if whole[child].informative}
+    leader = max((child for child in claims if claims[child] > own.informative), key=claims.get, default=None)
+    yardstick, leading_label = (whole[leader].importance, leader.label) if leader else (own.importance, None)
+
+    def is_important(branch: Element) -> bool:
+        is_inset = branch.tag == "div" and branch.label != leading_label and not branch.has_headline
+        share = pruning.min_inset_importance if is_inset else pruning.min_importance
+        return whole[branch].importance >= share * yardstick
+
+    branches, keeps_own_text = list(filter(is_important, claims)), own.importance >= pruning.min_importance * yardstick
+    if pruning.markup_hints and element.in_article:
+        return branches, True
+    if leader and leader.tag in BOXES and claims[leader] >= pruning.main_share * sum(claims.values(), own.informative):
+        place = branches.index(leader)
+        branches = [branch for at, branch in enumerate(branches) if _goes_with(branch, leader, precedes=at < place)]
+        return branches, keeps_own_text and not leader.has_headline
+    return branches, keeps_own_text
+
+
 def _weigh(
     page: Page, site: Mapping[int, Node], markup_hints: bool
 ) -> tuple[dict[Element, _Weight], dict[Element, _Weight]]:
@@ -197,15 +212,15 @@ def _claim(branch: Element, weight: _Weight) -> float:
     return weight.informative * (_ARTICLE_FACTOR if branch.has_headline and weight.informative > _HEADLINE_CHARS else 1)
 
 
-def _goes_with(branch: Element, leader: Element) -> bool:
-    """Whether a branch is the leading one, a further section of it, or the title or loose prose that it lacks."""
+def _goes_with(branch: Element, leader: Element, precedes: bool) -> bool:
+    """Whether a branch is the leading one, a further section of it, or the title, lead or loose prose that it lacks."""
     has_like_content = branch.style == leader.style or not set(branch.style).isdisjoint(leader.style)
     if has_like_content and branch.label == leader.label:
         return True
     if leader.has_headline:
         return False
-    under_one_headline = has_like_content and branch.parent.has_headline
-    return under_one_headline or branch.has_headline or branch.hint is Hint.TITLE or branch.tag not in BOXES
+    is_lead = precedes and has_like_content and branch.parent.has_headline
+    return is_lead or branch.has_headline or branch.hint is Hint.TITLE or branch.tag not in BOXES
 
 
 def _features(hosts: list[str], pages: list[str]) -> Iterator[Iterator[tuple]]:

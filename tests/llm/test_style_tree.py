@@ -104,7 +104,8 @@ def test_no_pages(spark):
 
 LAYOUTS = {
     "long comments": "<div class=a><h1>{title}</h1><p>{start}</p><p>{end}</p></div><div class=b>{comments}</div>",
-    "title apart": "<div class=a><header><h1>{title}</h1></header><div class=b><p>{start}</div><div class=c><p>{end}",
+    "title apart": "<div><header><h1>{title}</header><div class=b><p>{start}</div><div><p>{end}</div><div id=c><p>Bio",
+    "inset": "<div class=a><h1>{title}</h1><p>{start}</p><div class=b>{advert}</div><p>{end}</p></div>",
     "bare boxes": "<div><h1>Gazette</h1></div><div><div>{title}</div><div>{start}</div><div>{end}</div></div><div>Ends",
     "table": "<table><tr><td colspan=2>Gazette<tr><td>{menu}<td><h1>{title}</h1>{start}<br><br>{end}<td>{advert}",
     "loose notice": "<p>{advert}</p><div class=a><h1>{title}</h1><p>{start}<ul><li>{end}</ul></div>{menu}",
@@ -114,9 +115,9 @@ LAYOUTS = {
 def test_common_layouts_without_telling_names(spark):
     rows, articles = [], {}
     for number, (name, layout) in enumerate([*LAYOUTS.items()] * 4):
-        parts = {part: prose(size, (number, part)) for part, size in {"title": 1, "start": 9, "end": 3}.items()}
+        parts = {part: prose(size, (number, part)) for part, size in {"title": 1, "start": 3, "end": 9}.items()}
         comments = "".join(f"<div class=d><b>Reader {at}</b><p>{prose(5, (number, at))}</div>" for at in range(4))
-        page = layout.format(**parts, comments=comments, advert=prose(1, number), menu="<a href=/>Home</a>")
+        page = layout.format(**parts, comments=comments, advert=prose(1, number // 12), menu="<a href=/>Home</a>")
         rows.append((number, f"http://{name.replace(' ', '-')}.example/", page))
         articles[number] = "\n".join(parts.values())
     assert by_key(extract_main_text(pages(spark, rows)), "page_id", "text") == articles
