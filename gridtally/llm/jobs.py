@@ -119,7 +119,7 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def best_fit_packing(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack all documents into training sequences."""
+    """Pack all documents into training sequences, and say where each piece went."""
     return packing_manifest(read(spark, data_dir, "documents"), tokenizer_dir)
 
 
@@ -130,6 +130,13 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_LENGTH)
 
 
+def training_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Pack all documents, and give the sequences themselves: their token ids and where each document begins."""
+    docs, tokenizer = read(spark, data_dir, "documents"), tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    pieces = tokenization.tokenize_pieces(docs, tokenizer, SEQUENCE_LENGTH, END_OF_DOCUMENT)
+    return packing.assemble_sequences(packing.pack(pieces, SEQUENCE_LENGTH))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, with a lexicon learnt from four fifths of the labels."""
     docs = read(spark, data_dir, "documents")

@@ -92,6 +92,13 @@ def test_documents_can_be_read_back_from_their_sequences(spark, token_ids):
     assert read_back == {doc_id: token_ids(text) for doc_id, text in texts.items()}
 
 
+def test_sequences_hold_the_ids_and_the_starts_of_their_documents(spark, tmp_path, token_ids):
+    documents(spark, {1: "Short.", 2: "A longer one."}).write.parquet(str(tmp_path / "documents.parquet"))
+    (sequence,) = jobs.training_sequences(spark, str(tmp_path)).collect()
+    assert np.frombuffer(sequence.ids, TOKEN).tolist() == token_ids("A longer one.") + token_ids("Short.")
+    assert (sequence.doc_ids, sequence.offsets) == ([2, 1], [0, 5])
+
+
 def test_ties_go_by_id_and_unfit_pieces_get_no_place(spark):
     rows = [(4, 0, 5), (3, 0, 5), (2, 0, 5), (None, None, 5), (5, 0, None), (6, 0, 0), (7, 0, 11)]
     packed = packing.pack(with_clashes(table(spark, rows, "doc_id long, piece int, length int")).repartition(3), 10)
