@@ -24,7 +24,7 @@ from gridtally.llm.arrays import ranges
 from gridtally.llm.corpus import bounded_sample
 from gridtally.llm.workers import flat_map, ship_library
 from gridtally.operators.joins import lookup
-from gridtally.session import materialize
+from gridtally.session import materialize, shuffle_partitions
 
 SAMPLE_SIZE = 20_000
 TRIAL_QUERIES = 256
@@ -35,6 +35,7 @@ QUERY_BLOCK = 512
 _USUAL_CELL_SIZE = 16
 _MOST_CENTROIDS = 1_024
 _LLOYD_STEPS = 10
+_SHARDS_PER_CORE = 4
 _ROWS_AT_A_TIME = 2_048
 _FOUND_COLUMNS = "query_id long, vec_id long, score double, cell long"
 
@@ -156,9 +157,13 @@ def search(
 ) -> DataFrame:
     """The ``k`` best of the vectors in each query's nearest cells, which hold at least ``candidates`` of them.
 
-    A task holds about ``shard_size`` vectors and ``query_block`` queries at a time.
+    A task holds about ``shard_size`` vectors and ``query_block`` queries at a time. Shards are smaller where cores
+    would otherwise be left without one.
     """
-    cells, dimensions = queries.sparkSession.sparkContext.broadcast(index.cells), index.dimensions
+    spark, dimensions = queries.sparkSession, index.dimensions
+    cells = spark.sparkContext.broadcast(index.cells)
+    fewest_shards = _SHARDS_PER_CORE * spark.sparkContext.defaultParallelism
+    shard_size = min(shard_size, int(index.cells.sizes.sum()) // fewest_shards + 1)
 
     def shard_of(cell: pa.Array, draw: pa.Array) -> pa.Array:
         cell, draw = cell.to_numpy(), draw.to_numpy()
@@ -166,7 +171,9 @@ def search(
 
     route = partial(_route, cells, dimensions, candidates, shard_size)
     visit_columns = "query_id long, embedding array<double>, shard long, cells array<int>"
-    visits = materialize(flat_map(_usable(queries), route, visit_columns))
+    # Routing costs far more than the queries' size suggests, so their partitions must not be merged by size.
+    spread = _usable(queries).repartition(shuffle_partitions(spark), "vec_id")
+    visits = materialize(flat_map(spread, route, visit_columns))
     load = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / query_block).alias("blocks")))
     visits = lookup(visits, load, ["shard"]).withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks"))
     entries = (
