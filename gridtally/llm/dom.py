@@ -16,6 +16,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _STATE_NAME = re.compile(r"(?<![a-z])(?:has|with|without|no|tag|category)[-_]")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -86,18 +87,18 @@ class Page:
         self._open = [("body", root)]
         self._open_tags: Counter[str] = Counter()
         self._text: list[str] = []
-        self._read(_MARKUP.split(html))
+        self._hidden: list[str] = []
+        self._read(_MARKUP.split(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html)))
         self._assign_keys()
 
     def _read(self, parts: list[str]) -> None:
         self._text.append(unescape(parts[0].removeprefix("\N{BYTE ORDER MARK}")))
-        in_link, hidden_tag, hidden_depth = False, "", 0
+        in_link = False
         for closing, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
             tag = tag and tag.lower()
-            if hidden_depth:
-                if tag == hidden_tag:
-                    hidden_depth += -1 if closing else 1
-            elif tag in _BLOCKS:
+            if self._hidden and self._stays_hidden(tag, closing):
+                continue
+            if tag in _BLOCKS:
                 if closing:
                     self._close(tag)
                 else:
@@ -108,13 +109,23 @@ class Page:
             elif tag in ("br", "hr"):
                 self._end_block()
             elif tag and not closing and _hides_content(tag, attributes):
-                hidden_tag, hidden_depth = tag, 1
-            if text and not hidden_depth:
+                self._hidden.append(tag)
+            if text and not self._hidden:
                 self._text.append(text := unescape(text))
                 if in_link:
                     self._open[-1][1].link_chars += len(text.strip())
         self._end_block()
 
+    def _stays_hidden(self, tag: str | None, closing: str | None) -> bool:
+        """Follow the tags within a hidden inline element. It ends with its own tag, or with the block around it."""
+        if tag == self._hidden[0] or tag in _BLOCKS:
+            if not closing:
+                self._hidden.append(tag)
+            else:
+                while self._hidden and self._hidden.pop() != tag:
+                    pass
+        return bool(self._hidden)
+
     def _start(self, tag: str, label: str, hint: Hint) -> None:
         self._end_block()
         while tag in _ENDED_BY.get(self._open[-1][0], ()):

@@ -41,6 +41,8 @@ def unmarked_page(number):
         ("<title>t</title><script>a = '</p>'</SCRIPT><!-- <p>b --><style>c{}</style>d", "d"),
         ("<p title='a > b'>1 < 2</p></div><ul><li>a<li>b</ul>", "1 < 2\na\nb"),
         ("a<button>b</button><span hidden><span>c</span>d</span><svg/>e<p unfinished", "ae"),
+        ("<div>a<button><p>b</p>never closed</div>c<noscript><p>d</noscript>e", "a\nce"),
+        pytest.param(f"a&#{'9' * 5_000};b", "a\ufffdb", id="overlong reference"),
     ],
 )
 def test_markup_is_read_leniently(markup, text):
