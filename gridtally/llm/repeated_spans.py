@@ -86,9 +86,14 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     cuts = materialize(spans.groupBy("doc_id").agg(F.collect_set(F.array("start", "end")).alias("cuts")))
     marked = docs.where(F.isnotnull("doc_id")).join(cuts, docs["doc_id"] == cuts["doc_id"], "left")
     affected_text = F.when(cuts["cuts"].isNotNull(), text_of("text"))
-    text = F.coalesce(row_udf(docs.sparkSession, _cut, "string")(affected_text, cuts["cuts"]), docs["text"])
-    removed = F.coalesce(F.length(docs["text"]) - F.length(text), F.lit(0)).cast("long")
-    return marked.withColumns({"text": text, "removed_chars": removed}).drop(cuts["doc_id"], cuts["cuts"])
+    # Marked as not deterministic only so that a later filter on the result does not make Spark cut twice.
+    cut = row_udf(docs.sparkSession, _cut, "string").asNondeterministic()
+    text = F.coalesce(cut(affected_text, cuts["cuts"]), docs["text"])
+    return (
+        marked.withColumns({"text": text, "removed_chars": F.length(docs["text"])})
+        .drop(cuts["doc_id"], cuts["cuts"])
+        .withColumn("removed_chars", F.coalesce(F.col("removed_chars") - F.length("text"), F.lit(0)).cast("long"))
+    )
 
 
 def _spans(rule: SpanRule, doc_ids: list[int], texts: list[str]) -> Iterator[tuple]:
