@@ -6,6 +6,8 @@ from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
@@ -16,72 +18,56 @@ from gridtally.llm.workers import flat_map
 TOKEN = np.dtype("<u4")
 
 _PIECE_COLUMNS = "doc_id long, piece int, start long, length long, ids binary"
-_REMEMBERED_WORDS = 1_000_000
+_REMEMBERED_BYTES = 24 * 1024 * 1024
+_TEXTS_AT_A_TIME = 2_048
 _WORDS_PER_CALL = 512
-_STOPS = b".,;:!?"
-_TRIAL = "One  two,\tit's 3 4.\r\n( five ) \v\fsix. Mr. etc.; why?! so: "
+_DIVIDER = " \x01 "
+_TRIAL = "One  two,\tit's 3 4.\r\n( five ) \v\fsix "
 
 
 class Encoder:
     """Gives the ids of texts as little-endian unsigned 32-bit integers.
 
-    A tokenizer that drops white space and cuts off punctuation encodes each word by itself, and most words have been
-    seen before. Their ids are then remembered, which is several times faster than encoding whole texts. A trial text
-    tells whether a tokenizer is of that kind.
+    A tokenizer that drops white space encodes each word by itself, and most words have been seen before. The ids of
+    the first words met, among which the frequent ones are, are then remembered in two compact arrays. That is several
+    times faster than encoding whole texts. A trial text tells whether a tokenizer is of that kind.
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer, self._words = _tokenizer(definition), _WordIds(_tokenizer(definition))
-        if self.encode([_TRIAL]) != [self._whole(_TRIAL)]:
-            self._words = None
+        self._tokenizer = _tokenizer(definition)
+        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._divider = self._ids_of(_DIVIDER)
+        self._by_word = self._encode_by_word([_TRIAL]) == self._encode_whole([_TRIAL])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, without any added special tokens."""
-        if self._words is None:
-            return list(map(self._whole, texts))
-        parts = [list(map(self._words.__getitem__, text.encode().split())) for text in texts]
-        self._words.fill_blanks()
-        return list(map(b"".join, parts))
-
-    def _whole(self, text: str) -> bytes:
-        return _token_ids(self._tokenizer, text).tobytes()
-
-
-class _WordIds(dict):
-    """The ids of words. A new word gets a blank, so that many can be encoded in one call, a word to a line."""
-
-    def __init__(self, tokenizer: Tokenizer) -> None:
-        super().__init__()
-        tokenizer.add_special_tokens(["\n"])
-        self._tokenizer, self._line_break = tokenizer, tokenizer.token_to_id("\n")
-        self._new: list[bytes] = []
-        self._punctuated: list[tuple[bytes, bytes, bytes]] = []
-
-    def __missing__(self, word: bytes) -> bytearray:
-        stem = word.rstrip(_STOPS)
-        if stem != word and stem[-1:].isalpha():
-            self._punctuated.append((word, self[stem], self[word[len(stem) :]]))
-        else:
-            self._new.append(word)
-        self[word] = blank = bytearray()
-        return blank
-
-    def fill_blanks(self) -> None:
-        """Write their ids into the blanks that were handed out."""
-        while words := self._new[-_WORDS_PER_CALL:]:
-            ids = _token_ids(self._tokenizer, b"\n".join([*words, b""]).decode())
-            content, start = ids.tobytes(), 0
-            for word, end in zip(words, (np.flatnonzero(ids == self._line_break) * TOKEN.itemsize).tolist()):
-                self[word][:] = self[word] = content[start:end]
-                start = end + TOKEN.itemsize
-            del self._new[-_WORDS_PER_CALL:]
-        while self._punctuated:
-            word, stem_ids, stop_ids = self._punctuated.pop()
-            self[word][:] = self[word] = bytes(stem_ids + stop_ids)
-        if len(self) > _REMEMBERED_WORDS:
-            # Frequent words tend to be met early, so it is the latest that are forgotten.
-            for _ in range(len(self) - _REMEMBERED_WORDS * 3 // 4):
-                self.popitem()
+        return self._encode_by_word(texts) if self._by_word else self._encode_whole(texts)
+
+    def _encode_whole(self, texts: list[str]) -> list[bytes]:
+        return [self._ids_of(text).tobytes() for text in texts]
+
+    def _encode_by_word(self, texts: list[str]) -> list[bytes]:
+        words, known = pc.ascii_split_whitespace(pa.array(texts, pa.string())), len(self._words)
+        numbered = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
+        different = numbered.dictionary
+        new = [different.slice(at, _WORDS_PER_CALL) for at in range(known, len(different), _WORDS_PER_CALL)]
+        word_ids = pa.concat_arrays([self._word_ids, *map(self._encode_new, new)])
+        if different.nbytes + word_ids.nbytes <= _REMEMBERED_BYTES:
+            self._words, self._word_ids = different, word_ids
+        parts = pa.ListArray.from_arrays(words.offsets, word_ids.take(numbered.indices[known:]))
+        return pc.binary_join(parts, b"").to_pylist()
+
+    def _encode_new(self, words: pa.Array) -> pa.Array:
+        """Many words in one call, each followed by a divider; one by one should a word hold that itself."""
+        ids = self._ids_of(_DIVIDER.join([*words.to_pylist(), ""]))
+        is_break = np.isin(ids, self._divider)
+        if is_break.sum() != len(words):
+            return pa.array(self._encode_whole(words.to_pylist()))
+        offsets = np.append(0, np.cumsum(~is_break)[is_break] * TOKEN.itemsize).astype(np.int32)
+        return pa.Array.from_buffers(pa.binary(), len(words), [None, *map(pa.py_buffer, (offsets, ids[~is_break]))])
+
+    def _ids_of(self, text: str) -> np.ndarray:
+        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN)
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str | Path, max_length: int, end_id: int) -> DataFrame:
@@ -92,7 +78,8 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str | Path, max_length: int
     an id is left out, and an empty table gives an empty result.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    return flat_map(identified(docs), partial(_pieces, definition, max_length, end_id), _PIECE_COLUMNS)
+    cut = partial(_pieces, definition, max_length, end_id)
+    return flat_map(identified(docs), cut, _PIECE_COLUMNS, _TEXTS_AT_A_TIME)
 
 
 def _tokenizer(definition: str) -> Tokenizer:
@@ -102,10 +89,6 @@ def _tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
-def _token_ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
-    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN)
-
-
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> Encoder:
     # A task has one core, on which the tokenizer's own threads would only wait for each other.

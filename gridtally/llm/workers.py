@@ -53,23 +53,27 @@ def row_udf(spark: SparkSession, function: Callable[..., object], returns: str)
     return list_udf(spark, lambda *values: map(function, *values), returns)
 
 
-def flat_map(rows: DataFrame, function: Callable[..., Iterable[Sequence]], schema: str) -> DataFrame:
+def flat_map(
+    rows: DataFrame, function: Callable[..., Iterable[Sequence]], schema: str, at_a_time: int = _ROWS_AT_A_TIME
+) -> DataFrame:
     """New rows from a function that takes a list of values per column and yields sequences of result columns."""
     ship_library(rows.sparkSession)
     result_schema = to_arrow_schema(DataType.fromDDL(schema))
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for values in _unpacked(batch.columns):
+            for values in _unpacked(batch.columns, at_a_time):
                 for columns in function(*values):
                     yield pa.record_batch(list(columns), schema=result_schema)
+        # The worker lives on, and would keep this memory from the executor's later tasks.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(evaluate, schema)
 
 
-def _unpacked(columns: Sequence[pa.Array]) -> Iterator[list[list]]:
-    for start in range(0, len(columns[0]), _ROWS_AT_A_TIME):
-        yield [column.slice(start, _ROWS_AT_A_TIME).to_pylist() for column in columns]
+def _unpacked(columns: Sequence[pa.Array], at_a_time: int = _ROWS_AT_A_TIME) -> Iterator[list[list]]:
+    for start in range(0, len(columns[0]), at_a_time):
+        yield [column.slice(start, at_a_time).to_pylist() for column in columns]
 
 
 def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, Traversable]]:

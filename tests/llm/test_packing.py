@@ -65,7 +65,7 @@ def test_it_beats_best_fit_decreasing_and_takes_billions_in_a_few_steps():
     assert plan == [({3: 1, 2: 2}, 2 * 10**9)]
 
 
-@given(parts=st.lists(st.text(max_size=6) | st.sampled_from([*" \n.,!a'\u0301Σ", "'s", "<|endoftext|>"])))
+@given(parts=st.lists(st.text(max_size=6) | st.sampled_from([*" \n\x01.,!a'\u0301Σ", "'s", "<|endoftext|>"])))
 @settings(deadline=None)
 def test_remembering_words_changes_no_id(encoders, parts):
     encoder, tokenizer = encoders
