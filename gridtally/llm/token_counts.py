@@ -2,7 +2,8 @@
 
 import math
 import re
-from collections.abc import Iterator, Mapping
+import string
+from collections.abc import Callable, Collection, Iterator, Mapping
 from functools import lru_cache, partial
 from pathlib import Path
 
@@ -16,29 +17,21 @@ from gridtally.llm.corpus import text_of
 from gridtally.llm.workers import list_udf
 
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED_WORDS = 1 << 18
-_REMEMBERED_PAIRS = 1 << 16
-_WORD = re.compile("▁*[^▁]+|▁+")
-_ACROSS_WORDS = re.compile("[^▁]▁")
+_REMEMBERED_WORDS, _LONGEST_REMEMBERED = 1_000_000, 40
 _HALF = 1 << 32
+# A character that no vocabulary has. Between two of them, a word gains no opening space and merges with nothing.
+_FENCE = "\uffff"
 
-# The position of a match's last character, with its length and score.
-Match = tuple[int, tuple[int, float]]
 
-
-class TokenCounter:
+class UnigramCounter:
     """Counts the pieces of the best segmentation of normalised text, in which ``▁`` stands for a space.
 
     The rules are those of unigram tokenizers. The highest sum of ``scores`` wins, and of equal sums the path whose
     last piece starts earliest. A character that is no piece scores ten below the worst piece. With ``byte_fallback``
     it counts as its UTF-8 bytes; without, a run of such characters is one token. Sums are in double precision.
-
-    Given ``merge_priorities``, the same matches also yield the count of byte-pair encoding.
     """
 
-    def __init__(
-        self, scores: Mapping[str, float], byte_fallback: bool, merge_priorities: Mapping[str, float] | None = None
-    ) -> None:
+    def __init__(self, scores: Mapping[str, float], byte_fallback: bool) -> None:
         self._automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
             self._automaton.add_word(piece, (len(piece), score))
@@ -46,68 +39,31 @@ class TokenCounter:
         self._characters = frozenset(piece for piece in scores if len(piece) == 1)
         self._unknown = (1, min(scores.values()) - _UNKNOWN_PENALTY)
         self._byte_fallback = byte_fallback
-        self._priorities = merge_priorities
-        self._splits_at_spaces = "▁" in scores and not any(map(_ACROSS_WORDS.search, scores))
-        self._count_word = lru_cache(_REMEMBERED_WORDS)(self._both_counts)
-        self._may_follow = lru_cache(_REMEMBERED_PAIRS)(self._stay_apart)
+        self._word = _word_pattern(scores, byte_fallback)
 
-    def count(self, text: str) -> tuple[int, int | None]:
-        """The unigram and the byte-pair count. Where no piece reaches across words, frequent words are remembered."""
-        both = sum(map(self._count_word, _WORD.findall(text))) if self._splits_at_spaces else self._both_counts(text)
-        return both % _HALF, both // _HALF if self._priorities else None
+    def words(self, text: str) -> list[str]:
+        """Parts of a text that no token can span, so that their counts add up to the text's."""
+        return self._word.findall(text)
 
-    def _both_counts(self, text: str) -> int:
-        """The two counts as the halves of one integer, so that a plain sum adds both."""
-        return self._viterbi(text) + (_HALF * self._byte_pairs(text) if self._priorities else 0)
-
-    def _viterbi(self, text: str) -> int:
-        best = [0.0] + [-math.inf] * len(text)
-        counts = [0] * len(best)
+    def count(self, text: str) -> int:
+        """The number of tokens."""
+        best, counts = [0.0] + [-math.inf] * len(text), [0] * (len(text) + 1)
         unknown, unknown_end = self._unknown, -1
+        matches = self._automaton.iter if self._characters.issuperset(text) else self._matches_with_unknown
         # Matches come by their last character and then longest first, so only a strictly better one may replace.
-        for last, piece in self._matches(text):
+        for last, piece in matches(text):
             end = last + 1
             start = end - piece[0]
             if (score := best[start] + piece[1]) > best[end]:
                 best[end] = score
                 if piece is unknown:
-                    counts[end] = counts[start] + self._unknown_tokens(text[last], unknown_end == start)
-                    unknown_end = end
+                    tokens = len(text[last].encode()) if self._byte_fallback else int(unknown_end != start)
+                    counts[end], unknown_end = counts[start] + tokens, end
                 else:
                     counts[end] = counts[start] + 1
         return counts[-1]
 
-    def _byte_pairs(self, text: str) -> int:
-        """Of the matches that end a prefix, merging gives the one that stays apart from the last piece before it."""
-        last_pieces, counts = [""], [0]
-        for last, piece in self._matches(text):
-            if len(counts) == last + 1:
-                start = last + 1 - piece[0]
-                before, spelling = last_pieces[start], text[start : last + 1]
-                if self._may_follow(before, spelling):
-                    in_run = len(before) == 1 and before not in self._characters
-                    tokens = self._unknown_tokens(spelling, in_run) if piece is self._unknown else 1
-                    last_pieces.append(spelling)
-                    counts.append(counts[start] + tokens)
-        return counts[-1]
-
-    def _stay_apart(self, left: str, right: str) -> bool:
-        symbols = list(left + right)
-        while len(symbols) > 1:
-            priorities = [self._priorities.get("".join(pair), -math.inf) for pair in zip(symbols, symbols[1:])]
-            if (highest := max(priorities)) == -math.inf:
-                break
-            at = priorities.index(highest)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols == ([left, right] if left else [right])
-
-    def _unknown_tokens(self, character: str, follows_unknown: bool) -> int:
-        return len(character.encode()) if self._byte_fallback else int(not follows_unknown)
-
-    def _matches(self, text: str) -> Iterator[Match]:
-        return self._automaton.iter(text) if self._characters.issuperset(text) else self._with_unknown(text)
-
-    def _with_unknown(self, text: str) -> Iterator[Match]:
+    def _matches_with_unknown(self, text: str) -> Iterator[tuple[int, tuple[int, float]]]:
         matches = self._automaton.iter(text)
         match = next(matches, None)
         for last, character in enumerate(text):
@@ -118,12 +74,49 @@ class TokenCounter:
                 yield last, self._unknown
 
 
+class _Remembered(dict):
+    """A function's results for the first words met, among which the frequent ones are."""
+
+    def __init__(self, function: Callable[[str], int]) -> None:
+        super().__init__()
+        self._function = function
+
+    def __missing__(self, word: str) -> int:
+        result = self._function(word)
+        if len(self) < _REMEMBERED_WORDS and len(word) <= _LONGEST_REMEMBERED:
+            self[word] = result
+        return result
+
+
+class ModelCounter:
+    """The counts of :func:`count_tokens` for the content of a model file. Frequent words are searched only once."""
+
+    def __init__(self, content: bytes) -> None:
+        self._model = model = SentencePieceProcessor(model_proto=content)
+        scores, byte_fallback = piece_scores(model), model.is_byte(model.piece_to_id("<0x00>"))
+        self._merges = all(score.is_integer() for score in scores.values())
+        self._unigrams = UnigramCounter(zipf_scores(scores) if self._merges else scores, byte_fallback)
+        self._fence_tokens = len(model.encode(f"{_FENCE}a{_FENCE}")) - 1
+        self._word_counts = _Remembered(self._both_counts)
+
+    def count(self, text: str) -> tuple[int, int | None]:
+        """The unigram count of a raw text, and for a byte-pair model also that of merging."""
+        both = sum(map(self._word_counts.__getitem__, self._unigrams.words(self._model.normalize(text))))
+        return both % _HALF, both // _HALF if self._merges else None
+
+    def _both_counts(self, word: str) -> int:
+        """The two counts as the halves of one integer, so that a plain sum adds both."""
+        merged = len(self._model.encode(f"{_FENCE}{word}{_FENCE}")) - self._fence_tokens if self._merges else 0
+        return self._unigrams.count(word) + _HALF * merged
+
+
 def count_tokens(docs: DataFrame, model_file: str | Path) -> DataFrame:
     """``docs`` with ``n_unigram_tokens`` and ``n_bpe_tokens``, the lengths of ``text`` under a SentencePiece model.
 
     The text is normalised as the model prescribes, and no start or end token is added. For a unigram model the first
     count is the tokenizer's own, and the second is null. For a byte-pair model the first is that of a unigram
-    tokenizer with its pieces and :func:`zipf_scores`, and the second is the tokenizer's own.
+    tokenizer with its pieces and :func:`zipf_scores`, and the second is the tokenizer's own, which no choice of
+    scores can reproduce.
 
     Null and empty texts have no tokens, and a text of any length counts in full. Every row gives one row, whatever
     its id, and nothing is shuffled. Other columns are kept, except that these two are replaced.
@@ -147,15 +140,24 @@ def zipf_scores(priorities: Mapping[str, float]) -> dict[str, float]:
     return dict(zip(sorted(priorities, key=priorities.get, reverse=True), scores.tolist()))
 
 
+def _word_pattern(pieces: Collection[str], byte_fallback: bool) -> re.Pattern:
+    """Cuts text at spaces, punctuation and line breaks, wherever no token of this vocabulary could span the cut."""
+    marks = [mark for mark in f"▁\n{string.punctuation}" if byte_fallback or mark in pieces]
+    joined = {piece[at : at + 2] for piece in pieces for at in range(len(piece) - 1)}
+
+    def one_of(characters: Collection[str]) -> str:
+        return f"[{re.escape(''.join(characters))}]" if characters else r"[^\s\S]"
+
+    plain = f"[^{re.escape(''.join(marks))}]*+" if marks else ".*+"
+    attached_mark = f"(?<={one_of({first for first, second in joined if second in marks})}){one_of(marks)}"
+    lone_mark = one_of(set(marks) - {first for first, _ in joined})
+    return re.compile(f"{lone_mark}|.{plain}(?:{attached_mark}{plain})*+", re.DOTALL)
+
+
 @lru_cache(maxsize=1)
-def _load(content: bytes) -> tuple[SentencePieceProcessor, TokenCounter]:
-    model = SentencePieceProcessor(model_proto=content)
-    scores, byte_fallback = piece_scores(model), model.is_byte(model.piece_to_id("<0x00>"))
-    if all(score.is_integer() for score in scores.values()):
-        return model, TokenCounter(zipf_scores(scores), byte_fallback, merge_priorities=scores)
-    return model, TokenCounter(scores, byte_fallback)
+def _counter(content: bytes) -> ModelCounter:
+    return ModelCounter(content)
 
 
-def _count(content: Broadcast, texts: list[str]) -> list[tuple[int, int | None]]:
-    model, counter = _load(content.value)
-    return [counter.count(model.normalize(text)) for text in texts]
+def _count(content: Broadcast, texts: list[str]) -> Iterator[tuple[int, int | None]]:
+    return map(_counter(content.value).count, texts)

@@ -8,12 +8,13 @@ from tokenizers.models import Unigram
 
 from gridtally.llm import jobs
 from gridtally.llm.corpus import tokenizer_file
-from gridtally.llm.token_counts import TokenCounter, count_tokens, piece_scores, zipf_scores
+from gridtally.llm.token_counts import ModelCounter, UnigramCounter, count_tokens, piece_scores, zipf_scores
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, stored
 from tests.results import by_key
 
 # Few different scores, so that many segmentations tie.
-VOCABULARIES = st.dictionaries(st.text("ab▁é", min_size=1, max_size=3), st.sampled_from([-1.0, -2.0, -3.0]), min_size=1)
+SCORES = st.sampled_from([-1.0, -2.0, -3.0])
+VOCABULARIES = st.dictionaries(st.text("ab▁é.\n", min_size=1, max_size=3), SCORES, min_size=1)
 
 
 def unigram_tokenizer(scores, byte_fallback=True):
@@ -34,26 +35,27 @@ def true_counts(model):
 
 
 @pytest.fixture(scope="module")
-def counter(model):
-    return TokenCounter(zipf_scores(piece_scores(model)), True, piece_scores(model))
+def counter():
+    return ModelCounter(tokenizer_file(jobs.COUNTING_VOCABULARY).read_bytes())
 
 
-@given(VOCABULARIES, st.text("ab▁é好", max_size=12), st.booleans())
+@given(VOCABULARIES, st.text("ab▁é.\n好", max_size=12), st.booleans())
 @settings(max_examples=400, deadline=None)
 def test_ties_and_unknown_characters_go_as_in_a_unigram_tokenizer(scores, text, byte_fallback):
     tokens = unigram_tokenizer(scores, byte_fallback).tokenize(text)
-    assert TokenCounter(scores, byte_fallback).count(text) == (len(tokens), None)
+    unigrams = UnigramCounter(scores, byte_fallback)
+    assert unigrams.count(text) == sum(map(unigrams.count, unigrams.words(text))) == len(tokens)
 
 
 def test_of_equal_paths_the_one_with_the_longer_last_piece_wins():
-    assert TokenCounter({"a": -1.0, "b": -1.0, "ab": -2.0}, False).count("ab") == (1, None)
-    assert TokenCounter({"a": -1.0, "b": -1.0, "abc": -3.0, "cd": -2.0, "d": -1.0}, False).count("abcd") == (3, None)
+    assert UnigramCounter({"a": -1.0, "b": -1.0, "ab": -2.0}, False).count("ab") == 1
+    assert UnigramCounter({"a": -1.0, "b": -1.0, "abc": -3.0, "cd": -2.0, "d": -1.0}, False).count("abcd") == 3
 
 
 @given(text=st.text(st.sampled_from("the ring  \n\t.,0É好🙂▁") | st.characters(codec="utf-8"), max_size=60))
 @settings(max_examples=300, deadline=None)
-def test_any_text_counts_as_the_tokenizers_do(model, counter, true_counts, text):
-    assert counter.count(model.normalize(text)) == true_counts(text)
+def test_any_text_counts_as_the_tokenizers_do(counter, true_counts, text):
+    assert counter.count(text) == true_counts(text)
 
 
 def test_the_job_counts_as_the_tokenizers_do(spark, small_extract, true_counts):
