@@ -172,7 +172,7 @@ def search(
     route = partial(_route, cells, dimensions, candidates, shard_size)
     visit_columns = "query_id long, embedding array<double>, shard long, cells array<int>"
     # Routing costs far more than the queries' size suggests, so their partitions must not be merged by size.
-    spread = _usable(queries).repartition(shuffle_partitions(spark), "vec_id")
+    spread = _usable(queries).repartition(shuffle_partitions(spark))
     visits = materialize(flat_map(spread, route, visit_columns))
     load = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / query_block).alias("blocks")))
     visits = lookup(visits, load, ["shard"]).withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks"))
