@@ -15,6 +15,7 @@ _TRACKED = {
     "category": "price_category_code",
     "charge": "expected_delivery_charge_unrounded",
 }
+_RATED = (*CONNECTION_ATTRIBUTES, "price_year", "component_count", "expected_delivery_charge_unrounded")
 
 
 def usage_receipts(usage: DataFrame) -> DataFrame:
@@ -52,13 +53,13 @@ def rerate_bills(stored_bills: DataFrame, corrections: DataFrame, prices: DataFr
     """
     attributes = [F.when(~F.col("is_delete"), F.col(column)).alias(column) for column in CONNECTION_ATTRIBUTES]
     corrected = winning_corrections(corrections).select("icp_id", F.struct(*attributes).alias("corrected"))
-    changed = (
+    affected = (
         lookup(stored_bills, corrected, ["icp_id"], "inner")
-        .where(any_of(differs(column, f"corrected.{column}") for column in CONNECTION_ATTRIBUTES))
-        .withColumn("before", F.struct(*_TRACKED.values()))
+        .withColumn("before", F.struct(*_RATED))
         .withColumns({column: F.col(f"corrected.{column}") for column in CONNECTION_ATTRIBUTES})
     )
-    return bill_totals(attach_rates(changed, prices)).select(*stored_bills.columns, "before")
+    rerated = bill_totals(attach_rates(affected, prices)).select(*stored_bills.columns, "before")
+    return rerated.where(any_of(differs(column, f"before.{column}") for column in _RATED))
 
 
 def adjustments(rerated: DataFrame) -> DataFrame:
