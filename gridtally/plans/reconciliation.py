@@ -128,7 +128,12 @@ def exception_log(
 ) -> DataFrame:
     """Turn the bills that need review into a numbered work queue, written as CSV in issue order."""
     exceptions = stages.diagnosed_exceptions(Tables(spark, data_dir), rules)
-    log = work_queue.exception_log(exceptions, rules)
+    # The sort reads its input twice, first to find the ranges.
+    exceptions = exceptions.select(*reconciliation.RECONCILIATION_COLUMNS).persist()
+    try:
+        log = work_queue.exception_log(exceptions, rules)
+    finally:
+        exceptions.unpersist()
     OutputFolder.of(spark, out_dir, "exception_log").write(Output("exception_log", log, "csv"))
     return log
 

@@ -130,11 +130,15 @@ class ControlRun(StagedRun):
     def _hold_back(self, folder: OutputFolder) -> None:
         """The input checks are kept as findings: their faults cost bills here, not the run."""
         tables = self.tables
-        usage = screening.screen_usage(stages.checked_bills(tables), tables.retailers, self.rules)
-        usage = usage.select(*_BILLABLE_COLUMNS, "connection_conflict", "usage_conflict", "reasons")
+
+        def screen() -> DataFrame:
+            usage = screening.screen_usage(stages.checked_bills(tables), tables.retailers, self.rules)
+            usage = usage.select(*_BILLABLE_COLUMNS, "connection_conflict", "usage_conflict", "reasons")
+            return screening.screen_bills(usage, tables.billed_lines, tables.statements, self.rules)
+
         screened, _ = self._write(
             folder,
-            Output("screened_bills", screening.screen_bills(usage, tables.billed_lines, tables.statements, self.rules)),
+            Output("screened_bills", screen),
             Output("input_findings", partial(stages.input_checks, tables, self.rules), "csv"),
         )
         held = Output("held_bills", screened.where(~screening.is_fit()).drop("evidence"))

@@ -16,7 +16,7 @@ from gridtally.operators import (
     tariffs,
     work_queue,
 )
-from gridtally.operators.joins import prefilter
+from gridtally.operators.joins import can_broadcast, prefilter
 from gridtally.rules import Rules
 from gridtally.sources.outputs import Output
 from gridtally.sources.tables import Tables
@@ -106,12 +106,13 @@ def schedule_outputs(changes: DataFrame, prices: DataFrame, rules: Rules) -> lis
 
 def bill_output(rated: DataFrame) -> Output:
     """The expected bills, by month."""
-    return _calculated_by_month("expected_bills", rated.select(*rating.STORED_BILL_COLUMNS))
+    return _calculated_by_month("expected_bills", _few_files(rated).select(*rating.STORED_BILL_COLUMNS))
 
 
 def line_output(rated: DataFrame) -> Output:
     """The expected charge lines, by month."""
-    return _calculated_by_month("expected_lines", rating.rate_lines(rated).select(*rating.EXPECTED_LINE_COLUMNS))
+    lines = rating.rate_lines(_few_files(rated))
+    return _calculated_by_month("expected_lines", lines.select(*rating.EXPECTED_LINE_COLUMNS))
 
 
 def reconciliation_outputs(examined: DataFrame, rules: Rules) -> list[Output]:
@@ -140,6 +141,11 @@ def summary_outputs(summary: DataFrame) -> list[Output]:
     ]
 
 
+def _few_files(bills: DataFrame) -> DataFrame:
+    """Gather the months of a small extract, which every task would otherwise scatter over tiny files."""
+    return bills.repartition("billing_month") if can_broadcast(bills) else bills
+
+
 def _calculated_by_month(name: str, facts: DataFrame) -> Output:
     month = F.when(F.col("billing_month").rlike(r"\A\d{4}-\d\d\z"), F.col("billing_month")).otherwise("other")
     labelled = facts.withColumns({"data_origin": F.lit(_CALCULATED), MONTH_PARTITION: month})

@@ -90,8 +90,12 @@ class OutputFolder:
 
         The report has one row per check, with ``test_id`` and ``test_status``. It is returned as stored.
         """
-        stored, *_ = self.write_all(Output("checks", report, "csv"), *always)
-        failed = sorted(check.test_id for check in stored.where("test_status != 'PASS'").collect())
+
+        def check() -> tuple[DataFrame, list[str]]:
+            checks = self.write(Output("checks", report, "csv"))
+            return checks, sorted(row.test_id for row in checks.where("test_status != 'PASS'").collect())
+
+        (stored, failed), *_ = concurrently(self.spark, check, *[partial(self.write, output) for output in always])
         if not failed:
             self.write_all(*outputs)
         self.finish(failed)
