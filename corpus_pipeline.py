@@ -5,13 +5,32 @@ last return the columns that they were given, whatever those are called. No stag
 ``doc_id``, each reads texts of any length in full, and each turns an empty table into an empty table.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.llm import decontamination, jobs, language, repeated_spans, simhash
-from gridtally.session import new_folder, scratch_space
+from gridtally.session import new_folder, scratch_space, session_settings
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+_TEXTS_PER_BATCH = 2_048
+
+
+def _in_small_batches(stage: Stage) -> Stage:
+    """Hand texts to Python in small batches, as executors keep the largest buffers of one stage for the next."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": _TEXTS_PER_BATCH}):
+            return stage(spark, docs, sf_dir)
+
+    return run_stage
 
 
+@_in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not, with confidence, in one of the languages that ``lang`` labels.
 
@@ -24,11 +43,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return language.keep_languages(docs, model)
 
 
+@_in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: that of its smallest id. Null and empty texts are one group."""
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
+@_in_small_batches
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that occurred before, count ``n_chars`` anew, and drop a document if nothing is left.
 
@@ -48,6 +69,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return decontamination.drop_contaminated(docs, jobs.read(spark, sf_dir, "benchmark"))
 
 
+@_in_small_batches
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's pieces in training sequences. A null or empty text is the end-of-document token alone."""
     return jobs.packing_manifest(docs)
