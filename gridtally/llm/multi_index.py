@@ -30,13 +30,14 @@ SAMPLE_SIZE = 20_000
 TRIAL_QUERIES = 256
 TARGET_RECALL = 0.96
 SHARD_SIZE = 8_192
-QUERY_BLOCK = 512
+QUERY_BLOCK = 8_192
 
 _USUAL_CELL_SIZE = 16
 _MOST_CENTROIDS = 1_024
 _LLOYD_STEPS = 10
 _SHARDS_PER_CORE = 4
 _ROWS_AT_A_TIME = 2_048
+_QUERIES_AT_A_TIME = 512
 _FOUND_COLUMNS = "query_id long, vec_id long, score double, cell long"
 
 
@@ -245,7 +246,12 @@ def _route(
 def _rerank(visits: pa.Table, entries: pa.Table, dimensions: int, k: int) -> pa.Table:
     """Score each cell of a shard for the queries that visit it."""
     entries = entries.sort_by("cell")
-    points, vectors = _matrix(visits["embedding"], dimensions), _matrix(entries["embedding"], dimensions)
+    vectors, starts = _matrix(entries["embedding"], dimensions), range(0, max(len(visits), 1), _QUERIES_AT_A_TIME)
+    return pa.concat_tables([_score_cells(visits.slice(at, _QUERIES_AT_A_TIME), entries, vectors, k) for at in starts])
+
+
+def _score_cells(visits: pa.Table, entries: pa.Table, vectors: np.ndarray, k: int) -> pa.Table:
+    points = _matrix(visits["embedding"], vectors.shape[1])
     lists = visits["cells"].combine_chunks()
     order = np.argsort(visited := lists.flatten().to_numpy())
     cells, offsets = np.unique(visited[order], return_index=True)

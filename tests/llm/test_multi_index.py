@@ -74,3 +74,10 @@ def test_empty_tables_and_a_lone_vector(spark):
     none, one = vector_table(spark, []), vector_table(spark, [(0, [1.0])])
     for vectors, queries in [(none, one), (one, none), (one, one)]:
         assert multi_index.nearest_neighbours(vectors, queries, 3).collect() == []
+
+
+def test_a_block_of_many_queries_gives_each_its_own_neighbours(spark):
+    vectors = dict(enumerate(np.random.default_rng(3).normal(size=(1_100, 4)).astype(np.float32).tolist()))
+    rows = vector_table(spark, vectors.items())
+    found = multi_index.search(multi_index.build_index(rows), rows, 1, candidates=len(vectors))
+    assert sorted(found.collect()) == [row for query in vectors for row in brute_force(vectors, query, 1)]
