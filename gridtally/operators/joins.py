@@ -52,13 +52,20 @@ def lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str
     """Join facts to a dimension that has one row per key and grows with them.
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. A dimension whose sources are within the
-    session's broadcast limit is broadcast. Beyond it both sides are shuffled, and the facts of the heaviest keys
-    are salted over many tasks. A sample finds those keys; it decides where rows go, never which rows match.
+    session's broadcast limit is broadcast, and any other takes a :func:`salted_join`.
     """
-    keys, spark = list(keys), facts.sparkSession
     if can_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), keys, how)
+        return facts.join(F.broadcast(dimension), list(keys), how)
+    return salted_join(facts, dimension, keys, how)
+
+
+def salted_join(facts: DataFrame, dimension: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join facts to a dimension by a shuffle of both, in which the facts of the heaviest keys go to many tasks.
 
+    They are spread by their record ids, or else by their first column. A sample finds those keys; it decides where
+    rows go, never which rows match.
+    """
+    keys, spark = list(keys), facts.sparkSession
     if (skew := probe(facts, keys)).slices:
         salt_count = F.coalesce(F.try_element_at(salt_map(skew.slices), F.xxhash64(*keys)), F.lit(1))
         # Only the partition can spread exact copies, but Spark pushes no filter past it, so it is a last resort.
