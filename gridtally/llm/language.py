@@ -162,20 +162,22 @@ def identify_languages(
         return F.coalesce(F.get(F.lit(list(languages)), place.cast("int")), F.lit(UNDETERMINED))
 
     confidence = F.coalesce(F.array_max("posterior"), F.lit(0.0))
-    return fused.select(
+    verdicts = fused.select(
         "keys.*",
         likeliest("posterior").alias("language"),
         confidence.alias("confidence"),
         ((likeliest("posterior") != UNDETERMINED) & (confidence >= fusion.min_confidence)).alias("accepted"),
         likeliest("by_text").alias("text_language"),
     )
+    # Spark would push a filter on the verdicts through every level of the prior, multiplying its size at each.
+    return materialize(verdicts)
 
 
 def keep_languages(
     docs: DataFrame, model: TextModel, wanted: Sequence[str] | None = None, fusion: Fusion = Fusion()
 ) -> DataFrame:
     """The rows of ``docs``, as they are, that have an id and are accepted as a ``wanted`` language, or as any."""
-    verdicts = materialize(identify_languages(document_evidence(docs), model, fusion=fusion))
+    verdicts = identify_languages(document_evidence(docs), model, fusion=fusion)
     is_wanted = F.col("language").isin(list(model.languages if wanted is None else wanted))
     return without(docs, verdicts.where(~(F.col("accepted") & is_wanted)))
 

@@ -62,6 +62,14 @@ def test_a_tie_goes_to_the_first_code_and_a_declaration_has_its_stated_odds(spar
     assert alone("en")[1:3] == ("en", pytest.approx(20 / 21))
 
 
+def test_a_filter_on_the_verdicts_only_reads_them(spark, model, capsys):
+    rows = table(spark, [(1, "abc " * 20, "one.com", None), (2, "", "one.com", None)], EVIDENCE)
+    accepted = language.identify_languages(rows, model).where("accepted")
+    accepted.explain("formatted")
+    assert "EqualTo(accepted,true)" in capsys.readouterr().out
+    assert by_key(accepted, "doc_id", "language") == {1: "de"}
+
+
 def test_pages_declare_their_language_in_markup(spark):
     rows = [
         (1, None, "<HTML class=a LANG='fr-CA'><script>code</script><p>Texte"),
