@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridtally.operators.joins import lookup, measured
 from gridtally.session import materialize
 
 
@@ -21,29 +22,29 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     A link leads from ``node`` to a smaller node, ``lower``. Each pass moves the links towards the smallest node, in
     a large-star and a small-star step (Kiveris et al., 2014), until only stars are left. A hub's links are never
-    gathered: minima are aggregated map-side and joined back, and Spark splits the skewed partitions of such joins.
-    Every pass is stored in the shared folder, so that a lost executor costs one pass at most.
+    gathered: minima are aggregated map-side and joined back, salted by the links' other ends. Every pass is stored
+    in the shared folder, so that a lost executor costs one pass at most.
     """
     links = materialize(links.select("node", "lower").distinct())
     while True:
-        links = materialize(_small_star(_large_star(links)))
+        links = materialize(small_star(measured(large_star(links))))
         if links.where("moved").isEmpty():
             return links.select("node", F.col("lower").alias("component"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def large_star(links: DataFrame) -> DataFrame:
     """Lead each link on to the smallest neighbour of its lower end."""
     onward = links.groupBy("node").agg(F.min("lower").alias("least")).withColumnRenamed("node", "lower")
-    return links.join(onward, "lower", "left").select(
+    return lookup(links.select("node", "lower"), onward, ["lower"]).select(
         "node", F.coalesce("least", "lower").alias("lower"), F.isnotnull("least").alias("moved")
     )
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def small_star(links: DataFrame) -> DataFrame:
     """Leave each node the link to its smallest neighbour, and hand its other neighbours over to that one."""
     smallest = links.groupBy("node").agg(F.min("lower").alias("least"))
     handed_over = F.col("lower") != F.col("least")
-    moved = links.join(smallest, "node").select(
+    moved = lookup(links.select("lower", "node", "moved"), smallest, ["node"], "inner").select(
         F.when(handed_over, F.col("lower")).otherwise(F.col("node")).alias("node"),
         F.col("least").alias("lower"),
         (F.col("moved") | handed_over).alias("moved"),

@@ -8,9 +8,11 @@ import pytest
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from gridtally.llm import bk_trees, jobs, simhash
-from gridtally.llm.components import connected_components
+from gridtally.llm.components import connected_components, large_star, small_star
+from gridtally.operators.joins import lookup
 from tests.llm.corpora import LONG_TEXT, documents, odd_documents, stored, table
 from tests.results import by_key
 
@@ -89,6 +91,22 @@ def test_a_dense_family_and_a_long_chain_lose_no_link_when_shards_are_sliced(spa
     assert found == {node: first for node, first in plain_components(prints).items() if node != first}
 
 
+@pytest.mark.parametrize(("step", "node", "lower"), [(large_star, "id + 1", "0L"), (small_star, "999999L", "id")])
+def test_the_links_of_a_hub_are_spread_over_tasks(spark, settings, monkeypatch, step, node, lower):
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False})
+    shares = []
+
+    def watched_lookup(*arguments):
+        joined = lookup(*arguments)
+        shares.extend(row["count"] / 50_000 for row in joined.groupBy(F.spark_partition_id()).count().collect())
+        return joined
+
+    monkeypatch.setattr("gridtally.llm.components.lookup", watched_lookup)
+    links = spark.range(50_000).selectExpr(f"{node} AS node", f"{lower} AS lower", "false AS moved")
+    assert step(links).count() == 50_000
+    assert max(shares) < 0.3
+
+
 def test_odd_rows(spark):
     rows = simhash.near_duplicate_groups(odd_documents(spark)).collect()
     groups = [(1, 1), (2, 2), (3, 2), (4, 2), (5, 5), (6, 6), (7, 7), (7, 7), (8, 1)]
