@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridtally.llm.corpus import identified, text_of, without
-from gridtally.operators.joins import prefilter
+from gridtally.operators.joins import prefilter, salted_join
 from gridtally.session import materialize
 
 WINDOW_WORDS = 10
@@ -21,6 +21,7 @@ BROADCAST_BYTES = 64 * 1024 * 1024
 
 # Digits, small letters and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_KEY = ["fingerprint", "span"]
 _ROW_BYTES, _BYTES_PER_WORD = 128, 16
 
 
@@ -36,7 +37,8 @@ def benchmark_overlap(
     A shared run counts from ``window_words`` words on, and a shorter item counts where it occurs whole. Words are
     runs of letters and digits, with A to Z in lower case. Spans are merged and in order, each with its ``start``
     from 0 and the ``end`` after its last word. The items' fingerprints are broadcast if they measure at most
-    ``broadcast_bytes``, and then no text is shuffled. Beyond that, only what passes a filter of them is.
+    ``broadcast_bytes``, and then no text is shuffled. Beyond that, only what passes a filter of them is, and a
+    passage that many documents quote is salted.
 
     Null and empty texts have no words, and a text of any length counts in full. Repeated documents and items count
     once. A document without an id is left out; an item without one is found, but not named. An empty benchmark hits
@@ -45,7 +47,7 @@ def benchmark_overlap(
     items = benchmark.select("item_id", _words(text_of("text")).alias("words")).where(F.size("words") > 0)
     items = items.withColumn("span", F.least(F.size("words"), F.lit(window_words)))
     index = _winnow(items, ["item_id"], gram_words)
-    index = index.select("fingerprint", "span", "item_id", "before", "onward").distinct()
+    index = index.select(*_KEY, "item_id", "before", "onward").distinct()
     context = F.concat("before", "onward")
     row_bytes = _ROW_BYTES + _BYTES_PER_WORD * F.size(context) + F.octet_length(F.array_join(context, ""))
     spans, size, wanted = index.agg(F.collect_set("span"), F.sum(row_bytes), F.min("fingerprint")).first()
@@ -55,14 +57,14 @@ def benchmark_overlap(
     texts = texts.withColumn("span", F.explode(F.lit(sorted(spans) or [window_words])))
     prints = _winnow(texts, ["doc_id"], gram_words)
     if (size or 0) <= broadcast_bytes:
-        index = F.broadcast(index)
+        hits = prints.join(F.broadcast(index), _KEY, "left")
     else:
+        index = materialize(index)
         # The row that stands for its text passes the filter under a fingerprint that is known to be wanted.
         sought = prints.withColumn("sought", F.when(F.col("opens_text"), wanted).otherwise(F.col("fingerprint")))
-        prints = prefilter(sought, materialize(index.select(F.col("fingerprint").alias("sought"))), ["sought"])
-        index = index.hint("merge")
-    hits = prints.join(index, ["fingerprint", "span"], "left").where(F.col("opens_text") | F.isnotnull("item_onward"))
-    return _summarise(_extend(hits))
+        likely = prefilter(sought, materialize(index.select(F.col("fingerprint").alias("sought"))), ["sought"])
+        hits = salted_join(materialize(likely.drop("sought")), index, _KEY)
+    return _summarise(_extend(hits.where(F.col("opens_text") | F.isnotnull("item_onward"))))
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:

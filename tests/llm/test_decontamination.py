@@ -49,6 +49,15 @@ def test_no_window_is_missed_among_many_equal_hashes(spark, broadcast_bytes):
     assert found == {doc_id: plain_overlap(words, benchmark) for doc_id, words in corpus.items()}
 
 
+def test_a_passage_in_most_documents_is_salted_when_the_benchmark_is_not_broadcast(spark, capsys):
+    passage = prose(1, "quoted", length=10)
+    docs = documents(spark, {doc_id: passage if doc_id % 4 else "other words" for doc_id in range(8_000)})
+    overlap = benchmark_overlap(docs, items(spark, [(1, passage)]), broadcast_bytes=0)
+    overlap.explain()
+    assert "_salt" in capsys.readouterr().out
+    assert by_key(overlap, "doc_id", "item_ids") == {doc_id: [1] if doc_id % 4 else [] for doc_id in range(8_000)}
+
+
 def test_only_ascii_case_and_punctuation_are_ignored(spark):
     item = "one two three four five six seven eight nine été eleven"
     texts = {
