@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import xxhash
@@ -15,7 +16,9 @@ from gridtally.llm.workers import flat_map, row_udf
 from gridtally.operators.joins import lookup
 from gridtally.session import materialize
 
-_SENTENCE_END = re.compile(r"""[.!?…。！？\n](?:(?<=\n)\s*|(?<=[。！？])[。！？」”]*\s*|["'”’»)\]]*\s+)""")
+_SENTENCE_END = re.compile(r"[.!?…。！？\n](?:(?<=\n)\s*|(?<=[。！？])[。！？」”]*\s*|(?:[^\w\s.!?…]|_)*+\s+)")
+_SPACED_WORD = re.compile(r"(\S+)\s*")
+_RUN_ON_CHARS, _USUAL_PART_WORDS = 400, 6
 
 # With 96 bits, no two different spans are expected to collide among the trillions of a 100 TB corpus.
 _DIGEST = np.dtype([("high", "i8"), ("low", "i4"), ("unused", "i4")])
@@ -53,10 +56,24 @@ class SpanRule:
 
 
 def sentence_bounds(text: str) -> list[int]:
-    """Where each sentence starts, and where the last one ends. White space belongs to the sentence before it."""
+    """Where each sentence starts, and where the last one ends.
+
+    Quotes, symbols and white space after its mark belong to a sentence. One that runs on for over 400 characters, as
+    in a transcript, also ends after about every sixth word. A hash of the word decides, so that a passage is divided
+    alike wherever it stands.
+    """
     start = len(text) - len(text.lstrip())
     bounds = [start, *(match.end() for match in _SENTENCE_END.finditer(text, start))]
-    return bounds if bounds[-1] == len(text) else [*bounds, len(text)]
+    if bounds[-1] < len(text):
+        bounds.append(len(text))
+    pauses = [
+        word.end()
+        for start, end in pairwise(bounds)
+        if end - start > _RUN_ON_CHARS and len(" ".join(text[start:end].split())) > _RUN_ON_CHARS
+        for word in _SPACED_WORD.finditer(text, start, end)
+        if word.end() < end and xxhash.xxh32_intdigest(word[1].lower().encode()) % _USUAL_PART_WORDS == 0
+    ]
+    return sorted(bounds + pauses)
 
 
 def repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -100,7 +117,7 @@ def _spans(rule: SpanRule, doc_ids: list[int], texts: list[str]) -> Iterator[tup
     digests, starts, ends, seen = [], [], [], []
     for text in texts:
         bounds = sentence_bounds(text)
-        words = [text[start:end].lower().split() for start, end in zip(bounds, bounds[1:])]
+        words = [text[start:end].lower().split() for start, end in pairwise(bounds)]
         sentences = [" ".join(sentence).encode() for sentence in words]
         first, after_last = rule.shortest_runs(list(map(len, words)))
         own = [

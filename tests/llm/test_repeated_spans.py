@@ -1,9 +1,10 @@
 """Substring deduplication against a search of every run of sentences."""
 
 import random
+from itertools import accumulate
 
 from gridtally.llm.repeated_spans import SpanRule, remove_repeated_spans, sentence_bounds
-from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose
+from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose, words
 from tests.results import by_key
 
 
@@ -29,6 +30,25 @@ def test_sentences_end_at_marks_before_spaces_and_at_line_breaks():
     assert found == ["Pi is 3.14, see a.b.org. ", '"Really?!" ', "Yes\n", "next line… ", "好。", "End"]
 
 
+def test_symbols_after_the_mark_belong_to_the_sentence():
+    sentences = ["**Bold.** ", "_Slanted!_ ", "Noted.†‡ ", "So...?!🙂 ", "End"]
+    assert sentence_bounds("".join(sentences)) == [0, *accumulate(map(len, sentences))]
+
+
+def test_endless_marks_symbols_and_words_are_read_in_linear_time():
+    for text in ("." * 500_000, ".#" * 250_000, "x" * 500_000):
+        assert sentence_bounds(text) == [0, 500_000]
+
+
+def test_a_passage_is_cut_from_text_without_punctuation(spark):
+    passage, own = words(150, "spoken"), [" ".join(words(80, seed)) for seed in range(5)]
+    texts = {1: " ".join([own[0], *passage, own[1]]), 2: " ".join([own[2], *passage, own[3]]), 3: own[4]}
+    found = by_key(remove_repeated_spans(documents(spark, texts)), "doc_id", "text")
+    assert (found[1], found[3]) == (texts[1], texts[3])
+    assert found[2].startswith(own[2]) and found[2].endswith(own[3])
+    assert len(found[2].split()) < 2 * 80 + 30
+
+
 def test_cuts_equal_those_of_comparing_all_runs(spark, settings):
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
     chance, rule = random.Random(0), SpanRule(sentences=3, min_words=8, long_words=14)
