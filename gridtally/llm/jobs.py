@@ -97,9 +97,15 @@ def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
     return token_counts.count_tokens(docs, tokenizer_file(COUNTING_VOCABULARY, tokenizer_dir)).drop("text")
 
 
-def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name the licences that each document is, or carries a notice of."""
-    return licenses.scan_licenses(read(spark, data_dir, "documents"))
+def license_scan(spark: SparkSession, data_dir: str, license_dir: str | None = None) -> DataFrame:
+    """Name the licences that each document is, or carries a notice of.
+
+    The licence files in ``license_dir`` are known besides the built-in ones.
+    """
+    catalogue = licenses.built_in_catalogue(spark)
+    if license_dir:
+        catalogue = catalogue.union(licenses.read_catalogue(spark, license_dir))
+    return licenses.scan_licenses(read(spark, data_dir, "documents"), catalogue)
 
 
 def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,12 @@ def built_in_catalogue(spark: SparkSession) -> DataFrame:
     return spark.range(0, 1, 1, 1).select(F.inline(rows))
 
 
+def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """``license_id`` and ``text`` of each file in a folder of licences, named like ``GPL-3.0-only.txt``."""
+    license_id = F.regexp_replace("_metadata.file_name", r"\.txt$", "").alias("license_id")
+    return spark.read.text(folder, wholetext=True).select(license_id, F.col("value").alias("text"))
+
+
 def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFrame:
     """Per ``doc_id``: its sorted ``licenses``, and the ``matches`` with their ``scope``, ``number`` and ``license_id``.
 

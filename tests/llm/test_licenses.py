@@ -53,6 +53,16 @@ def test_the_job_finds_every_notice_and_runs_no_python(spark, medium_extract):
     assert by_key(result, "doc_id", "licenses") == expected
 
 
+def test_a_folder_of_licence_files_adds_to_the_built_in_ones(spark, tmp_path):
+    terms = f"{prose(4, 'grant')}\n\n{prose(4, 'warranty')}\n"
+    (tmp_path / "licenses").mkdir()
+    (tmp_path / "licenses" / "House-1.0.txt").write_text(f"Copyright <year> <owner>\n\n{terms}")
+    texts = {1: f"Copyright 2031 Nobody\n{textwrap.fill(terms, 40)}", 2: WORDING["MIT"], 3: prose(4, "grant")}
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    result = jobs.license_scan(spark, str(tmp_path), str(tmp_path / "licenses"))
+    assert by_key(result, "doc_id", "licenses") == {1: ["House-1.0"], 2: ["MIT"], 3: []}
+
+
 def test_odd_rows_against_a_catalogue_of_ones_own(spark):
     entries = [("Long", LONG_TEXT), ("B", prose(6, 7)), ("A", prose(6, 7)), ("A", prose(6, 7))]
     entries += [("Blank", "..."), ("Null", None), (None, prose(6, 1))]
