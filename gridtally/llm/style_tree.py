@@ -20,14 +20,12 @@ from pyspark.sql import functions as F
 
 from gridtally.llm.corpus import host_of, text_of
 from gridtally.llm.dom import BOXES, Element, Hint, Page, digest
-from gridtally.llm.workers import flat_map, row_udf
+from gridtally.llm.workers import flat_map
 from gridtally.operators.joins import lookup
 from gridtally.session import materialize
 
-MIN_SUPPORT = 0.01
-
-_ROOT = 0
 _FEATURE_COLUMNS = "host string, node long, feature long, is_style boolean, uses long, chars long, crowding double"
+_PLACE_COLUMNS = "page_key binary, host string, node long"
 _ATTENUATION = 0.9
 _PRIOR_PAGES = 0.5
 _ARTICLE_FACTOR, _HEADLINE_CHARS = 4, 200
@@ -100,26 +98,31 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
     )
 
 
-def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning(), min_support: float = MIN_SUPPORT) -> DataFrame:
+def extract_main_text(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFrame:
     """``page_id``, ``url`` and ``text``: the blocks of each page's important branches, a block to a line.
 
-    Character references are decoded, and white space within a block becomes one space. A node on less than the
-    share ``min_support`` of its host's pages is no template, and counts as the page's own. That bounds the tree that
-    travels with a page to ``1 / min_support`` times the nodes of an average page.
+    Character references are decoded, and white space within a block becomes one space. Every node on two or more
+    of a host's pages counts, however large the host. A page is joined to its own nodes only, so no row holds a host's
+    whole tree.
 
     Null or empty ``html`` gives an empty text, and a page of any length or depth is read in full. A page without a
     host is judged alone. Every row gives one row, also if it is repeated or has no id. A host whose pages are all
     alike keeps its weightiest branch, and equal branches stay together. An empty table gives an empty result.
     """
     nodes = materialize(site_style_trees(pages))
-    hosts = nodes.where(F.col("node") == _ROOT).select("host", F.col("pages").alias("host_pages"))
-    common = lookup(nodes.select("node", "host", *Node._fields), hosts, ["host"]).where(
-        F.col("pages") >= min_support * F.col("host_pages")
-    )
-    trees = materialize(common.groupBy("host").agg(F.collect_list(F.struct("node", *Node._fields)).alias("tree")))
     located = pages.select("page_id", "url", host_of("url").alias("host"), text_of("html").alias("html"))
-    extract = row_udf(pages.sparkSession, partial(_extract, pruning), "string")
-    return lookup(located, trees, ["host"]).select("page_id", "url", extract("html", "tree").alias("text"))
+    # Ids may be missing or repeated, so a page goes by what decides its nodes: its host and its markup.
+    identity = F.concat(text_of("host"), F.lit(" "), "html")
+    keyed = located.withColumn("page_key", F.unhex(F.sha2(identity, 256)))
+    hosted = keyed.where(F.isnotnull("host")).select("page_key", "host", "html")
+    places = materialize(flat_map(hosted, _places, _PLACE_COLUMNS))
+    shared = lookup(places, nodes, ["host", "node"], "inner")
+    trees = materialize(shared.groupBy("page_key").agg(F.collect_set(F.struct("node", *Node._fields)).alias("tree")))
+    # The address travels as bytes, since it need not be valid UTF-8.
+    laid_over = lookup(keyed, trees, ["page_key"]).select("page_id", F.col("url").cast("binary"), "html", "tree")
+    # A column function would start a second set of Python workers beside those of the steps above.
+    columns = f"page_id {dict(located.dtypes)['page_id']}, url binary, text string"
+    return flat_map(laid_over, partial(_extract, pruning), columns).withColumn("url", F.col("url").cast("string"))
 
 
 def main_text(page: Page, site: Mapping[int, Node], pruning: Pruning) -> str:
@@ -234,5 +237,16 @@ def _features(hosts: list[str], pages: list[str]) -> Iterator[Iterator[tuple]]:
     yield zip(*rows)
 
 
-def _extract(pruning: Pruning, html: str, tree: list[dict] | None) -> str:
-    return main_text(Page(html), {node.pop("node"): Node(**node) for node in tree or ()}, pruning)
+def _places(page_keys: list[bytes], hosts: list[str], pages: list[str]) -> Iterator[Iterator[tuple]]:
+    """The nodes of its host's tree on which each page stands."""
+    rows = []
+    for page_key, host, html in zip(page_keys, hosts, pages):
+        rows += [(page_key, host, element.key) for element in Page(html).elements]
+    yield zip(*rows)
+
+
+def _extract(
+    pruning: Pruning, page_ids: list, urls: list[bytes | None], pages: list[str], trees: list[list[dict] | None]
+) -> Iterator[tuple]:
+    sites = ({node.pop("node"): Node(**node) for node in tree or ()} for tree in trees)
+    yield page_ids, urls, [main_text(Page(html), site, pruning) for html, site in zip(pages, sites)]

@@ -70,6 +70,17 @@ def test_entropy_alone_removes_an_unmarked_template(spark, settings):
     assert found == {number: article for number, (_, article) in site.items()}
 
 
+@pytest.mark.parametrize("broadcast_limit", [-1, "10m"])
+def test_the_template_of_a_small_section_of_a_large_host_is_removed(spark, settings, broadcast_limit):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    section = {f"https://gazette.example/section/{number}": unmarked_page(number) for number in range(20)}
+    rows = [(None, url, page) for url, (page, _) in section.items()]
+    rows += [(number, f"https://gazette.example/{number}", f"<div>Note {number}</div>") for number in range(5_000)]
+    found = by_key(extract_main_text(pages(spark, rows)), "url", "text")
+    assert len(found) == len(rows)
+    assert {url: found[url] for url in section} == {url: article for url, (_, article) in section.items()}
+
+
 def test_entropies_of_a_node(spark):
     bodies = ["<p>same</p>", "<p>same</p>", "<p>else</p>", "<h2>more</h2>"]
     node = site_style_trees(pages(spark, [(at, "http://a.example", body) for at, body in enumerate(bodies)])).first()
