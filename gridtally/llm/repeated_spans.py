@@ -17,9 +17,19 @@ from gridtally.operators.joins import lookup
 from gridtally.session import materialize
 
 _SENTENCE_END = re.compile(r"[.!?…。！？\n](?:(?<=\n)\s*|(?<=[。！？])[。！？」”]*\s*|(?:[^\w\s.!?…]|_)*+\s+)")
-_SPACED_WORD = re.compile(r"(\S+)\s*")
 _RUN_ON_CHARS, _USUAL_PART_WORDS = 400, 6
 
+# Scripts without spaces between words: Han, kana, Bopomofo and Yi; then Thai, Lao, Tibetan, Burmese and Khmer.
+_SYLLABLES = (
+    r"\u3005-\u3007\u3041-\u312f\u31f0-\u31ff\u3400-\u4dbf\u4e00-\ua48c\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+)
+_LETTERS = r"\u0e01-\u0e3a\u0e40-\u109f\u1780-\u17ff"
+_UNSPACED = re.compile(f"[{_SYLLABLES}{_LETTERS}]")
+_MARKS = r"[^\w\s]*+"
+_WORD = re.compile(
+    rf"(?=\S)({_MARKS}(?:[{_SYLLABLES}]{_MARKS}|(?:[{_LETTERS}]{_MARKS}){{1,3}}|[^\s{_SYLLABLES}{_LETTERS}]*))\s*"
+)
+
 # With 96 bits, no two different spans are expected to collide among the trillions of a 100 TB corpus.
 _DIGEST = np.dtype([("high", "i8"), ("low", "i4"), ("unused", "i4")])
 _KEY = ["digest_high", "digest_low"]
@@ -32,6 +42,9 @@ class SpanRule:
 
     A run counts if it has ``sentences`` sentences and ``min_words`` words, so that "Yes. No. Maybe." does not. It
     also counts if it has ``long_words`` words in fewer sentences, so that sparse punctuation hides nothing.
+
+    Where no spaces part the words, each Chinese or Japanese character counts as one, and so do three letters of a
+    script such as Thai.
     """
 
     sentences: int = 3
@@ -70,7 +83,7 @@ def sentence_bounds(text: str) -> list[int]:
         word.end()
         for start, end in pairwise(bounds)
         if end - start > _RUN_ON_CHARS and len(" ".join(text[start:end].split())) > _RUN_ON_CHARS
-        for word in _SPACED_WORD.finditer(text, start, end)
+        for word in _WORD.finditer(text, start, end)
         if word.end() < end and xxhash.xxh32_intdigest(word[1].lower().encode()) % _USUAL_PART_WORDS == 0
     ]
     return sorted(bounds + pauses)
@@ -117,7 +130,8 @@ def _spans(rule: SpanRule, doc_ids: list[int], texts: list[str]) -> Iterator[tup
     digests, starts, ends, seen = [], [], [], []
     for text in texts:
         bounds = sentence_bounds(text)
-        words = [text[start:end].lower().split() for start, end in pairwise(bounds)]
+        split = str.split if text.isascii() or not _UNSPACED.search(text) else _WORD.findall
+        words = [split(text[start:end].lower()) for start, end in pairwise(bounds)]
         sentences = [" ".join(sentence).encode() for sentence in words]
         first, after_last = rule.shortest_runs(list(map(len, words)))
         own = [

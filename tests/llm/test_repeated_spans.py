@@ -3,6 +3,8 @@
 import random
 from itertools import accumulate
 
+import pytest
+
 from gridtally.llm.repeated_spans import SpanRule, remove_repeated_spans, sentence_bounds
 from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose, words
 from tests.results import by_key
@@ -70,6 +72,36 @@ def test_a_passage_stays_only_where_it_came_first(spark):
     assert found == {9: (f"{own[0]}\n{own[1]}\n{footer}", len(passage) + 1), 4: (texts[4], 0), 6: (texts[6], 0)}
 
 
+# The passages are made up for the test.
+@pytest.mark.parametrize(
+    ("passage", "courtesy"),
+    [
+        ("今天早上河边起了大雾。渡船只好停在码头。乘客们都在茶馆里等候。", "是的。不是。也许。"),
+        ("けさは川に霧が出ました。フェリーは止まっています。みんなお茶を飲んでいます。", "はい。いいえ。たぶん。"),
+        ("เช้านี้มีหมอกลงหนามากที่ริมแม่น้ำ\nเรือข้ามฟากจึงต้องจอดรออยู่ที่ท่า\nผู้โดยสารทุกคนนั่งรอกันในร้านน้ำชา\n", "ใช่\nไม่ใช่\nอาจจะ"),
+    ],
+    ids=["Chinese", "Japanese", "Thai"],
+)
+def test_passages_without_spaces_are_cut_unless_they_are_short(spark, passage, courtesy):
+    texts = {1: passage, 2: passage, 3: f"前言。\n{passage}后记。", 4: courtesy, 5: courtesy}
+    found = by_key(remove_repeated_spans(documents(spark, texts)), "doc_id", "text")
+    assert found == texts | {2: "", 3: "前言。\n后记。"}
+
+
+def test_a_passage_is_cut_from_text_without_spaces_or_punctuation(spark):
+    chance = random.Random(0)
+    passage, *own = ("".join(chr(chance.randrange(0x4E00, 0x9FA0)) for _ in range(200)) for _ in range(5))
+    texts = {1: own[0] + passage + own[1], 2: own[2] + passage + own[3], 3: prose(4, 0), 4: f"好。{prose(4, 0)}"}
+    found = by_key(remove_repeated_spans(documents(spark, texts)), "doc_id", "text")
+    assert (found[1], found[3], found[4]) == (texts[1], texts[3], "好。")
+    assert found[2].startswith(own[2]) and found[2].endswith(own[3])
+    assert len(found[2]) < 2 * 200 + 30
+
+
+def test_endless_marks_of_unspaced_scripts_are_read_in_linear_time():
+    assert sentence_bounds("・" * 500_000) == [0, 500_000]
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     result = remove_repeated_spans(docs)
