@@ -1,5 +1,7 @@
-"""The built-in catalogue: the wording of short public licences, standard headers and one-line notices."""
+"""The built-in catalogue: the wording of public licences, standard headers and one-line notices."""
 
+import re
+from importlib import resources
 from itertools import product
 
 _MIT = """
@@ -114,6 +116,9 @@ _VERSIONED = [
     ("CC-BY-NC-ND", "Creative Commons Attribution-NonCommercial-NoDerivatives", ["3.0", "4.0"]),
 ]
 
+# Where the terms end and the advice on applying them begins, which copies often leave out.
+_END_OF_TERMS = re.compile(r"END OF TERMS AND CONDITIONS|(?=ADDENDUM: How to use)")
+
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 
@@ -123,6 +128,7 @@ def known_texts() -> list[tuple[str, str]]:
     names = [(license_id, license_id) for license_id in [*_FULL_TEXTS, "Unlicense"]]
     for license_id, (wording, titles) in _FULL_TEXTS.items():
         texts += [(license_id, f"{title}\n{wording}") for title in ["", *titles]]
+    texts += _filed_texts()
     for short_name, long_name, versions in _VERSIONED:
         for version in versions:
             license_id, number = f"{short_name}-{version}", version.removesuffix(".0")
@@ -136,3 +142,13 @@ def known_texts() -> list[tuple[str, str]]:
                     texts.append((f"{license_id}-or-later", grant))
     notices = ["Licensed under {}.", "Licensed under the {} License.", "License: {}", "SPDX-License-Identifier: {}"]
     return texts + [(license_id, notice.format(name)) for (license_id, name), notice in product(names, notices)]
+
+
+def _filed_texts() -> list[tuple[str, str]]:
+    """The licences in ``license_files``: each in full, and without its appendix if it has one."""
+    texts = []
+    for file in (resources.files(__package__) / "license_files").iterdir():
+        license_id, wording = file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")
+        ends = _END_OF_TERMS.search(wording)
+        texts += [(license_id, wording[:end]) for end in {len(wording), *(ends.span() if ends else ())}]
+    return sorted(texts)

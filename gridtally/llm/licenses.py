@@ -67,6 +67,7 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     within a longer document. Case, punctuation, spacing, comment and list marks, copyright lines and equivalent
     spellings make no difference. Any other change does: an altered licence, or a sentence that merely mentions one,
     is no match. ``catalogue`` has ``license_id`` and ``text``; a text listed under several ids gives all of them.
+    A document that is a licence in its entirety has no other: the sample notice in the GPL's appendix grants nothing.
 
     Null and empty texts match nothing, on either side, and a text of any length counts in full. Repeated rows count
     once, rows without an id are left out, and no documents give no rows.
@@ -85,13 +86,14 @@ def scan_licenses(docs: DataFrame, catalogue: DataFrame | None = None) -> DataFr
     )
     found = F.isnotnull("license_id")
     looked_up = units.join(broadcast_if_small(materialize(known.distinct())), "digest", "left")
+    entire = F.filter("matches", lambda match: match.scope == TEXT).license_id
+    granted = F.filter("matches", lambda match: (F.size(entire) == 0) | F.array_contains(entire, match.license_id))
     return (
         looked_up.where(found | (F.col("scope") == TEXT))
         .groupBy("doc_id")
-        .agg(
-            F.sort_array(F.collect_set("license_id")).alias("licenses"),
-            F.sort_array(F.collect_set(F.when(found, F.struct("scope", "number", "license_id")))).alias("matches"),
-        )
+        .agg(F.sort_array(F.collect_set(F.when(found, F.struct("scope", "number", "license_id")))).alias("matches"))
+        .withColumn("matches", granted)
+        .select("doc_id", F.sort_array(F.array_distinct("matches.license_id")).alias("licenses"), "matches")
     )
 
 

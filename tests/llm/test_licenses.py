@@ -1,6 +1,7 @@
 """Licence lookup: what may differ from the catalogue's wording, and what may not. The holders are made up."""
 
 import textwrap
+from importlib import resources
 
 from gridtally.llm import jobs
 from gridtally.llm.license_texts import ALL_RIGHTS_RESERVED, known_texts
@@ -53,6 +54,23 @@ def test_the_job_finds_every_notice_and_runs_no_python(spark, medium_extract):
     assert by_key(result, "doc_id", "licenses") == expected
 
 
+def test_the_job_knows_long_licences_in_full(spark, tmp_path):
+    names = "Apache-2.0 CC-BY-3.0 CC-BY-SA-4.0 CC0-1.0 EPL-2.0 GPL-2.0 GPL-3.0 LGPL-3.0 MPL-2.0".split()
+    folder = resources.files("gridtally.llm") / "license_files"
+    full = {name: (folder / f"{name}.txt").read_text(encoding="utf-8") for name in names}
+    apache = full["Apache-2.0"]
+    cases = [(text, [name]) for name, text in full.items()] + [
+        (apache.replace("[yyyy] [name of copyright owner]", "2031 Nobody"), ["Apache-2.0"]),
+        (apache.partition("APPENDIX")[0], ["Apache-2.0"]),
+        (textwrap.indent(full["MPL-2.0"].upper(), "# "), ["MPL-2.0"]),
+        (full["MPL-2.0"].replace("royalty-free", "paid"), []),
+    ]
+    docs = documents(spark, {doc_id: text for doc_id, (text, _) in enumerate(cases)})
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_key(jobs.license_scan(spark, str(tmp_path)), "doc_id", "licenses")
+    assert found == {doc_id: licenses for doc_id, (_, licenses) in enumerate(cases)}
+
+
 def test_a_folder_of_licence_files_adds_to_the_built_in_ones(spark, tmp_path):
     terms = f"{prose(4, 'grant')}\n\n{prose(4, 'warranty')}\n"
     (tmp_path / "licenses").mkdir()
