@@ -8,6 +8,7 @@ from gridtally.functions.logic import first_label
 from gridtally.functions.money import QUANTITY_TOTAL, cents, money, total
 from gridtally.functions.slots import per_slot, with_slots
 from gridtally.operators.joins import lookup, measured, prefilter
+from gridtally.operators.ordering import running_totals
 from gridtally.operators.rating import attach_rates, bill_totals, enrich_usage
 from gridtally.operators.records import current_usage
 from gridtally.rules import DEFAULT_RULES, Rules
@@ -16,6 +17,7 @@ from gridtally.session import materialize
 _BILL = ["consumption_id"]
 _FEWEST_READINGS = 3
 _MILLIONTHS = 1_000_000
+_BUCKET_WIDTH = 0.01
 
 
 def revised_bills(usage: DataFrame) -> DataFrame:
@@ -88,19 +90,30 @@ def implausible_usage(usage: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFra
 
     ``usual_kwh`` is the connection's median daily usage over as many days, which an outlier cannot move. Readings
     without days or with a negative total play no part. A connection with fewer than three readings, or with a median
-    of zero, is not checked. Beyond some thousands of readings the median is approximate.
+    of zero, is not checked. The median is exact; of two middle readings it is the lower.
     """
     kwh, days, factor = F.col("total_kwh"), F.col("icp_days"), F.lit(rules.plausible_usage_factor)
     columns = ("consumption_id", "icp_id", "billing_month", "icp_days", "total_kwh")
     current = current_usage(usage).where((days > 0) & (kwh >= 0))
     daily = F.call_function("div", _MILLIONTHS * kwh, days).alias("daily")
     readings = materialize(current.select(*columns, daily))
-    medians = (
-        readings.groupBy("icp_id")
-        .agg(F.percentile_approx("daily", 0.5).cast("decimal(19,0)").alias("median"), F.count("*").alias("readings"))
-        .where((F.col("readings") >= _FEWEST_READINGS) & (F.col("median") > 0))
-    )
+    medians = _daily_medians(readings).where((F.col("readings") >= _FEWEST_READINGS) & (F.col("median") > 0))
     usual = (F.col("median") * days / _MILLIONTHS).cast(QUANTITY_TOTAL)
     finding = first_label({"ZERO": kwh == 0, "LOW": kwh * factor < usual, "HIGH": kwh > usual * factor})
     judged = lookup(readings, medians, ["icp_id"], "inner")
     return judged.select(*columns, usual.alias("usual_kwh"), finding.alias("finding")).where(F.isnotnull("finding"))
+
+
+def _daily_medians(readings: DataFrame) -> DataFrame:
+    """Per ``icp_id``, the ``median`` of ``daily`` and the number of ``readings``.
+
+    Only values within about a hundredth of each other are sorted together, which spreads a large connection.
+    """
+    counts = readings.groupBy("icp_id", "daily").agg(F.count("*").alias("readings"))
+    bucketed = counts.withColumn("bucket", F.floor(F.log1p("daily") / _BUCKET_WIDTH))
+    return (
+        running_totals(bucketed, ["icp_id"], "bucket", "daily", ["readings"])
+        .where(2 * F.col("readings_so_far") >= F.col("readings_overall"))
+        .groupBy("icp_id")
+        .agg(F.min("daily").cast("decimal(19,0)").alias("median"), F.max("readings_overall").alias("readings"))
+    )

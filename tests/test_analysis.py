@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 
 from gridtally import Rules, catalog
+from gridtally.operators import revisions
 from gridtally.plans import investigation, quality, readings, reporting, scenarios
 from tests.duck import assert_same_rows, stated
 from tests.extracts import recharge
@@ -99,6 +100,22 @@ def test_an_outlier_casts_no_doubt_on_the_other_readings(extract, run):
     assert found == {"short history-2025-09": "HIGH", "decade-2025-11": "LOW"}
 
 
+def test_the_usual_usage_of_a_large_connection_is_its_exact_median(spark):
+    usage = spark.range(120_001, numPartitions=7).selectExpr(
+        "string(id) AS consumption_id",
+        "if(id % 2 = 0, 'odd count', 'even count') AS icp_id",
+        "'2025-06' AS billing_month",
+        "10 AS icp_days",
+        "cast(id div 2 AS decimal(12, 3)) AS total_kwh",
+        "timestamp '2025-07-02' AS received_at",
+    )
+    found = revisions.implausible_usage(usage).where("total_kwh IN (0, 6000)")
+    assert by_key(found, "icp_id", "finding", "usual_kwh") == {
+        "odd count": ("ZERO", 30_000),
+        "even count": ("ZERO", 29_999),
+    }
+
+
 def test_revisions_show_in_revenue_and_in_the_bills_that_missed_them(extract, run):
     revisions = {"missed": (200, datetime(2025, 7, 3)), "late": (50, datetime(2025, 8, 1))}
     for icp_id, (kwh, received) in (revisions | {"confirmed": (100, datetime(2025, 8, 1))}).items():
