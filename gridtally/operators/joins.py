@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridtally.functions.logic import first_label
-from gridtally.session import broadcast_limit, materialize, shuffle_partitions, source_bytes
+from gridtally.session import bounded_partitions, broadcast_limit, materialize, shuffle_partitions, source_bytes
 
 BOTH, LEFT_ONLY, RIGHT_ONLY = "both", "left_only", "right_only"
 
@@ -88,21 +88,24 @@ def reduce_by_key(rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFr
     """Apply steps that group by ``keys`` and further columns, such as dropping copies and summing, in one shuffle.
 
     Rows are shuffled by the keys alone, and every step then finds its groups in place. The few keys that are too
-    heavy for a task are kept out of that shuffle: their rows take each step's own, finer one.
+    heavy for a task are kept out of that shuffle: their rows take each step's own, finer one. More rows make
+    more tasks, not larger ones.
     """
-    if can_broadcast(rows) or not (heavy := probe(rows, keys).slices):
-        return reduce(rows.repartition(*keys))
+    partitions = bounded_partitions(rows)
+    layout = [partitions, *keys] if partitions else keys
+    if can_broadcast(rows) or not (heavy := probe(rows, keys, partitions).slices):
+        return reduce(rows.repartition(*layout))
     is_heavy = F.xxhash64(*keys).isin(list(heavy))
-    return reduce(rows.where(~is_heavy).repartition(*keys)).unionByName(reduce(rows.where(is_heavy)))
+    return reduce(rows.where(~is_heavy).repartition(*layout)).unionByName(reduce(rows.where(is_heavy)))
 
 
-def probe(rows: DataFrame, keys: Sequence[str]) -> Skew:
+def probe(rows: DataFrame, keys: Sequence[str], partitions: int | None = None) -> Skew:
     """Find the heavy keys in a sample. A session probes the same rows only once.
 
     Should there be more than a thousand such keys, the rest have under a thousandth of the rows each, and stay whole.
     """
     hashes = rows.select(F.xxhash64(*keys).alias("key"), F.xxhash64(*_record_ids(rows)).alias("record"))
-    partitions, known = shuffle_partitions(rows.sparkSession), _PROBES.setdefault(rows.sparkSession, {})
+    partitions, known = partitions or shuffle_partitions(rows.sparkSession), _PROBES.setdefault(rows.sparkSession, {})
     subject = hashes.semanticHash(), source_bytes(rows), partitions
     if subject not in known:
         counts = hashes.sample(_PROBE_FRACTION, seed=0).rollup("key", "record").agg(F.count("*").alias("rows"))

@@ -13,7 +13,7 @@ from gridtally.operators import rating, reconciliation, reporting, root_causes,
 from gridtally.operators.reconciliation import RECONCILIATION_COLUMNS
 from gridtally.plans import stages
 from gridtally.rules import DEFAULT_RULES, Rules
-from gridtally.session import checkpoint, materialize
+from gridtally.session import checkpoint, materialize, shuffles_sized_for
 from gridtally.sources import schemas
 from gridtally.sources.outputs import Output, OutputFolder
 from gridtally.sources.tables import Tables
@@ -136,13 +136,14 @@ class ControlRun(StagedRun):
             usage = usage.select(*_BILLABLE_COLUMNS, "connection_conflict", "usage_conflict", "reasons")
             return screening.screen_bills(usage, tables.billed_lines, tables.statements, self.rules)
 
-        screened, _ = self._write(
-            folder,
-            Output("screened_bills", screen),
-            Output("input_findings", partial(stages.input_checks, tables, self.rules), "csv"),
-        )
-        held = Output("held_bills", screened.where(~screening.is_fit()).drop("evidence"))
-        folder.publish_if_valid(published.validate_screening(screened), always=[held])
+        with shuffles_sized_for(tables.billed_lines):
+            screened, _ = self._write(
+                folder,
+                Output("screened_bills", screen),
+                Output("input_findings", partial(stages.input_checks, tables, self.rules), "csv"),
+            )
+            held = Output("held_bills", screened.where(~screening.is_fit()).drop("evidence"))
+            folder.publish_if_valid(published.validate_screening(screened), always=[held])
 
     def _rate(self, folder: OutputFolder) -> None:
         lines, bills = self._write(folder, stages.line_output(self._rated), stages.bill_output(self._rated))
@@ -168,7 +169,8 @@ class ControlRun(StagedRun):
         held = self._stored("inputs", "held_bills")
         sql_bills = view(self.tables, "sql_expected_bills", self.rules).join(held, "consumption_id", "left_anti")
         main_bills = self._stored("rating", "expected_bills")
-        folder.publish_if_valid(published.validate_parity(sql_bills, main_bills, self.rules))
+        with shuffles_sized_for(self.tables.usage):
+            folder.publish_if_valid(published.validate_parity(sql_bills, main_bills, self.rules))
 
     @cached_property
     def _accepted(self) -> DataFrame:
@@ -201,13 +203,14 @@ class DeliveryRun(ControlRun):
         return self._stored("delivery", name).where("disposition = 'accepted'").select(*schemas.TABLES[name].names)
 
     def _take_in(self, folder: OutputFolder) -> None:
+        """Rows are stored as they are parsed. A folder per disposition would have each task sort all that it reads."""
+
         def vetted(name: str) -> DataFrame:
             missing = all_labels({column: F.isnull(column) for column in schemas.NEVER_NULL[name]})
             disposition = F.when(missing == "", "accepted").otherwise("rejected")
             return self.extract.read(name).withColumns({"missing_columns": missing, "disposition": disposition})
 
-        tables = [Output(name, partial(vetted, name), partition_by=["disposition"]) for name in schemas.NEVER_NULL]
-        folder.write_all(*tables)
+        folder.write_all(*[Output(name, partial(vetted, name)) for name in schemas.NEVER_NULL])
         folder.finish()
 
 

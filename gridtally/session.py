@@ -1,11 +1,12 @@
 """What jobs need from the Spark session: its limits, a shared folder, durable interim results, parallel actions."""
 
+import math
 import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
@@ -16,6 +17,9 @@ T = TypeVar("T")
 
 _SCRATCH: ContextVar[list[str]] = ContextVar("scratch folders")
 
+# Rows that are hashed or sorted take roughly this many times the bytes that they take in a Parquet file.
+_GROWTH_IN_MEMORY = 16
+
 
 def build_session(app_name: str = "gridtally", settings: dict[str, str] | None = None) -> SparkSession:
     """A session for the command line. A cluster's master and size come from ``spark-submit``."""
@@ -68,7 +72,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's ``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if nothing may be broadcast."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    return _size_setting(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def _size_setting(spark: SparkSession, key: str) -> int:
+    setting = spark.conf.get(key).strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
     return int(number) * 1024 ** " kmgtp".index(unit or " ")
 
@@ -79,6 +87,28 @@ def source_bytes(rows: DataFrame) -> int:
     return sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
 
 
+def bounded_partitions(rows: DataFrame) -> int | None:
+    """Into how many partitions to shuffle ``rows`` so that a task holds no more of them as their files grow.
+
+    Spark merges partitions by their compressed size, and never makes more than the session names. With this number,
+    a task's rows take about ``spark.sql.files.maxPartitionBytes`` in memory at most. It is never below the session's.
+    None leaves the choice to Spark: where a task per core is enough, and where no files tell the size.
+    """
+    spark, size = rows.sparkSession, source_bytes(rows)
+    needed = math.ceil(size * _GROWTH_IN_MEMORY / _size_setting(spark, "spark.sql.files.maxPartitionBytes"))
+    if needed <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+        return None
+    if size >= _size_setting(spark, "spark.sql.defaultSizeInBytes") or not rows.inputFiles():
+        return None
+    return max(needed, shuffle_partitions(spark))
+
+
+def shuffles_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """Give all shuffles of a ``with`` block the :func:`bounded_partitions` of ``rows``, so that their joins line up."""
+    partitions = bounded_partitions(rows)
+    return session_settings(rows.sparkSession, {"spark.sql.shuffle.partitions": partitions} if partitions else {})
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
 

@@ -21,7 +21,8 @@ _CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 WRITE_OPTIONS = {
-    "csv": _CSV_DIALECT | {"lineSep": "\n", "emptyValue": "", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    "csv": _CSV_DIALECT | {"lineSep": "\n", "emptyValue": "", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"},
+    "parquet": {"compression": "zstd"},
 }
 _READ_OPTIONS = {"csv": _CSV_DIALECT | {"multiLine": True, "mode": "FAILFAST", "enforceSchema": False}}
 
