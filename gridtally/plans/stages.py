@@ -18,6 +18,7 @@ from gridtally.operators import (
 )
 from gridtally.operators.joins import can_broadcast, prefilter
 from gridtally.rules import Rules
+from gridtally.session import bounded_partitions
 from gridtally.sources.outputs import Output
 from gridtally.sources.tables import Tables
 from gridtally.suites import inputs
@@ -111,7 +112,7 @@ def bill_output(rated: DataFrame) -> Output:
 
 def line_output(rated: DataFrame) -> Output:
     """The expected charge lines, by month."""
-    lines = rating.rate_lines(_few_files(rated))
+    lines = rating.rate_lines(_month_slices(rated))
     return _calculated_by_month("expected_lines", lines.select(*rating.EXPECTED_LINE_COLUMNS))
 
 
@@ -146,6 +147,14 @@ def _few_files(bills: DataFrame) -> DataFrame:
     return bills.repartition("billing_month") if can_broadcast(bills) else bills
 
 
+def _month_slices(bills: DataFrame) -> DataFrame:
+    """Cut the months into even slices of bills, since a task sorts all the lines that it writes into month folders."""
+    order = ("billing_month", "consumption_id")
+    if partitions := bounded_partitions(bills):
+        return bills.repartitionByRange(partitions, *order)
+    return _few_files(bills) if can_broadcast(bills) else bills.repartitionByRange(*order)
+
+
 def _calculated_by_month(name: str, facts: DataFrame) -> Output:
     month = F.when(F.col("billing_month").rlike(r"\A\d{4}-\d\d\z"), F.col("billing_month")).otherwise("other")
     labelled = facts.withColumns({"data_origin": F.lit(_CALCULATED), MONTH_PARTITION: month})

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtally import Tables
-from gridtally.plans import control
+from gridtally.plans import control, rating, stages
 from gridtally.plans.runs import DeliveryRun
 from gridtally.session import bounded_partitions, materialize, shuffle_partitions, source_bytes
 from tests.duck import assert_same_rows, stated
@@ -55,3 +55,12 @@ def test_a_delivery_is_stored_compactly_and_without_a_sort(spark, extract, tmp_p
     as_read = ["accepted" if line.icp_id else "rejected" for line in lines.collect()]
     assert pq.read_table(file)["disposition"].to_pylist() == as_read and as_read.count("rejected") == 2
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
+
+
+def test_no_task_sorts_a_large_share_of_the_expected_lines(spark, small_extract, outgrow):
+    bills = materialize(stages.rated_bills(Tables(spark, small_extract)).coalesce(1))
+    outgrow(bills)
+    sizes = [row["count"] for row in stages.line_output(bills).rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 6 * bills.count() and max(sizes) < 0.2 * sum(sizes)
+    result = rating.calculate_expected_billing(spark, small_extract)
+    assert_same_rows(result, stated("calculate_expected_billing", small_extract))
