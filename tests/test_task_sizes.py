@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtally import Tables
-from gridtally.plans import control, rating, stages
+from gridtally.plans import control, rating, reconciliation, stages
 from gridtally.plans.runs import DeliveryRun
 from gridtally.session import bounded_partitions, materialize, shuffle_partitions, source_bytes
 from tests.duck import assert_same_rows, stated
@@ -64,3 +64,11 @@ def test_no_task_sorts_a_large_share_of_the_expected_lines(spark, small_extract,
     assert sum(sizes) == 6 * bills.count() and max(sizes) < 0.2 * sum(sizes)
     result = rating.calculate_expected_billing(spark, small_extract)
     assert_same_rows(result, stated("calculate_expected_billing", small_extract))
+
+
+def test_no_task_totals_a_large_share_of_the_bills(spark, small_extract, outgrow):
+    outgrow(Tables(spark, small_extract).billed_lines)
+    totals = reconciliation.billed_totals(spark, small_extract)
+    sizes = [row["count"] for row in totals.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < 0.2 * sum(sizes)
+    assert_same_rows(totals, stated("billed_totals", small_extract))
