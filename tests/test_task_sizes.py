@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridtally import Tables
-from gridtally.plans import control, rating, reconciliation, stages
+from gridtally.plans import control, quality, rating, reconciliation, stages
 from gridtally.plans.runs import DeliveryRun
 from gridtally.session import bounded_partitions, materialize, shuffle_partitions, source_bytes
 from tests.duck import assert_same_rows, stated
@@ -72,3 +72,11 @@ def test_no_task_totals_a_large_share_of_the_bills(spark, small_extract, outgrow
     sizes = [row["count"] for row in totals.groupBy(F.spark_partition_id()).count().collect()]
     assert max(sizes) < 0.2 * sum(sizes)
     assert_same_rows(totals, stated("billed_totals", small_extract))
+
+
+def test_the_rollup_takes_as_many_tasks_as_its_lines_need(spark, messy_extract, outgrow, capsys):
+    outgrow(Tables(spark, messy_extract).billed_lines)
+    breaks = quality.check_rollup(spark, messy_extract)
+    breaks.explain()
+    assert re.search(r"hashpartitioning\(consumption_id#\d+, 8\), REPARTITION_BY_NUM", capsys.readouterr().out)
+    assert_same_rows(breaks, stated("check_rollup", messy_extract))
