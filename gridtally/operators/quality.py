@@ -95,13 +95,20 @@ def check_value_set(rows: DataFrame, column: str, expected: Sequence[str]) -> Da
 def check_group_cardinality(
     rows: DataFrame, keys: Sequence[str], expected: int, distinct: str | None = None
 ) -> DataFrame:
-    """Groups whose number of rows, or of values of the column ``distinct``, is not ``expected``."""
+    """Groups whose number of rows, or of values of the column ``distinct``, is not ``expected``.
+
+    Values are told apart after one shuffle by group, as a scanning task would have to hold nearly all that it reads.
+    """
     actual = F.count_distinct(distinct) if distinct else F.count("*")
-    return (
-        rows.groupBy(*keys)
-        .agg(actual.alias("actual_count"), F.lit(expected).cast("long").alias("expected_count"))
-        .where("actual_count != expected_count")
-    )
+
+    def odd_groups(members: DataFrame) -> DataFrame:
+        return (
+            members.groupBy(*keys)
+            .agg(actual.alias("actual_count"), F.lit(expected).cast("long").alias("expected_count"))
+            .where("actual_count != expected_count")
+        )
+
+    return reduce_by_key(rows, keys, odd_groups) if distinct and keys else odd_groups(rows)
 
 
 def check_key_coverage(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

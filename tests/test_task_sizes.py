@@ -80,3 +80,12 @@ def test_the_rollup_takes_as_many_tasks_as_its_lines_need(spark, messy_extract,
     breaks.explain()
     assert re.search(r"hashpartitioning\(consumption_id#\d+, 8\), REPARTITION_BY_NUM", capsys.readouterr().out)
     assert_same_rows(breaks, stated("check_rollup", messy_extract))
+
+
+def test_group_members_are_told_apart_after_one_shuffle_by_group(spark, messy_extract, outgrow, capsys):
+    outgrow(Tables(spark, messy_extract).billed_lines)
+    groups = quality.check_group_cardinality(spark, messy_extract)
+    groups.explain()
+    text = re.sub(r"#\d+L?", "", capsys.readouterr().out)
+    assert re.findall(r"hashpartitioning\((consumption_id.*?)\)", text) == ["consumption_id, 8"]
+    assert_same_rows(groups, stated("check_group_cardinality", messy_extract))
