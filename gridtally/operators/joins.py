@@ -93,7 +93,8 @@ def reduce_by_key(rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFr
     """
     partitions = bounded_partitions(rows)
     layout = [partitions, *keys] if partitions else keys
-    if can_broadcast(rows) or not (heavy := probe(rows, keys, partitions).slices):
+    is_small = not partitions and can_broadcast(rows)
+    if is_small or not (heavy := probe(rows, keys, partitions).slices):
         return reduce(rows.repartition(*layout))
     is_heavy = F.xxhash64(*keys).isin(list(heavy))
     return reduce(rows.where(~is_heavy).repartition(*layout)).unionByName(reduce(rows.where(is_heavy)))

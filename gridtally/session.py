@@ -19,6 +19,10 @@ _SCRATCH: ContextVar[list[str]] = ContextVar("scratch folders")
 
 # Rows that are hashed or sorted take roughly this many times the bytes that they take in a Parquet file.
 _GROWTH_IN_MEMORY = 16
+# However well its file is compressed, even a narrow row takes roughly this many bytes then.
+_ROW_BYTES_IN_MEMORY = 256
+# At a bit per row. Files that would need no more tasks even so are not worth the job of counting them.
+_MOST_ROWS_PER_BYTE = 8
 
 
 def build_session(app_name: str = "gridtally", settings: dict[str, str] | None = None) -> SparkSession:
@@ -88,19 +92,26 @@ def source_bytes(rows: DataFrame) -> int:
 
 
 def bounded_partitions(rows: DataFrame) -> int | None:
-    """Into how many partitions to shuffle ``rows`` so that a task holds no more of them as their files grow.
+    """Into how many partitions to shuffle ``rows`` so that a task holds no more of them as they grow.
 
     Spark merges partitions by their compressed size, and never makes more than the session names. With this number,
     a task's rows take about ``spark.sql.files.maxPartitionBytes`` in memory at most. It is never below the session's.
     None leaves the choice to Spark: where a task per core is enough, and where no files tell the size.
+
+    The size of the files allows for wide rows, and a count for rows that compress well. Counting runs a job, which
+    reads only the footers of an unfiltered Parquet table.
     """
     spark, size = rows.sparkSession, source_bytes(rows)
-    needed = math.ceil(size * _GROWTH_IN_MEMORY / _size_setting(spark, "spark.sql.files.maxPartitionBytes"))
-    if needed <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+    task_bytes = _size_setting(spark, "spark.sql.files.maxPartitionBytes")
+    room = task_bytes * min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    if size * _MOST_ROWS_PER_BYTE * _ROW_BYTES_IN_MEMORY <= room:
         return None
     if size >= _size_setting(spark, "spark.sql.defaultSizeInBytes") or not rows.inputFiles():
         return None
-    return max(needed, shuffle_partitions(spark))
+    in_memory = max(size * _GROWTH_IN_MEMORY, rows.count() * _ROW_BYTES_IN_MEMORY)
+    if in_memory <= room:
+        return None
+    return max(math.ceil(in_memory / task_bytes), shuffle_partitions(spark))
 
 
 def shuffles_sized_for(rows: DataFrame) -> AbstractContextManager[None]:

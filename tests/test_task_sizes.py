@@ -1,6 +1,7 @@
 """Larger tables make more tasks rather than larger ones, and what a run stores takes little room."""
 
 import re
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -27,6 +28,25 @@ def outgrow(spark, settings, monkeypatch):
     )
 
 
+@pytest.fixture
+def flat_rate_extract(spark, settings, monkeypatch, tmp_path):
+    """Writes bills of five equal charges, which compress very well, for a session of two cores and two partitions."""
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    settings({"spark.sql.files.maxPartitionBytes": "2m", "spark.sql.shuffle.partitions": 2})
+
+    def write(bills):
+        folder = tmp_path / f"{bills}-bills"
+        lines = spark.range(5 * bills).selectExpr(
+            "concat('L', id) AS system_line_id",
+            "concat('B', id div 5) AS consumption_id",
+            "cast(1.25 AS decimal(23,8)) AS system_charge_unrounded",
+        )
+        lines.coalesce(1).write.parquet(str(folder / "system_billing_detail.parquet"), compression="zstd")
+        return str(folder)
+
+    return write
+
+
 def test_partitions_grow_in_step_with_the_files(spark, messy_extract, outgrow):
     lines = Tables(spark, messy_extract).billed_lines
     assert bounded_partitions(lines) is None
@@ -89,3 +109,11 @@ def test_group_members_are_told_apart_after_one_shuffle_by_group(spark, messy_ex
     text = re.sub(r"#\d+L?", "", capsys.readouterr().out)
     assert re.findall(r"hashpartitioning\((consumption_id.*?)\)", text) == ["consumption_id, 8"]
     assert_same_rows(groups, stated("check_group_cardinality", messy_extract))
+
+
+@pytest.mark.parametrize("bills", [5_000, 20_000])
+def test_well_compressed_lines_are_totalled_in_tasks_of_the_same_size(spark, flat_rate_extract, bills):
+    totals = reconciliation.billed_totals(spark, flat_rate_extract(bills))
+    assert max(row["count"] for row in totals.groupBy(F.spark_partition_id()).count().collect()) < 2_000
+    kinds = totals.groupBy("system_line_count", "system_billed_amount").count()
+    assert kinds.collect() == [(5, Decimal("6.25"), bills)]
