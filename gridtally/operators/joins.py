@@ -84,14 +84,16 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if can_broadcast(rows) else materialize(rows)
 
 
-def reduce_by_key(rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def reduce_by_key(
+    rows: DataFrame, keys: Sequence[str], reduce: Callable[[DataFrame], DataFrame], partitions: int | None = None
+) -> DataFrame:
     """Apply steps that group by ``keys`` and further columns, such as dropping copies and summing, in one shuffle.
 
     Rows are shuffled by the keys alone, and every step then finds its groups in place. The few keys that are too
     heavy for a task are kept out of that shuffle: their rows take each step's own, finer one. More rows make
-    more tasks, not larger ones.
+    more tasks, not larger ones. Tables that are to meet without another shuffle name the same ``partitions``.
     """
-    partitions = bounded_partitions(rows)
+    partitions = partitions or bounded_partitions(rows)
     layout = [partitions, *keys] if partitions else keys
     is_small = not partitions and can_broadcast(rows)
     if is_small or not (heavy := probe(rows, keys, partitions).slices):

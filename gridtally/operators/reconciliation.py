@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from gridtally.functions.logic import first_label, is_true, unless_false
 from gridtally.functions.money import beyond, cents, money
 from gridtally.operators import quality
-from gridtally.operators.joins import LEFT_ONLY, RIGHT_ONLY, match_sides
+from gridtally.operators.joins import LEFT_ONLY, RIGHT_ONLY, match_sides, reduce_by_key
 from gridtally.operators.rating import BILL_DESCRIPTION
 from gridtally.operators.records import once_by_bill, stack
 from gridtally.operators.root_causes import diagnose
 from gridtally.rules import DEFAULT_RULES, Rules
+from gridtally.session import bounded_partitions
 
 PASS, REVIEW = "PASS", "REVIEW"
 
@@ -83,9 +84,17 @@ def line_totals(distinct_lines: DataFrame) -> DataFrame:
 
 
 def statement_rollup(lines: DataFrame, statements: DataFrame) -> DataFrame:
-    """The bills whose statement is not the total of their billed lines."""
-    amounts = ("system_charge_unrounded", "system_billed_amount_unrounded")
-    return quality.check_rollup(_distinct_charges(lines), statements, ["consumption_id"], *amounts)
+    """The bills whose statement is not the total of their billed lines.
+
+    Large tables are both shuffled by bill into as many partitions as the larger needs, and compared in place. Else
+    a scanning task would hold every statement that it reads, and a task per core would compare all the bills.
+    """
+    keys, stated = ["consumption_id"], "system_billed_amount_unrounded"
+    partitions = max(filter(None, map(bounded_partitions, (lines, statements))), default=None)
+    if partitions:
+        statements = reduce_by_key(statements.select(*keys, stated), keys, lambda rows: rows, partitions)
+    charges = _distinct_charges(lines, partitions)
+    return quality.check_rollup(charges, statements, keys, "system_charge_unrounded", stated)
 
 
 def match_billed(expected: DataFrame, stated: DataFrame, summary: DataFrame) -> DataFrame:
@@ -140,5 +149,5 @@ def needs_review() -> Column:
     return F.col("validation_status") == REVIEW
 
 
-def _distinct_charges(lines: DataFrame) -> DataFrame:
-    return once_by_bill(lines.select("system_line_id", "consumption_id", "system_charge_unrounded"))
+def _distinct_charges(lines: DataFrame, partitions: int | None = None) -> DataFrame:
+    return once_by_bill(lines.select("system_line_id", "consumption_id", "system_charge_unrounded"), partitions)

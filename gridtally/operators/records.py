@@ -20,9 +20,9 @@ def once(rows: DataFrame, *columns: str) -> DataFrame:
     return chosen.dropDuplicates([field.name for field in chosen.schema if not isinstance(field.dataType, DecimalType)])
 
 
-def once_by_bill(lines: DataFrame) -> DataFrame:
+def once_by_bill(lines: DataFrame, partitions: int | None = None) -> DataFrame:
     """:func:`once` for billed lines, leaving each bill's lines together, so that summing them moves no line again."""
-    return reduce_by_key(lines, ["consumption_id"], once)
+    return reduce_by_key(lines, ["consumption_id"], once, partitions)
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:

@@ -117,3 +117,28 @@ def test_well_compressed_lines_are_totalled_in_tasks_of_the_same_size(spark, fla
     assert max(row["count"] for row in totals.groupBy(F.spark_partition_id()).count().collect()) < 2_000
     kinds = totals.groupBy("system_line_count", "system_billed_amount").count()
     assert kinds.collect() == [(5, Decimal("6.25"), bills)]
+
+
+@pytest.mark.parametrize("billed, stated_bills", [(20_000, 20_000), (100, 40_000)], ids=["all lines", "few lines"])
+def test_no_task_compares_a_large_share_of_the_statements(spark, flat_rate_extract, billed, stated_bills):
+    folder = flat_rate_extract(billed)
+    statements = spark.range(stated_bills).selectExpr(
+        "concat('B', id) AS consumption_id", "cast(7 AS decimal(23,8)) AS system_billed_amount_unrounded"
+    )
+    statements.union(statements).coalesce(1).write.parquet(f"{folder}/system_billing.parquet", compression="zstd")
+    breaks = quality.check_rollup(spark, folder)
+    sizes = [row["count"] for row in breaks.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == stated_bills and max(sizes) < 0.2 * stated_bills
+    assert breaks.where("line_count = 5 AND difference = 0.75").count() == billed
+    assert breaks.where("line_count = 0 AND stated_amount = 7").count() == stated_bills - billed
+
+
+@pytest.mark.parametrize("copies", [1, 30_000], ids=["even bills", "one heavy bill"])
+def test_a_large_rollup_keeps_unnamed_and_contradictory_statements(spark, flat_rate_extract, copies):
+    folder = flat_rate_extract(5_000)
+    agreeing = spark.range(5_000).selectExpr("concat('B', id) AS consumption_id", "6.25 AS amount")
+    odd = spark.range(copies).selectExpr("stack(3, 'B1', 7, null, 2, 'B2', null)")
+    amount = "cast(amount AS decimal(23,8)) AS system_billed_amount_unrounded"
+    agreeing.union(odd).selectExpr("consumption_id", amount).write.parquet(f"{folder}/system_billing.parquet")
+    breaks = quality.check_rollup(spark, folder).select("consumption_id", "line_count", "stated_amount", "difference")
+    assert breaks.orderBy("consumption_id").collect() == [(None, 0, 2, None), ("B1", 5, 7, Decimal("0.75"))]
